@@ -1,0 +1,82 @@
+"""Conditional least squares for ARMA models, for all series of an Arrow batch at once.
+
+Matrices have one row per period and one column per series. Series are centred and padded with
+leading zeros, which is exactly the method's assumption about the time before a series starts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+_ITERATIONS = 25
+# Partial autocorrelations stay below this, which keeps a model stationary and invertible.
+_STABILITY_LIMIT = 0.999
+
+
+def _lagged(series: np.ndarray, lags: int) -> np.ndarray:
+    shifted = np.zeros((lags, *series.shape))
+    for lag in range(1, lags + 1):
+        shifted[lag - 1, lag:] = series[:-lag]
+    return shifted
+
+
+def _undo_moving_average(series: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    result = series.copy()
+    for period in range(1, len(series)):
+        for lag, weight in enumerate(theta[:period], start=1):
+            result[period] -= weight * result[period - lag]
+    return result
+
+
+def _is_stable(coefficients: np.ndarray) -> np.ndarray:
+    """The step-down (inverse Levinson-Durbin) test of each column's autoregressive polynomial."""
+    stable = np.ones(coefficients.shape[1], dtype=bool)
+    while len(coefficients):
+        stable &= np.abs(coefficients[-1]) < _STABILITY_LIMIT
+        partial, rest = np.where(stable, coefficients[-1], 0), coefficients[:-1]
+        coefficients = (rest + partial * rest[::-1]) / (1 - partial**2)
+    return stable
+
+
+def _minimize(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``p`` AR and ``q`` MA coefficients and their errors, by Levenberg-Marquardt from zero."""
+
+    def evaluate(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        filtered = _undo_moving_average(series, coefficients[p:])
+        return filtered, filtered - np.einsum("ks,kts->ts", coefficients[:p], _lagged(filtered, p))
+
+    coefficients, damping = np.zeros((p + q, series.shape[1])), np.full(series.shape[1], 0.1)
+    filtered, errors = evaluate(coefficients)
+    for _ in range(_ITERATIONS):
+        shocks = _undo_moving_average(errors, coefficients[p:])
+        slopes = np.concatenate([_lagged(filtered, p), _lagged(shocks, q)])
+        squares = np.square(errors).sum(axis=0)
+        curvature = np.einsum("its,jts->sij", slopes, slopes)
+        curvature += (damping * squares + 1e-12)[:, None, None] * np.eye(p + q)
+        gradient = np.einsum("its,ts->si", slopes, errors)
+        trial = coefficients + np.linalg.solve(curvature, gradient[..., None])[..., 0].T
+        trial[:, ~(_is_stable(trial[:p]) & _is_stable(-trial[p:]))] = 0
+        trial_filtered, trial_errors = evaluate(trial)
+        better = np.square(trial_errors).sum(axis=0) < squares
+        for kept, tried in ((coefficients, trial), (filtered, trial_filtered), (errors, trial_errors)):
+            np.copyto(kept, tried, where=better)
+        damping = np.maximum(damping * np.where(better, 0.3, 5.0), 1e-8)
+    return coefficients, errors
+
+
+def fit_and_forecast(
+    values: Sequence[np.ndarray], p: int, q: int, horizon: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per centred series, the summed squared errors of an ARMA(p, q) fit and its forecast."""
+    length = max(p, q, *map(len, values))
+    series = np.zeros((length + horizon, len(values)))
+    for column, own in enumerate(values):
+        series[length - len(own) : length, column] = own
+    errors = np.zeros_like(series)
+    coefficients, errors[:length] = _minimize(series[:length], p, q)
+    for period in range(length, length + horizon):
+        past = np.concatenate([series[period - p : period][::-1], errors[period - q : period][::-1]])
+        series[period] = (coefficients * past).sum(axis=0)
+    return np.square(errors).sum(axis=0), series[length:].T

@@ -1,0 +1,122 @@
+"""Stand-in feeds: the layout and assortment of a real feed, with invented sales.
+
+They let a test environment run at full size without holding any real sales figure or card number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.dates import format_int_date
+from shelfcast.functions.draws import Draws
+from shelfcast.operators.lookups import Lookup, attach
+from shelfcast.operators.panel import with_calendar
+from shelfcast.operators.ranking import with_rank
+from shelfcast.operators.scenarios import SEED, Scenario
+from shelfcast.sources.tables import CATEGORY_FEED, PRODUCT_FEED, TRANSACTION_FEED, Table
+from shelfcast.spec import DAILY, PanelSpec
+
+# How each kind of feed sells: daily units, prices, and the share of days that are reported.
+PRODUCT_SCENARIO = Scenario(slope=0.8, season_strength=1.5, noise="low", promotions="low")
+PRODUCT_UNITS = 500.0
+PRODUCT_PRICE = (1.0, 15.0)
+PRODUCT_TRANSACTIONS_PER_UNIT = (0.3, 0.8)
+PRODUCT_DAYS_REPORTED = 0.7
+PRODUCT_DAYS_CLOSED = 0.02
+
+TRANSACTIONS_PER_DAY = 8
+TRANSACTION_UNITS = 3
+TRANSACTION_PRICE = (2.0, 50.0)
+TRANSACTION_DAYS_REPORTED = 0.75
+
+CATEGORY_SCENARIO = Scenario(
+    slope=0.2, season_strength=2.0, peak="summer", noise="high", promotions=None
+)
+CATEGORY_UNITS = (150.0, 600.0)
+CATEGORY_PRICE = (5.0, 30.0)
+
+Span = tuple[Column, Column]
+
+
+def _as_feed(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+
+
+def _every_day(series: DataFrame, keys: tuple[str, ...], span: Span) -> DataFrame:
+    # A series grows to thousands of rows, so the series are spread over all tasks beforehand.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_calendar(series.repartition(tasks, *keys), DAILY, *span, "sale_date")
+
+
+def _daily_units(
+    series: DataFrame, spec: PanelSpec, span: Span, base: Column, scenario: Scenario
+) -> DataFrame:
+    flat = _every_day(series, spec.keys, span).withColumn(spec.target, base)
+    return scenario.apply(flat, spec, base).withColumn(spec.target, F.bround(spec.target))
+
+
+def synthetic_product_feed(
+    assortment: DataFrame, span: Span, scenario: Scenario = PRODUCT_SCENARIO
+) -> DataFrame:
+    """A product feed for ``assortment``: one row per store and upc, with their descriptions."""
+    spec = PanelSpec(("store", "upc"), "qty_sold", "sale_date", DAILY)
+    draws, units = Draws(scenario.seed, spec.row_key), F.col(spec.target)
+    transactions = F.floor(units * draws.uniform("transactions", *PRODUCT_TRANSACTIONS_PER_UNIT))
+    is_closed = draws.chance("closed", PRODUCT_DAYS_CLOSED)
+    rows = (
+        _daily_units(assortment, spec, span, F.lit(PRODUCT_UNITS), scenario)
+        .where(draws.chance("reported", PRODUCT_DAYS_REPORTED))
+        .withColumns(
+            {
+                "open_closed_code": F.when(is_closed, "C").otherwise("O"),
+                "trans_ct": F.greatest(transactions, F.lit(1)),
+                "net_sales": units * draws.uniform("price", *PRODUCT_PRICE),
+            }
+        )
+    )
+    return _as_feed(rows, PRODUCT_FEED)
+
+
+def synthetic_category_feed(
+    assortment: DataFrame, span: Span, scenario: Scenario = CATEGORY_SCENARIO
+) -> DataFrame:
+    """A dense category feed for ``assortment``: one row per store and category."""
+    spec = PanelSpec(("store", "category"), "cat_qty_sold", "sale_date", DAILY)
+    base = Draws(scenario.seed, spec.keys).uniform("base", *CATEGORY_UNITS)
+    price = Draws(scenario.seed, spec.row_key).uniform("price", *CATEGORY_PRICE)
+    rows = _daily_units(assortment, spec, span, base, scenario)
+    return _as_feed(rows.withColumn("cat_net_sales", F.col(spec.target) * price), CATEGORY_FEED)
+
+
+def synthetic_transaction_feed(
+    stores: DataFrame, products: DataFrame, span: Span, seed: int = SEED
+) -> DataFrame:
+    """One-line transactions for the given ``storenumber`` and ``upcnumber, itemnumber`` rows."""
+    per_day = Draws(seed, ("storenumber", "sale_date"))
+    per_line = Draws(seed, ("storenumber", "sale_date", "line"))
+    lines = F.greatest(per_day.poisson("lines", TRANSACTIONS_PER_DAY), F.lit(1))
+    units = F.greatest(per_line.poisson("units", TRANSACTION_UNITS), F.lit(1))
+    price = per_line.uniform("price", *TRANSACTION_PRICE).cast("decimal(10,5)")
+    day = format_int_date("sale_date")
+    catalogue = with_rank(products, ["upcnumber"], name="product")
+    rows = (
+        _every_day(stores, ("storenumber",), span)
+        .where(per_day.chance("reported", TRANSACTION_DAYS_REPORTED))
+        .withColumn("line", F.explode(F.sequence(F.lit(1), lines)))
+        .withColumn("product", per_line.below("product", catalogue.count()) + 1)
+    )
+    numbered = with_rank(rows, ["storenumber", "line"], by=["sale_date"], name="rownumber")
+    described = attach(numbered, Lookup(catalogue, ["product"], "inner")).withColumns(
+        {
+            "transactiondate": day,
+            "transactionkey": F.concat_ws("-", F.lit("TXN"), day, "rownumber"),
+            "poscardnumber": F.concat_ws("-", F.lit("CARD"), 100_000 + per_line.below("card", 900_000)),
+            "itemtotalsalespriceamount": price,
+            "itemquantity": units,
+            "totalnetpriceamount": price * units,
+            "filename": F.concat_ws("", F.lit("SF_FEED_"), day, F.lit(".csv")),
+            "filedate": day,
+        }
+    )
+    return _as_feed(described, TRANSACTION_FEED)
