@@ -14,6 +14,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
+# Recording the Python call site of every column expression makes building a plan several times
+# slower. It can only be turned off before the session starts.
+STARTUP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,7 +29,8 @@ SQL_DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session, adding the library's defaults wherever the cluster has set nothing."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    startup = STARTUP_DEFAULTS | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -35,6 +35,12 @@ def scratch_path(spark: SparkSession) -> str:
     return posixpath.join(scratch.make_temporary_child(), "data")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read them back in their session or ``spark``.
 
