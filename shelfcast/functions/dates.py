@@ -20,25 +20,18 @@ CALENDAR_PARTS = (
 )
 
 
-def _real_day(year: Column, month: Column, day: Column) -> Column:
-    """The date with these parts, or null if the calendar has no such day."""
-    first = F.when((year >= 1) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    date = F.date_add(first, day - 1)
-    return F.when(F.dayofmonth(date) == day, date)
-
-
 def parse_int_date(column: Column | str) -> Column:
     """Read a number written as yyyymmdd; null unless its eight digits name a real day."""
     number = as_column(column)
-    digits = F.when(number.between(10_000_000, 99_999_999), number.cast("int"))
-    return _real_day((digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100)
+    parts = (part.cast("int") for part in (number / 10_000, number % 10_000 / 100, number % 100))
+    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(number.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
 def parse_iso_date(column: Column | str) -> Column:
     """Read text written exactly as yyyy-MM-dd; null unless it names a real day."""
     text = as_column(column)
-    year, month, day = (text.substr(at, n).try_cast("int") for at, n in ((1, 4), (6, 2), (9, 2)))
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _real_day(year, month, day))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def format_int_date(date: Column | str) -> Column:

@@ -83,21 +83,26 @@ def series_histories(panel: DataFrame, spec: PanelSpec, attributes: Sequence[str
 
 
 def rewind(histories: DataFrame, origin: Column, horizon: int) -> DataFrame:
-    """Cut histories back to an earlier ``origin``, keeping what followed it as ``_actuals``."""
-    history = History()
-    known = F.size(F.filter(history.periods, lambda period: period <= history.origin))
-    following = F.map_from_arrays(
-        F.slice(history.periods, F.col("_known") + 1, horizon),
-        F.slice(history.values, F.col("_known") + 1, horizon),
-    )
+    """Cut histories back to an earlier ``origin``, keeping each step's value as ``_actuals``."""
+    history, known = History(), F.col("_known")
+
+    def count_known(last: Column) -> Column:
+        return F.size(F.filter(history.periods, lambda period: period <= last))
+
+    def actuals(following: Column) -> Column:
+        return F.transform(
+            steps(horizon), lambda step: F.try_element_at(following, history.origin + step)
+        )
+
+    later = (F.slice(array, known + 1, horizon) for array in (history.periods, history.values))
     return (
         histories.withColumn("_origin", origin)
-        .withColumn("_known", known)
+        .withColumn("_known", arrays.using(history.origin, count_known))
         .withColumns(
             {
-                "_actuals": following,
-                "_values": F.slice(history.values, 1, F.col("_known")),
-                "_periods": F.slice(history.periods, 1, F.col("_known")),
+                "_actuals": arrays.using(F.map_from_arrays(*later), actuals),
+                "_values": F.slice(history.values, 1, known),
+                "_periods": F.slice(history.periods, 1, known),
             }
         )
         .drop("_known")
@@ -130,9 +135,11 @@ def forecast_histories(
         )
         for model in models
     ]
-    by_model = histories.withColumn("_models", F.array(*forecasts)).select("*", F.inline("_models"))
+    # Before a plain ``inline`` Spark would run all models twice more, to see that there are any.
+    by_model = histories.withColumn("_models", F.array(*forecasts))
+    by_model = by_model.select("*", F.inline_outer("_models"))
     labels = [name for name in histories.columns if not name.startswith("_")]
-    actual = F.try_element_at("_actuals", history.origin + F.col("step")).alias("actual")
+    actual = F.get("_actuals", F.col("step") - 1).alias("actual")
     actuals = [actual] if "_actuals" in histories.columns else []
     return explode_forecast(by_model, spec, "_forecast", horizon).select(
         *labels, "model_name", "step", spec.date, *actuals, "prediction"

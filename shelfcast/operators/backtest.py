@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRICS, Accuracy
-from shelfcast.functions.numeric import or_zero
+from shelfcast.functions.numeric import as_measure, or_zero
 from shelfcast.models.series import History, SeriesModel, forecast_histories, rewind, series_histories
 from shelfcast.operators.panel import known, with_calendar
 from shelfcast.operators.reshape import stack
@@ -142,16 +142,18 @@ def backtest_model(
     """
     rows = stage(filled)
     date = F.col(spec.date)
-    only_prediction = F.when(F.count("*") == 1, F.max("prediction").cast("double")).otherwise(
-        F.raise_error(F.lit("the model gave several predictions for one series and date"))
-    )
 
     def run(fold: Fold) -> DataFrame:
         test = rows.where(date.between(fold.test_start, fold.test_end))
-        predicted = model(rows.where(date <= fold.train_end), test.drop(spec.target), spec)
-        checked = predicted.groupBy(*spec.row_key).agg(only_prediction.alias("prediction"))
+        predicted = stage(
+            model(rows.where(date <= fold.train_end), test.drop(spec.target), spec)
+            .groupBy(*spec.row_key)
+            .agg(F.max(as_measure("prediction")).alias("prediction"), F.count("*").alias("_given"))
+        )
+        if not predicted.where(F.col("_given") > 1).isEmpty():
+            raise ValueError(f"fold {fold.fold} got several predictions for one series and date")
         actuals = test.select(*spec.row_key, or_zero(known(test, spec.target)).alias("actual"))
-        return actuals.join(checked, spec.row_key, "left").select(
+        return actuals.join(predicted.drop("_given"), spec.row_key, "left").select(
             F.lit(fold.fold).alias("fold"), F.lit(fold.train_end).alias("train_end"), "*"
         )
 

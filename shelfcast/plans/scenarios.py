@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from shelfcast.operators.scenarios import SEED, Scenario
 from shelfcast.operators.scoring import MODEL, accuracy_by, mark_best_model
 from shelfcast.plans.ingestion import export_tables
 from shelfcast.plans.inputs import DEMAND, HORIZON, demand_panel
+from shelfcast.session import run_together
 from shelfcast.sources import synthetic
 from shelfcast.sources.feeds import DG, SF, WG, Feed
 from shelfcast.sources.scratch import stage
@@ -130,9 +132,32 @@ def synthesize_feeds(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The ``synthetic`` folder can be given to any feed job as its input folder.
     """
-    tables = [
-        (DG, stage(synthesize_product_feed(spark, data_dir))),
-        (SF, stage(synthesize_transaction_feed(spark, data_dir))),
-        (WG, stage(synthesize_category_feed(spark, data_dir))),
+    makers = synthesize_product_feed, synthesize_transaction_feed, synthesize_category_feed
+    return _store_feeds([make(spark, data_dir) for make in makers], Workspace(spark, output_dir))
+
+
+def demo_feeds(
+    spark: SparkSession,
+    output_dir: str,
+    stores: int = 40,
+    products: int = 30,
+    first_day: datetime.date = datetime.date(2021, 1, 4),
+    last_day: datetime.date = datetime.date(2024, 12, 30),
+) -> DataFrame:
+    """Store invented feeds of a chosen size, to try the feed jobs before there is real data."""
+    span = F.lit(first_day), F.lit(last_day)
+    feeds = [
+        synthetic.synthetic_product_feed(
+            synthetic.demo_product_assortment(spark, stores, products), span
+        ),
+        synthetic.synthetic_transaction_feed(
+            *synthetic.demo_transaction_assortment(spark, stores, products), span
+        ),
+        synthetic.synthetic_category_feed(synthetic.demo_category_assortment(spark, stores), span),
     ]
-    return export_tables(tables, Workspace(spark, output_dir), "synthetic")
+    return _store_feeds(feeds, Workspace(spark, output_dir))
+
+
+def _store_feeds(feeds: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
+    tables = list(zip((DG, SF, WG), run_together(workspace.spark, stage, feeds), strict=True))
+    return export_tables(tables, workspace, "synthetic")

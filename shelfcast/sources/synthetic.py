@@ -14,6 +14,7 @@ from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.panel import with_calendar
 from shelfcast.operators.ranking import with_rank
 from shelfcast.operators.scenarios import SEED, Scenario
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import CATEGORY_FEED, PRODUCT_FEED, TRANSACTION_FEED, Table
 from shelfcast.spec import DAILY, PanelSpec
 
@@ -36,9 +37,54 @@ CATEGORY_SCENARIO = Scenario(
 CATEGORY_UNITS = (150.0, 600.0)
 CATEGORY_PRICE = (5.0, 30.0)
 
+# A demonstration assortment: how many stores carry each product, and the size of the hierarchy.
+DEMO_STORES_PER_PRODUCT = 10
+DEMO_CITIES, DEMO_CLASSES, DEMO_CATEGORIES = 12, 11, 10
+DEMO_FIRST_UPC = 4_900_000_000
+
 Span = tuple[Column, Column]
 
 
+def demo_product_assortment(spark: SparkSession, stores: int, products: int) -> DataFrame:
+    """An assortment for ``synthetic_product_feed`` with numbered places and products."""
+    carriers = min(stores, DEMO_STORES_PER_PRODUCT)
+    product, store = F.floor(F.col("id") / carriers), F.col("id") % stores + 1
+    city, product_class = store % DEMO_CITIES, product % DEMO_CLASSES
+    department = F.floor(product_class / 2) + 1
+    return spark.range(products * carriers).select(
+        store.alias("store"),
+        F.format_string("City %d", city + 1).alias("city"),
+        F.format_string("S%d", F.floor(city / 2) + 1).alias("state"),
+        F.format_string("%011d", DEMO_FIRST_UPC + product).alias("upc"),
+        F.format_string("SKU-%05d", product).alias("sku"),
+        F.format_string("PSKU-%05d", product).alias("p_sku"),
+        F.format_string("Product %d", product + 1).alias("description"),
+        (product_class + 1).alias("class_nbr"),
+        F.format_string("Class %d", product_class + 1).alias("class_desc"),
+        department.alias("department_nbr"),
+        F.format_string("Department %d", department).alias("department_desc"),
+    )
+
+
+def demo_transaction_assortment(
+    spark: SparkSession, stores: int, products: int
+) -> tuple[DataFrame, DataFrame]:
+    """Numbered stores and products for ``synthetic_transaction_feed``."""
+    catalogue = spark.range(products).select(
+        (DEMO_FIRST_UPC + F.col("id")).alias("upcnumber"),
+        F.format_string("ITEM-%05d", "id").alias("itemnumber"),
+    )
+    return spark.range(1, stores + 1).toDF("storenumber"), catalogue
+
+
+def demo_category_assortment(spark: SparkSession, stores: int) -> DataFrame:
+    """An assortment for ``synthetic_category_feed`` in which every store has every category."""
+    return spark.range(stores * DEMO_CATEGORIES).select(
+        (F.floor(F.col("id") / DEMO_CATEGORIES) + 1).alias("store"),
+        F.format_string("Category %d", F.col("id") % DEMO_CATEGORIES + 1).alias("category"),
+    )
+
+
 def _as_feed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
 
@@ -46,7 +92,8 @@ def _as_feed(rows: DataFrame, table: Table) -> DataFrame:
 def _every_day(series: DataFrame, keys: tuple[str, ...], span: Span) -> DataFrame:
     # A series grows to thousands of rows, so the series are spread over all tasks beforehand.
     tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_calendar(series.repartition(tasks, *keys), DAILY, *span, "sale_date")
+    spread = stage(series.select(*keys)).repartition(tasks, *keys)
+    return with_calendar(spread, DAILY, *span, "sale_date")
 
 
 def _daily_units(
@@ -75,7 +122,7 @@ def synthetic_product_feed(
             }
         )
     )
-    return _as_feed(rows, PRODUCT_FEED)
+    return _as_feed(attach(rows, Lookup(assortment, spec.keys)), PRODUCT_FEED)
 
 
 def synthetic_category_feed(

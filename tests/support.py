@@ -7,12 +7,17 @@ import os
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfcast.sources.files import Folder
 from shelfcast.spec import PanelSpec
 
 TABLES = (
@@ -40,9 +45,9 @@ def monday(week: int) -> datetime.date:
 
 def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
     """A small DataFrame that lives in the JVM, so that reading it starts no Python workers."""
-    schema = spark.createDataFrame([], ddl).limit(0).toArrow().schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return spark.createDataFrame(table, ddl)
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def weekly(spark: SparkSession, series: Mapping[str, Sequence]) -> DataFrame:
@@ -85,6 +90,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_publishing(table: str):
+    """Expect the block to be cut short after it writes rows of ``table`` but before they count."""
+    publish = Folder.publish_json
+
+    def stop(folder, name, content):
+        if folder.uri.endswith(table):
+            raise InterruptedError("stopped by the test")
+        publish(folder, name, content)
+
+    with mock.patch.object(Folder, "publish_json", stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
