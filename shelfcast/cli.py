@@ -91,7 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=summary.split("\n\n")[0], description=summary, argument_default=argparse.SUPPRESS
+            name,
+            help=summary.split("\n\n")[0],
+            description=summary,
+            argument_default=argparse.SUPPRESS,
         )
         command.add_argument("--output-dir", required=True)
         for parameter in inspect.signature(job).parameters.values():

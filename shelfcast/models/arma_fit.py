@@ -60,8 +60,9 @@ def _minimize(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarra
         trial[:, ~(_is_stable(trial[:p]) & _is_stable(-trial[p:]))] = 0
         trial_filtered, trial_errors = evaluate(trial)
         better = np.square(trial_errors).sum(axis=0) < squares
-        for kept, tried in ((coefficients, trial), (filtered, trial_filtered), (errors, trial_errors)):
-            np.copyto(kept, tried, where=better)
+        np.copyto(coefficients, trial, where=better)
+        np.copyto(filtered, trial_filtered, where=better)
+        np.copyto(errors, trial_errors, where=better)
         damping = np.maximum(damping * np.where(better, 0.3, 5.0), 1e-8)
     return coefficients, errors
 
@@ -77,6 +78,8 @@ def fit_and_forecast(
     errors = np.zeros_like(series)
     coefficients, errors[:length] = _minimize(series[:length], p, q)
     for period in range(length, length + horizon):
-        past = np.concatenate([series[period - p : period][::-1], errors[period - q : period][::-1]])
+        past = np.concatenate(
+            [series[period - p : period][::-1], errors[period - q : period][::-1]]
+        )
         series[period] = (coefficients * past).sum(axis=0)
     return np.square(errors).sum(axis=0), series[length:].T

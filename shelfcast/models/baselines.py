@@ -92,4 +92,6 @@ def baselines(
     alpha: float = ExponentialSmoothing.alpha,
 ) -> list[SeriesModel]:
     """All four baselines."""
-    return [Naive(), SeasonalNaive(season_length), MovingAverage(window), ExponentialSmoothing(alpha)]
+    return [
+        Naive(), SeasonalNaive(season_length), MovingAverage(window), ExponentialSmoothing(alpha)
+    ]

@@ -63,7 +63,9 @@ class PythonModel:
                     forecasts.append(None)
                     failures.append(repr(failure))
             if failures:
-                log.warning("%s failed on %d series: %s", forecaster.name, len(failures), failures[0])
+                log.warning(
+                    "%s failed on %d series: %s", forecaster.name, len(failures), failures[0]
+                )
             return pd.Series(forecasts, dtype=object)
 
         return run_forecaster(history.values)

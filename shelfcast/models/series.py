@@ -60,7 +60,9 @@ def steps(horizon: int) -> Column:
     return F.sequence(F.lit(1), F.lit(horizon))
 
 
-def series_histories(panel: DataFrame, spec: PanelSpec, attributes: Sequence[str] = ()) -> DataFrame:
+def series_histories(
+    panel: DataFrame, spec: PanelSpec, attributes: Sequence[str] = ()
+) -> DataFrame:
     """One row per series with its ``History`` and the greatest value of each attribute.
 
     The origin is the whole panel's last period, also for series that stopped earlier.

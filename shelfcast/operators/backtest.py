@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import METRICS, Accuracy
 from shelfcast.functions.numeric import as_measure, or_zero
-from shelfcast.models.series import History, SeriesModel, forecast_histories, rewind, series_histories
+from shelfcast.models.series import (
+    History,
+    SeriesModel,
+    forecast_histories,
+    rewind,
+    series_histories,
+)
 from shelfcast.operators.panel import known, with_calendar
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.scoring import MODEL, accuracy_by, mark_best_model
@@ -40,7 +46,7 @@ class Fold(NamedTuple):
 
 @dataclass(frozen=True)
 class Backtest:
-    """``folds`` evenly spaced origins after ``min_train`` dates, each tested on ``horizon`` dates."""
+    """``folds`` evenly spaced origins after ``min_train`` dates, each testing ``horizon``."""
 
     horizon: int = 13
     folds: int = 4
@@ -54,9 +60,10 @@ class Backtest:
         """The folds over sorted, distinct ``dates``. Dates left over at the end go untested."""
         spacing = (len(dates) - self.min_train - self.horizon) // self.folds
         if spacing < 1:
+            needed = self.min_train + self.horizon + self.folds
             raise ShortHistory(
                 f"{self.folds} folds of {self.horizon} dates after {self.min_train} training dates "
-                f"need {self.min_train + self.horizon + self.folds} dates, but there are {len(dates)}"
+                f"need {needed} dates, but there are {len(dates)}"
             )
         trained = (self.min_train + spacing * number for number in range(1, self.folds + 1))
         return [
@@ -113,7 +120,8 @@ def _replay(
 ) -> DataFrame:
     per_fold = histories.select(_each_fold(folds), "*").drop("test_start", "test_end")
     earlier = rewind(per_fold, spec.grain.index("train_end"), horizon)
-    return forecast_histories(earlier, spec, models, horizon).withColumn("actual", or_zero("actual"))
+    pairs = forecast_histories(earlier, spec, models, horizon)
+    return pairs.withColumn("actual", or_zero("actual"))
 
 
 def backtest_series(
@@ -128,7 +136,8 @@ def backtest_series(
     All folds are cut from each series' one history row, so the panel is neither filled nor copied.
     """
     folds = backtest.over_calendar(panel, spec)
-    pairs = _replay(series_histories(panel, spec, attributes), spec, models, folds, backtest.horizon)
+    histories = series_histories(panel, spec, attributes)
+    pairs = _replay(histories, spec, models, folds, backtest.horizon)
     return pairs.withColumn("actual", F.col("actual").cast(panel.schema[spec.target].dataType))
 
 
@@ -183,7 +192,10 @@ def reliability(pairs: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 
 def forecast_with_best(
-    panel: DataFrame, spec: PanelSpec, models: Sequence[SeriesModel], backtest: Backtest = Backtest()
+    panel: DataFrame,
+    spec: PanelSpec,
+    models: Sequence[SeriesModel],
+    backtest: Backtest = Backtest(),
 ) -> DataFrame:
     """Forecast each series with the model that had the least ``backtest_mae`` on it.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.functions.numeric import as_measure, or_zero, present
+from shelfcast.functions.numeric import as_measure, present
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.panel import known
 from shelfcast.operators.quantiles import exact_quantiles
@@ -19,7 +19,12 @@ from shelfcast.sources.scratch import stage
 FENCE_WIDTH = 1.5
 
 
-def _per_measure(rows: DataFrame, label: str, statistics, quantiles: dict[str, float]) -> DataFrame:
+def _per_measure(
+    rows: DataFrame,
+    label: str,
+    statistics: Callable[[Column], list[Column]],
+    quantiles: Mapping[str, float],
+) -> DataFrame:
     """One row per column of ``rows``, with ``statistics(column)`` and exact ``quantiles``."""
     rows = stage(rows)
     summaries = [
@@ -78,7 +83,9 @@ def histogram(rows: DataFrame, measure: str, bins: int) -> DataFrame:
         place = F.floor(bins * (F.col("value") - low) / (high - low))
     place = F.when(high > low, F.least(place, F.lit(bins - 1))).otherwise(0)
 
-    every_bin = rows.sparkSession.range(bins).select(F.col("id").alias("bin"), F.lit(0).alias("count"))
+    every_bin = rows.sparkSession.range(bins).select(
+        F.col("id").alias("bin"), F.lit(0).alias("count")
+    )
     width = (high - low).cast("double")
     return (
         counts.select(place.alias("bin"), "count")

@@ -105,13 +105,14 @@ def add_calendar_features(
     rows: DataFrame, date: str = "date", origin: Column | None = None
 ) -> DataFrame:
     """Add calendar parts, season flags and the weeks since ``origin`` or the first date."""
-    return rows.withColumns(calendar_parts(date, first_date(rows, date) if origin is None else origin))
+    origin = first_date(rows, date) if origin is None else origin
+    return rows.withColumns(calendar_parts(date, origin))
 
 
 def add_lag_features(
     panel: DataFrame, spec: PanelSpec, lags: Sequence[int] | None = None, keep_type: bool = False
 ) -> DataFrame:
-    """Add ``lag_k`` for the given lags or the grain's usual ones, as doubles unless ``keep_type``."""
+    """Add ``lag_k`` for ``lags`` or the grain's usual ones, as doubles unless ``keep_type``."""
     features = HistoryFeatures(spec.grain.lags if lags is None else lags, windows=(), growth=())
     value = F.col(spec.target) if keep_type else spec.value
     lagged = (F.lag(value, lag).over(spec.timeline) for lag in features.lags)

@@ -48,7 +48,9 @@ def add_to_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], lo
         return
     totals = stage(totals)
     months = months_of(totals, table.date)
-    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in totals.dtypes if name not in keys]
+    sums = [
+        F.sum(name).cast(dtype).alias(name) for name, dtype in totals.dtypes if name not in keys
+    ]
     table.replace(months, table.read(months).unionByName(totals).groupBy(*keys).agg(*sums), load)
 
 

@@ -31,7 +31,9 @@ def known(rows: DataFrame, measure: str) -> Column:
 def _total(rows: DataFrame, measure: str) -> Column:
     """A measure's sum. Decimals take the greatest precision, so sums of sums keep their type."""
     total, data_type = F.sum(known(rows, measure)), rows.schema[measure].dataType
-    return total.cast(DecimalType(38, data_type.scale)) if isinstance(data_type, DecimalType) else total
+    if isinstance(data_type, DecimalType):
+        return total.cast(DecimalType(38, data_type.scale))
+    return total
 
 
 def resample(
@@ -136,6 +138,22 @@ def add_missing_periods(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return kept.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
 
 
+def reporting_calendar(panel: DataFrame, spec: PanelSpec, by: Sequence[str]) -> DataFrame:
+    """Per group and period of the panel's whole calendar, how many series reported.
+
+    A series is expected from its first row to its last, and silent where it has none in between.
+    """
+    reported, date = F.col("_reported"), F.col(spec.date)
+    expected = date.between(F.min(reported).over(spec.series), F.max(reported).over(spec.series))
+    return (
+        fill_gaps(panel.select(*spec.row_key, date.alias("_reported")), spec)
+        .withColumn("_expected", expected)
+        .groupBy(*by, spec.date)
+        .agg(F.count_if("_expected").alias("n_expected"), F.count(reported).alias("n_reporting"))
+        .withColumn("n_silent", F.col("n_expected") - F.col("n_reporting"))
+    )
+
+
 def daily_completeness(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """How long each series of a daily panel is, and how many days it lacks or leaves empty.
 

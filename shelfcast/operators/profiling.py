@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import or_zero, present
+from shelfcast.functions.numeric import all_of, or_zero, present
 from shelfcast.operators.panel import known
 
 # 2**14 registers give a standard error of about 0.8%.
@@ -22,26 +23,25 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     types = dict(rows.dtypes)
     slots = {dtype: f"_slot_{place}" for place, dtype in enumerate(dict.fromkeys(types.values()))}
+    empty = {dtype: F.lit(None).cast(dtype).alias(slot) for dtype, slot in slots.items()}
 
-    def cell(name: str, value: Column) -> Column:
-        filled = [
-            (value if dtype == types[name] else F.lit(None)).cast(dtype).alias(slot)
-            for dtype, slot in slots.items()
-        ]
-        return F.struct(F.lit(rows.columns.index(name)).alias("_column"), *filled)
+    def cell(place: int, name: str) -> Column:
+        own = {types[name]: known(rows, name).cast(types[name]).alias(slots[types[name]])}
+        return F.struct(F.lit(place).alias("_column"), *(empty | own).values())
 
-    cells = rows.select(F.inline(F.array(*(cell(name, known(rows, name)) for name in types))))
+    cells = rows.select(F.inline(F.array(*starmap(cell, enumerate(types)))))
     # An uncounted cell per column gives the columns of an empty table their rows too.
-    placeholders = rows.sparkSession.range(1).select(
-        F.inline(F.array(*(cell(name, F.lit(None)) for name in types))), F.lit(0).alias("count")
+    placeholders = rows.sparkSession.range(len(types), numPartitions=1).select(
+        F.col("id").cast("int").alias("_column"), *empty.values(), F.lit(0).alias("count")
     )
     counted = cells.groupBy(*cells.columns).count().unionByName(placeholders)
 
-    def extreme(aggregate) -> Column:
-        ordered = [aggregate(slot).cast("string") for t, slot in slots.items() if t != "string"]
-        return F.coalesce(*ordered, F.lit(None).cast("string"))
+    def extreme(aggregate: Callable[[str], Column]) -> Column:
+        ordered = [slot for dtype, slot in slots.items() if dtype != "string"]
+        texts = [aggregate(slot).cast("string") for slot in ordered]
+        return F.coalesce(*texts, F.lit(None).cast("string"))
 
-    is_missing = F.coalesce(*(F.when(F.isnotnull(slot), False) for slot in slots.values()), F.lit(True))
+    is_missing = all_of(map(F.isnull, slots.values()))
     missing = F.sum(F.when(is_missing, F.col("count")))
     percent = F.try_divide((100 * missing).cast("decimal(20,0)"), F.sum("count"))
     return (
@@ -91,12 +91,17 @@ def estimate_active(rows: DataFrame, date: Column, entities: Mapping[str, str])
             *(_sketch(F.col(column)).alias(name) for name, column in entities.items()),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(
+        F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")
+    )
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in entities),
+            *(
+                or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name)
+                for name in entities
+            ),
         )
     )

@@ -25,7 +25,9 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row. ``order`` must leave no ties."""
     # Range boundaries are sampled anew by every job, so they are fixed by staging the result.
-    ranged = stage(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = stage(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    )
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first group can have begun in an earlier one: at most one row per range.
     carried = (

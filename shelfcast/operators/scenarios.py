@@ -114,8 +114,8 @@ class Scenario:
 
     def apply(self, panel: DataFrame, spec: PanelSpec, base: Column | None = None) -> DataFrame:
         """The panel under this scenario, with sales of at least 0 and the effects' marks."""
-        rows = panel.withColumn("_base", _base(spec, base))
-        rows = add_seasonality(add_trend(rows, spec, self.slope), spec, self.season_strength, self.peak)
+        rows = add_trend(panel.withColumn("_base", _base(spec, base)), spec, self.slope)
+        rows = add_seasonality(rows, spec, self.season_strength, self.peak)
         rows = add_noise(rows, spec, self.noise, F.col("_base"), self.seed)
         if self.promotions is not None:
             rows = add_promotions(rows, spec, self.promotions, F.col("_base"), self.seed)

@@ -31,7 +31,8 @@ def accuracy_by(
     pairs: DataFrame, segments: Sequence[str] = (), metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """The number ``n`` of scored pairs and their metrics per segment; nulls form no segment."""
-    return pairs.where(present(*segments)).groupBy(*segments).agg(*Accuracy().columns("n", *metrics))
+    scores = Accuracy().columns("n", *metrics)
+    return pairs.where(present(*segments)).groupBy(*segments).agg(*scores)
 
 
 def leaderboard(pairs: DataFrame, metrics: Sequence[str] = METRICS, by: str = "mae") -> DataFrame:
@@ -45,7 +46,9 @@ def mark_best_model(scores: DataFrame, by: Sequence[str], error: str) -> DataFra
     group = Window.partitionBy(*by)
     contender = F.when(F.col(error) <= F.min(error).over(group) + EPSILON, F.col(MODEL))
     is_best = F.col(MODEL).eqNullSafe(F.min("_contender").over(group))
-    return scores.withColumn("_contender", contender).select(*scores.columns, is_best.alias("is_best"))
+    return scores.withColumn("_contender", contender).select(
+        *scores.columns, is_best.alias("is_best")
+    )
 
 
 def error_ranking(pairs: DataFrame, segment: str, metric: str = "mae") -> DataFrame:

@@ -50,16 +50,19 @@ def _with_effects(panel: DataFrame, spec: PanelSpec, season: int) -> DataFrame:
         upper = F.lead(through - (1 - outer_weight) * own, half).over(timeline)
         return upper - F.lag(through - outer_weight * own, half).over(timeline)
 
-    count = F.col("_known_through")
-    in_span = F.lead(count, half).over(timeline) - F.lag(count - F.col("_known"), half).over(timeline)
+    running = {f"{name}_through": F.sum(name).over(so_far) for name in ("_amount", "_known")}
+    before_span = F.lag(F.col("_known_through") - F.col("_known"), half).over(timeline)
+    in_span = F.lead("_known_through", half).over(timeline) - before_span
+    same_position = Window.partitionBy(*spec.keys, "_position")
     trend = F.when(in_span > half, F.try_divide(centred_sum("_amount"), centred_sum("_known")))
     return (
         fill_gaps(panel, spec)
         .withColumns({"_amount": or_zero(spec.value), "_known": spec.value.isNotNull().cast("int")})
-        .withColumns({f"{name}_through": F.sum(name).over(so_far) for name in ("_amount", "_known")})
+        .withColumns(running)
         .withColumns({"trend": trend, "_place": F.row_number().over(timeline) - 1})
-        .withColumns({"_detrended": spec.value - F.col("trend"), "_position": F.col("_place") % season})
-        .withColumn("_effect", F.avg("_detrended").over(Window.partitionBy(*spec.keys, "_position")))
+        .withColumn("_detrended", spec.value - F.col("trend"))
+        .withColumn("_position", F.col("_place") % season)
+        .withColumn("_effect", F.avg("_detrended").over(same_position))
     )
 
 

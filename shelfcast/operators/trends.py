@@ -16,7 +16,7 @@ from shelfcast.spec import PanelSpec
 
 
 def sales_trend(rows: DataFrame, spec: PanelSpec, sums: Sequence[str] = ()) -> DataFrame:
-    """Totals per ``spec.keys`` and period for a chart: 0, not null, where all values are missing."""
+    """Totals per ``spec.keys`` and period for a chart: 0 where all values are missing."""
     measures = (spec.target, *sums)
     return resample(rows, spec, sums).withColumns({name: or_zero(name) for name in measures})
 

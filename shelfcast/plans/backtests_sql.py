@@ -73,7 +73,9 @@ FROM pairs JOIN members USING (retailer_id, object_id) WHERE member IS NOT NULL
 BACKTEST_CUSTOM_MODEL = f"""
 WITH {FILLED_PANEL}, {_FOLDS.format(rows="mondays")},
 train AS (SELECT *, week(date) AS week FROM filled JOIN folds ON date <= train_end),
-test AS (SELECT *, week(date) AS week FROM filled JOIN folds ON date BETWEEN test_start AND test_end),
+test AS (
+    SELECT *, week(date) AS week FROM filled JOIN folds ON date BETWEEN test_start AND test_end
+),
 pairs AS (
     SELECT fold, train_end, coalesce(units_sold, 0) AS actual,
            s * coalesce(w / nullif(a, 0), 1) AS prediction

@@ -120,7 +120,9 @@ def holiday_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def economic_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the regional economic figures that were already published when each week began."""
     signals = ECONOMIC_SIGNALS.read(spark, data_dir)
-    return external.add_published_signals(_regional_panel(spark, data_dir), DEMAND, signals, SIGNALS)
+    return external.add_published_signals(
+        _regional_panel(spark, data_dir), DEMAND, signals, SIGNALS
+    )
 
 
 def _all_features(
@@ -165,13 +167,17 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(frame, frame.columns[frame.columns.index(CALENDAR_PARTS[0]) :])
 
 
-def holdout_features_with_history(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+def holdout_features_with_history(
+    spark: SparkSession, data_dir: str, horizon: int = 12
+) -> DataFrame:
     """Work out lag and rolling features for new weeks that arrive apart from their history."""
     past, new = hold_out_periods(stage(demand_panel(spark, data_dir)), DEMAND, horizon)
     return features.with_known_lags(features.features_for_new_rows(past, new, DEMAND, horizon))
 
 
-def encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_categoricals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Number every retailer, object, category, brand and region, and return the code table.
 
     The code table is stored for later scoring, and so are the reports with their codes.
@@ -184,7 +190,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def design_matrix(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
-    """Make the pooled model's numeric inputs and label, split by time at ``fraction`` of the rows."""
+    """Make the pooled model's numeric inputs and label, split at ``fraction`` of the rows."""
     table = model_features(spark, data_dir)
     is_training = F.col(DEMAND.date) <= quantile_cutoff(table, DEMAND, fraction)
     return apply_codes(table, stage(fit_codes(table, LABEL_CODES)), LABEL_CODES).select(

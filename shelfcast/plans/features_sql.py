@@ -93,7 +93,8 @@ SELECT retailer_id, object_id, date, category, brand, lag_1, {_HIERARCHY} FROM l
 HOLIDAY_EVENT_FEATURES = f"""
 WITH {DEMAND_PANEL},
 week_days AS (
-    SELECT *, date + unnest(range(7))::INT AS day FROM (SELECT DISTINCT sales_region, date FROM panel)
+    SELECT *, date + unnest(range(7))::INT AS day
+    FROM (SELECT DISTINCT sales_region, date FROM panel)
 ),
 applying AS (
     SELECT week_days.*, event_name, start_date,
@@ -144,7 +145,8 @@ GROUP BY feature"""
 HOLDOUT_FEATURES_WITH_HISTORY = f"""
 WITH {FILLED_PANEL},
 own AS (
-    SELECT retailer_id, object_id, date, units_sold, {WEEKLY_LAGS}, {_ROLLING} FROM filled {TIMELINE}
+    SELECT retailer_id, object_id, date, units_sold, {WEEKLY_LAGS}, {_ROLLING}
+    FROM filled {TIMELINE}
 )
 SELECT * FROM own
 WHERE date > (SELECT max(date) - 7 * 12 FROM panel) AND COLUMNS('^lag_') IS NOT NULL"""

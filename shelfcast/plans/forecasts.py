@@ -11,7 +11,7 @@ from shelfcast.models.arima import forecast_auto_arima
 from shelfcast.models.autoregression import forecast_with_coefficients
 from shelfcast.models.baselines import ExponentialSmoothing, MovingAverage, SeasonalNaive, baselines
 from shelfcast.models.custom import Drift, Forecaster, PythonModel
-from shelfcast.models.series import forecast_series
+from shelfcast.models.series import SeriesModel, forecast_series
 from shelfcast.models.smoothing import HoltWinters, tune_alpha
 from shelfcast.operators.panel import drop_unfinished_period, resample
 from shelfcast.operators.reshape import by_level
@@ -64,7 +64,9 @@ def feeds_to_forecast(
     return workspace.write(forecasts, "forecasts/item_baselines")
 
 
-def forecast_daily_seasonal_naive(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+def forecast_daily_seasonal_naive(
+    spark: SparkSession, data_dir: str, horizon: int = 28
+) -> DataFrame:
     """Forecast daily sales per store and category by repeating the latest seven figures."""
     days = resample(category_sales(spark, data_dir), CATEGORY_DAYS)
     models = [SeasonalNaive(DAILY.season_length)]
@@ -110,7 +112,9 @@ def total_demand_baselines(spark: SparkSession, data_dir: str, fraction: float =
     train, test = split_at(one_row_per_date, spec, cutoff)
     forecasts = forecast_series(train, spec, baselines(), max(test.count(), 1)).drop(spec.date)
     steps = test.withColumn("step", F.row_number().over(Window.orderBy(spec.date)))
-    return forecasts.join(steps, "step").select("model_name", "step", spec.date, "actual", "prediction")
+    return forecasts.join(steps, "step").select(
+        "model_name", "step", spec.date, "actual", "prediction"
+    )
 
 
 def custom_series_forecaster(
@@ -136,11 +140,17 @@ def forecast_holt_winters(
     season_length: int = HoltWinters.season_length,
 ) -> DataFrame:
     """Forecast every series by additive smoothing of its level, trend and yearly season."""
-    models = [HoltWinters(alpha, beta, gamma, season_length)]
-    return forecast_series(demand_panel(spark, data_dir), DEMAND, models, horizon).drop("model_name")
+    model = HoltWinters(alpha, beta, gamma, season_length)
+    return _forecast_with(model, demand_panel(spark, data_dir), horizon)
+
 
+def _forecast_with(model: SeriesModel, weeks: DataFrame, horizon: int) -> DataFrame:
+    return forecast_series(weeks, DEMAND, [model], horizon).drop("model_name")
 
-def forecast_differenced_ar(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+
+def forecast_differenced_ar(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON
+) -> DataFrame:
     """Forecast every series with a first-order autoregression on its week-to-week changes."""
     return forecast_with_coefficients(demand_panel(spark, data_dir), DEMAND, horizon)
 
@@ -165,5 +175,4 @@ def forecast_trend_season_holiday(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast every series with its own additive model of trend, yearly season and holidays."""
-    models = [holiday_model(spark, data_dir)]
-    return forecast_series(demand_panel(spark, data_dir), DEMAND, models, horizon).drop("model_name")
+    return _forecast_with(holiday_model(spark, data_dir), demand_panel(spark, data_dir), horizon)

@@ -140,20 +140,25 @@ walk AS (
            coalesce(0.05 * (new_l - l) + 0.95 * b, b),
            list_append(seasons, coalesce(0.2 * (y - new_l) + 0.8 * s, s))
     FROM (
-        SELECT *, ys[len(seasons) + 1] AS y, seasons[-52] AS s, 0.3 * (y - s) + 0.7 * (l + b) AS new_l
+        SELECT *, ys[len(seasons) + 1] AS y, seasons[-52] AS s,
+               0.3 * (y - s) + 0.7 * (l + b) AS new_l
         FROM walk WHERE len(seasons) < len(ys)
     )
 ),
 steps AS (
-    SELECT *, unnest(range(1, 14))::INT AS step FROM (SELECT DISTINCT retailer_id, object_id FROM panel)
+    SELECT *, unnest(range(1, 14))::INT AS step
+    FROM (SELECT DISTINCT retailer_id, object_id FROM panel)
 )
-SELECT retailer_id, object_id, step, {_FORECAST_WEEK}, l + step * b + seasons[step - 53] AS prediction
-FROM steps LEFT JOIN (SELECT * FROM walk WHERE len(seasons) = len(ys)) USING (retailer_id, object_id)"""
+SELECT retailer_id, object_id, step, {_FORECAST_WEEK},
+       l + step * b + seasons[step - 53] AS prediction
+FROM steps
+LEFT JOIN (SELECT * FROM walk WHERE len(seasons) = len(ys)) USING (retailer_id, object_id)"""
 
 FORECAST_DIFFERENCED_AR = f"""
 WITH RECURSIVE {DEMAND_PANEL},
 changes AS (
-    SELECT retailer_id, object_id, date, units_sold, units_sold - lag(units_sold) OVER timeline AS d,
+    SELECT retailer_id, object_id, date, units_sold,
+           units_sold - lag(units_sold) OVER timeline AS d,
            lag(units_sold) OVER timeline - lag(units_sold, 2) OVER timeline AS before
     FROM panel WHERE units_sold IS NOT NULL {TIMELINE}
 ),
@@ -173,4 +178,5 @@ walk AS (
     SELECT retailer_id, object_id, step + 1, c, phi, c + phi * d, prediction + c + phi * d
     FROM walk WHERE step < 13
 )
-SELECT retailer_id, object_id, step, {_FORECAST_WEEK}, c, phi, prediction FROM walk WHERE step > 0"""
+SELECT retailer_id, object_id, step, {_FORECAST_WEEK}, c, phi, prediction
+FROM walk WHERE step > 0"""

@@ -54,7 +54,9 @@ def merge_product_restatements(
 def update_transactions(transactions: DataFrame, workspace: Workspace) -> StoredTable:
     """Store the latest delivered version of each transaction that has a key."""
     table = workspace.table("processed/transactions", parse_int_date("filedate"))
-    merge.keep_latest(table, transactions.where(present(*SF.key)), SF.key, ["filedate", "rownumber"])
+    merge.keep_latest(
+        table, transactions.where(present(*SF.key)), SF.key, ["filedate", "rownumber"]
+    )
     return table
 
 

@@ -30,6 +30,11 @@ def harmonize_transactions(spark: SparkSession, data_dir: str, feed: Feed = SF)
     return harmonize(feed.table.read(spark, data_dir), feed)
 
 
+def harmonize_products(spark: SparkSession, data_dir: str, feed: Feed = DG) -> DataFrame:
+    """Give the product feed standard names, keeping its other codes and its hierarchy."""
+    return harmonize(feed.table.read(spark, data_dir), feed)
+
+
 def validate_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each feed's missing values and repeats, and quarantine rows without a date or item."""
     workspace = Workspace(spark, output_dir)
@@ -37,12 +42,13 @@ def validate_feeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace.write_all(
         {f"quarantine/{feed.table.name}": unusable_rows(rows, feed) for feed, rows in tables}
     )
-    return stack_labelled(
-        "retailer", {feed.retailer: quality_counts(rows, feed) for feed, rows in tables}
-    )
+    counts = {feed.retailer: quality_counts(rows, feed) for feed, rows in tables}
+    return workspace.write(stack_labelled("retailer", counts), "reports/feed_quality")
 
 
-def load_product_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_product_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Type delivered CSV lines as product feed rows, and quarantine the lines that don't fit."""
     valid = F.col("is_valid")
     lines = stage(
@@ -76,7 +82,8 @@ def export_tables(
             F.lit(feed.retailer).alias("retailer"), F.lit(file_format).alias("file_format"), "*"
         )
 
-    return stack(run_together(workspace.spark, export, product(tables, writers)))
+    totals = stack(run_together(workspace.spark, export, product(tables, writers)))
+    return workspace.write(totals, f"reports/{area}_control_totals")
 
 
 def _control_totals(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -96,7 +103,7 @@ def _control_totals(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def match_products_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each product's sales at the retailer that codes it as text and the one that doesn't."""
+    """Compare each product's sales at two retailers, which code it as text and as a number."""
     feeds = {"dg": DG, "sf": SF}
     sales = stack_labelled(
         "side",

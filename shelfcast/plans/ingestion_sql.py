@@ -11,6 +11,12 @@ SELECT {TRANSACTION_DAY} AS date, 'SF' AS retailer, storenumber AS store,
        itemtotalsalespriceamount, filename, filedate, rownumber
 FROM transaction_feed"""
 
+HARMONIZE_PRODUCTS = """
+SELECT sale_date AS date, 'DG' AS retailer, store, upc AS product, qty_sold::DOUBLE AS qty_sold,
+       net_sales::DECIMAL(38, 5) AS net_sales, department_desc AS department, city, state, sku,
+       p_sku, open_closed_code, description, class_nbr, class_desc, department_nbr, trans_ct
+FROM product_feed"""
+
 VALIDATE_FEEDS = " UNION ALL ".join(
     f"""
     SELECT '{retailer}' AS retailer, count(*) AS n_rows, count(*) - count({day}) AS bad_date,
@@ -106,7 +112,8 @@ _CSV_SHAPES = {
 }
 _CSV_LINE = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(_CSV_COLUMNS))
 _CSV_TEXTS = ", ".join(
-    f"""nullif(replace(regexp_replace(fields.{name}, '(?s)^"(.*)"$', '\\1'), '""', '"'), '') {name}"""
+    f"""nullif(replace(regexp_replace(fields.{name}, '(?s)^"(.*)"$', '\\1'), '""', '"'), '')
+        AS {name}"""
     for name in _CSV_COLUMNS
 )
 _CSV_FITS = " AND ".join(

@@ -45,9 +45,9 @@ def demand_panel(spark: SparkSession, data_dir: str, *attributes: str) -> DataFr
     return resample(demand_reports(spark, data_dir), DEMAND, greatest=attributes)
 
 
-def demand_totals(spark: SparkSession, data_dir: str, key: str) -> tuple[DataFrame, PanelSpec]:
-    """The weekly panel summed over all series that share ``key``, and the roles of its columns."""
-    spec = PanelSpec((key,), DEMAND.target)
+def demand_totals(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, PanelSpec]:
+    """The weekly panel summed over all series that share ``keys``, and the roles of its columns."""
+    spec = PanelSpec(keys, DEMAND.target)
     return resample(demand_reports(spark, data_dir).where(present(*DEMAND.keys)), spec), spec
 
 

@@ -1,13 +1,17 @@
-"""Jobs that answer business questions: what grows, what swings, what is seasonal, what stood out."""
+"""Jobs that answer business questions: what grows, swings, is seasonal or stood out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.numeric import comparable, present
 from shelfcast.operators import anomalies, seasonality, trends
+from shelfcast.operators.ranking import with_rank
 from shelfcast.plans.inputs import DEMAND, demand_panel, demand_totals
 
-_WEEKLY_NAMES = {"n_periods": "n_weeks", "mean": "mean_units", "std": "std_units", "lag": "lag_weeks"}
+_WEEKLY_NAMES = {
+    "n_periods": "n_weeks", "mean": "mean_units", "std": "std_units", "lag": "lag_weeks"
+}
 
 
 def retailer_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,14 @@ def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return strengths.withColumnsRenamed(_WEEKLY_NAMES)
 
 
+def object_seasonality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank selling objects from most to least seasonal, by their sales over all retailers."""
+    totals, spec = demand_totals(spark, data_dir, "object_id")
+    strengths = seasonality.seasonal_strength(totals, spec).where(present("strength"))
+    ranked = with_rank(strengths, [comparable("strength").desc(), *spec.keys])
+    return ranked.withColumnsRenamed(_WEEKLY_NAMES)
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each of the standard lags predicts each series."""
     correlations = seasonality.autocorrelation(demand_panel(spark, data_dir), DEMAND)

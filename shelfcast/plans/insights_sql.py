@@ -23,8 +23,9 @@ FROM trends"""
 TOP_TRENDING_OBJECTS = f"""
 WITH {DEMAND_PANEL}, {_TRENDS.format(key="object_id")}
 SELECT if(slope > 0, 'growing', 'declining') AS direction,
-       (row_number() OVER (PARTITION BY slope > 0 ORDER BY abs(round(slope, 6)) DESC, object_id))::INT
-           AS rank,
+       (row_number() OVER (
+           PARTITION BY slope > 0 ORDER BY abs(round(slope, 6)) DESC, object_id
+       ))::INT AS rank,
        object_id, n_weeks, slope
 FROM trends WHERE round(slope, 6) <> 0 QUALIFY rank <= 20"""
 
@@ -68,6 +69,13 @@ SELECT retailer_id, object_id, count(d) AS n_weeks,
             THEN greatest(0, 1 - var_samp(d - effect) / var_samp(d)) END AS strength
 FROM (SELECT *, units_sold - trend AS d FROM parts) GROUP BY 1, 2"""
 
+OBJECT_SEASONALITY_RANKING = f"""
+WITH one_retailer AS (SELECT * REPLACE (0 * retailer_id AS retailer_id) FROM weekly_demand)
+SELECT object_id, n_weeks, strength,
+       row_number() OVER (ORDER BY round(strength, 6) DESC, object_id) AS rank
+FROM ({SEASONALITY_STRENGTH.replace("weekly_demand", "one_retailer")})
+WHERE strength IS NOT NULL"""
+
 SERIES_AUTOCORRELATION = f"""
 WITH {DEMAND_PANEL},
 pairs AS (

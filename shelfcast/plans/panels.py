@@ -27,7 +27,7 @@ from shelfcast.sources.feeds import read_unified
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import PRODUCT_FEED
 from shelfcast.sources.workspace import Workspace
-from shelfcast.spec import SUNDAY, Weekly
+from shelfcast.spec import DAILY, SUNDAY, PanelSpec, Weekly
 
 # What a description of the weekly panel counts the distinct values of.
 COVERAGE = {
@@ -91,7 +91,9 @@ def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.fill_gaps(days, CATEGORY_DAYS).fillna({"n_rows": 0})
 
 
-def sunday_week_totals(spark: SparkSession, data_dir: str, first_weekday: int = SUNDAY) -> DataFrame:
+def sunday_week_totals(
+    spark: SparkSession, data_dir: str, first_weekday: int = SUNDAY
+) -> DataFrame:
     """Roll daily sales up to trading weeks, marking those that the feed covers only in part."""
     sales = category_sales(spark, data_dir)
     spec = replace(CATEGORY_DAYS, grain=Weekly(first_weekday))
@@ -108,6 +110,13 @@ def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.daily_completeness(days, PRODUCT_DAYS)
 
 
+def store_reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each retailer's silent stores on every day, to tell missing data from weak sales."""
+    spec = PanelSpec(("retailer", "store"), "qty_sold", grain=DAILY)
+    days = panel.resample(read_unified(spark, data_dir), spec)
+    return panel.reporting_calendar(days, spec, by=["retailer"])
+
+
 def holdout_split_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12
 ) -> DataFrame:
@@ -127,4 +136,5 @@ def quantile_split_overview(
 
 def _store_split(split: splits.Split, workspace: Workspace) -> DataFrame:
     stored = workspace.write_all({"processed/train": split.train, "processed/test": split.test})
-    return splits.split_overview(splits.Split(*stored), DEMAND, COVERAGE)
+    overview = splits.split_overview(splits.Split(*stored), DEMAND, COVERAGE)
+    return workspace.write(overview, "reports/split_overview")

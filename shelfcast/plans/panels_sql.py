@@ -65,6 +65,21 @@ SELECT store, upc, first_date, last_date,
        n_days, (last_date - first_date + 1 - n_days)::INT AS missing_days, null_days, longest_gap
 FROM spans"""
 
+STORE_REPORTING_CALENDAR = f"""
+WITH {UNIFIED_SALES},
+days AS (
+    SELECT DISTINCT retailer, store, date, true AS reported FROM sales
+    WHERE store IS NOT NULL AND date IS NOT NULL
+),
+stores AS (SELECT retailer, store, min(date) AS opened, max(date) AS closed FROM days GROUP BY ALL),
+calendar AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM days
+)
+SELECT retailer, date, count(*) FILTER (date BETWEEN opened AND closed) AS n_expected,
+       count(reported) AS n_reporting, n_expected - n_reporting AS n_silent
+FROM (SELECT * FROM stores, calendar) LEFT JOIN days USING (retailer, store, date)
+GROUP BY 1, 2"""
+
 _SPLIT_OVERVIEW = """
 SELECT split, count(date) AS n_rows, min(date) AS first_date, max(date) AS last_date,
        count(DISTINCT date) AS n_dates, count(DISTINCT retailer_id) AS n_retailers,

@@ -61,12 +61,11 @@ def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: int = 8
 ) -> DataFrame:
     """Write the column profile, retailer trends and seasonality table, and return the trends."""
-    totals, spec = demand_totals(spark, data_dir, "retailer_id")
-    smoothed = trends.with_trailing_mean(totals.fillna({spec.target: 0}), spec, window)
+    reports = WEEKLY_DEMAND.read(spark, data_dir)
     stored, *_ = Workspace(spark, output_dir).write_all(
         {
-            "reports/retailer_trends": smoothed,
-            "reports/column_profile": profiling.profile_columns(WEEKLY_DEMAND.read(spark, data_dir)),
+            "reports/retailer_trends": _smoothed_totals(spark, data_dir, window, "retailer_id"),
+            "reports/column_profile": profiling.profile_columns(reports),
             "reports/seasonality_year_week": seasonality_year_week(spark, data_dir),
         }
     )
@@ -88,12 +87,24 @@ def retailer_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.box_statistics(read_unified(spark, data_dir), "qty_sold", ["retailer"])
 
 
-def category_sales_trend(spark: SparkSession, data_dir: str, dimension: str = "category") -> DataFrame:
+def category_sales_trend(
+    spark: SparkSession, data_dir: str, dimension: str = "category"
+) -> DataFrame:
     """Follow total weekly units and revenue by one dimension."""
     spec = PanelSpec((dimension,), DEMAND.target)
     return trends.sales_trend(demand_reports(spark, data_dir), spec, ["revenue"])
 
 
+def total_sales_trend(spark: SparkSession, data_dir: str, window: int = 8) -> DataFrame:
+    """Follow the units sold of all series together, week by week and smoothed."""
+    return _smoothed_totals(spark, data_dir, window)
+
+
+def _smoothed_totals(spark: SparkSession, data_dir: str, window: int, *keys: str) -> DataFrame:
+    totals, spec = demand_totals(spark, data_dir, *keys)
+    return trends.with_trailing_mean(totals.fillna({spec.target: 0}), spec, window)
+
+
 def seasonality_year_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean weekly sales by ISO week across calendar years, for a heat map."""
     year = F.year(DEMAND.date).alias("year")

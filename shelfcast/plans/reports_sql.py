@@ -77,6 +77,11 @@ SELECT category, date_trunc('week', week_date)::DATE AS date,
        coalesce(sum(units_sold), 0)::BIGINT AS units_sold, coalesce(sum(revenue), 0) AS revenue
 FROM weekly_demand WHERE category IS NOT NULL AND week_date IS NOT NULL GROUP BY ALL"""
 
+TOTAL_SALES_TREND = f"""
+WITH {DEMAND_PANEL}
+SELECT *, avg(units_sold) OVER (ORDER BY date ROWS 7 PRECEDING) AS rolling_8w
+FROM (SELECT date, coalesce(sum(units_sold), 0)::BIGINT AS units_sold FROM panel GROUP BY date)"""
+
 SEASONALITY_YEAR_WEEK = f"""
 WITH {DEMAND_PANEL}
 SELECT year(date)::INT AS year, week(date)::INT AS week, count(units_sold) AS n,

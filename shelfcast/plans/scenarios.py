@@ -40,7 +40,9 @@ _PRODUCT_DESCRIPTIONS = (
 )
 
 
-def scenario_panel(spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()) -> DataFrame:
+def scenario_panel(
+    spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()
+) -> DataFrame:
     """Lay a trend, a season, noise, promotions, shocks and gaps over the weekly panel.
 
     The result keeps the true ``units_sold`` beside ``scenario_units``, and marks the rows hit.
@@ -102,7 +104,9 @@ def _span(rows: DataFrame, feed: Feed) -> synthetic.Span:
     return first_date(days), last_date(days)
 
 
-def _assortment(rows: DataFrame, keys: Sequence[str], descriptions: Sequence[str] = ()) -> DataFrame:
+def _assortment(
+    rows: DataFrame, keys: Sequence[str], descriptions: Sequence[str] = ()
+) -> DataFrame:
     listed = rows.where(present(*keys)).select(*keys, *descriptions).distinct()
     return latest_per_key(listed, keys, descriptions) if descriptions else listed
 
@@ -117,17 +121,22 @@ def synthesize_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthesize_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent transactions for the stores, products and days of the real transaction feed."""
     real = SF.table.read(spark, data_dir)
-    stores, products = _assortment(real, ["storenumber"]), _assortment(real, ["upcnumber"], ["itemnumber"])
+    stores = _assortment(real, ["storenumber"])
+    products = _assortment(real, ["upcnumber"], ["itemnumber"])
     return synthetic.synthetic_transaction_feed(stores, products, _span(real, SF))
 
 
 def synthesize_category_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invent daily sales for the stores, categories and days of the real category feed."""
     real = WG.table.read(spark, data_dir)
-    return synthetic.synthetic_category_feed(_assortment(real, ["store", "category"]), _span(real, WG))
+    return synthetic.synthetic_category_feed(
+        _assortment(real, ["store", "category"]), _span(real, WG)
+    )
 
 
-def synthesize_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def synthesize_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store stand-ins for all feeds as CSV and Parquet, and return their control totals.
 
     The ``synthetic`` folder can be given to any feed job as its input folder.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,11 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
-# Recording the Python call site of every column expression makes building a plan several times
-# slower. It can only be turned off before the session starts.
-STARTUP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,8 +31,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session, adding the library's defaults wherever the cluster has set nothing."""
-    startup = STARTUP_DEFAULTS | dict(settings or {})
+    """Get a session with the ``STARTUP_SETTINGS``, and the ``SQL_DEFAULTS`` where unset."""
+    startup = STARTUP_SETTINGS | dict(settings or {})
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -42,5 +45,8 @@ def run_together(
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -48,9 +48,16 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.child(name)} was written by another run")
 
-    def make_temporary_child(self) -> str:
-        """Create a uniquely named subfolder that goes away when this application ends."""
-        uri = self.child(uuid.uuid4().hex)
-        self._system.mkdirs(self._path(uri))
-        self._system.deleteOnExit(self._path(uri))
-        return uri
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``. It lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, posixpath.join(parent, uuid.uuid4().hex))
+        self._system.mkdirs(self._path(self.uri))
+        self._system.deleteOnExit(self._path(self.uri))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path(self.uri), True)
+        self._system.cancelDeleteOnExit(self._path(self.uri))

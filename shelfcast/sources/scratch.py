@@ -5,13 +5,18 @@ from __future__ import annotations
 import posixpath
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import Folder
+from shelfcast.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also receives Spark's own checkpoints.
@@ -30,9 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, cleaned up when the application ends."""
-    scratch = Folder(spark, posixpath.join(shared_folder(spark), "shelfcast-scratch"))
-    return posixpath.join(scratch.make_temporary_child(), "data")
+    """An unused path in the shared folder, cleaned up with its scope or else the application."""
+    folder = TemporaryFolder(spark, posixpath.join(shared_folder(spark), "shelfcast-scratch"))
+    _made_in_scope.get([]).append(folder)
+    return folder.child("data")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made in a block at its end, so that a long run piles none up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

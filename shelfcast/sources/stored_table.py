@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.sources.files import Folder
 
 UNDATED = "undated"
+MAX_FOLDERS_PER_MONTH = 16
 _SHORTEST_MONTH = 28
 
 
@@ -56,7 +57,7 @@ class StoredTable:
         self.date = F.lit(None).cast("date") if date is None else date
         self._folder = Folder(spark, path)
         published = self._folder.names("version-*.json")
-        self._version = _Version(**self._folder.read_json(published[-1])) if published else _Version()
+        self._version = _Version(**(self._folder.read_json(published[-1]) if published else {}))
 
     @property
     def version(self) -> int:
@@ -89,8 +90,13 @@ class StoredTable:
         return reader.parquet(*self.folders(months))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows`` without touching the stored ones."""
-        self.replace((), rows, load)
+        """Add ``rows``. Stored ones are rewritten only to gather a month that has scattered."""
+        scattered = [
+            month
+            for month, folders in self._version.folders_by_month.items()
+            if len(folders) >= MAX_FOLDERS_PER_MONTH
+        ]
+        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, load)
 
     def replace(self, months: Collection[str], rows: DataFrame, load: str | None = None) -> None:
         """In one step, drop the stored rows of ``months``, add ``rows`` and record ``load``."""
@@ -101,7 +107,9 @@ class StoredTable:
         writer.parquet(self._folder.child(folder))
 
         old = self._version
-        folders = {month: kept for month, kept in old.folders_by_month.items() if month not in months}
+        folders = {
+            month: kept for month, kept in old.folders_by_month.items() if month not in months
+        }
         for name in self._folder.names(f"{folder}/_month=*"):
             month = name.removeprefix("_month=")
             folders[month] = [*folders.get(month, []), folder]

@@ -158,7 +158,9 @@ def synthetic_transaction_feed(
         {
             "transactiondate": day,
             "transactionkey": F.concat_ws("-", F.lit("TXN"), day, "rownumber"),
-            "poscardnumber": F.concat_ws("-", F.lit("CARD"), 100_000 + per_line.below("card", 900_000)),
+            "poscardnumber": F.concat_ws(
+                "-", F.lit("CARD"), 100_000 + per_line.below("card", 900_000)
+            ),
             "itemtotalsalespriceamount": price,
             "itemquantity": units,
             "totalnetpriceamount": price * units,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import scratch_scope, stage
 from shelfcast.sources.workspace import Workspace
 
 
@@ -50,7 +50,8 @@ def run_batches(
     """
 
     def take(batch: DataFrame, number: int) -> None:
-        # Read back in the job's own session: that of a stateful stream can't adapt its plans.
-        store(stage(condense(batch), workspace.spark), f"{name}-{number}")
+        with scratch_scope():
+            # Read back in the job's own session: that of a stateful stream can't adapt its plans.
+            store(stage(condense(batch), workspace.spark), f"{name}-{number}")
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(take), workspace, name, pace)

@@ -51,7 +51,7 @@ def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
 
 
 def weekly(spark: SparkSession, series: Mapping[str, Sequence]) -> DataFrame:
-    """A panel for ``SPEC`` from lists of weekly values, in which ``...`` is a week without a row."""
+    """A panel for ``SPEC`` from lists of weekly values; ``...`` is a week without a row."""
     rows = [
         (name, monday(week), None if value is None else float(value))
         for name, values in series.items()

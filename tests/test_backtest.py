@@ -38,7 +38,9 @@ def test_a_panel_model_never_sees_test_sales_and_is_aligned_by_key(spark):
     def latest_total(train, test, spec):
         assert spec.target not in test.columns
         total = train.agg(F.sum(spec.target)).first()[0]
-        return test.where("series = 'a'").orderBy(F.desc("date")).withColumn("prediction", F.lit(total))
+        return test.where("series = 'a'").orderBy(F.desc("date")).withColumn(
+            "prediction", F.lit(total)
+        )
 
     rows = weekly(spark, {"a": [1, 2, 3, 4, None], "b": [0] * 5})
     pairs = backtest.backtest_model(rows, SPEC, latest_total, TWO_FOLDS)
@@ -76,6 +78,7 @@ def test_more_models_leave_the_baselines_scores_as_they_are(spark, small_dir):
     def errors(job):
         return dict(job(spark, small_dir).select("model_name", "mae").collect())
 
-    everything, simple = errors(backtests.series_model_leaderboard), errors(backtests.baseline_holdout_leaderboard)
+    everything = errors(backtests.series_model_leaderboard)
+    simple = errors(backtests.baseline_holdout_leaderboard)
     assert len(everything) == 7 and all(error > 0 for error in everything.values())
     assert {name: everything[name] for name in simple} == pytest.approx(simple)

@@ -20,7 +20,9 @@ def test_options_are_read_as_their_parameters_types():
 
 
 def test_a_jobs_result_is_stored(spark, small_dir, tmp_path):
-    cli.main(["target_histogram", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--bins", "5"])
+    cli.main(
+        ["target_histogram", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--bins", "5"]
+    )
     assert spark.read.parquet(str(tmp_path / "results" / "target_histogram")).count() == 5
 
 

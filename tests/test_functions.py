@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_parts, format_int_date, parse_int_date, parse_iso_date
+from shelfcast.functions.dates import (
+    calendar_parts,
+    format_int_date,
+    parse_int_date,
+    parse_iso_date,
+)
 from shelfcast.functions.draws import Draws
 from shelfcast.functions.metrics import METRICS, Accuracy
 from shelfcast.functions.numeric import safe_ratio
@@ -28,12 +33,16 @@ def test_only_eight_digits_naming_a_real_day_are_a_date(spark, ansi):
 
 
 def test_number_dates_round_trip_over_four_centuries(spark):
-    days = spark.range(-73_000, 73_000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("d"))
+    days = spark.range(-73_000, 73_000).select(
+        F.date_from_unix_date(F.col("id").cast("int")).alias("d")
+    )
     assert days.where(~parse_int_date(format_int_date("d")).eqNullSafe(F.col("d"))).isEmpty()
 
 
 def test_iso_dates_must_be_written_exactly(spark):
-    bad = ["2024-2-29", "2023-02-29", " 2024-02-29", "2024-02-29\n", "0000-01-01", "2024-02-29T", None]
+    bad = [
+        "2024-2-29", "2023-02-29", " 2024-02-29", "2024-02-29\n", "0000-01-01", "2024-02-29T", None
+    ]
     parsed = evaluate(spark, "string", ["2024-02-29", *bad], parse_iso_date("x"))
     assert parsed == [date(2024, 2, 29), *[None] * len(bad)]
 
@@ -68,7 +77,9 @@ def test_iso_week_goes_with_the_calendar_year(spark):
     parts = calendar_parts("x", F.lit(date(2020, 12, 28)))
     wanted = F.array(parts["year"], parts["week"], parts["week_index"], parts["is_holiday_season"])
     days = [date(2021, 1, 3), date(2024, 12, 30), None]
-    assert evaluate(spark, "date", days, wanted) == [[2021, 53, 0, 0], [2024, 1, 209, 1], [None] * 4]
+    assert evaluate(spark, "date", days, wanted) == [
+        [2021, 53, 0, 0], [2024, 1, 209, 1], [None] * 4
+    ]
 
 
 def test_safe_ratio_defaults_only_for_a_zero_denominator(spark):
@@ -86,7 +97,9 @@ def test_metrics_skip_pairs_with_a_missing_side(spark):
 
 def test_without_a_scored_pair_only_wape_has_a_value(spark):
     scored = frame(spark, "actual double, prediction double", [(1.0, None)])
-    assert tuple(scored.agg(*Accuracy().columns(*METRICS)).first()) == (None, None, None, None, 0, None)
+    assert tuple(scored.agg(*Accuracy().columns(*METRICS)).first()) == (
+        None, None, None, None, 0, None
+    )
 
 
 def test_draws_follow_their_distributions_independently(spark):

@@ -24,10 +24,14 @@ def table(spark, tmp_path):
 
 
 def test_only_touched_months_are_rewritten_and_a_load_counts_once(spark, table):
-    merge.add_to_totals(table, frame(spark, ROWS, [(JANUARY, 1), (FEBRUARY, None)]), ["day"], "first")
+    merge.add_to_totals(
+        table, frame(spark, ROWS, [(JANUARY, 1), (FEBRUARY, None)]), ["day"], "first"
+    )
     january = table.folders(["2024-01"])
     for _ in range(2):
-        merge.add_to_totals(table, frame(spark, ROWS, [(FEBRUARY, 5), (None, 7)]), ["day"], "second")
+        merge.add_to_totals(
+            table, frame(spark, ROWS, [(FEBRUARY, 5), (None, 7)]), ["day"], "second"
+        )
     assert tuples(table.read()) == [(None, 7), (JANUARY, 1), (FEBRUARY, 5)]
     assert table.folders(["2024-01"]) == january
 
@@ -40,6 +44,14 @@ def test_a_month_can_be_emptied_while_earlier_readers_keep_their_rows(spark, tab
     assert tuples(before) == [(JANUARY, 1)]
 
 
+def test_appending_gathers_a_month_that_has_scattered(spark, table, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.stored_table.MAX_FOLDERS_PER_MONTH", 2)
+    for number in range(3):
+        table.append(frame(spark, ROWS, [(JANUARY, number)]))
+    assert len(table.folders()) == 1
+    assert tuples(table.read()) == [(JANUARY, 0), (JANUARY, 1), (JANUARY, 2)]
+
+
 def test_a_second_writer_cannot_overwrite_a_version(spark, table, tmp_path):
     rival = StoredTable(spark, str(tmp_path), "day")
     table.append(frame(spark, ROWS, [(JANUARY, 1)]))
@@ -66,7 +78,9 @@ def test_months_within_reach_cross_the_year():
 def test_a_run_stopped_between_log_and_totals_is_finished_by_the_next(spark, dirty_dir, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     feed = TRANSACTION_FEED.read(spark, dirty_dir)
-    first = tuples(incremental.update_weekly_totals(feed.where("filedate < 20220101"), workspace).read())
+    first = tuples(
+        incremental.update_weekly_totals(feed.where("filedate < 20220101"), workspace).read()
+    )
     with stop_before_publishing("weekly_store_totals"):
         incremental.update_weekly_totals(feed.where("filedate < 20230101"), workspace)
     assert tuples(workspace.table("processed/weekly_store_totals").read()) == first
@@ -84,7 +98,9 @@ def test_the_latest_version_wins_in_any_order_of_loads(spark, dirty_dir, tmp_pat
 
 
 def test_merging_the_same_restatements_again_changes_no_measure(spark, small_dir, tmp_path):
-    runs = [incremental.merge_product_restatements(spark, small_dir, str(tmp_path)) for _ in range(2)]
+    runs = [
+        incremental.merge_product_restatements(spark, small_dir, str(tmp_path)) for _ in range(2)
+    ]
     assert tuples(runs[0].drop("action")) == tuples(runs[1].drop("action"))
 
 
@@ -100,7 +116,9 @@ def test_changed_lag_rows_are_what_a_rebuild_would_alter(spark, arrivals):
     def rebuilt(rows):
         return add_lag_features(fill_gaps(resample(rows, SPEC), SPEC), SPEC, [1, 3])
 
-    old = weekly(spark, {"a": [..., ..., *range(10)], "b": [..., ..., 4, 5], "c": [..., ..., *range(9)]})
+    old = weekly(
+        spark, {"a": [..., ..., *range(10)], "b": [..., ..., 4, 5], "c": [..., ..., *range(9)]}
+    )
     new = weekly(spark, arrivals)
     changed = merge.changed_lag_rows(rebuilt(old), new, SPEC, [1, 3])
     assert tuples(changed) == tuples(rebuilt(old.unionByName(new)).subtract(rebuilt(old)))

@@ -40,7 +40,9 @@ def test_carried_attributes_fill_added_rows_only(spark):
 
 def test_raw_rows_keep_repeats_and_lose_dates_off_the_calendar(spark):
     rows = [("a", monday(0), 1.0), ("a", monday(0), 1.0), ("a", monday(2), 3.0)]
-    completed = panel.add_missing_periods(frame(spark, ROWS, [*rows, (None, date(2024, 1, 9), 5.0)]), SPEC)
+    completed = panel.add_missing_periods(
+        frame(spark, ROWS, [*rows, (None, date(2024, 1, 9), 5.0)]), SPEC
+    )
     assert tuples(completed) == [
         *[(None, monday(week), None, True) for week in range(3)],
         (*rows[0], False),

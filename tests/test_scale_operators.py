@@ -70,10 +70,14 @@ def test_quantiles_are_exact_for_awkward_distributions(spark):
     rows += [("single", None), ("single", float("nan")), ("empty", None), (None, 1.0)]
     wanted = {f"q{place}": p for place, p in enumerate([0, 0.013, 0.25, 0.5, 0.75, 1])}
     with settings(spark, AS_IF_LARGE):
-        found = tuples(exact_quantiles(frame(spark, "g string, x double", rows), "x", wanted, ["g"]))
+        found = tuples(
+            exact_quantiles(frame(spark, "g string, x double", rows), "x", wanted, ["g"])
+        )
     assert [name for name, *_ in found] == sorted(groups)
     for name, *quantiles in found:
-        assert quantiles == pytest.approx(np.quantile(groups[name], list(wanted.values())), rel=1e-14)
+        assert quantiles == pytest.approx(
+            np.quantile(groups[name], list(wanted.values())), rel=1e-14
+        )
 
 
 def test_quantiles_need_no_groups(spark):

@@ -83,7 +83,9 @@ def test_stand_in_feeds_are_clean_and_keep_the_real_assortment(spark, dirty_dir,
     for row in ingestion.validate_feeds(spark, stand_in).collect():
         assert row.bad_date == row.no_item == row.repeated_keys == row.negative_quantity == 0
         assert row.no_quantity == row.no_sales
-        assert row.no_quantity / row.n_rows == pytest.approx(0.02 * (row.retailer != "SF"), abs=0.003)
+        assert row.no_quantity / row.n_rows == pytest.approx(
+            0.02 * (row.retailer != "SF"), abs=0.003
+        )
 
 
 def test_demo_feeds_have_the_size_asked_for(spark, tmp_path):

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,14 +15,15 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from shelfcast.plans import ingestion, panels
+from shelfcast.session import run_together
 from shelfcast.sources.csv_lines import parse_csv_lines
 from shelfcast.sources.feeds import DG, FEEDS, WG, harmonize
-from shelfcast.sources.scratch import shared_folder, stage
+from shelfcast.sources.scratch import scratch_scope, shared_folder, stage
 from shelfcast.sources.tables import CATEGORY_FEED, SchemaMismatch
 from shelfcast.sources.workspace import Workspace
 from tests.support import column, frame, tuples
 
-AWKWARD_TEXT = st.text(alphabet=' ,"\\\r\n\t#aé袋😀', min_size=1, max_size=8)
+AWKWARD_TEXT = st.text(alphabet=' ,"\\\r\n\t\0 #aé袋😀', min_size=1, max_size=8)
 
 
 def parse(spark, ddl, texts):
@@ -99,7 +101,8 @@ def test_csv_fields_must_be_written_exactly_as_their_type(spark):
         ",,,10000.00",
         ",,,1\n",
     ]
-    expected = [(True, *row) for row in good.values()] + [(False, None, None, None, None)] * len(bad)
+    invalid = (False, None, None, None, None)
+    expected = [(True, *row) for row in good.values()] + [invalid] * len(bad)
     assert parse(spark, ddl, [*good, *bad]) == expected
 
 
@@ -122,7 +125,9 @@ def test_lines_of_a_standard_csv_writer_parse_back(spark, rows):
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=30, max_size=60))
-@example([("a\r\nb", "\r"), ("\n", " x "), ('""', "\\"), (None, None), ("#", '\\"'), ("x\r", "y\r")])
+@example(
+    [("a\r\nb", "\r"), ("\n", " x "), ('""', "\\"), (None, None), ("#", '\\"'), ("x\r", "y\r")]
+)
 def test_exported_csv_reads_back_unchanged(spark, rows):
     written = frame(spark, "a string, b string", rows)
     assert tuples(Workspace(spark).write_csv(written, "exports/text")) == tuples(written)
@@ -156,6 +161,16 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_the_scratch_tables_made_in_it(spark):
+    kept = stage(spark.range(3))
+    with scratch_scope():
+        (made,) = run_together(spark, stage, [kept])
+        files = [Path(urlparse(uri).path) for uri in made.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -15,10 +15,12 @@ ONE_FILE = Pace(files_per_batch=1)
 
 
 def deliver(source: str, inbox: Path, piece: int) -> None:
-    """Add one of three random pieces of every table to ``inbox``; the forecasts come all at once."""
+    """Add one of three random pieces of every table to ``inbox``; the forecasts come at once."""
     for name in TABLES:
         table = pq.read_table(Path(source, f"{name}.parquet"))
-        pieces = np.random.default_rng(0).integers(0, 1 if name == "planner_forecasts" else 3, len(table))
+        pieces = np.random.default_rng(0).integers(
+            0, 1 if name == "planner_forecasts" else 3, len(table)
+        )
         folder = inbox / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table.filter(pieces == piece), folder / f"{piece}.parquet")
@@ -60,7 +62,9 @@ def test_a_late_row_withdraws_an_alert_twelve_weeks_on(spark, tmp_path):
         rows = [(monday(week), 1, "tea", units, None) for week, units in units_by_week.items()]
         feed = frame(spark, CATEGORY_FEED.ddl, rows)
         feed.write.mode("append").parquet(str(tmp_path / "category_feed.parquet"))
-        return column(jobs.stream_daily_anomalies(spark, str(tmp_path), str(tmp_path / "out")), "date")
+        return column(
+            jobs.stream_daily_anomalies(spark, str(tmp_path), str(tmp_path / "out")), "date"
+        )
 
     assert alerts_after({4: 10, 15: 11, 16: 30}) == [monday(16)]
     assert alerts_after({4: 20}) == []
