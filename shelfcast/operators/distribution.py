@@ -12,7 +12,6 @@ from shelfcast.functions.numeric import as_measure, present
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.operators.panel import known
 from shelfcast.operators.quantiles import exact_quantiles
-from shelfcast.operators.reshape import long_measures
 from shelfcast.sources.scratch import stage
 
 # Values further than this many interquartile ranges from the box are outliers.
@@ -30,9 +29,10 @@ def _per_measure(
     summaries = [
         F.struct(F.lit(name).alias(label), *statistics(as_measure(name))) for name in rows.columns
     ]
-    summary = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    values = long_measures(rows, rows.columns, label)
-    return summary.join(exact_quantiles(values, "value", quantiles, [label]), label, "left")
+    summary = rows.agg(F.array(*summaries).alias("all")).select(F.posexplode("all"))
+    values = rows.select(F.posexplode(F.array(*map(as_measure, rows.columns))))
+    located = exact_quantiles(values, "col", quantiles, by=["pos"])
+    return summary.join(located, "pos", "left").select("col.*", *quantiles)
 
 
 def describe(rows: DataFrame, measures: Sequence[str], label: str = "feature") -> DataFrame:

@@ -6,6 +6,7 @@ A large one is joined by a shuffle in which every hot key is spread over several
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,11 +28,12 @@ _HOT_KEY_SAMPLE = 0.01
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of plain columns with one row per value of ``on``. Null keys match each other."""
+    """A table of plain columns with one row per value of ``on``, joined ``left`` or ``inner``."""
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
+    nulls_match: bool = False
 
 
 def group_statistics(
@@ -44,26 +46,28 @@ def group_statistics(
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of every lookup to ``rows``. The lookup tables are computed right away."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
-    def measure(lookup: Lookup) -> tuple[Lookup, int]:
+    def prepare(lookup: Lookup) -> tuple[Lookup, DataFrame | None]:
         table = stage(lookup.table)
-        return replace(lookup, table=table), _size_in_memory(table)
+        return replace(lookup, table=table), None if is_small(table) else hot_keys(rows, lookup.on)
 
     joined = rows
-    for lookup, size in run_together(spark, measure, lookups):
-        if size <= limit:
-            joined = join_null_safe(joined, F.broadcast(lookup.table), lookup.on, lookup.how)
+    for lookup, hot in run_together(rows.sparkSession, prepare, lookups):
+        if hot is None:
+            small = F.broadcast(lookup.table)
+            joined = join_on(joined, small, lookup.on, lookup.how, lookup.nulls_match)
         else:
-            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.on))
+            joined = _salted_join(joined, lookup, hot)
     return joined
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named columns, with null equal to null, keeping the left side's keys."""
+def join_on(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    """Join on equally named columns, leaving the left side's columns as they are."""
+    equal = F.equal_null if nulls_match else operator.eq
     renamed = {name: f"_right_{name}" for name in on}
-    matches = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    matches = all_of(equal(F.col(name), F.col(other)) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -79,17 +83,19 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return stage(counts.select(*on, splits.alias("_splits")).where(F.col("_splits") > 1))
 
 
-def _size_in_memory(table: DataFrame) -> int:
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of plain columns may be broadcast, by its measured size in memory."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for name, data_type in table.dtypes:
         if data_type == "string":
             size += or_zero(F.octet_length(name))
-    return table.agg(or_zero(F.sum(size))).first()[0]
+    return table.agg(or_zero(F.sum(size))).first()[0] <= int(limit)
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
     def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = join_null_safe(table, F.broadcast(hot), lookup.on, "left")
+        marked = join_on(table, F.broadcast(hot), lookup.on, "left", nulls_match=True)
         return marked.withColumn("_salt", salt).drop("_splits")
 
     splits = F.coalesce("_splits", F.lit(1))
@@ -97,6 +103,5 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
     # depends on row order, so a task that is run again sends every row where it went before.
     spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), splits)
     copies = F.explode(F.sequence(F.lit(0), splits - 1))
-    return join_null_safe(
-        salted(rows, spread), salted(lookup.table, copies), [*lookup.on, "_salt"], lookup.how
-    ).drop("_salt")
+    sides = salted(rows, spread), salted(lookup.table, copies)
+    return join_on(*sides, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match).drop("_salt")

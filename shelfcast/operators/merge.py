@@ -1,18 +1,20 @@
 """Ways to bring new rows into a stored table. Each rewrites only the months that it must.
 
 An update that names its ``load`` is applied at most once, so it is safe to repeat after a stop.
+Keys hold no nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import any_of
 from shelfcast.operators.features import add_lag_features
-from shelfcast.operators.lookups import Lookup, attach, group_statistics, join_null_safe
+from shelfcast.operators.lookups import Lookup, attach, group_statistics, is_small, join_on
 from shelfcast.operators.panel import fill_gaps, first_date, last_date, resample
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.stored_table import StoredTable, months_of
@@ -29,29 +31,47 @@ def pending_loads(
     """
     new = rows.select(*delivery).distinct()
     if log.exists:
-        new = stage(join_null_safe(new, log.read(), delivery, "left_anti"))
+        new = stage(join_on(new, log.read(), delivery, "left_anti", nulls_match=True))
     if not log.exists or not new.isEmpty():
         log.append(new.withColumn("load", F.lit(log.version + 1)))
     for number in range(1, log.version + 1):
         load = f"deliveries-{number}"
         if not table.has_load(load):
             assigned = log.read().where(F.col("load") == number).drop("load")
-            yield load, attach(rows, Lookup(assigned, delivery, "inner"))
+            yield load, attach(rows, Lookup(assigned, delivery, "inner", nulls_match=True))
 
 
-def add_to_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], load: str) -> None:
-    """Add ``totals`` to the stored ones. ``keys`` include the table's date; the rest is summed."""
+def _merge(
+    table: StoredTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    load: str | None,
+) -> None:
+    """Store ``changes``, one row per key. ``combine`` makes one row of a stored and a new one."""
     if table.has_load(load):
         return
     if not table.exists:
-        table.append(totals, load)
+        table.append(changes, load)
         return
-    totals = stage(totals)
-    months = months_of(totals, table.date)
-    sums = [
-        F.sum(name).cast(dtype).alias(name) for name, dtype in totals.dtypes if name not in keys
-    ]
-    table.replace(months, table.read(months).unionByName(totals).groupBy(*keys).agg(*sums), load)
+    changes, keys = stage(changes), list(keys)
+    changed = changes.select(*keys)
+    # A key that doesn't include the date may be stored under any month.
+    rivals = changes if table.is_dated_by(keys) else table.read().join(changed, keys, "left_semi")
+    months = months_of(rivals, table.date)
+    stored, kept = table.read(months), None
+    if is_small(changed):
+        kept = stored.join(F.broadcast(changed), keys, "left_anti")
+        stored = stored.join(F.broadcast(changed), keys, "left_semi")
+    combined = combine(changes.unionByName(stored)).select(*changes.columns)
+    table.replace(months, combined, load, kept)
+
+
+def add_to_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], load: str) -> None:
+    """Add ``totals`` to the stored ones; all columns but the ``keys`` are summed."""
+    measures = {name: dtype for name, dtype in totals.dtypes if name not in keys}
+    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in measures.items()]
+    _merge(table, totals, keys, lambda rows: rows.groupBy(*keys).agg(*sums), load)
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, load: str | None = None) -> None:
@@ -60,7 +80,7 @@ def append_unseen(table: StoredTable, rows: DataFrame, load: str | None = None)
         return
     if table.exists:
         stored = table.read(months_of(rows, table.date))
-        rows = join_null_safe(rows, stored, rows.columns, "left_anti")
+        rows = join_on(rows, stored, rows.columns, "left_anti", nulls_match=True)
     table.append(rows, load)
 
 
@@ -78,43 +98,25 @@ def keep_latest(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
     """Keep each key's latest version, in whatever order and however often versions arrive."""
-    new = latest_per_key(rows, keys, order)
-    if not table.exists:
-        table.append(new)
-        return
-    new = stage(new)
-    months = months_of(table.read().join(new, list(keys), "left_semi"), table.date)
-    table.replace(months, latest_per_key(table.read(months).unionByName(new), keys, order))
+    latest = partial(latest_per_key, keys=keys, order=order)
+    _merge(table, latest(rows), keys, latest, load=None)
 
 
 def upsert(
     table: StoredTable, changes: DataFrame, keys: Sequence[str], load: str | None = None
 ) -> None:
-    """Insert or replace one row per key, remembering which update added and last changed it.
-
-    ``keys`` hold no nulls and, if the table is split by date, include that date.
-    """
-    if table.has_load(load):
-        return
+    """Insert or replace one row per key, remembering which update added and last changed it."""
     now = F.lit(table.version + 1)
-    if not table.exists:
-        table.append(changes.withColumns({"_added_in": now, "_changed_in": now}), load)
-        return
-    changes = stage(changes)
-    months = months_of(changes, table.date)
-    values = [name for name in changes.columns if name not in keys]
-    packed = changes.select(*keys, F.struct(*values, now.alias("_changed_in")).alias("_new"))
-
-    def current(name: str) -> Column:
-        return F.when(F.isnotnull("_new"), F.col("_new")[name]).otherwise(F.col(name))
-
-    merged = (
-        table.read(months)
-        .join(packed, list(keys), "full")
-        .withColumns({name: current(name) for name in (*values, "_changed_in")})
-        .select(*changes.columns, F.coalesce("_added_in", now).alias("_added_in"), "_changed_in")
-    )
-    table.replace(months, merged, load)
+
+    def newer(rows: DataFrame) -> DataFrame:
+        old_and_new = Window.partitionBy(*keys)
+        return (
+            rows.withColumn("_added_in", F.min("_added_in").over(old_and_new))
+            .withColumn("_newest", F.max("_changed_in").over(old_and_new))
+            .where(F.col("_changed_in") == F.col("_newest"))
+        )
+
+    _merge(table, changes.withColumns({"_added_in": now, "_changed_in": now}), keys, newer, load)
 
 
 def upserted_rows(table: StoredTable) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.lookups import join_null_safe
+from shelfcast.operators.lookups import join_on
 from shelfcast.sources.scratch import stage
 
 
@@ -39,9 +39,9 @@ def with_running_total(
     within = (
         Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return join_null_safe(ranged, F.broadcast(carried), [*by, "_range"], "left").select(
-        *rows.columns, (or_zero("_carried") + F.sum(weight).over(within)).alias(name)
-    )
+    total = or_zero("_carried") + F.sum(weight).over(within)
+    offset = join_on(ranged, F.broadcast(carried), [*by, "_range"], "left", nulls_match=True)
+    return offset.select(*rows.columns, total.alias(name))
 
 
 def with_rank(

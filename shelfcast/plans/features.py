@@ -126,18 +126,16 @@ def economic_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_features(
-    spark: SparkSession,
-    data_dir: str,
-    spec: PanelSpec = DEMAND,
-    history: HistoryFeatures = HistoryFeatures(),
+    weeks: DataFrame, spec: PanelSpec = DEMAND, history: HistoryFeatures = HistoryFeatures()
 ) -> DataFrame:
-    weeks = weekly_panel(spark, data_dir).drop("n_rows")
-    return features.build_features(weeks, spec, history, compare=DEMAND.keys, hierarchy=HIERARCHY)
+    return features.build_features(
+        weeks.drop("n_rows"), spec, history, compare=DEMAND.keys, hierarchy=HIERARCHY
+    )
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(reports: DataFrame) -> DataFrame:
     """The feature table's rows with only the target, the labels and the ``NUMERIC_INPUTS``."""
-    weeks = demand_panel(spark, data_dir, *HIERARCHY, "sales_region", *DEMAND_CONDITIONS)
+    weeks = resample(reports, DEMAND, greatest=(*HIERARCHY, "sales_region", *DEMAND_CONDITIONS))
     return features.build_features(weeks, DEMAND, hierarchy=HIERARCHY)
 
 
@@ -151,20 +149,23 @@ def build_feature_table(
 ) -> DataFrame:
     """Fill calendar gaps, add every family of features and store the feature table."""
     table = _all_features(
-        spark, data_dir, replace(DEMAND, target=target), HistoryFeatures(lags, windows)
+        weekly_panel(spark, data_dir),
+        replace(DEMAND, target=target),
+        HistoryFeatures(lags, windows),
     )
     return Workspace(spark, output_dir).write(table, FEATURE_TABLE)
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature rows whose lags are all known. The others still count as history."""
-    return features.with_known_lags(_all_features(spark, data_dir))
+    return features.with_known_lags(_all_features(weekly_panel(spark, data_dir)))
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the distribution of every engineered feature in the training frame."""
-    frame = supervised_frame(spark, data_dir)
-    return describe(frame, frame.columns[frame.columns.index(CALENDAR_PARTS[0]) :])
+    weeks = demand_panel(spark, data_dir, *HIERARCHY)
+    frame = features.with_known_lags(_all_features(weeks))
+    return describe(frame, [name for name in frame.columns if name not in weeks.columns])
 
 
 def holdout_features_with_history(
@@ -191,7 +192,7 @@ def encode_categoricals(
 
 def design_matrix(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Make the pooled model's numeric inputs and label, split at ``fraction`` of the rows."""
-    table = model_features(spark, data_dir)
+    table = model_features(demand_reports(spark, data_dir))
     is_training = F.col(DEMAND.date) <= quantile_cutoff(table, DEMAND, fraction)
     return apply_codes(table, stage(fit_codes(table, LABEL_CODES)), LABEL_CODES).select(
         *DEMAND.row_key,

@@ -43,13 +43,15 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, text: str = "line_text
     A line is valid if it has one well-formed field per column and every field that isn't empty
     fits its column's type. Nothing is trimmed, and empty fields are null.
     """
-    line = F.col(text)
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {name: F.col("_fields")[place] for place, name in enumerate(schema.names)}
+    line, fields = F.col(text), F.col("_fields")
+    # Fields are taken from the start of the line until one is malformed.
+    leading_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    well_formed = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == line)
+    texts = {name: fields[place] for place, name in enumerate(schema.names)}
     all_fit = all_of(texts[name].isNull() | F.isnotnull(name) for name in schema.names)
     return (
-        lines.withColumn("_fields", F.when(well_formed, F.transform(fields, _unquote)))
+        lines.withColumn("_fields", leading_fields)
+        .withColumn("_fields", F.when(well_formed, F.transform(fields, _unquote)))
         .withColumns({field.name: _typed(texts[field.name], field.dataType) for field in schema})
         .withColumn("is_valid", F.isnotnull("_fields") & all_fit)
         .select(

@@ -55,6 +55,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, date: Column | str | None = None):
         self.spark = spark
         self.date = F.lit(None).cast("date") if date is None else date
+        self._dated_by = date
         self._folder = Folder(spark, path)
         published = self._folder.names("version-*.json")
         self._version = _Version(**(self._folder.read_json(published[-1]) if published else {}))
@@ -69,6 +70,12 @@ class StoredTable:
         """Whether anything, even no rows, has been stored yet."""
         return self.version > 0
 
+    def is_dated_by(self, columns: Collection[str]) -> bool:
+        """Whether ``columns`` are known to decide the month under which a row is stored."""
+        return self._dated_by is None or (
+            isinstance(self._dated_by, str) and self._dated_by in columns
+        )
+
     def has_load(self, load: str | None) -> bool:
         """Whether an update with this name is already part of the table."""
         return load in self._version.loads
@@ -98,22 +105,34 @@ class StoredTable:
         ]
         self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, load)
 
-    def replace(self, months: Collection[str], rows: DataFrame, load: str | None = None) -> None:
-        """In one step, drop the stored rows of ``months``, add ``rows`` and record ``load``."""
-        folder = f"rows-{uuid.uuid4().hex}"
-        labelled = rows.withColumn("_month", month_label(self.date))
+    def replace(
+        self,
+        months: Collection[str],
+        rows: DataFrame,
+        load: str | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """In one step, drop the stored rows of ``months``, add ``rows`` and record ``load``.
+
+        ``kept`` are stored rows of those months that stay; they are copied without a shuffle.
+        """
+        folder, month = f"rows-{uuid.uuid4().hex}", month_label(self.date)
         # Rebalancing merges small months into few files and splits large ones over many tasks.
-        writer = labelled.hint("rebalance", "_month").write.partitionBy("_month")
-        writer.parquet(self._folder.child(folder))
+        labelled = rows.withColumn("_month", month).hint("rebalance", "_month")
+        if kept is not None:
+            labelled = labelled.unionByName(kept.withColumn("_month", month))
+        labelled.write.partitionBy("_month").parquet(self._folder.child(folder))
+        self._publish(folder, months, rows.schema.toNullable().toDDL(), load)
 
+    def _publish(self, folder: str, replaced: Collection[str], ddl: str, load: str | None) -> None:
         old = self._version
         folders = {
-            month: kept for month, kept in old.folders_by_month.items() if month not in months
+            month: names for month, names in old.folders_by_month.items() if month not in replaced
         }
         for name in self._folder.names(f"{folder}/_month=*"):
             month = name.removeprefix("_month=")
             folders[month] = [*folders.get(month, []), folder]
         loads = old.loads if load is None else [*old.loads, load]
-        new = _Version(old.number + 1, rows.schema.toNullable().toDDL(), loads, folders)
+        new = _Version(old.number + 1, ddl, loads, folders)
         self._folder.publish_json(f"version-{new.number:010d}.json", asdict(new))
         self._version = new

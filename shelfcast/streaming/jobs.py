@@ -15,7 +15,7 @@ from shelfcast.models.baselines import ExponentialSmoothing, MovingAverage, Naiv
 from shelfcast.models.series import History, series_histories
 from shelfcast.operators import merge
 from shelfcast.operators.anomalies import HISTORY_PERIODS, find_anomalies
-from shelfcast.operators.panel import resample
+from shelfcast.operators.panel import first_date, resample
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.scoring import MODEL, accuracy_by, pair_with_actuals
 from shelfcast.plans.inputs import CATEGORY_DAYS, DEMAND, dated, delivered_forecasts, sales_totals
@@ -23,7 +23,7 @@ from shelfcast.sources.feeds import FEEDS, SF, WG, to_unified
 from shelfcast.sources.stored_table import month_label, months_of, months_within
 from shelfcast.sources.tables import WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
-from shelfcast.spec import PanelSpec
+from shelfcast.spec import MONTHLY, PanelSpec
 from shelfcast.streaming.runner import Pace, run_batches, run_stream
 
 PRODUCT_WEEKS = PanelSpec(("product",), "qty_sold")
@@ -124,7 +124,9 @@ def stream_forecast_accuracy(
     def store(arrivals: DataFrame, load: str) -> None:
         merge.add_to_totals(weeks, arrivals, DEMAND.row_key, load)
         months = months_of(arrivals, DEMAND.date)
-        pairs = pair_with_actuals(delivered_forecasts(spark, data_dir), weeks.read(months), DEMAND)
+        first = MONTHLY.floor(first_date(arrivals, DEMAND.date))
+        forecasts = delivered_forecasts(spark, data_dir).where(F.col(DEMAND.date) >= first)
+        pairs = pair_with_actuals(forecasts, weeks.read(months), DEMAND)
         scores = accuracy_by(pairs, [MODEL, DEMAND.date], ["mae", "bias", "wape"])
         accuracy.replace(months, scores.where(F.col("n") > 0))
 
