@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_ITERATIONS = 25
+_MAX_ITERATIONS = 30
+_TOLERANCE = 1e-5
 # Partial autocorrelations stay below this, which keeps a model stationary and invertible.
 _STABILITY_LIMIT = 0.999
 
@@ -40,31 +41,44 @@ def _is_stable(coefficients: np.ndarray) -> np.ndarray:
     return stable
 
 
-def _minimize(series: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``p`` AR and ``q`` MA coefficients and their errors, by Levenberg-Marquardt from zero."""
-
-    def evaluate(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        filtered = _undo_moving_average(series, coefficients[p:])
-        return filtered, filtered - np.einsum("ks,kts->ts", coefficients[:p], _lagged(filtered, p))
-
-    coefficients, damping = np.zeros((p + q, series.shape[1])), np.full(series.shape[1], 0.1)
-    filtered, errors = evaluate(coefficients)
-    for _ in range(_ITERATIONS):
-        shocks = _undo_moving_average(errors, coefficients[p:])
-        slopes = np.concatenate([_lagged(filtered, p), _lagged(shocks, q)])
-        squares = np.square(errors).sum(axis=0)
-        curvature = np.einsum("its,jts->sij", slopes, slopes)
-        curvature += (damping * squares + 1e-12)[:, None, None] * np.eye(p + q)
-        gradient = np.einsum("its,ts->si", slopes, errors)
-        trial = coefficients + np.linalg.solve(curvature, gradient[..., None])[..., 0].T
-        trial[:, ~(_is_stable(trial[:p]) & _is_stable(-trial[p:]))] = 0
-        trial_filtered, trial_errors = evaluate(trial)
-        better = np.square(trial_errors).sum(axis=0) < squares
-        np.copyto(coefficients, trial, where=better)
-        np.copyto(filtered, trial_filtered, where=better)
-        np.copyto(errors, trial_errors, where=better)
-        damping = np.maximum(damping * np.where(better, 0.3, 5.0), 1e-8)
-    return coefficients, errors
+def _errors(series: np.ndarray, coefficients: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """The one-step errors, and their slopes along the first ``p`` coefficients, the AR ones."""
+    filtered = _undo_moving_average(series, coefficients[p:])
+    slopes = _lagged(filtered, p)
+    return filtered - np.einsum("ks,kts->ts", coefficients[:p], slopes), slopes
+
+
+def _step(
+    series: np.ndarray, coefficients: np.ndarray, p: int, damping: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients after a Levenberg-Marquardt step, and the share of error that it saves."""
+    errors, ar_slopes = _errors(series, coefficients, p)
+    theta = coefficients[p:]
+    slopes = np.concatenate([ar_slopes, _lagged(_undo_moving_average(errors, theta), len(theta))])
+    squares = np.square(errors).sum(axis=0)
+    scale = np.where(squares > 0, squares, 1.0)
+    curvature = np.einsum("its,jts->sij", slopes, slopes)
+    curvature += (damping * scale)[:, None, None] * np.eye(len(slopes))
+    gradient = np.einsum("its,ts->si", slopes, errors)
+    trial = coefficients + np.linalg.solve(curvature, gradient[..., None])[..., 0].T
+    stable = _is_stable(trial[:p]) & _is_stable(-trial[p:])
+    trial_errors, _ = _errors(series, np.where(stable, trial, 0), p)
+    return trial, np.where(stable, (squares - np.square(trial_errors).sum(axis=0)) / scale, -1)
+
+
+def _minimize(series: np.ndarray, p: int, q: int) -> np.ndarray:
+    """The ``p`` AR and ``q`` MA coefficients, starting from zero. Settled series drop out."""
+    active = np.arange(series.shape[1])
+    coefficients, damping = np.zeros((p + q, len(active))), np.full(len(active), 0.1)
+    for _ in range(_MAX_ITERATIONS):
+        unsettled = series.take(active, axis=1), coefficients.take(active, axis=1)
+        trial, saved = _step(*unsettled, p, damping[active])
+        coefficients[:, active[saved > 0]] = trial[:, saved > 0]
+        damping[active] = np.maximum(damping[active] * np.where(saved > 0, 0.3, 5.0), 1e-8)
+        active = active[np.abs(saved) > _TOLERANCE]
+        if not len(active):
+            break
+    return coefficients
 
 
 def fit_and_forecast(
@@ -76,7 +90,8 @@ def fit_and_forecast(
     for column, own in enumerate(values):
         series[length - len(own) : length, column] = own
     errors = np.zeros_like(series)
-    coefficients, errors[:length] = _minimize(series[:length], p, q)
+    coefficients = _minimize(series[:length], p, q)
+    errors[:length], _ = _errors(series[:length], coefficients, p)
     for period in range(length, length + horizon):
         past = np.concatenate(
             [series[period - p : period][::-1], errors[period - q : period][::-1]]

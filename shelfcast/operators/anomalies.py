@@ -19,13 +19,14 @@ def score_against_recent(
 
     Rows without a value, or with fewer than two earlier ones in reach, are left out.
     """
-    recent = spec.series.orderBy(spec.period).rangeBetween(-periods, -1)
+    recent = spec.series.orderBy("_period").rangeBetween(-periods, -1)
     level = {
         "expected": F.avg(spec.value).over(recent),
         "spread": F.stddev_samp(spec.value).over(recent),
     }
     z = padded_ratio(spec.value - F.col("expected"), F.col("spread"))
-    return panel.withColumns(level).withColumn("z", z).where(present("z"))
+    levels = panel.withColumn("_period", spec.period).withColumns(level).drop("_period")
+    return levels.withColumn("z", z).where(present("z"))
 
 
 def find_anomalies(

@@ -1,6 +1,6 @@
 """Model features: calendar parts, lags, rolling statistics and comparisons across series.
 
-Lags and rolling windows count rows, so they expect a panel whose gaps have been filled.
+Lags and rolling windows count rows, so unless told otherwise they expect a panel without gaps.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
@@ -60,15 +60,30 @@ class HistoryFeatures:
         rolling = [f"rolling_{name}_{n}" for n in self.windows for name in _ROLLING_STATISTICS]
         return [*self.lag_names, *rolling, *(f"rolling_growth_{span}" for span in self.growth)]
 
-    def over_panel(self, spec: PanelSpec) -> dict[str, Column]:
-        """The features of every panel row. They share one shuffle, sort and window pass."""
-        value, timeline = spec.value, spec.timeline
+    def add_to(self, panel: DataFrame, spec: PanelSpec, has_gaps: bool = False) -> DataFrame:
+        """Add the features to every row. They share one shuffle, sort and window pass.
+
+        If the panel ``has_gaps``, frames count periods instead of rows. That costs more per row,
+        but gives a sparse panel the features of the filled one without filling it.
+        """
+        value = F.col("_value")
+
+        def back(far: int, near: int) -> WindowSpec:
+            if has_gaps:
+                return spec.series.orderBy("_period").rangeBetween(-far, -near)
+            return spec.timeline.rowsBetween(-far, -near)
+
+        def lagged(lag: int) -> Column:
+            if has_gaps:
+                return F.max(value).over(back(lag, lag))
+            return F.lag(value, lag).over(spec.timeline)
 
         def rolling(length: int) -> list[Column]:
-            frame = timeline.rowsBetween(-length, -1)
+            frame = back(length, 1)
             return [aggregate(value).over(frame) for aggregate, _ in _ROLLING_STATISTICS.values()]
 
-        return self._columns(lambda lag: F.lag(value, lag).over(timeline), rolling)
+        inputs = {"_value": spec.value, "_period": spec.period}
+        return panel.withColumns(inputs).withColumns(self._columns(lagged, rolling)).drop(*inputs)
 
     def after(self, recent: Column) -> dict[str, Column]:
         """The features of the period that follows ``recent``, an array of consecutive values."""
@@ -123,7 +138,7 @@ def add_rolling_features(
     panel: DataFrame, spec: PanelSpec, windows: Sequence[int] = HistoryFeatures.windows
 ) -> DataFrame:
     """Add the mean, spread and extremes of the previous ``windows`` periods, and growth rates."""
-    return panel.withColumns(HistoryFeatures(lags=(), windows=windows).over_panel(spec))
+    return HistoryFeatures(lags=(), windows=windows).add_to(panel, spec)
 
 
 def add_series_features(
@@ -131,10 +146,12 @@ def add_series_features(
     spec: PanelSpec,
     history: HistoryFeatures = HistoryFeatures(),
     origin: Column | None = None,
+    has_gaps: bool = False,
 ) -> DataFrame:
     """Add all features that need no other series: calendar parts, lags and rolling statistics."""
-    calendar = add_calendar_features(panel.withColumns(history.over_panel(spec)), spec.date, origin)
-    return calendar.select(*panel.columns, *CALENDAR_PARTS, *history.names)
+    origin = first_date(panel, spec.date) if origin is None else origin
+    rows = add_calendar_features(history.add_to(panel, spec, has_gaps), spec.date, origin)
+    return rows.select(*panel.columns, *CALENDAR_PARTS, *history.names)
 
 
 def _zscore(value: Column, mean: Column, deviation: Column) -> Column:
@@ -288,4 +305,4 @@ def features_for_new_rows(
     oldest = spec.grain.shift(start, -history.reach)
     rows = past.where(F.col(spec.date) >= oldest).unionByName(new)
     filled = fill_gaps(rows, spec, span=(oldest, last))
-    return filled.withColumns(history.over_panel(spec)).where(F.col(spec.date) >= start)
+    return history.add_to(filled, spec).where(F.col(spec.date) >= start)

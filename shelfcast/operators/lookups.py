@@ -24,6 +24,10 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 # Hot keys are found in a sample. It decides only how work is spread, never what is returned.
 _HOT_KEY_SAMPLE = 0.01
+# A key is hot above this part of one task's share. Its pieces land on tasks at random, so they
+# must be much smaller than a share to even out.
+_HOT_SHARE = 0.25
+_SPLITS_PER_SHARE = 64
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,14 @@ def join_on(
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys too frequent for one task, each with the number of ``_splits`` that it needs.
 
-    Each holds over a quarter of a shuffle partition's fair share of the rows, so there are fewer
-    than four per partition, however large the data.
+    Each holds a fixed part of a shuffle partition's fair share of the rows, so their number is
+    bounded by that of the partitions, however large the data.
     """
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    splits = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar()).cast("int")
-    return stage(counts.select(*on, splits.alias("_splits")).where(F.col("_splits") > 1))
+    shares = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    splits = F.ceil(shares * _SPLITS_PER_SHARE).cast("int")
+    return stage(counts.where(shares > _HOT_SHARE).select(*on, splits.alias("_splits")))
 
 
 def is_small(table: DataFrame) -> bool:

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,14 +10,26 @@ from shelfcast.cli import jobs
 from tests.support import assert_matches_sql
 
 
-def stated_jobs():
-    for name, job in jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if sql is not None:
-                yield pytest.param(job, sql, id=name)
+def stated_sql(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_its_sql(spark, dirty_dir, job, sql):
-    assert_matches_sql(job(spark, dirty_dir), sql, dirty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir):
+    """The selected jobs' comparisons, run side by side because each barely uses one core."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, dirty_dir), stated_sql(job), dirty_dir)
+
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["job"] for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
+
+
+@pytest.mark.parametrize("job", list(filter(stated_sql, jobs().values())))
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

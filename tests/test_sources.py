@@ -4,14 +4,13 @@ import csv
 import io
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from shelfcast.plans import ingestion, panels
@@ -23,7 +22,12 @@ from shelfcast.sources.tables import CATEGORY_FEED, SchemaMismatch
 from shelfcast.sources.workspace import Workspace
 from tests.support import column, frame, tuples
 
-AWKWARD_TEXT = st.text(alphabet=' ,"\\\r\n\t\0 #aé袋😀', min_size=1, max_size=8)
+# Made up for the tests: every text of up to four characters that CSV treats specially.
+AWKWARD_ROWS = [
+    ("".join(characters),) * 2
+    for length in range(1, 5)
+    for characters in product(' ,"\\\r\n\t\0#é😀', repeat=length)
+]
 
 
 def parse(spark, ddl, texts):
@@ -112,24 +116,18 @@ def test_a_very_long_csv_field_is_read_whole(spark):
     assert parse(spark, "a string, b string", [f'"{quoted}",z']) == [(True, text, "z")]
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=30, max_size=60))
-def test_lines_of_a_standard_csv_writer_parse_back(spark, rows):
+def test_lines_of_a_standard_csv_writer_parse_back(spark):
     def line(row):
         buffer = io.StringIO()
-        csv.writer(buffer, lineterminator="").writerow(row)
-        return buffer.getvalue()
+        csv.writer(buffer).writerow(row)
+        return buffer.getvalue().removesuffix("\r\n")
 
-    assert parse(spark, "a string, b string", map(line, rows)) == [(True, *row) for row in rows]
+    parsed = parse(spark, "a string, b string", map(line, AWKWARD_ROWS))
+    assert parsed == [(True, *row) for row in AWKWARD_ROWS]
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=30, max_size=60))
-@example(
-    [("a\r\nb", "\r"), ("\n", " x "), ('""', "\\"), (None, None), ("#", '\\"'), ("x\r", "y\r")]
-)
-def test_exported_csv_reads_back_unchanged(spark, rows):
-    written = frame(spark, "a string, b string", rows)
+def test_exported_csv_reads_back_unchanged(spark):
+    written = frame(spark, "a string, b string", [*AWKWARD_ROWS, (None, None)])
     assert tuples(Workspace(spark).write_csv(written, "exports/text")) == tuples(written)
 
 

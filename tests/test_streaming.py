@@ -36,25 +36,25 @@ def deliver(source: str, inbox: Path, piece: int) -> None:
         (jobs.stream_daily_anomalies, "daily_alerts"),
     ],
 )
-def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, dirty_dir, tmp_path, job, last_table):
+def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, recent_dir, tmp_path, job, last_table):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
-    deliver(dirty_dir, inbox, 0)
+    deliver(recent_dir, inbox, 0)
     job(spark, str(inbox), output, ONE_FILE)
-    deliver(dirty_dir, inbox, 1)
-    deliver(dirty_dir, inbox, 2)
+    deliver(recent_dir, inbox, 1)
+    deliver(recent_dir, inbox, 2)
     with stop_before_publishing(last_table):
         job(spark, str(inbox), output, ONE_FILE)
     final = job(spark, str(inbox), output, ONE_FILE)
-    assert_matches_sql(final, getattr(jobs_sql, job.__name__.upper()), dirty_dir)
+    assert_matches_sql(final, getattr(jobs_sql, job.__name__.upper()), recent_dir)
 
 
-def test_unified_rows_are_appended_once_over_several_runs(spark, dirty_dir, tmp_path):
+def test_unified_rows_are_appended_once_over_several_runs(spark, recent_dir, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     for pieces in ([0], [1, 2], []):
         for piece in pieces:
-            deliver(dirty_dir, inbox, piece)
+            deliver(recent_dir, inbox, piece)
         sales = jobs.stream_unify_feeds(spark, str(inbox), output, ONE_FILE)
-    assert_matches_sql(sales, jobs_sql.STREAM_UNIFY_FEEDS, dirty_dir)
+    assert_matches_sql(sales, jobs_sql.STREAM_UNIFY_FEEDS, recent_dir)
 
 
 def test_a_late_row_withdraws_an_alert_twelve_weeks_on(spark, tmp_path):
