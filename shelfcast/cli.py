@@ -10,6 +10,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -62,6 +63,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _with_overrides(settings: object, text: str) -> object:
+    """A copy of a dataclass with the fields that a JSON object names replaced."""
+    try:
+        return dataclasses.replace(settings, **json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, object] | None:
     """How to read a job's parameter from text; None for one that only Python can supply."""
     default = parameter.default
@@ -77,10 +86,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, object] | None:
     if isinstance(default, (int, float, str)):
         return described | {"type": type(default)}
     if dataclasses.is_dataclass(default):
-        return described | {
-            "metavar": "JSON",
-            "type": lambda text: dataclasses.replace(default, **json.loads(text)),
-        }
+        return described | {"metavar": "JSON", "type": partial(_with_overrides, default)}
     return None
 
 

@@ -6,8 +6,9 @@ Keys hold no nulls.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,24 +22,32 @@ from shelfcast.sources.stored_table import StoredTable, months_of
 from shelfcast.spec import PanelSpec
 
 
-def pending_loads(
+class Load(NamedTuple):
+    """Rows to take into a table, and the name under which the table is to record them."""
+
+    name: str
+    rows: DataFrame
+
+
+def next_load(
     rows: DataFrame, delivery: Sequence[str], log: StoredTable, table: StoredTable
-) -> Iterator[tuple[str, DataFrame]]:
-    """The named loads that ``table`` still lacks, made of the deliveries in ``rows``.
+) -> Load | None:
+    """The deliveries in ``rows`` that ``table`` still lacks, or None if it is up to date.
 
-    New deliveries are first assigned to a load in ``log``. A run that stops after that step finds
-    the same load again, so no delivery is lost or counted twice.
+    They are entered in ``log`` first, but count as loaded only once the table records the load.
+    Those of a run that stopped in between are new again, so none is lost or counted twice.
     """
+    *earlier, name = (f"deliveries-{number}" for number in range(1, log.version + 2))
     new = rows.select(*delivery).distinct()
     if log.exists:
-        new = stage(join_on(new, log.read(), delivery, "left_anti", nulls_match=True))
-    if not log.exists or not new.isEmpty():
-        log.append(new.withColumn("load", F.lit(log.version + 1)))
-    for number in range(1, log.version + 1):
-        load = f"deliveries-{number}"
-        if not table.has_load(load):
-            assigned = log.read().where(F.col("load") == number).drop("load")
-            yield load, attach(rows, Lookup(assigned, delivery, "inner", nulls_match=True))
+        abandoned = [load for load in earlier if not table.has_load(load)]
+        loaded = log.read().where(~F.col("load").isin(abandoned))
+        new = join_on(new, loaded, delivery, "left_anti", nulls_match=True)
+    new = stage(new)
+    if table.exists and new.isEmpty():
+        return None
+    log.append(new.withColumn("load", F.lit(name)))
+    return Load(name, attach(rows, Lookup(new, delivery, "inner", nulls_match=True)))
 
 
 def _merge(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfcast.functions.numeric import as_measure, inclusive_range, or_zero, present
+from shelfcast.sources.scratch import stage
 from shelfcast.spec import SUNDAY, Grain, PanelSpec, Weekly
 
 
@@ -61,10 +62,11 @@ def resample(
     )
 
 
-def drop_unfinished_period(rows: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Drop the daily rows of the last period, unless they reach its final day."""
-    unfinished = spec.grain.floor(F.date_add(last_date(rows, spec.date), 1))
-    return rows.where(F.col(spec.date) < unfinished)
+def finished_periods(rows: DataFrame, spec: PanelSpec, sums: Sequence[str] = ()) -> DataFrame:
+    """``resample`` daily rows, leaving out the last period unless they reach its final day."""
+    panel = stage(resample(rows, spec, sums, _last_day=F.max(spec.date)))
+    unfinished = spec.grain.floor(F.date_add(last_date(panel, "_last_day"), 1))
+    return panel.where(F.col(spec.date) < unfinished).drop("_last_day")
 
 
 def is_partial_period(days: DataFrame, spec: PanelSpec) -> Column:

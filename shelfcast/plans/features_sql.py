@@ -132,9 +132,9 @@ DESCRIBE_FEATURES = f"""
 WITH engineered AS (
     SELECT COLUMNS(* EXCLUDE (
         retailer_id, object_id, date, category, brand, sales_region, channel, units_sold, revenue,
-        margin, price, promo_flag, inventory
+        margin, price, promo_flag, inventory, one
     ))::DOUBLE
-    FROM ({SUPERVISED_FRAME})
+    FROM (SELECT 1 AS one) LEFT JOIN ({SUPERVISED_FRAME}) ON true
 )
 SELECT feature, count(x) AS n, avg(x) AS mean, stddev(x) AS std, min(x) AS min,
        quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,

@@ -13,7 +13,7 @@ from shelfcast.models.baselines import ExponentialSmoothing, MovingAverage, Seas
 from shelfcast.models.custom import Drift, Forecaster, PythonModel
 from shelfcast.models.series import SeriesModel, forecast_series
 from shelfcast.models.smoothing import HoltWinters, tune_alpha
-from shelfcast.operators.panel import drop_unfinished_period, resample
+from shelfcast.operators.panel import finished_periods, resample
 from shelfcast.operators.reshape import by_level
 from shelfcast.operators.splits import quantile_cutoff, split_at
 from shelfcast.plans.inputs import (
@@ -25,7 +25,6 @@ from shelfcast.plans.inputs import (
     demand_panel,
     demand_reports,
     item_sales,
-    sales_totals,
 )
 from shelfcast.sources.feeds import read_unified
 from shelfcast.sources.scratch import stage
@@ -58,8 +57,8 @@ def feeds_to_forecast(
     whole, so a stopped run is simply started again.
     """
     workspace = Workspace(spark, output_dir)
-    sales = drop_unfinished_period(item_sales(spark, data_dir), ITEM_WEEKS)
-    weeks = workspace.write(sales_totals(sales, ITEM_WEEKS), "processed/finished_item_weeks")
+    finished = finished_periods(item_sales(spark, data_dir), ITEM_WEEKS, ["net_sales"])
+    weeks = workspace.write(finished, "processed/finished_item_weeks")
     forecasts = forecast_series(weeks, ITEM_WEEKS, baselines(), horizon)
     return workspace.write(forecasts, "forecasts/item_baselines")
 

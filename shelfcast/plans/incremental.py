@@ -79,9 +79,9 @@ def update_weekly_totals(transactions: DataFrame, workspace: Workspace) -> Store
     """Add the files that aren't loaded yet to the stored weekly store and product totals."""
     table = workspace.table("processed/weekly_store_totals", STORE_PRODUCT_WEEKS.date)
     log = workspace.table("processed/weekly_store_totals_deliveries")
-    for load, rows in merge.pending_loads(transactions, ["filename", "filedate"], log, table):
-        totals = sales_totals(to_unified(rows, SF), STORE_PRODUCT_WEEKS)
-        merge.add_to_totals(table, totals, STORE_PRODUCT_WEEKS.row_key, load)
+    if load := merge.next_load(transactions, ["filename", "filedate"], log, table):
+        totals = sales_totals(to_unified(load.rows, SF), STORE_PRODUCT_WEEKS)
+        merge.add_to_totals(table, totals, STORE_PRODUCT_WEEKS.row_key, load.name)
     return table
 
 
@@ -105,13 +105,13 @@ def update_lag_table(
     """Work the reports of load dates that aren't loaded yet into the stored lag table."""
     table = workspace.table("processed/lag_table", DEMAND.date)
     log = workspace.table("processed/lag_table_deliveries")
-    for load, rows in merge.pending_loads(reports, ["load_date"], log, table):
-        arrivals = resample(rows, DEMAND)
+    if load := merge.next_load(reports, ["load_date"], log, table):
+        arrivals = resample(load.rows, DEMAND)
         if table.exists:
             changes = merge.changed_lag_rows(table.read(), arrivals, DEMAND, lags)
         else:
             changes = add_lag_features(fill_gaps(arrivals, DEMAND), DEMAND, lags)
-        merge.upsert(table, changes, DEMAND.row_key, load)
+        merge.upsert(table, changes, DEMAND.row_key, load.name)
     return table
 
 

@@ -33,6 +33,7 @@ WITH {DEMAND_PANEL},
 measured AS (
     SELECT 'units_sold' AS target, units_sold::DOUBLE AS y FROM panel
     UNION ALL SELECT 'revenue', revenue::DOUBLE FROM panel
+    UNION ALL SELECT unnest(['units_sold', 'revenue']), NULL
 ),
 central AS (
     SELECT target, count(y) AS n, avg(y) AS mean, median(y) AS median, min(y) = max(y) AS flat,

@@ -24,7 +24,7 @@ from shelfcast.sources.stored_table import month_label, months_of, months_within
 from shelfcast.sources.tables import WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import MONTHLY, PanelSpec
-from shelfcast.streaming.runner import Pace, run_batches, run_stream
+from shelfcast.streaming.runner import Pace, keep_current, run_stream
 
 PRODUCT_WEEKS = PanelSpec(("product",), "qty_sold")
 # Each weekday of a daily series, taken as a weekly series of its own.
@@ -41,7 +41,8 @@ def stream_unify_feeds(
     sales = stack(
         to_unified(feed.table.stream(spark, data_dir, pace.files_per_batch), feed) for feed in FEEDS
     )
-    run_stream(sales.writeStream.format("parquet").option("path", path), workspace, "sales", pace)
+    sink = sales.writeStream.format("parquet").option("path", path)
+    run_stream(sink, workspace.path("streams/sales"), pace)
     return spark.read.schema(sales.schema).parquet(path)
 
 
@@ -59,8 +60,8 @@ def stream_weekly_totals(
     def store(changed: DataFrame, load: str) -> None:
         merge.upsert(table, changed, PRODUCT_WEEKS.row_key, load)
 
-    totals = sales_totals(sales, PRODUCT_WEEKS)
-    run_batches(totals, lambda changed: changed, store, workspace, "weekly_totals", pace)
+    totals, progress = sales_totals(sales, PRODUCT_WEEKS), workspace.path("streams/weekly_totals")
+    keep_current(table, totals, lambda changed: changed, store, progress, pace)
     return merge.upserted_rows(table)
 
 
@@ -75,7 +76,8 @@ def stream_distinct_transactions(
     def store(distinct: DataFrame, load: str) -> None:
         merge.append_unseen(table, distinct, load)
 
-    run_batches(transactions, lambda batch: batch.distinct(), store, workspace, "distinct", pace)
+    progress = workspace.path("streams/distinct")
+    keep_current(table, transactions, lambda batch: batch.distinct(), store, progress, pace)
     return table.read()
 
 
@@ -98,7 +100,7 @@ def stream_smoothed_levels(
         merge.upsert(levels, _current_levels(panel), DEMAND.keys, load)
 
     reports = WEEKLY_DEMAND.stream(spark, data_dir, pace.files_per_batch)
-    run_batches(reports, _weekly_units, store, workspace, "levels", pace)
+    keep_current(levels, reports, _weekly_units, store, workspace.path("streams/levels"), pace)
     return merge.upserted_rows(levels)
 
 
@@ -131,7 +133,7 @@ def stream_forecast_accuracy(
         accuracy.replace(months, scores.where(F.col("n") > 0))
 
     reports = WEEKLY_DEMAND.stream(spark, data_dir, pace.files_per_batch)
-    run_batches(reports, _weekly_units, store, workspace, "accuracy", pace)
+    keep_current(accuracy, reports, _weekly_units, store, workspace.path("streams/accuracy"), pace)
     return accuracy.read()
 
 
@@ -158,5 +160,5 @@ def stream_daily_anomalies(
         alerts.replace(affected, found.where(month_label(date).isin(affected)))
 
     feed = WG.table.stream(spark, data_dir, pace.files_per_batch)
-    run_batches(feed, daily_units, store, workspace, "alerts", pace)
+    keep_current(alerts, feed, daily_units, store, workspace.path("streams/alerts"), pace)
     return alerts.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources.scratch import scratch_scope, stage
-from shelfcast.sources.workspace import Workspace
+from shelfcast.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -24,10 +24,9 @@ class Pace:
     every: str | None = None
 
 
-def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace: Pace) -> None:
-    """Run a stream to its end, going on from where the last run of this ``name`` stopped."""
+def run_stream(writer: DataStreamWriter, progress: str, pace: Pace) -> None:
+    """Run a stream to its end, going on from what the folder ``progress`` records."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
-    progress = workspace.path(f"streams/{name}")
     query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -35,23 +34,26 @@ def run_stream(writer: DataStreamWriter, workspace: Workspace, name: str, pace:
         query.stop()
 
 
-def run_batches(
+def keep_current(
+    table: StoredTable,
     stream: DataFrame,
     condense: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame, str], None],
-    workspace: Workspace,
-    name: str,
+    progress: str,
     pace: Pace,
 ) -> None:
-    """Call ``store`` with what ``condense`` makes of each micro-batch, and the batch's load name.
+    """Have ``store`` update ``table`` with what ``condense`` makes of each micro-batch.
 
-    After a stop, Spark repeats the last batch under the same name, which is how a stored table
-    recognizes a load that it already holds.
+    ``store`` also gets the batch's load name. After a stop, Spark repeats the last batch under the
+    same name, which is how a stored table recognizes a load that it already holds.
     """
 
     def take(batch: DataFrame, number: int) -> None:
         with scratch_scope():
             # Read back in the job's own session: that of a stateful stream can't adapt its plans.
-            store(stage(condense(batch), workspace.spark), f"{name}-{number}")
+            store(stage(condense(batch), table.spark), f"batch-{number}")
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(take), workspace, name, pace)
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(take), progress, pace)
+    if not table.exists:
+        # No file has arrived yet, but readers should find an empty table rather than none.
+        take(table.spark.createDataFrame([], stream.schema), -1)

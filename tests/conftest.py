@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.session import build_session
+from tests.hostile_data import write_hostile_tables
 from tests.support import TABLES, sample_dir
 
 
@@ -63,3 +64,10 @@ def recent_dir(tmp_path_factory, dirty_dir) -> str:
             table = table.filter(pc.field(column).is_null() | (pc.field(column) >= starts[column]))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory, small_dir) -> str:
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(small_dir, folder, seed=1)
+    return str(folder)

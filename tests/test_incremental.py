@@ -89,6 +89,20 @@ def test_a_run_stopped_between_log_and_totals_is_finished_by_the_next(spark, dir
         assert_matches_sql(totals, incremental_sql.REFRESH_WEEKLY_TOTALS, dirty_dir)
 
 
+def test_a_restart_that_sees_fewer_files_than_the_stopped_run_loses_none(
+    spark, recent_dir, tmp_path
+):
+    workspace = Workspace(spark, str(tmp_path))
+    feed = TRANSACTION_FEED.read(spark, recent_dir)
+    earlier = feed.where("filedate < 20240901")
+    incremental.update_weekly_totals(earlier, workspace)
+    with stop_before_publishing("weekly_store_totals"):
+        incremental.update_weekly_totals(feed, workspace)
+    incremental.update_weekly_totals(earlier, workspace)
+    totals = incremental.update_weekly_totals(feed, workspace).read()
+    assert_matches_sql(totals, incremental_sql.REFRESH_WEEKLY_TOTALS, recent_dir)
+
+
 def test_the_latest_version_wins_in_any_order_of_loads(spark, dirty_dir, tmp_path):
     feed = TRANSACTION_FEED.read(spark, dirty_dir)
     for load in (1, 0, 1):

@@ -17,12 +17,13 @@ def stated_sql(job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, dirty_dir):
+@pytest.fixture(scope="module", params=["dirty_dir", "hostile_dir"])
+def comparisons(request, spark):
     """The selected jobs' comparisons, run side by side because each barely uses one core."""
+    data_dir = request.getfixturevalue(request.param)
 
     def compare(job):
-        assert_matches_sql(job(spark, dirty_dir), stated_sql(job), dirty_dir)
+        assert_matches_sql(job(spark, data_dir), stated_sql(job), data_dir)
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params["job"] for item in items]

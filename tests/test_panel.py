@@ -67,7 +67,7 @@ def test_filling_joins_nothing(spark, fill):
 @pytest.mark.parametrize(("last_day", "kept"), [(13, 1), (14, 2)])
 def test_the_last_week_counts_once_it_reaches_sunday(spark, last_day, kept):
     rows = frame(spark, ROWS, [("a", monday(0), 1.0), ("b", date(2024, 1, last_day), 1.0)])
-    assert panel.drop_unfinished_period(rows, SPEC).count() == kept
+    assert panel.finished_periods(rows, SPEC).count() == kept
 
 
 def test_the_quantile_split_weighs_rows_not_dates(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfcast.sources.tables import CATEGORY_FEED
 from shelfcast.streaming import jobs, jobs_sql
@@ -57,6 +58,15 @@ def test_unified_rows_are_appended_once_over_several_runs(spark, recent_dir, tmp
     assert_matches_sql(sales, jobs_sql.STREAM_UNIFY_FEEDS, recent_dir)
 
 
+def test_a_stream_needs_its_folders_but_no_files_yet(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.stream_unify_feeds(spark, str(tmp_path))
+    for name in TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert jobs.stream_unify_feeds(spark, str(tmp_path)).isEmpty()
+    assert jobs.stream_weekly_totals(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_late_row_withdraws_an_alert_twelve_weeks_on(spark, tmp_path):
     def alerts_after(units_by_week):
         rows = [(monday(week), 1, "tea", units, None) for week, units in units_by_week.items()]
