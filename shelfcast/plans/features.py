@@ -194,7 +194,8 @@ def design_matrix(spark: SparkSession, data_dir: str, fraction: float = 0.8) ->
     """Make the pooled model's numeric inputs and label, split at ``fraction`` of the rows."""
     table = model_features(demand_reports(spark, data_dir))
     is_training = F.col(DEMAND.date) <= quantile_cutoff(table, DEMAND, fraction)
-    return apply_codes(table, stage(fit_codes(table, LABEL_CODES)), LABEL_CODES).select(
+    codes = stage(fit_codes(table, LABEL_CODES))
+    return apply_codes(table, codes, LABEL_CODES).select(
         *DEMAND.row_key,
         F.when(is_training, "train").otherwise("test").alias("split"),
         filled(DEMAND.target).alias("label"),

@@ -71,10 +71,14 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was run."""
+    """The physical plan after running it, which adaptive execution may have changed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    return physical_plan(rows)
 
 
 @contextmanager

@@ -38,9 +38,8 @@ def test_a_panel_model_never_sees_test_sales_and_is_aligned_by_key(spark):
     def latest_total(train, test, spec):
         assert spec.target not in test.columns
         total = train.agg(F.sum(spec.target)).first()[0]
-        return test.where("series = 'a'").orderBy(F.desc("date")).withColumn(
-            "prediction", F.lit(total)
-        )
+        reordered = test.where("series = 'a'").orderBy(F.desc("date"))
+        return reordered.withColumn("prediction", F.lit(total))
 
     rows = weekly(spark, {"a": [1, 2, 3, 4, None], "b": [0] * 5})
     pairs = backtest.backtest_model(rows, SPEC, latest_total, TWO_FOLDS)

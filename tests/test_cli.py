@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line and the README."""
 
 import datetime
 import re
@@ -6,7 +6,9 @@ from pathlib import Path
 
 from shelfcast import cli
 from shelfcast.models.boosting import BoostingSettings
+from shelfcast.sources.tables import PRODUCT_FEED
 
+README = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
 FOLDERS = ["--data-dir", "in", "--output-dir", "out"]
 
 
@@ -27,5 +29,11 @@ def test_a_jobs_result_is_stored(spark, small_dir, tmp_path):
 
 
 def test_the_readme_lists_every_job():
-    readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text()
-    assert set(cli.jobs()) <= set(re.findall(r"`(\w+)`", readme))
+    assert set(cli.jobs()) <= set(re.findall(r"`(\w+)`", README))
+
+
+def test_the_readmes_operator_example_runs(spark, small_dir):
+    example = re.findall(r"```python\n(.*?)```", README, re.DOTALL)[-1]
+    names = {"sales": PRODUCT_FEED.read(spark, small_dir)}
+    exec(example, names)
+    assert names["pairs"].dropna().select("model_name", "fold").distinct().count() == 5 * 4

@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.cli import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def stated_sql(job) -> str | None:
@@ -23,7 +24,9 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(request.param)
 
     def compare(job):
-        assert_matches_sql(job(spark, data_dir), stated_sql(job), data_dir)
+        result = job(spark, data_dir)
+        assert_matches_sql(result, stated_sql(job), data_dir)
+        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params["job"] for item in items]

@@ -104,17 +104,15 @@ def test_impossible_settings_are_refused(build):
 
 def test_holt_winters_repeats_a_pure_season_beyond_its_length(spark):
     model = HoltWinters(season_length=3)
-    assert predictions(spark, model, [None, 1, 5, 9, 1, ..., 9, 1], 5) == pytest.approx(
-        [5, 9, 1, 5, 9]
-    )
+    values = [None, 1, 5, 9, 1, ..., 9, 1]
+    assert predictions(spark, model, values, 5) == pytest.approx([5, 9, 1, 5, 9])
     assert predictions(spark, model, [None, 1, 5]) == [None] * 4
 
 
 def test_differenced_autoregression_continues_halving_changes(spark):
     model = DifferencedAutoregression()
-    assert predictions(spark, model, [0, 64, 96, None, 112, 120], 3) == pytest.approx(
-        [124, 126, 127]
-    )
+    values = [0, 64, 96, None, 112, 120]
+    assert predictions(spark, model, values, 3) == pytest.approx([124, 126, 127])
     assert predictions(spark, model, [1, 2, 3, 4, 5], 2) == [5, 5]
 
 
@@ -182,9 +180,8 @@ def test_kpss_statistic_matches_its_definition(spark):
     covariances = sum(2 * (1 - k / (lags + 1)) * errors[k:] @ errors[:-k] for k in (1, 2))
     expected = np.square(errors.cumsum()).sum() / n**2 / ((errors @ errors + covariances) / n)
     rows = frame(spark, "x array<double>", [(values.tolist(),), ([0.1] * 20,)])
-    assert column(rows.select(kpss_statistic(F.col("x")).alias("s")), "s") == pytest.approx(
-        [0, expected]
-    )
+    statistics = column(rows.select(kpss_statistic(F.col("x")).alias("s")), "s")
+    assert statistics == pytest.approx([0, expected])
 
 
 def test_arima_chooses_orders_that_suit_each_series(spark):
