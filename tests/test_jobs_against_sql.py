@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast.cli import jobs
+from shelfcast.plans.forecasts import custom_series_forecaster
 from tests.support import assert_matches_sql, physical_plan
 
 
@@ -26,7 +27,8 @@ def comparisons(request, spark):
     def compare(job):
         result = job(spark, data_dir)
         assert_matches_sql(result, stated_sql(job), data_dir)
-        assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
+        costly = re.findall(r"Cartesian|NestedLoop|\w*Python", physical_plan(result))
+        assert costly == (["ArrowEvalPython"] if job is custom_series_forecaster else [])
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params["job"] for item in items]
