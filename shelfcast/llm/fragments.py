@@ -83,12 +83,12 @@ def concatenate(parts: Sequence[Fragments]) -> Fragments:
 def encode(fragments: Fragments, length: int) -> bytes:
     """Fragments as compressed bytes, attribute by attribute and then their text."""
     stream = io.BytesIO()
-    with zstandard.ZstdCompressor(level=1).stream_writer(stream, closefd=False) as writer:
+    with zstandard.ZstdCompressor(level=3).stream_writer(stream, closefd=False) as writer:
         writer.write(fragments.size.to_bytes(8, "little"))
         for name in _STORED.names:
             writer.write(getattr(fragments, name).astype(_STORED[name]).tobytes())
-        # Numbers and text compress better with a code table each.
-        writer.flush(zstandard.FLUSH_BLOCK)
+            # Attributes and text compress better with a code table each.
+            writer.flush(zstandard.FLUSH_BLOCK)
         writer.write(fragments.compact(length).text)
     return stream.getvalue()
 

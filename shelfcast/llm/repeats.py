@@ -58,12 +58,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 6 << 20
     compared = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= length))
     texts = compared.select(key.alias("key"), content.alias("text")).select("key.*", "text")
     found = (
-        _repeated_spans(texts, length, shard_bytes)
-        .groupBy(F.struct("doc_id", "version").alias("_key"))
+        stage_and_release(_repeated_spans(texts, length, shard_bytes))
+        # Lists don't shrink by partial aggregation, so the plain rows are shuffled instead.
+        .repartition("doc_id", "version")
+        .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     unite = F.arrow_udf(_unite, found.schema["spans"].dataType)
-    found = stage_and_release(found.select("_key", unite("spans").alias("removed")))
+    found = found.select(F.struct("doc_id", "version"), unite("spans")).toDF("_key", "removed")
+    found = stage_and_release(found)
     cuts = docs.drop(*found.columns).join(found, key == F.col("_key"), "left").drop("_key")
     return cuts.withColumn("removed", F.coalesce("removed", F.array())).withColumns(
         {
