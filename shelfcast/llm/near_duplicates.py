@@ -68,6 +68,8 @@ def near_duplicate_groups(
         return map_chunks(batch, _CHUNK_BYTES, partial(_sketch, similarity=similarity))
 
     sketches = texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    # Candidates grow with the corpus, so they are never broadcast to the texts on an estimate.
+    texts = texts.hint("merge")
     sketches = stage_and_release(sketches)
     sets = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     same_set = ["n_shingles", "digest_1", "digest_2"]
