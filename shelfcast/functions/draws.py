@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
-_POISSON_TAIL = 1e-12
 
 
 @dataclass(frozen=True)
@@ -33,23 +32,7 @@ class Draws:
         """True with the given probability."""
         return self.uniform(purpose) < probability
 
-    def below(self, purpose: str, limit: Column | int) -> Column:
-        """A whole number from 0 to ``limit - 1``."""
-        return F.floor(self.uniform(purpose) * limit)
-
     def normal(self, purpose: str) -> Column:
         """Standard normal, by the Box-Muller transform."""
         radius = F.sqrt(-2 * F.log(self.uniform(f"{purpose} radius")))
         return radius * F.cos(self.uniform(f"{purpose} angle", 0, 2 * math.pi))
-
-    def poisson(self, purpose: str, mean: float) -> Column:
-        """Poisson counts with a small mean, by inverting the distribution function."""
-        if not 0 < mean <= 100:
-            raise ValueError(f"mean must be above 0 and at most 100, got {mean}")
-        mass = math.exp(-mean)
-        steps = [mass]
-        while steps[-1] < 1 - _POISSON_TAIL:
-            mass *= mean / len(steps)
-            steps.append(steps[-1] + mass)
-        draw = self.uniform(purpose)
-        return F.size(F.filter(F.lit(steps), lambda step: step < draw))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,24 +65,18 @@ def load_product_csv(
 def export_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every feed as CSV and as Parquet, and return control totals of what reads back."""
     tables = [(feed, feed.table.read(spark, data_dir)) for feed in FEEDS]
-    return export_tables(tables, Workspace(spark, output_dir), "exports")
-
-
-def export_tables(
-    tables: Sequence[tuple[Feed, DataFrame]], workspace: Workspace, area: str
-) -> DataFrame:
-    """Store each feed's rows in both formats, and total up what each copy reads back as."""
+    workspace = Workspace(spark, output_dir)
     writers = {"csv": workspace.write_csv, "parquet": workspace.write}
 
     def export(copy: tuple[tuple[Feed, DataFrame], str]) -> DataFrame:
         (feed, rows), file_format = copy
-        stored = writers[file_format](rows, f"{area}/{feed.table.name}.{file_format}")
+        stored = writers[file_format](rows, f"exports/{feed.table.name}.{file_format}")
         return _control_totals(stored, feed).select(
             F.lit(feed.retailer).alias("retailer"), F.lit(file_format).alias("file_format"), "*"
         )
 
     totals = stack(run_together(workspace.spark, export, product(tables, writers)))
-    return workspace.write(totals, f"reports/{area}_control_totals")
+    return workspace.write(totals, "reports/exports_control_totals")
 
 
 def _control_totals(rows: DataFrame, feed: Feed) -> DataFrame:

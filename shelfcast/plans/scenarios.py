@@ -1,44 +1,24 @@
-"""Jobs that stress-test forecasts and alerts, and that make stand-ins for the real feeds."""
+"""Jobs that stress-test forecasts and alerts."""
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import present, safe_ratio
+from shelfcast.functions.numeric import safe_ratio
 from shelfcast.models.baselines import baselines
 from shelfcast.operators import scenarios
 from shelfcast.operators.anomalies import score_against_recent
 from shelfcast.operators.backtest import holdout_pairs
-from shelfcast.operators.merge import latest_per_key
-from shelfcast.operators.panel import first_date, last_date
 from shelfcast.operators.reshape import stack_labelled
 from shelfcast.operators.scenarios import SEED, Scenario
 from shelfcast.operators.scoring import MODEL, accuracy_by, mark_best_model
-from shelfcast.plans.ingestion import export_tables
 from shelfcast.plans.inputs import DEMAND, HORIZON, demand_panel
-from shelfcast.session import run_together
-from shelfcast.sources import synthetic
-from shelfcast.sources.feeds import DG, SF, WG, Feed
 from shelfcast.sources.scratch import stage
-from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import PanelSpec
 
-_PRODUCT_DESCRIPTIONS = (
-    "city",
-    "state",
-    "sku",
-    "p_sku",
-    "description",
-    "class_nbr",
-    "class_desc",
-    "department_nbr",
-    "department_desc",
-)
-
 
 def scenario_panel(
     spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()
@@ -97,76 +77,3 @@ def alert_threshold_calibration(
             safe_ratio(others, F.count_if(~planted)).alias("other_alert_rate"),
         )
     )
-
-
-def _span(rows: DataFrame, feed: Feed) -> synthetic.Span:
-    days = rows.select(feed.column("date").alias("date"))
-    return first_date(days), last_date(days)
-
-
-def _assortment(
-    rows: DataFrame, keys: Sequence[str], descriptions: Sequence[str] = ()
-) -> DataFrame:
-    listed = rows.where(present(*keys)).select(*keys, *descriptions).distinct()
-    return latest_per_key(listed, keys, descriptions) if descriptions else listed
-
-
-def synthesize_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent daily sales for the stores, products and days of the real product feed."""
-    real = DG.table.read(spark, data_dir)
-    assortment = _assortment(real, ["store", "upc"], _PRODUCT_DESCRIPTIONS)
-    return synthetic.synthetic_product_feed(assortment, _span(real, DG))
-
-
-def synthesize_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent transactions for the stores, products and days of the real transaction feed."""
-    real = SF.table.read(spark, data_dir)
-    stores = _assortment(real, ["storenumber"])
-    products = _assortment(real, ["upcnumber"], ["itemnumber"])
-    return synthetic.synthetic_transaction_feed(stores, products, _span(real, SF))
-
-
-def synthesize_category_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent daily sales for the stores, categories and days of the real category feed."""
-    real = WG.table.read(spark, data_dir)
-    return synthetic.synthetic_category_feed(
-        _assortment(real, ["store", "category"]), _span(real, WG)
-    )
-
-
-def synthesize_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store stand-ins for all feeds as CSV and Parquet, and return their control totals.
-
-    The ``synthetic`` folder can be given to any feed job as its input folder.
-    """
-    makers = synthesize_product_feed, synthesize_transaction_feed, synthesize_category_feed
-    return _store_feeds([make(spark, data_dir) for make in makers], Workspace(spark, output_dir))
-
-
-def demo_feeds(
-    spark: SparkSession,
-    output_dir: str,
-    stores: int = 40,
-    products: int = 30,
-    first_day: datetime.date = datetime.date(2021, 1, 4),
-    last_day: datetime.date = datetime.date(2024, 12, 30),
-) -> DataFrame:
-    """Store invented feeds of a chosen size, to try the feed jobs before there is real data."""
-    span = F.lit(first_day), F.lit(last_day)
-    feeds = [
-        synthetic.synthetic_product_feed(
-            synthetic.demo_product_assortment(spark, stores, products), span
-        ),
-        synthetic.synthetic_transaction_feed(
-            *synthetic.demo_transaction_assortment(spark, stores, products), span
-        ),
-        synthetic.synthetic_category_feed(synthetic.demo_category_assortment(spark, stores), span),
-    ]
-    return _store_feeds(feeds, Workspace(spark, output_dir))
-
-
-def _store_feeds(feeds: Sequence[DataFrame], workspace: Workspace) -> DataFrame:
-    tables = list(zip((DG, SF, WG), run_together(workspace.spark, stage, feeds), strict=True))
-    return export_tables(tables, workspace, "synthetic")

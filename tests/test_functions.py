@@ -104,8 +104,8 @@ def test_without_a_scored_pair_only_wape_has_a_value(spark):
 
 def test_draws_follow_their_distributions_independently(spark):
     draws = Draws(1, ["id"])
-    columns = draws.uniform("a", 2, 4), draws.normal("b"), draws.poisson("c", 8)
+    columns = draws.uniform("a", 2, 4), draws.normal("b"), draws.chance("c", 0.25).cast("int")
     sample = np.array(spark.range(40_000).select(*columns).collect())
-    assert sample.mean(axis=0) == pytest.approx([3, 0, 8], abs=0.05)
-    assert sample.var(axis=0) == pytest.approx([1 / 3, 1, 8], rel=0.04)
+    assert sample.mean(axis=0) == pytest.approx([3, 0, 0.25], abs=0.02)
+    assert sample.var(axis=0) == pytest.approx([1 / 3, 1, 3 / 16], rel=0.04)
     assert np.corrcoef(sample.T) == pytest.approx(np.eye(3), abs=0.02)
