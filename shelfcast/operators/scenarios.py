@@ -1,7 +1,7 @@
 """Known effects laid over a panel, to see how forecasts and alerts stand up to them.
 
-Every effect leaves the target as a double and is repeatable under any partitioning. Effects that
-scale with a series take its ``base`` level, by default the mean of its values.
+Every effect leaves the target as a double and is repeatable under any partitioning. Effects are
+sized by each series' ``base`` level, by default the mean of its values.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from shelfcast.spec import PanelSpec
 
 SEED = 42
 
-# The bell-shaped lifts of each kind of year: height in units, day of the year, width in days.
+# The bell-shaped lifts of each kind of year: height in base levels, day of the year, width in days.
 SEASON_PEAKS = {
-    "holiday": ((80, 340, 30), (30, 175, 40)),
-    "summer": ((60, 196, 40),),
+    "holiday": ((0.16, 340, 30), (0.06, 175, 40)),
+    "summer": ((0.12, 196, 40),),
 }
 # The deviation of the noise, as a share of the base level.
 NOISE_LEVELS = {"low": 0.03, "medium": 0.08, "high": 0.18}
@@ -44,14 +44,20 @@ def _chosen(spec: PanelSpec, seed: int, purpose: str, rate: float, at_least: int
     return F.row_number().over(shuffled) <= wanted
 
 
-def add_trend(panel: DataFrame, spec: PanelSpec, slope: float) -> DataFrame:
-    """Add ``slope`` units for every period since the series' first."""
+def add_trend(
+    panel: DataFrame, spec: PanelSpec, slope: float, base: Column | None = None
+) -> DataFrame:
+    """Add ``slope`` times the base level for every period since the series' first."""
     elapsed = spec.period - F.min(spec.period).over(spec.series)
-    return panel.withColumn(spec.target, spec.value + slope * elapsed)
+    return panel.withColumn(spec.target, spec.value + slope * _base(spec, base) * elapsed)
 
 
 def add_seasonality(
-    panel: DataFrame, spec: PanelSpec, strength: float, peak: str = "holiday"
+    panel: DataFrame,
+    spec: PanelSpec,
+    strength: float,
+    peak: str = "holiday",
+    base: Column | None = None,
 ) -> DataFrame:
     """Add the yearly lifts of ``SEASON_PEAKS[peak]``, scaled by ``strength``."""
     day = F.dayofyear(spec.date)
@@ -59,7 +65,7 @@ def add_seasonality(
         height * F.exp(-F.pow((day - centre) / width, 2) / 2)
         for height, centre, width in SEASON_PEAKS[peak]
     )
-    return panel.withColumn(spec.target, spec.value + strength * lift)
+    return panel.withColumn(spec.target, spec.value + strength * _base(spec, base) * lift)
 
 
 def add_noise(
@@ -105,7 +111,7 @@ def blank_values(
 class Scenario:
     """All effects together. ``promotions`` may be None for a retailer that runs none."""
 
-    slope: float = 0.8
+    slope: float = 0.0016
     season_strength: float = 1.5
     peak: str = "holiday"
     noise: str = "low"
@@ -114,8 +120,9 @@ class Scenario:
 
     def apply(self, panel: DataFrame, spec: PanelSpec, base: Column | None = None) -> DataFrame:
         """The panel under this scenario, with sales of at least 0 and the effects' marks."""
-        rows = add_trend(panel.withColumn("_base", _base(spec, base)), spec, self.slope)
-        rows = add_seasonality(rows, spec, self.season_strength, self.peak)
+        rows = panel.withColumn("_base", _base(spec, base))
+        rows = add_trend(rows, spec, self.slope, F.col("_base"))
+        rows = add_seasonality(rows, spec, self.season_strength, self.peak, F.col("_base"))
         rows = add_noise(rows, spec, self.noise, F.col("_base"), self.seed)
         if self.promotions is not None:
             rows = add_promotions(rows, spec, self.promotions, F.col("_base"), self.seed)

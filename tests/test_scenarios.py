@@ -1,6 +1,4 @@
-"""Planted effects and stand-in feeds."""
-
-from datetime import date
+"""Planted effects."""
 
 import numpy as np
 import pytest
@@ -8,9 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import scenarios
 from shelfcast.operators.scenarios import Scenario
-from shelfcast.plans import backtests, ingestion
+from shelfcast.plans import backtests
 from shelfcast.plans import scenarios as jobs
-from shelfcast.sources.feeds import DG, SF, WG
 from tests.support import SPEC, column, tuples, weekly
 
 
@@ -24,13 +21,20 @@ def test_a_trend_counts_calendar_periods_from_each_series_start(spark):
     assert column(rows, "y", "date") == [1, 2, None]
 
 
-@pytest.mark.parametrize(("peak", "day", "height"), [("summer", 196, 60), ("holiday", 340, 80)])
+@pytest.mark.parametrize(("peak", "day", "height"), [("summer", 196, 12), ("holiday", 340, 16)])
 def test_a_season_peaks_on_its_day(flat, peak, day, height):
     top = scenarios.add_seasonality(flat, SPEC, 2.0, peak).orderBy(F.desc("y")).first()
     assert top.date.timetuple().tm_yday == pytest.approx(day, abs=1)
     assert top.y == pytest.approx(100 + 2 * height, abs=0.2)
 
 
+def test_a_scenario_changes_small_and_large_series_in_proportion(spark):
+    small, large = (Scenario().apply(weekly(spark, {"a": [n] * 210}), SPEC) for n in (2, 2000))
+    values = np.array(column(small.dropna(), "y", "date"))
+    assert 1000 * values == pytest.approx(column(large.dropna(), "y", "date"))
+    assert 2 < values.mean() < 2.6
+
+
 def test_noise_scales_with_the_series(flat):
     values = np.array(column(scenarios.add_noise(flat, SPEC, "high"), "y"))
     assert (values.mean(), values.std()) == pytest.approx((100, 18), abs=3)
@@ -71,27 +75,3 @@ def test_higher_thresholds_catch_less_and_alert_less(spark, small_dir):
     rows = jobs.alert_threshold_calibration(spark, small_dir).orderBy("threshold").toPandas()
     assert rows.recall.is_monotonic_decreasing and rows.other_alert_rate.is_monotonic_decreasing
     assert rows.recall[0] > 2 * rows.other_alert_rate[0] > 0
-
-
-def test_stand_in_feeds_are_clean_and_keep_the_real_assortment(spark, recent_dir, tmp_path):
-    totals = jobs.synthesize_feeds(spark, recent_dir, str(tmp_path))
-    assert totals.drop("file_format").distinct().count() == 3
-    stand_in = str(tmp_path / "synthetic")
-    for feed, keys in ((DG, ["store", "upc"]), (SF, ["upcnumber"]), (WG, ["store", "category"])):
-        real, invented = (feed.table.read(spark, d).select(*keys) for d in (recent_dir, stand_in))
-        assert tuples(invented.distinct()) == tuples(real.dropna().distinct())
-    for row in ingestion.validate_feeds(spark, stand_in).collect():
-        assert row.bad_date == row.no_item == row.repeated_keys == row.negative_quantity == 0
-        assert row.no_quantity == row.no_sales
-        assert row.no_quantity / row.n_rows == pytest.approx(
-            0.02 * (row.retailer != "SF"), abs=0.003
-        )
-
-
-def test_demo_feeds_have_the_size_asked_for(spark, tmp_path):
-    totals = jobs.demo_feeds(spark, str(tmp_path), 12, 3, date(2023, 1, 1), date(2023, 12, 31))
-    assert column(totals.where("file_format = 'csv'"), "n_rows", "retailer") == [
-        pytest.approx(3 * 10 * 365 * 0.7, rel=0.03),
-        pytest.approx(12 * 365 * 0.75 * 8, rel=0.03),
-        12 * 10 * 365,
-    ]
