@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,14 +20,16 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also receives Spark's own checkpoints.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary one.
+    Where it is unset, a folder in Spark's warehouse serves until the application ends. A cluster
+    is refused if that lies on a local disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = TemporaryFolder(spark, warehouse).uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -36,6 +36,8 @@ FIRST_MONDAY = datetime.date(2024, 1, 1)
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

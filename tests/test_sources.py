@@ -171,5 +171,6 @@ def test_a_scope_discards_only_the_scratch_tables_made_in_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    on_local_disk = {"spark.sql.warehouse.dir": "file:/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf=on_local_disk, sparkContext=context))
