@@ -1,55 +1,26 @@
 """Ways to bring new rows into a stored table. Each rewrites only the months that it must.
 
 An update that names its ``load`` is applied at most once, so it is safe to repeat after a stop.
-Keys hold no nulls.
+Keys hold no nulls, and include the date by which the table is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import any_of
 from shelfcast.operators.features import add_lag_features
-from shelfcast.operators.lookups import Lookup, attach, group_statistics, is_small, join_on
-from shelfcast.operators.panel import fill_gaps, first_date, last_date, resample
+from shelfcast.operators.lookups import attach, group_statistics, is_small, join_on
+from shelfcast.operators.panel import fill_gaps, resample, with_calendar
+from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.stored_table import StoredTable, months_of
 from shelfcast.spec import PanelSpec
 
 
-class Load(NamedTuple):
-    """Rows to take into a table, and the name under which the table is to record them."""
-
-    name: str
-    rows: DataFrame
-
-
-def next_load(
-    rows: DataFrame, delivery: Sequence[str], log: StoredTable, table: StoredTable
-) -> Load | None:
-    """The deliveries in ``rows`` that ``table`` still lacks, or None if it is up to date.
-
-    They are entered in ``log`` first, but count as loaded only once the table records the load.
-    Those of a run that stopped in between are new again, so none is lost or counted twice.
-    """
-    *earlier, name = (f"deliveries-{number}" for number in range(1, log.version + 2))
-    new = rows.select(*delivery).distinct()
-    if log.exists:
-        abandoned = [load for load in earlier if not table.has_load(load)]
-        loaded = log.read().where(~F.col("load").isin(abandoned))
-        new = join_on(new, loaded, delivery, "left_anti", nulls_match=True)
-    new = stage(new)
-    if table.exists and new.isEmpty():
-        return None
-    log.append(new.withColumn("load", F.lit(name)))
-    return Load(name, attach(rows, Lookup(new, delivery, "inner", nulls_match=True)))
-
-
 def _merge(
     table: StoredTable,
     changes: DataFrame,
@@ -65,9 +36,7 @@ def _merge(
         return
     changes, keys = stage(changes), list(keys)
     changed = changes.select(*keys)
-    # A key that doesn't include the date may be stored under any month.
-    rivals = changes if table.is_dated_by(keys) else table.read().join(changed, keys, "left_semi")
-    months = months_of(rivals, table.date)
+    months = months_of(changes, table.date)
     stored, kept = table.read(months), None
     if is_small(changed):
         kept = stored.join(F.broadcast(changed), keys, "left_anti")
@@ -78,9 +47,7 @@ def _merge(
 
 def add_to_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], load: str) -> None:
     """Add ``totals`` to the stored ones; all columns but the ``keys`` are summed."""
-    measures = {name: dtype for name, dtype in totals.dtypes if name not in keys}
-    sums = [F.sum(name).cast(dtype).alias(name) for name, dtype in measures.items()]
-    _merge(table, totals, keys, lambda rows: rows.groupBy(*keys).agg(*sums), load)
+    _merge(table, totals, keys, KeyRule(keys).combine, load)
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, load: str | None = None) -> None:
@@ -93,24 +60,6 @@ def append_unseen(table: StoredTable, rows: DataFrame, load: str | None = None)
     table.append(rows, load)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in ``order`` and then in its other columns.
-
-    As an aggregate rather than a window, it thins out a hot key's versions before the shuffle.
-    """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def keep_latest(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Keep each key's latest version, in whatever order and however often versions arrive."""
-    latest = partial(latest_per_key, keys=keys, order=order)
-    _merge(table, latest(rows), keys, latest, load=None)
-
-
 def upsert(
     table: StoredTable, changes: DataFrame, keys: Sequence[str], load: str | None = None
 ) -> None:
@@ -128,13 +77,8 @@ def upsert(
     _merge(table, changes.withColumns({"_added_in": now, "_changed_in": now}), keys, newer, load)
 
 
-def upserted_rows(table: StoredTable) -> DataFrame:
-    """The rows of a table that ``upsert`` maintains, without its bookkeeping."""
-    return table.read().drop("_added_in", "_changed_in")
-
-
 def changes_since(table: StoredTable, version: int) -> DataFrame:
-    """As ``upserted_rows``, with the ``action`` since ``version``: inserted, updated or kept."""
+    """The upserted rows, with the ``action`` since ``version``: inserted, updated or kept."""
     action = (
         F.when(F.col("_added_in") > version, "inserted")
         .when(F.col("_changed_in") > version, "updated")
@@ -148,31 +92,42 @@ def changed_lag_rows(
 ) -> DataFrame:
     """The rows of a filled lag table that are new or differ once the panel ``arrivals`` is added.
 
-    A series is only reworked from its earliest arrival on, or else from the table's end. Old and
-    new lags come from the same window, so finding the changes needs no join.
+    A series is only reworked from the longest lag before its earliest arrival, or before the
+    table's end if the calendar has grown. Old and new lags come from the same window, so finding
+    the changes needs no join.
     """
     arrivals = stage(arrivals)
     date = F.col(spec.date)
-    old_first, old_last = first_date(stored, spec.date), last_date(stored, spec.date)
-    span = (
-        F.least(old_first, first_date(arrivals, spec.date)),
-        F.greatest(old_last, last_date(arrivals, spec.date)),
+    old_first, old_last, new_first, new_last = (
+        F.lit(day).cast("date")
+        for rows in (stored, arrivals)
+        for day in rows.agg(F.min(date), F.max(date)).first()
     )
+    first, last = F.least(old_first, new_first), F.greatest(old_last, new_last)
     earliest = group_statistics(arrivals, spec.keys, {"_earliest": F.min(date)})
-    context = (
-        attach(stored.select(*spec.row_key, spec.target), earliest)
-        .where(date >= spec.grain.shift(F.least("_earliest", old_last), -max(lags)))
-        .select(*spec.row_key, spec.target, spec.value.alias("_old"), F.lit(True).alias("_stored"))
-    )
-    combined = resample(
-        context.unionByName(arrivals, allowMissingColumns=True), spec, greatest=("_old", "_stored")
+    stored = attach(stored.select(*spec.row_key, spec.target), earliest)
+
+    def reaching(day: Column) -> Column:
+        return date >= spec.grain.shift(F.least(day, F.when(last > old_last, old_last)), -max(lags))
+
+    context = stored.where(reaching(new_first) & reaching(F.col("_earliest"))).select(
+        *spec.row_key, spec.target, spec.value.alias("_old"), F.lit(True).alias("_stored")
     )
+    together = context.unionByName(arrivals, allowMissingColumns=True).repartition(*spec.keys)
+    combined = resample(together, spec, greatest=("_old", "_stored"))
+    filled = fill_gaps(combined, spec, span=(F.when(F.col("_stored"), date).otherwise(first), last))
     differs = ~spec.value.eqNullSafe(F.col("_old"))
     was_stored = (F.count("_stored").over(spec.series) > 0) & date.between(old_first, old_last)
     lag_differs = any_of(F.lag(differs, lag, False).over(spec.timeline) for lag in lags)
-    return (
-        add_lag_features(fill_gaps(combined, spec, span=span), spec, lags)
+    changed = (
+        add_lag_features(filled, spec, lags)
         .withColumn("_changed", ~was_stored | differs | lag_differs)
         .where("_changed")
         .drop("_old", "_stored", "_changed")
     )
+    # If the calendar now starts earlier, the series with no arrival there just gain empty rows.
+    padded = stored.where((date == old_first) & (F.least("_earliest", date) == date))
+    opening = with_calendar(
+        padded.select(*spec.keys), spec.grain, first, spec.grain.shift(old_first, -1), spec.date
+    )
+    return changed.unionByName(opening, allowMissingColumns=True)

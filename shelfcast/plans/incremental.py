@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import parse_int_date
 from shelfcast.functions.numeric import present
 from shelfcast.operators import merge
+from shelfcast.operators.deliveries import DeliveryLog
 from shelfcast.operators.features import add_lag_features
 from shelfcast.operators.panel import fill_gaps, resample
-from shelfcast.plans.inputs import DEMAND, PRODUCT_DAYS, demand_reports, product_lines, sales_totals
-from shelfcast.sources.feeds import SF, to_unified
+from shelfcast.plans.inputs import DEMAND, PRODUCT_DAYS, demand_reports, product_lines
+from shelfcast.sources.feeds import SF, harmonize
+from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import PRODUCT_FEED, TRANSACTION_FEED
@@ -46,17 +47,19 @@ def merge_product_restatements(
 
     order = ["file_name", "line_no"]
     lines = product_lines(spark, data_dir).select(*key, *measures, *order)
-    changes = merge.latest_per_key(stage(lines).where(present(*key)), key, order).drop(*order)
+    changes = KeyRule(key, latest_by=order).combine(stage(lines).where(present(*key))).drop(*order)
     merge.upsert(table, changes, key)
     return merge.changes_since(table, before)
 
 
 def update_transactions(transactions: DataFrame, workspace: Workspace) -> StoredTable:
-    """Store the latest delivered version of each transaction that has a key."""
-    table = workspace.table("processed/transactions", parse_int_date("filedate"))
-    merge.keep_latest(
-        table, transactions.where(present(*SF.key)), SF.key, ["filedate", "rownumber"]
-    )
+    """Store the latest delivered version of each transaction that has a key.
+
+    Only the load is written. Versions may arrive in any order and any number of times.
+    """
+    rule = KeyRule(SF.key, latest_by=("filedate", "rownumber"))
+    table = workspace.table("processed/transactions", rule=rule)
+    table.append(rule.combine(transactions.where(present(*SF.key))))
     return table
 
 
@@ -76,11 +79,12 @@ def upsert_transactions(
 
 
 def update_weekly_totals(transactions: DataFrame, workspace: Workspace) -> StoredTable:
-    """Add the files that aren't loaded yet to the stored weekly store and product totals."""
+    """Add the rows that aren't loaded yet to the stored weekly store and product totals."""
     table = workspace.table("processed/weekly_store_totals", STORE_PRODUCT_WEEKS.date)
-    log = workspace.table("processed/weekly_store_totals_deliveries")
-    if load := merge.next_load(transactions, ["filename", "filedate"], log, table):
-        totals = sales_totals(to_unified(load.rows, SF), STORE_PRODUCT_WEEKS)
+    log = DeliveryLog(workspace.spark, workspace.path("processed/weekly_store_totals_deliveries"))
+    if load := log.next_load(transactions, ["filename", "filedate"], table):
+        sales = harmonize(load.weighted("itemquantity", "totalnetpriceamount"), SF)
+        totals = resample(sales, STORE_PRODUCT_WEEKS, ["net_sales"], n_rows=F.sum("times"))
         merge.add_to_totals(table, totals, STORE_PRODUCT_WEEKS.row_key, load.name)
     return table
 
@@ -102,11 +106,11 @@ def refresh_weekly_totals(
 def update_lag_table(
     reports: DataFrame, workspace: Workspace, lags: Sequence[int] = DEMAND.grain.lags
 ) -> StoredTable:
-    """Work the reports of load dates that aren't loaded yet into the stored lag table."""
+    """Work the reports that aren't loaded yet into the stored lag table."""
     table = workspace.table("processed/lag_table", DEMAND.date)
-    log = workspace.table("processed/lag_table_deliveries")
-    if load := merge.next_load(reports, ["load_date"], log, table):
-        arrivals = resample(load.rows, DEMAND)
+    log = DeliveryLog(workspace.spark, workspace.path("processed/lag_table_deliveries"))
+    if load := log.next_load(reports, ["load_date"], table):
+        arrivals = resample(load.weighted(DEMAND.target), DEMAND)
         if table.exists:
             changes = merge.changed_lag_rows(table.read(), arrivals, DEMAND, lags)
         else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,24 @@ class Folder:
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         """The URI of an entry of this folder."""
         return posixpath.join(self.uri, name)
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for an entry that the caller is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def discard_own(self, but: Collection[str]) -> None:
+        """Remove what was made through this very object, except the entries named. Others stay."""
+        for name in self._made.difference(but):
+            self._system.delete(self._path(self.child(name)), True)
+            self._made.remove(name)
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         found = self._system.globStatus(self._path(self.child(pattern))) or []
@@ -47,6 +61,7 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.child(name)} was written by another run")
+        self._made.add(name)
 
 
 class TemporaryFolder(Folder):

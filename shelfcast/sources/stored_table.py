@@ -1,15 +1,15 @@
-"""A Parquet table that incremental and streaming jobs update month by month, all or nothing.
+"""A Parquet table that incremental and streaming jobs update part by part, all or nothing.
 
 Overwriting partitions in place would leave a half-updated table after a stop. Instead an update
-writes the months it touches to a new folder, and then publishes a small version file that says
-which folders make up the table and which loads it holds. Earlier folders are left as they are.
+writes its rows to a new folder, and then publishes a small version file that says which folders
+make up the table and which load it took last.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Collection
+from collections import deque
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.files import Folder
+from shelfcast.sources.key_rule import KeyRule
 
 UNDATED = "undated"
-MAX_FOLDERS_PER_MONTH = 16
+# A part's folders are merged once this many have been through equally many merges.
+FOLDERS_PER_MERGE = 8
+# How many of its latest versions a table keeps readable while a run goes on updating it.
+VERSIONS_KEPT = 10
 _SHORTEST_MONTH = 28
 
 
@@ -45,24 +49,50 @@ def months_within(months: Collection[str], days: int) -> set[str]:
 class _Version:
     number: int = 0
     ddl: str = ""
-    loads: list[str] = field(default_factory=list)
-    folders_by_month: dict[str, list[str]] = field(default_factory=dict)
+    last_load: str | None = None
+    rule: dict | None = None
+    folders_by_part: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def file(self) -> str:
+        return f"version-{self.number:010d}.json"
+
+    @property
+    def entries(self) -> set[str]:
+        return {self.file}.union(*self.folders_by_part.values())
 
 
 class StoredTable:
-    """A table at ``path``, split by the month of ``date``. It takes one writer at a time."""
+    """A table at ``path`` that takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, date: Column | str | None = None):
+    Its parts are the months of ``date``, or the key buckets of a ``rule``. With a rule, changes to
+    a key are only appended, and are combined when they are read or their folders are merged. The
+    rule is stored with the table, so readers need not know it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date: Column | str | None = None,
+        rule: KeyRule | None = None,
+    ):
         self.spark = spark
         self.date = F.lit(None).cast("date") if date is None else date
-        self._dated_by = date
         self._folder = Folder(spark, path)
         published = self._folder.names("version-*.json")
         self._version = _Version(**(self._folder.read_json(published[-1]) if published else {}))
+        self._recent = deque([self._version], VERSIONS_KEPT)
+        self.rule = KeyRule(**self._version.rule) if self._version.rule else rule
+
+    @property
+    def part(self) -> Column:
+        """The label of the part in which a row is stored."""
+        return self.rule.bucket if self.rule else month_label(self.date)
 
     @property
     def version(self) -> int:
-        """How many updates the table has had."""
+        """A number that rises with every update."""
         return self._version.number
 
     @property
@@ -70,69 +100,99 @@ class StoredTable:
         """Whether anything, even no rows, has been stored yet."""
         return self.version > 0
 
-    def is_dated_by(self, columns: Collection[str]) -> bool:
-        """Whether ``columns`` are known to decide the month under which a row is stored."""
-        return self._dated_by is None or (
-            isinstance(self._dated_by, str) and self._dated_by in columns
-        )
-
     def has_load(self, load: str | None) -> bool:
-        """Whether an update with this name is already part of the table."""
-        return load in self._version.loads
-
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold the current rows of ``months``, or of all months."""
-        return [
-            self._folder.child(f"{folder}/_month={month}")
-            for month, folders in self._version.folders_by_month.items()
-            if months is None or month in months
-            for folder in folders
-        ]
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows of ``months``, or of all months. Later updates don't affect them."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been stored at {self._folder.uri}")
-        reader = self.spark.read.schema(self._version.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(*self.folders(months))
+        """Whether this is the latest named update. No earlier one can come again after a stop."""
+        return load is not None and load == self._version.last_load
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the current rows of ``parts``, or of all parts."""
+        return self._paths(self._holding(parts))
+
+    def superseded(self) -> list[str]:
+        """What the current version doesn't need. A run only ever removes what it wrote itself."""
+        stored = self._folder.names("{rows,version}-*")
+        return [self._folder.child(name) for name in stored if name not in self._version.entries]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of ``parts``, or of all. The next few updates don't affect them."""
+        return self._combined(self._scan(self._holding(parts)))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted`` in the bucket columns, from their buckets."""
+        buckets = [label for (label,) in wanted.select(self.part).distinct().collect()]
+        stored, by = self._scan(self._holding(buckets)), self.rule.bucket_columns
+        return self._combined(stored.join(wanted.select(*by).distinct(), by, "left_semi"))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows``. Stored ones are rewritten only to gather a month that has scattered."""
-        scattered = [
-            month
-            for month, folders in self._version.folders_by_month.items()
-            if len(folders) >= MAX_FOLDERS_PER_MONTH
-        ]
-        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, load)
+        """Add ``rows``, unless they are the ``load`` that was added last."""
+        if not self.has_load(load):
+            self.replace([], rows, load)
 
     def replace(
         self,
-        months: Collection[str],
+        parts: Collection[str],
         rows: DataFrame,
         load: str | None = None,
         kept: DataFrame | None = None,
     ) -> None:
-        """In one step, drop the stored rows of ``months``, add ``rows`` and record ``load``.
+        """In one step, drop the stored rows of ``parts``, add ``rows`` and record ``load``.
 
-        ``kept`` are stored rows of those months that stay; they are copied without a shuffle.
+        ``kept`` are stored rows of those parts that stay; they are copied without a shuffle.
+        Folders are then merged in tiers, so that a row is rewritten a logarithmic number of times.
         """
-        folder, month = f"rows-{uuid.uuid4().hex}", month_label(self.date)
-        # Rebalancing merges small months into few files and splits large ones over many tasks.
-        labelled = rows.withColumn("_month", month).hint("rebalance", "_month")
+        self._write(rows, self._holding(parts), 0, load, kept)
+        tier = 0
+        while crowded := self._crowded(tier):
+            tier += 1
+            self._write(self._combined(self._scan(crowded)), crowded, tier)
+
+    def _holding(self, parts: Collection[str] | None) -> dict[str, list[str]]:
+        stored = self._version.folders_by_part
+        return {part: names for part, names in stored.items() if parts is None or part in parts}
+
+    def _crowded(self, tier: int) -> dict[str, list[str]]:
+        in_tier = {
+            part: [name for name in names if name.startswith(f"rows-{tier}-")]
+            for part, names in self._version.folders_by_part.items()
+        }
+        return {part: names for part, names in in_tier.items() if len(names) >= FOLDERS_PER_MERGE}
+
+    def _paths(self, folders: Mapping[str, list[str]]) -> list[str]:
+        return [self._folder.child(f"{n}/_part={part}") for part in folders for n in folders[part]]
+
+    def _scan(self, folders: Mapping[str, list[str]]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been stored at {self._folder.uri}")
+        reader = self.spark.read.schema(self._version.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(*self._paths(folders))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.rule.combine(rows) if self.rule else rows
+
+    def _write(
+        self,
+        rows: DataFrame,
+        dropped: Mapping[str, list[str]],
+        tier: int,
+        load: str | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        folder, old = self._folder.new_name(f"rows-{tier}"), self._version
+        # Rebalancing merges small parts into few files and splits large ones over many tasks.
+        labelled = rows.withColumn("_part", self.part).hint("rebalance", "_part")
         if kept is not None:
-            labelled = labelled.unionByName(kept.withColumn("_month", month))
-        labelled.write.partitionBy("_month").parquet(self._folder.child(folder))
-        self._publish(folder, months, rows.schema.toNullable().toDDL(), load)
+            labelled = labelled.unionByName(kept.withColumn("_part", self.part))
+        labelled.write.partitionBy("_part").parquet(self._folder.child(folder))
 
-    def _publish(self, folder: str, replaced: Collection[str], ddl: str, load: str | None) -> None:
-        old = self._version
         folders = {
-            month: names for month, names in old.folders_by_month.items() if month not in replaced
+            part: [name for name in names if name not in dropped.get(part, ())]
+            for part, names in old.folders_by_part.items()
         }
-        for name in self._folder.names(f"{folder}/_month=*"):
-            month = name.removeprefix("_month=")
-            folders[month] = [*folders.get(month, []), folder]
-        loads = old.loads if load is None else [*old.loads, load]
-        new = _Version(old.number + 1, ddl, loads, folders)
-        self._folder.publish_json(f"version-{new.number:010d}.json", asdict(new))
+        for name in self._folder.names(f"{folder}/_part=*"):
+            folders.setdefault(name.removeprefix("_part="), []).append(folder)
+        ddl, rule = rows.schema.toNullable().toDDL(), self.rule and asdict(self.rule)
+        new = _Version(old.number + 1, ddl, load or old.last_load, rule, folders)
+        self._folder.publish_json(new.file, asdict(new))
         self._version = new
+        self._recent.append(new)
+        self._folder.discard_own(but=set().union(*(version.entries for version in self._recent)))

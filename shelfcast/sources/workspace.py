@@ -1,7 +1,7 @@
 """The output folder of a job.
 
 Tables are named ``<area>/<table>``. The areas are ``processed``, ``forecasts``, ``diagnostics``,
-``reports``, ``quarantine``, ``models``, ``exports``, ``synthetic`` and ``streams``.
+``reports``, ``quarantine``, ``models``, ``exports`` and ``streams``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.session import run_together
+from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.scratch import shared_folder
 from shelfcast.sources.stored_table import StoredTable
 
@@ -59,9 +60,11 @@ class Workspace:
         """``write`` several independent tables side by side, given by their names."""
         return run_together(self.spark, lambda name: self.write(tables[name], name), tables)
 
-    def table(self, name: str, date: Column | str | None = None) -> StoredTable:
-        """The incrementally updated table ``name``, split by the month of ``date``."""
-        return StoredTable(self.spark, self.path(name), date)
+    def table(
+        self, name: str, date: Column | str | None = None, rule: KeyRule | None = None
+    ) -> StoredTable:
+        """The incrementally updated table ``name``, split by the month of ``date`` or by key."""
+        return StoredTable(self.spark, self.path(name), date, rule)
 
     def write_csv(self, rows: DataFrame, name: str) -> DataFrame:
         """As ``write``, but as CSV with a header. Nulls become empty fields."""

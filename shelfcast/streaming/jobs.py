@@ -1,12 +1,14 @@
 """Jobs that keep a stored table current while files arrive, and return that table.
 
-A row counts however late it comes, so no watermark could bound a state store. Where the state
-would be as large as the data, it is therefore kept in a stored table, of which a batch reads and
-rewrites only the months that it touches. Batch sizes, arrival order and restarts change nothing.
+A row counts however late it comes, so no watermark could bound a state store. State is therefore
+kept in stored tables. A batch appends its changes to them, or rewrites only the months that it
+touches. Batch sizes, arrival order and restarts change nothing.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shelfcast.operators.reshape import stack
 from shelfcast.operators.scoring import MODEL, accuracy_by, pair_with_actuals
 from shelfcast.plans.inputs import CATEGORY_DAYS, DEMAND, dated, delivered_forecasts, sales_totals
 from shelfcast.sources.feeds import FEEDS, SF, WG, to_unified
+from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.stored_table import month_label, months_of, months_within
 from shelfcast.sources.tables import WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
@@ -49,20 +52,13 @@ def stream_unify_feeds(
 def stream_weekly_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep weekly product totals current while transaction files arrive.
-
-    There is one running sum per product and week, few enough for Spark's state store.
-    """
+    """Keep weekly product totals current while transaction files arrive."""
     workspace = Workspace(spark, output_dir)
-    table = workspace.table("processed/weekly_product_totals", PRODUCT_WEEKS.date)
+    table = workspace.table("processed/weekly_product_totals", rule=KeyRule(PRODUCT_WEEKS.row_key))
     sales = to_unified(SF.table.stream(spark, data_dir, pace.files_per_batch), SF)
-
-    def store(changed: DataFrame, load: str) -> None:
-        merge.upsert(table, changed, PRODUCT_WEEKS.row_key, load)
-
-    totals, progress = sales_totals(sales, PRODUCT_WEEKS), workspace.path("streams/weekly_totals")
-    keep_current(table, totals, lambda changed: changed, store, progress, pace)
-    return merge.upserted_rows(table)
+    totals = partial(sales_totals, spec=PRODUCT_WEEKS)
+    keep_current(table, sales, totals, table.append, workspace.path("streams/weekly_totals"), pace)
+    return table.read()
 
 
 def stream_distinct_transactions(
@@ -90,18 +86,18 @@ def stream_smoothed_levels(
 ) -> DataFrame:
     """Keep every series' flat forecasts current as weekly reports and late corrections arrive."""
     workspace = Workspace(spark, output_dir)
-    weeks = workspace.table("streams/levels_panel", DEMAND.date)
-    levels = workspace.table("forecasts/current_levels")
+    by_series = KeyRule(DEMAND.row_key, bucket_by=DEMAND.keys)
+    weeks = workspace.table("streams/levels_panel", rule=by_series)
+    levels = workspace.table("forecasts/current_levels", rule=KeyRule(DEMAND.keys, ["revision"]))
 
     def store(arrivals: DataFrame, load: str) -> None:
-        merge.add_to_totals(weeks, arrivals, DEMAND.row_key, load)
-        touched = arrivals.select(*DEMAND.keys).distinct()
-        panel = weeks.read().join(touched, list(DEMAND.keys), "left_semi")
-        merge.upsert(levels, _current_levels(panel), DEMAND.keys, load)
+        weeks.append(arrivals, load)
+        revised = _current_levels(weeks.read_keys(arrivals))
+        levels.append(revised.withColumn("revision", F.lit(levels.version)), load)
 
     reports = WEEKLY_DEMAND.stream(spark, data_dir, pace.files_per_batch)
     keep_current(levels, reports, _weekly_units, store, workspace.path("streams/levels"), pace)
-    return merge.upserted_rows(levels)
+    return levels.read().drop("revision")
 
 
 def _current_levels(panel: DataFrame) -> DataFrame:

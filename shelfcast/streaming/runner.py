@@ -50,10 +50,9 @@ def keep_current(
 
     def take(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            # Read back in the job's own session: that of a stateful stream can't adapt its plans.
             store(stage(condense(batch), table.spark), f"batch-{number}")
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(take), progress, pace)
+    run_stream(stream.writeStream.foreachBatch(take), progress, pace)
     if not table.exists:
         # No file has arrived yet, but readers should find an empty table rather than none.
         take(table.spark.createDataFrame([], stream.schema), -1)

@@ -9,10 +9,20 @@ from shelfcast.operators import merge
 from shelfcast.operators.features import add_lag_features
 from shelfcast.operators.panel import fill_gaps, resample
 from shelfcast.plans import incremental, incremental_sql
+from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.stored_table import StoredTable, months_within
 from shelfcast.sources.tables import TRANSACTION_FEED
 from shelfcast.sources.workspace import Workspace
-from tests.support import SPEC, assert_matches_sql, frame, stop_before_publishing, tuples, weekly
+from tests.support import (
+    SPEC,
+    assert_matches_sql,
+    column,
+    frame,
+    monday,
+    stop_before_publishing,
+    tuples,
+    weekly,
+)
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 ROWS = "day date, n bigint"
@@ -44,12 +54,21 @@ def test_a_month_can_be_emptied_while_earlier_readers_keep_their_rows(spark, tab
     assert tuples(before) == [(JANUARY, 1)]
 
 
-def test_appending_gathers_a_month_that_has_scattered(spark, table, monkeypatch):
-    monkeypatch.setattr("shelfcast.sources.stored_table.MAX_FOLDERS_PER_MONTH", 2)
-    for number in range(3):
-        table.append(frame(spark, ROWS, [(JANUARY, number)]))
-    assert len(table.folders()) == 1
-    assert tuples(table.read()) == [(JANUARY, 0), (JANUARY, 1), (JANUARY, 2)]
+def test_folders_are_merged_in_tiers_and_a_long_run_piles_nothing_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.stored_table.FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr("shelfcast.sources.stored_table.VERSIONS_KEPT", 2)
+    one = frame(spark, ROWS, [(JANUARY, 1)])
+    StoredTable(spark, str(tmp_path), rule=KeyRule(["day"])).append(one, "batch-1")
+    of_earlier_run = set(tmp_path.iterdir())
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(2, 8):
+        table.append(one, f"batch-{number}")
+        table.append(one, f"batch-{number}")
+        assert len(table.folders()) == number.bit_count()
+        assert len(table.superseded()) <= 5
+    assert tuples(table.read()) == [(JANUARY, 7)]
+    assert of_earlier_run <= set(tmp_path.iterdir())
+    assert max(tmp_path.glob("version-*")).read_text().count("batch-") == 1
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, table, tmp_path):
@@ -103,6 +122,38 @@ def test_a_restart_that_sees_fewer_files_than_the_stopped_run_loses_none(
     assert_matches_sql(totals, incremental_sql.REFRESH_WEEKLY_TOTALS, recent_dir)
 
 
+def test_rows_that_join_a_loaded_delivery_are_taken_in_once(spark, tmp_path):
+    def update(rows):
+        ddl = "retailer_id long, object_id long, date date, units_sold long, load_date date"
+        reports = frame(spark, ddl, [(1, 1, monday(week), *rest) for week, *rest in rows])
+        return incremental.update_lag_table(reports, Workspace(spark, str(tmp_path)), [1])
+
+    first, later = [(0, 5, JANUARY), (1, 7, None)], [(1, 100, None), (2, 1000, JANUARY)]
+    update(first)
+    table = update([*first, *later, first[0]])
+    stored = table.read().select("date", "units_sold", "lag_1")
+    assert tuples(stored) == [(monday(0), 10, None), (monday(1), 107, 10), (monday(2), 1000, 107)]
+    assert update([*first, *later, first[0]]).version == update(later).version == table.version
+
+
+def test_files_that_arrive_in_pieces_add_up_to_a_rebuild(spark, recent_dir, tmp_path):
+    feed = TRANSACTION_FEED.read(spark, recent_dir)
+    for pieces in (1, 2, 3):
+        rows = feed.where(F.pmod(F.hash("rownumber"), 3) < pieces)
+        table = incremental.update_weekly_totals(rows, Workspace(spark, str(tmp_path)))
+    assert_matches_sql(table.read(), incremental_sql.REFRESH_WEEKLY_TOTALS, recent_dir)
+
+
+def test_a_load_writes_only_its_own_transactions(spark, recent_dir, tmp_path):
+    workspace, feed = Workspace(spark, str(tmp_path)), TRANSACTION_FEED.read(spark, recent_dir)
+    stored = incremental.upsert_transactions(spark, recent_dir, workspace.root)
+    keyless = workspace.read("quarantine/keyless_transactions")
+    assert tuples(keyless) == tuples(feed.where("transactionkey IS NULL")) != []
+    before = set(workspace.table("processed/transactions").folders())
+    after = set(incremental.update_transactions(stored.limit(1), workspace).folders())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+
+
 def test_the_latest_version_wins_in_any_order_of_loads(spark, dirty_dir, tmp_path):
     feed = TRANSACTION_FEED.read(spark, dirty_dir)
     for load in (1, 0, 1):
@@ -123,8 +174,9 @@ def test_merging_the_same_restatements_again_changes_no_measure(spark, small_dir
     [
         {"a": [..., ..., ..., 10], "b": [..., ..., 0, None]},
         {"a": [5], "new": [*[...] * 13, 1]},
+        {"a": [*[...] * 9, 1], "b": [..., 2], "c": [*[...] * 20, 3]},
     ],
-    ids=["corrections", "wider span"],
+    ids=["corrections", "wider span", "far apart"],
 )
 def test_changed_lag_rows_are_what_a_rebuild_would_alter(spark, arrivals):
     def rebuilt(rows):
@@ -136,3 +188,16 @@ def test_changed_lag_rows_are_what_a_rebuild_would_alter(spark, arrivals):
     new = weekly(spark, arrivals)
     changed = merge.changed_lag_rows(rebuilt(old), new, SPEC, [1, 3])
     assert tuples(changed) == tuples(rebuilt(old.unionByName(new)).subtract(rebuilt(old)))
+
+
+def test_a_correction_reworks_only_the_end_of_its_own_series(spark, monkeypatch):
+    filled = []
+
+    def record(*given, **named):
+        filled.append(fill_gaps(*given, **named))
+        return filled[-1]
+
+    monkeypatch.setattr(merge, "fill_gaps", record)
+    stored = weekly(spark, {"corrected": [1] * 100, "untouched": [1] * 100})
+    merge.changed_lag_rows(stored, weekly(spark, {"corrected": [*[...] * 97, 5]}), SPEC, [1, 3])
+    assert column(filled[0], "date") == [monday(week) for week in range(94, 100)]

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelfcast.sources.tables import CATEGORY_FEED
+from shelfcast.sources.tables import CATEGORY_FEED, WEEKLY_DEMAND
+from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import jobs, jobs_sql
 from shelfcast.streaming.runner import Pace
 from tests.support import TABLES, assert_matches_sql, column, frame, monday, stop_before_publishing
@@ -78,3 +79,22 @@ def test_a_late_row_withdraws_an_alert_twelve_weeks_on(spark, tmp_path):
 
     assert alerts_after({4: 10, 15: 11, 16: 30}) == [monday(16)]
     assert alerts_after({4: 20}) == []
+
+
+def test_a_batch_of_one_series_writes_only_that_series(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "out"))
+
+    def folders_after(objects, week, units):
+        rows = [(1, number, monday(week), *[None] * 4, units, *[None] * 6) for number in objects]
+        reports = frame(spark, WEEKLY_DEMAND.ddl, rows)
+        reports.write.mode("append").parquet(str(tmp_path / "weekly_demand.parquet"))
+        levels = jobs.stream_smoothed_levels(spark, str(tmp_path), workspace.root)
+        tables = map(workspace.table, ("streams/levels_panel", "forecasts/current_levels"))
+        return column(levels, "naive", "object_id"), [set(table.folders()) for table in tables]
+
+    _, before = folders_after(range(100), 0, 5)
+    naive, after = folders_after([0], 1, 9)
+    assert naive == [9] + [5] * 99
+    for old, new in zip(before, after):
+        assert old < new and spark.read.parquet(*(new - old)).count() == 1
+    assert not (tmp_path / "out/streams/levels/state").exists()
