@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_MAX_ITERATIONS = 30
 _TOLERANCE = 1e-5
 # Partial autocorrelations stay below this, which keeps a model stationary and invertible.
 _STABILITY_LIMIT = 0.999
@@ -66,11 +65,11 @@ def _step(
     return trial, np.where(stable, (squares - np.square(trial_errors).sum(axis=0)) / scale, -1)
 
 
-def _minimize(series: np.ndarray, p: int, q: int) -> np.ndarray:
-    """The ``p`` AR and ``q`` MA coefficients, starting from zero. Settled series drop out."""
+def _minimize(series: np.ndarray, p: int, q: int, patience: int) -> tuple[np.ndarray, np.ndarray]:
+    """The AR and MA coefficients, and which series settled. Those drop out as they do."""
     active = np.arange(series.shape[1])
     coefficients, damping = np.zeros((p + q, len(active))), np.full(len(active), 0.1)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(patience):
         unsettled = series.take(active, axis=1), coefficients.take(active, axis=1)
         trial, saved = _step(*unsettled, p, damping[active])
         coefficients[:, active[saved > 0]] = trial[:, saved > 0]
@@ -78,23 +77,25 @@ def _minimize(series: np.ndarray, p: int, q: int) -> np.ndarray:
         active = active[np.abs(saved) > _TOLERANCE]
         if not len(active):
             break
-    return coefficients
+    return coefficients, ~np.isin(np.arange(series.shape[1]), active)
 
 
 def fit_and_forecast(
-    values: Sequence[np.ndarray], p: int, q: int, horizon: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per centred series, the summed squared errors of an ARMA(p, q) fit and its forecast."""
+    values: Sequence[np.ndarray], p: int, q: int, horizon: int, patience: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per centred series: the summed squared errors of an ARMA(p, q) fit, its forecast, and whether
+    it reached the tolerance within ``patience`` steps.
+    """
     length = max(p, q, *map(len, values))
     series = np.zeros((length + horizon, len(values)))
     for column, own in enumerate(values):
         series[length - len(own) : length, column] = own
     errors = np.zeros_like(series)
-    coefficients = _minimize(series[:length], p, q)
+    coefficients, converged = _minimize(series[:length], p, q, patience)
     errors[:length], _ = _errors(series[:length], coefficients, p)
     for period in range(length, length + horizon):
         past = np.concatenate(
             [series[period - p : period][::-1], errors[period - q : period][::-1]]
         )
         series[period] = (coefficients * past).sum(axis=0)
-    return np.square(errors).sum(axis=0), series[length:].T
+    return np.square(errors).sum(axis=0), series[length:].T, converged

@@ -1,9 +1,10 @@
-"""Running a user's own Python model on every series, and two models written that way."""
+"""Running a user's own Python model on every series, and some models written that way."""
 
 from __future__ import annotations
 
 import copy
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.models.series import History
-from shelfcast.spec import PanelSpec
+from shelfcast.spec import WEEKLY, Grain, PanelSpec
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +31,36 @@ class Forecaster(Protocol):
         """The next ``horizon`` values."""
 
 
-def _fit_and_predict(forecaster: Forecaster, values: np.ndarray, horizon: int) -> np.ndarray:
-    model = copy.deepcopy(forecaster)
-    model.fit(pd.Series(values, dtype=float, copy=True))
-    return np.asarray(model.predict(horizon), dtype=float).reshape(horizon)
+class DatedForecaster(Protocol):
+    """A model of one series that is told the dates, and so can see gaps and use the calendar."""
+
+    name: str
+
+    def fit(self, series: pd.Series) -> object:
+        """Learn from the series' known values, indexed by their dates in order."""
+
+    def predict(self, dates: pd.DatetimeIndex) -> np.ndarray:
+        """One value for each of ``dates``."""
+
+
+def _run_each(
+    forecaster: Forecaster | DatedForecaster,
+    tasks: Iterable[tuple[pd.Series, object]],
+    horizon: int,
+) -> pd.Series:
+    """Fit a fresh copy to each series and ask it what the task says; None where that fails."""
+    forecasts, failures = [], []
+    for series, request in tasks:
+        try:
+            model = copy.deepcopy(forecaster)
+            model.fit(series)
+            forecasts.append(np.asarray(model.predict(request), dtype=float).reshape(horizon))
+        except Exception as failure:
+            forecasts.append(None)
+            failures.append(repr(failure))
+    if failures:
+        log.warning("%s failed on %d series: %s", forecaster.name, len(failures), failures[0])
+    return pd.Series(forecasts, dtype=object)
 
 
 @dataclass(frozen=True)
@@ -55,22 +82,51 @@ class PythonModel:
 
         @F.pandas_udf("array<double>")
         def run_forecaster(batch: pd.Series) -> pd.Series:
-            forecasts, failures = [], []
-            for values in batch:
-                try:
-                    forecasts.append(_fit_and_predict(forecaster, values, horizon))
-                except Exception as failure:
-                    forecasts.append(None)
-                    failures.append(repr(failure))
-            if failures:
-                log.warning(
-                    "%s failed on %d series: %s", forecaster.name, len(failures), failures[0]
-                )
-            return pd.Series(forecasts, dtype=object)
+            tasks = ((pd.Series(values, dtype=float, copy=True), horizon) for values in batch)
+            return _run_each(forecaster, tasks, horizon)
 
         return run_forecaster(history.values)
 
 
+@dataclass(frozen=True)
+class DatedPythonModel:
+    """As ``PythonModel``, for a ``DatedForecaster`` of series with periods of this ``grain``."""
+
+    forecaster: DatedForecaster
+    grain: Grain = WEEKLY
+
+    @property
+    def name(self) -> str:
+        return self.forecaster.name
+
+    def forecast(self, history: History, horizon: int) -> Column:
+        forecaster = self.forecaster
+
+        def task(days: np.ndarray, values: np.ndarray) -> tuple[pd.Series, pd.DatetimeIndex]:
+            dates = pd.DatetimeIndex(days.astype("datetime64[D]"))
+            return pd.Series(values, dates[:-horizon], dtype=float, copy=True), dates[-horizon:]
+
+        @F.pandas_udf("array<double>")
+        def run_forecaster(days: pd.Series, values: pd.Series) -> pd.Series:
+            return _run_each(forecaster, map(task, days, values), horizon)
+
+        return run_forecaster(history.days(self.grain, horizon), history.values)
+
+
+class SameMonth:
+    """A ``DatedForecaster`` that predicts the mean of the date's month, or else the last value."""
+
+    name = "same_month"
+
+    def fit(self, series: pd.Series) -> None:
+        if series.empty or (series.index[-1] - series.index[0]).days < 364:
+            raise ValueError("monthly means need values that span 52 weeks")
+        self.means, self.last = series.groupby(series.index.month).mean(), series.iloc[-1]
+
+    def predict(self, dates: pd.DatetimeIndex) -> np.ndarray:
+        return self.means.reindex(dates.month, fill_value=self.last).to_numpy()
+
+
 class Drift:
     """A ``Forecaster`` that extends the line from a series' first value through its last."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.operators.panel import last_date
-from shelfcast.spec import PanelSpec
+from shelfcast.spec import Grain, PanelSpec
 
 
 class History:
@@ -29,6 +29,12 @@ class History:
         self.periods = F.col("_periods")
         self.origin = F.col("_origin")
 
+    def days(self, grain: Grain, horizon: int) -> Column:
+        """The dates of the values and then of the steps to forecast, as days since 1970."""
+        future = F.transform(steps(horizon), lambda step: self.origin + step)
+        periods = F.concat(self.periods, future)
+        return F.transform(periods, lambda period: F.unix_date(grain.start(period)))
+
     def with_gaps(self) -> Column:
         """One element per period from the first value to the origin, null where unknown."""
         lengths = arrays.differences(F.array_append(self.periods, self.origin + 1))

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero, present
 from shelfcast.models.additive import TrendSeasonHoliday
-from shelfcast.models.arima import forecast_auto_arima
+from shelfcast.models.arima import Arima, forecast_auto_arima
 from shelfcast.models.autoregression import forecast_with_coefficients
 from shelfcast.models.baselines import ExponentialSmoothing, MovingAverage, SeasonalNaive, baselines
-from shelfcast.models.custom import Drift, Forecaster, PythonModel
+from shelfcast.models.custom import (
+    DatedForecaster,
+    DatedPythonModel,
+    Drift,
+    Forecaster,
+    PythonModel,
+    SameMonth,
+)
 from shelfcast.models.series import SeriesModel, forecast_series
 from shelfcast.models.smoothing import HoltWinters, tune_alpha
 from shelfcast.operators.panel import finished_periods, resample
@@ -124,6 +131,17 @@ def custom_series_forecaster(
     return forecast_series(demand_panel(spark, data_dir), DEMAND, models, horizon)
 
 
+def dated_series_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON,
+    forecaster: DatedForecaster | None = None,
+) -> DataFrame:
+    """Run a user's own calendar-aware forecaster, by default monthly means, on every series."""
+    models = [DatedPythonModel(forecaster or SameMonth(), DEMAND.grain)]
+    return forecast_series(demand_panel(spark, data_dir), DEMAND, models, horizon)
+
+
 def tune_ses_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each series' smoothing weight by its one-week-ahead error."""
     return tune_alpha(demand_panel(spark, data_dir), DEMAND)
@@ -159,7 +177,7 @@ def forecast_arima(
 ) -> DataFrame:
     """Forecast every series with an ARIMA model whose orders are chosen for that series."""
     weeks = demand_panel(spark, data_dir)
-    return forecast_auto_arima(weeks, DEMAND, horizon, max_p=max_p, max_q=max_q)
+    return forecast_auto_arima(weeks, DEMAND, horizon, Arima(max_p=max_p, max_q=max_q))
 
 
 def holiday_model(spark: SparkSession, data_dir: str) -> TrendSeasonHoliday:

@@ -102,6 +102,27 @@ SELECT retailer_id, object_id, 'drift' AS model_name, step, {_FORECAST_WEEK},
        ys[-1] + step * (ys[-1] - ys[1]) / nullif(len(ys) - 1, 0) AS prediction
 FROM steps"""
 
+DATED_SERIES_FORECASTER = f"""
+WITH {DEMAND_PANEL},
+known AS (SELECT * FROM panel WHERE units_sold IS NOT NULL),
+steps AS (
+    SELECT retailer_id, object_id, step::INT AS step
+    FROM (SELECT DISTINCT retailer_id, object_id FROM panel), range(1, 14) AS s(step)
+),
+fitted AS (
+    SELECT retailer_id, object_id, arg_max(units_sold, date) AS latest
+    FROM known GROUP BY 1, 2 HAVING max(date) - min(date) >= 364
+),
+means AS (
+    SELECT retailer_id, object_id, month(date) AS month, avg(units_sold) AS mean
+    FROM known GROUP BY ALL
+)
+SELECT retailer_id, object_id, 'same_month' AS model_name, step, date,
+       CASE WHEN latest IS NOT NULL THEN coalesce(mean, latest) END AS prediction
+FROM (SELECT *, month(date) AS month FROM (SELECT *, {_FORECAST_WEEK} FROM steps))
+LEFT JOIN fitted USING (retailer_id, object_id)
+LEFT JOIN means USING (retailer_id, object_id, month)"""
+
 TUNE_SES_ALPHA = f"""
 WITH RECURSIVE {DEMAND_PANEL},
 points AS MATERIALIZED (

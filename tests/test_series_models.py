@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.additive import TrendSeasonHoliday
-from shelfcast.models.arima import forecast_auto_arima, kpss_statistic
+from shelfcast.models.arima import Arima, forecast_auto_arima, kpss_statistic
 from shelfcast.models.arma_fit import fit_and_forecast
 from shelfcast.models.autoregression import DifferencedAutoregression
 from shelfcast.models.baselines import (
@@ -15,24 +15,14 @@ from shelfcast.models.baselines import (
     SeasonalNaive,
     baselines,
 )
-from shelfcast.models.custom import PythonModel
+from shelfcast.models.custom import DatedPythonModel, PythonModel, SameMonth
 from shelfcast.models.series import forecast_series
 from shelfcast.models.smoothing import HoltWinters
 from shelfcast.operators.splits import hold_out_periods
 from shelfcast.plans import forecasts
 from shelfcast.plans.inputs import DEMAND, demand_panel
 from shelfcast.plans.inputs_sql import DEMAND_PANEL
-from tests.support import (
-    SPEC,
-    column,
-    database,
-    final_plan,
-    frame,
-    monday,
-    sample_dir,
-    tuples,
-    weekly,
-)
+from tests.support import SPEC, column, database, final_plan, monday, sample_dir, tuples, weekly
 
 SERIES = [10, 20, None, 40, 0, 60]
 
@@ -168,20 +158,20 @@ def test_arma_fit_is_as_good_as_a_grid_search_whatever_shares_its_batch():
     first_step = phi[best] * values[-1] + theta[best] * errors[best]
 
     batch = [np.zeros(3), values, simulate_arma(-0.5, 0, 400, seed=5), np.array([])]
-    fitted, forecast = fit_and_forecast(batch, 1, 1, 2)
+    fitted, forecast, converged = fit_and_forecast(batch, 1, 1, 2, Arima.patience)
+    assert converged.all()
     assert squares.min() * 0.999 < fitted[1] <= squares.min()
     assert forecast[1] == pytest.approx([first_step, phi[best] * first_step], abs=0.03)
     assert not forecast[[0, 3]].any()
 
 
-def test_kpss_statistic_matches_its_definition(spark):
+def test_kpss_statistic_matches_its_definition():
     values = simulate_arma(0.8, 0, 120, seed=6)
     errors, n, lags = values - values.mean(), 120, 2
     covariances = sum(2 * (1 - k / (lags + 1)) * errors[k:] @ errors[:-k] for k in (1, 2))
     expected = np.square(errors.cumsum()).sum() / n**2 / ((errors @ errors + covariances) / n)
-    rows = frame(spark, "x array<double>", [(values.tolist(),), ([0.1] * 20,)])
-    statistics = column(rows.select(kpss_statistic(F.col("x")).alias("s")), "s")
-    assert statistics == pytest.approx([0, expected])
+    assert kpss_statistic(values) == pytest.approx(expected)
+    assert kpss_statistic(np.full(20, 0.1)) == 0
 
 
 def test_arima_chooses_orders_that_suit_each_series(spark):
@@ -201,6 +191,30 @@ def test_arima_chooses_orders_that_suit_each_series(spark):
     assert [rows[name].prediction for name in series] == pytest.approx(expected, abs=0.4)
 
 
+def test_arima_continues_the_slope_of_short_lines(spark):
+    lines = weekly(spark, {"nine": [..., *range(10, 91, 10)], "ten": range(10, 101, 10)})
+    found = forecast_auto_arima(lines, SPEC, 13).where("step IN (1, 13) AND has_drift")
+    assert column(found, "prediction", "series", "step") == pytest.approx([100, 220, 110, 230])
+
+
+def test_arima_flags_a_fit_that_has_not_settled(spark):
+    rows = weekly(spark, {"a": simulate_arma(-0.8, 0, 200, seed=7)})
+    flags = [forecast_auto_arima(rows, SPEC, 1, Arima(patience=n)).first() for n in (1, 1000)]
+    assert [row.converged for row in flags] == [False, True]
+
+
+def test_the_arima_job_settles_on_every_series(spark, dirty_dir):
+    found = forecasts.forecast_arima(spark, dirty_dir).toPandas()
+    known = demand_panel(spark, dirty_dir).dropna().select(*DEMAND.keys).distinct().count()
+    assert found.converged.all() and np.isfinite(found.prediction).sum() == 13 * known
+
+
+def test_a_dated_model_sees_gaps_and_the_dates_to_forecast(spark):
+    series = {"year": [2, 4, *[...] * 50, 9, None, None, None], "brief": [1, 2], "empty": [None]}
+    found = forecast_series(weekly(spark, series), SPEC, [DatedPythonModel(SameMonth())], 2)
+    assert column(found, "prediction", "series", "step") == [*[None] * 4, 3, 9]
+
+
 def test_arima_beats_the_naive_forecast_on_held_out_weeks(spark):
     train, test = hold_out_periods(demand_panel(spark, sample_dir("sf0.01")), DEMAND, 13)
 
