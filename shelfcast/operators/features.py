@@ -200,12 +200,15 @@ def add_group_features(panel: DataFrame, features: Sequence[GroupFeature]) -> Da
     A retailer or category may hold much of the panel, so groups are aggregated and joined back
     instead of being gathered by a window.
     """
-    if not features:
-        return panel
-    rows = stage(panel)
+    return _group_features(stage(panel), panel.columns, features) if features else panel
+
+
+def _group_features(
+    rows: DataFrame, keep: Sequence[str], features: Sequence[GroupFeature]
+) -> DataFrame:
     lookups = [group_statistics(rows, feature.by, feature.statistics) for feature in features]
     values = [feature.value.alias(feature.name) for feature in features]
-    return attach(rows, *lookups).select(*panel.columns, *values)
+    return attach(rows, *lookups).select(*keep, *values)
 
 
 def _earlier_moments(panel: DataFrame, spec: PanelSpec, item: str) -> DataFrame:
@@ -268,16 +271,22 @@ def build_features(
     """Fill the gaps of a panel and add all features.
 
     ``compare`` names the retailer and item columns for ``comparisons``, and ``hierarchy`` the
-    levels for ``hierarchy_means``; levels that the panel lacks are skipped. Both are joined
-    while the rows are still narrow.
+    levels for ``hierarchy_means``; levels that the panel lacks are skipped. Those features are
+    null in a gap, so they come from a narrow copy of the unfilled panel. The full rows then take
+    one shuffle by series, which the fill and all windows share.
     """
     levels = [level for level in hierarchy if level in panel.columns]
     across = comparisons(spec, *compare) if compare else []
-    across += hierarchy_means(spec, levels, previous="_previous")
-    filled = fill_gaps(panel, spec).withColumn("_previous", F.lag(spec.value).over(spec.timeline))
-    features = add_series_features(
-        add_group_features(filled, across), spec, history, origin=first_date(panel, spec.date)
-    )
+    across += hierarchy_means(spec, levels)
+    rows = narrow = panel
+    if across:
+        needed = dict.fromkeys([*spec.row_key, spec.target, *(compare or ()), *levels])
+        follows = F.lag(spec.period).over(spec.timeline) == spec.period - 1
+        previous = F.when(follows, F.lag(spec.value).over(spec.timeline))
+        narrow = stage(panel.select(*needed, previous.alias("lag_1")))
+        rows = panel.join(_group_features(narrow, spec.row_key, across), spec.row_key, "left")
+    span = first_date(narrow, spec.date), last_date(narrow, spec.date)
+    features = add_series_features(fill_gaps(rows, spec, span=span), spec, history, origin=span[0])
     return features.select(
         *panel.columns, *CALENDAR_PARTS, *history.names, *(feature.name for feature in across)
     )

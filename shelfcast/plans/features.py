@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from shelfcast.operators.splits import hold_out_periods, quantile_cutoff
 from shelfcast.plans.inputs import DEMAND, DEMAND_CONDITIONS, demand_panel, demand_reports
 from shelfcast.plans.panels import weekly_panel
 from shelfcast.sources.feeds import WG, to_unified
+from shelfcast.sources.files import Folder
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import ECONOMIC_SIGNALS, HOLIDAY_CALENDAR, PRODUCT_FEED, WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
@@ -34,14 +35,39 @@ LABEL_CODES = {
     "brand": "brand_code",
     "sales_region": "region_code",
 }
-# What is known of a week before its sales are. Revenue, margin, share and z-score are left out
-# because they give the sales away.
-NUMERIC_INPUTS = (
-    *DEMAND_CONDITIONS,
-    *CALENDAR_PARTS,
-    *HistoryFeatures().names,
-    *(f"{level}_avg_lag1" for level in HIERARCHY),
-)
+_RECIPE_FILE = "_recipe.json"
+
+
+@dataclass(frozen=True)
+class FeatureRecipe:
+    """What a feature table was built from. It is stored with the table, for training on it."""
+
+    target: str = DEMAND.target
+    history: HistoryFeatures = HistoryFeatures()
+
+    @property
+    def spec(self) -> PanelSpec:
+        """The roles of the table's columns."""
+        return replace(DEMAND, target=self.target)
+
+    @property
+    def numeric_inputs(self) -> list[str]:
+        """What is known of a week before its sales are. Sums, share and z-score reveal them."""
+        conditions = [name for name in DEMAND_CONDITIONS if name != self.target]
+        hierarchy = [f"{level}_avg_lag1" for level in HIERARCHY]
+        return [*conditions, *CALENDAR_PARTS, *self.history.names, *hierarchy]
+
+    @staticmethod
+    def of_table(spark: SparkSession, path: str) -> FeatureRecipe:
+        """The recipe of the feature table at ``path``."""
+        folder = Folder(spark, path)
+        if not folder.names(_RECIPE_FILE):
+            raise ValueError(f"{path} has no recipe, so build_feature_table didn't store it")
+        stored = folder.read_json(_RECIPE_FILE)
+        return FeatureRecipe(stored["target"], HistoryFeatures(**stored["history"]))
+
+
+NUMERIC_INPUTS = tuple(FeatureRecipe().numeric_inputs)
 MODEL_INPUTS = (*LABEL_CODES.values(), *NUMERIC_INPUTS)
 
 
@@ -148,12 +174,11 @@ def build_feature_table(
     windows: Sequence[int] = HistoryFeatures.windows,
 ) -> DataFrame:
     """Fill calendar gaps, add every family of features and store the feature table."""
-    table = _all_features(
-        weekly_panel(spark, data_dir),
-        replace(DEMAND, target=target),
-        HistoryFeatures(lags, windows),
-    )
-    return Workspace(spark, output_dir).write(table, FEATURE_TABLE)
+    recipe = FeatureRecipe(target, HistoryFeatures(lags, windows))
+    workspace, weeks = Workspace(spark, output_dir), weekly_panel(spark, data_dir)
+    table = workspace.write(_all_features(weeks, recipe.spec, recipe.history), FEATURE_TABLE)
+    Folder(spark, workspace.path(FEATURE_TABLE)).publish_json(_RECIPE_FILE, asdict(recipe))
+    return table
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +217,7 @@ def encode_categoricals(
 
 def design_matrix(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Make the pooled model's numeric inputs and label, split at ``fraction`` of the rows."""
-    table = model_features(demand_reports(spark, data_dir))
+    table = stage(model_features(demand_reports(spark, data_dir)))
     is_training = F.col(DEMAND.date) <= quantile_cutoff(table, DEMAND, fraction)
     codes = stage(fit_codes(table, LABEL_CODES))
     return apply_codes(table, codes, LABEL_CODES).select(
