@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions import arrays
 from shelfcast.functions.metrics import METRICS, Accuracy
 from shelfcast.functions.numeric import as_measure, or_zero
 from shelfcast.models.series import (
@@ -19,7 +20,9 @@ from shelfcast.models.series import (
     rewind,
     series_histories,
 )
+from shelfcast.operators.lookups import Lookup, attach, group_statistics
 from shelfcast.operators.panel import known, with_calendar
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.reshape import stack
 from shelfcast.operators.scoring import MODEL, accuracy_by, mark_best_model
 from shelfcast.session import run_together
@@ -111,6 +114,13 @@ def holdout_pairs(
     return forecast_histories(earlier, spec, models, horizon)
 
 
+def _at_each_origin(
+    histories: DataFrame, spec: PanelSpec, folds: Sequence[Fold], horizon: int
+) -> DataFrame:
+    per_fold = histories.select(_each_fold(folds), "*").drop("test_start", "test_end")
+    return rewind(per_fold, spec.grain.index("train_end"), horizon)
+
+
 def _replay(
     histories: DataFrame,
     spec: PanelSpec,
@@ -118,8 +128,7 @@ def _replay(
     folds: Sequence[Fold],
     horizon: int,
 ) -> DataFrame:
-    per_fold = histories.select(_each_fold(folds), "*").drop("test_start", "test_end")
-    earlier = rewind(per_fold, spec.grain.index("train_end"), horizon)
+    earlier = _at_each_origin(histories, spec, folds, horizon)
     pairs = forecast_histories(earlier, spec, models, horizon)
     return pairs.withColumn("actual", or_zero("actual"))
 
@@ -169,10 +178,12 @@ def backtest_model(
     return stack(run_together(rows.sparkSession, run, backtest.over_calendar(rows, spec)))
 
 
-def summarize_folds(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summarize_folds(
+    pairs: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """Per fold, the number of test rows, scored or not, and the metrics pooled over series."""
     return pairs.groupBy(*by, "fold", "train_end").agg(
-        F.count("*").alias("n_test"), *Accuracy().columns(*METRICS)
+        F.count("*").alias("n_test"), *Accuracy().columns(*metrics)
     )
 
 
@@ -215,3 +226,35 @@ def forecast_with_best(
         .join(chosen, [*spec.keys, MODEL])
         .select(*spec.keys, "step", spec.date, MODEL, "backtest_mae", "prediction")
     )
+
+
+def forecast_with_ranges(
+    panel: DataFrame,
+    spec: PanelSpec,
+    models: Sequence[SeriesModel],
+    backtest: Backtest = Backtest(),
+    coverage: float = 0.8,
+) -> DataFrame:
+    """Forecast each series, with bounds that held the share ``coverage`` of backtest errors.
+
+    Errors are divided by their series' mean absolute value and pooled per model and step, so that
+    a short series borrows from all others. Periods without an actual give no error.
+    """
+    histories, pool = stage(series_histories(panel, spec)), [MODEL, "step"]
+    scale = arrays.mean(F.transform(History().values, lambda value: F.abs(value)))
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        return forecast_histories(rows.withColumn("scale", scale), spec, models, backtest.horizon)
+
+    folds = backtest.over_calendar(panel, spec)
+    past = forecast(_at_each_origin(histories, spec, folds, backtest.horizon))
+    error = F.try_divide(F.col("actual") - F.col("prediction"), "scale").alias("error")
+    errors = stage(past.select(*pool, error))
+    tails = {"lower_bound": (1 - coverage) / 2, "upper_bound": (1 + coverage) / 2}
+    pooled = attach(
+        forecast(histories),
+        group_statistics(errors, pool, {"n_errors": F.count("error")}),
+        Lookup(exact_quantiles(errors, "error", tails, pool), pool),
+    )
+    bounds = {name: F.col("prediction") + F.col("scale") * F.col(name) for name in tails}
+    return pooled.withColumns(bounds).drop("scale")

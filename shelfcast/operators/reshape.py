@@ -34,6 +34,8 @@ def by_level(rows: DataFrame, levels: Mapping[str, Column], keep: Sequence[str])
 
     Members are text, and a null member leaves the row out of that level only.
     """
-    members = [member.cast("string").alias(level) for level, member in levels.items()]
-    repeated = rows.select(*keep, *members).unpivot(list(keep), list(levels), "level", "member")
-    return repeated.where(present("member"))
+    members = (
+        F.struct(F.lit(level).alias("level"), member.cast("string").alias("member"))
+        for level, member in levels.items()
+    )
+    return rows.select(*keep, F.inline(F.array(*members))).where(present("member"))

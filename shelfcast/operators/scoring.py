@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -24,7 +25,7 @@ def pair_with_actuals(forecasts: DataFrame, panel: DataFrame, spec: PanelSpec) -
     """
     span = first_date(forecasts, spec.date), last_date(forecasts, spec.date)
     actuals = panel.where(F.col(spec.date).between(*span)).withColumnRenamed(spec.target, "actual")
-    return attach(forecasts, Lookup(actuals, spec.row_key, "inner"))
+    return forecasts.join(actuals, spec.row_key)
 
 
 def accuracy_by(
@@ -35,10 +36,37 @@ def accuracy_by(
     return pairs.where(present(*segments)).groupBy(*segments).agg(*scores)
 
 
+def rank_models(scores: DataFrame, segments: Sequence[str] = (), by: str = "mae") -> DataFrame:
+    """Add each model's ``rank`` within its segment, by one metric and then by name."""
+    best_first = Window.partitionBy(*segments).orderBy(comparable(by).asc_nulls_last(), MODEL)
+    return scores.withColumn("rank", F.row_number().over(best_first))
+
+
 def leaderboard(pairs: DataFrame, metrics: Sequence[str] = METRICS, by: str = "mae") -> DataFrame:
-    """One row per model with its metrics, ranked by one of them and then by name."""
-    best_first = Window.orderBy(comparable(by).asc_nulls_last(), MODEL)
-    return accuracy_by(pairs, [MODEL], metrics).withColumn("rank", F.row_number().over(best_first))
+    """One row per model with its metrics and its rank."""
+    return rank_models(accuracy_by(pairs, [MODEL], metrics), by=by)
+
+
+def mark_common_pairs(pairs: DataFrame, case: Sequence[str]) -> DataFrame:
+    """Add ``is_common``: whether every model has a finite prediction for the row's ``case``.
+
+    Each case must have a row for every model. Predictions that aren't finite become null.
+    """
+    finite = F.when(F.abs("prediction") < math.inf, F.col("prediction"))
+    is_common = F.bool_and(F.isnotnull("prediction")).over(Window.partitionBy(*case))
+    return pairs.withColumn("prediction", finite).withColumn("is_common", is_common)
+
+
+def fair_leaderboard(pairs: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
+    """Per segment, the models ranked on their common pairs, so that none gains by abstaining.
+
+    ``n_forecast`` shows each model's coverage: the known actuals for which it has a prediction.
+    """
+    common = Accuracy(prediction=F.when(F.col("is_common"), F.col("prediction")))
+    scores = pairs.groupBy(*segments, MODEL).agg(
+        Accuracy().n().alias("n_forecast"), *common.columns("n", *METRICS)
+    )
+    return rank_models(scores, segments)
 
 
 def mark_best_model(scores: DataFrame, by: Sequence[str], error: str) -> DataFrame:

@@ -5,6 +5,7 @@ from shelfcast.plans.inputs_sql import (
     BASELINE_FORECASTS,
     DEMAND_PANEL,
     FILLED_PANEL,
+    FINISHED_SALES,
     METRICS,
     UNITS_IN_ORDER,
 )
@@ -22,7 +23,7 @@ folds AS (
 _BACKTEST_PAIRS = f"""{FILLED_PANEL}, {_FOLDS.format(rows="mondays")},
 histories AS (
     SELECT fold, train_end, retailer_id, object_id, {UNITS_IN_ORDER} AS ys, 52 AS season,
-           13 AS horizon
+           13 AS horizon, avg(abs(units_sold)) AS scale
     FROM filled JOIN folds ON date <= train_end GROUP BY 1, 2, 3, 4
 ), {BASELINE_FORECASTS},
 pairs AS (
@@ -117,3 +118,41 @@ chosen AS (
 )
 SELECT retailer_id, object_id, step, date, model_name, backtest_mae, prediction
 FROM ({FORECAST_SERIES_BASELINES}) JOIN chosen USING (retailer_id, object_id, model_name)"""
+
+FEEDS_TO_BACKTEST = f"""
+WITH {FINISHED_SALES}, {_FOLDS.format(rows="mondays")},
+filled AS (
+    SELECT target, retailer, item, date, sum(amount)::DOUBLE AS y
+    FROM (SELECT * FROM (SELECT DISTINCT target, retailer, item FROM finished), mondays)
+    LEFT JOIN finished USING (target, retailer, item, date) GROUP BY ALL
+),
+histories AS (
+    SELECT fold, train_end, target, retailer, item, 52 AS season, 13 AS horizon,
+           list(y ORDER BY date) FILTER (y IS NOT NULL) AS ys
+    FROM filled JOIN folds ON date <= train_end GROUP BY 1, 2, 3, 4, 5
+), {BASELINE_FORECASTS}
+SELECT target, retailer, model_name, fold, train_end, count(*) AS n_test, count(prediction) AS n,
+       {METRICS}
+FROM (SELECT *, train_end + 7 * step AS date FROM forecasts)
+JOIN (SELECT *, coalesce(y, 0) AS actual FROM filled) USING (target, retailer, item, date)
+GROUP BY 1, 2, 3, 4, 5"""
+
+FORECAST_INTERVALS = f"""
+WITH pools AS (
+    WITH {_BACKTEST_PAIRS},
+    errors AS (
+        SELECT model_name, step, (units_sold - prediction) / nullif(scale, 0) AS error
+        FROM (SELECT *, train_end + 7 * step AS date FROM forecasts)
+        JOIN filled USING (retailer_id, object_id, date)
+    )
+    SELECT model_name, step, count(error) AS n_errors, quantile_cont(error, [0.1, 0.9]) AS tails
+    FROM errors GROUP BY 1, 2
+),
+scales AS (
+    WITH {DEMAND_PANEL}
+    SELECT retailer_id, object_id, avg(abs(units_sold)) AS scale FROM panel GROUP BY 1, 2
+)
+SELECT retailer_id, object_id, model_name, step, date, prediction, n_errors,
+       prediction + scale * tails[1] AS lower_bound, prediction + scale * tails[2] AS upper_bound
+FROM ({FORECAST_SERIES_BASELINES})
+JOIN pools USING (model_name, step) JOIN scales USING (retailer_id, object_id)"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import present
-from shelfcast.operators.panel import resample
+from shelfcast.operators.panel import finished_periods, resample
+from shelfcast.operators.reshape import long_measures
 from shelfcast.sources.csv_lines import parse_csv_lines
 from shelfcast.sources.feeds import WG, read_unified, to_unified
 from shelfcast.sources.tables import (
@@ -25,6 +28,7 @@ DEMAND_MONEY = ("revenue", "margin")
 # Known when a week starts, so a model may use them for that same week.
 DEMAND_CONDITIONS = ("price", "promo_flag", "inventory")
 
+FEED_TARGETS = ("qty_sold", "net_sales")
 ITEM_WEEKS = PanelSpec(("retailer", "item"), "qty_sold")
 PRODUCT_DAYS = PanelSpec(("store", "upc"), "qty_sold", "sale_date", DAILY)
 CATEGORY_DAYS = PanelSpec(("store", "category"), "qty_sold", grain=DAILY)
@@ -62,6 +66,15 @@ def item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.where(present("item", "date"))
 
 
+def finished_target_weeks(
+    sales: DataFrame, keys: Sequence[str], targets: Sequence[str]
+) -> tuple[DataFrame, PanelSpec]:
+    """Sums over finished weeks with one series per ``target`` and key, and their columns' roles."""
+    wide = PanelSpec(tuple(keys), targets[0])
+    weeks = long_measures(finished_periods(sales, wide, targets), targets, "target", wide.row_key)
+    return weeks, PanelSpec(("target", *keys), "value")
+
+
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the category feed that have a day, a store and a category."""
     return to_unified(WG.table.read(spark, data_dir), WG).where(present(*CATEGORY_DAYS.row_key))

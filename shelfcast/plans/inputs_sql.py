@@ -41,6 +41,22 @@ sales AS (
     FROM category_feed
 )"""
 
+# The feeds' rows in finished weeks, once for each target, and the Mondays that they span.
+FINISHED_SALES = f"""{UNIFIED_SALES},
+finished AS (
+    SELECT retailer, store, item, date_trunc('week', date)::DATE AS date,
+           unnest(['qty_sold', 'net_sales']) AS target,
+           unnest([qty_sold::DECIMAL(38, 5), net_sales]) AS amount
+    FROM (
+        SELECT *, coalesce(product, category) AS item FROM sales
+        WHERE item IS NOT NULL AND date IS NOT NULL
+        QUALIFY date_trunc('week', date)::DATE + 6 <= max(date) OVER ()
+    )
+),
+mondays AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 7 DAY))::DATE AS date FROM finished
+)"""
+
 CATEGORY_DAYS = """
 days AS (
     SELECT store, category, sale_date AS date, sum(cat_qty_sold)::DOUBLE AS qty_sold,

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import comparable, present
+from shelfcast.functions.numeric import comparable, or_zero, present, safe_ratio
 from shelfcast.operators import anomalies, seasonality, trends
 from shelfcast.operators.ranking import with_rank
-from shelfcast.plans.inputs import DEMAND, demand_panel, demand_totals
+from shelfcast.operators.reshape import by_level
+from shelfcast.plans.inputs import (
+    DEMAND,
+    FEED_TARGETS,
+    demand_panel,
+    demand_totals,
+    finished_target_weeks,
+    item_sales,
+)
+from shelfcast.session import run_together
+from shelfcast.sources.scratch import stage
+from shelfcast.sources.workspace import Workspace
 
 _WEEKLY_NAMES = {
     "n_periods": "n_weeks", "mean": "mean_units", "std": "std_units", "lag": "lag_weeks"
@@ -75,3 +89,55 @@ def anomaly_periods(
 ) -> DataFrame:
     """Find the weeks in which unusually many series spiked or dropped together."""
     return anomalies.anomalous_periods(demand_panel(spark, data_dir), DEMAND, weeks, threshold)
+
+
+def feeds_to_insights(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    targets: Sequence[str] = FEED_TARGETS,
+) -> DataFrame:
+    """Go from the raw feeds to a stored report on every retailer, store and item.
+
+    For each target it gives growth, volatility, seasonality and the number of spikes and drops.
+    An unfinished last week is dropped.
+    """
+    workspace = Workspace(spark, output_dir)
+    levels = {"retailer": F.lit("all"), "store": F.col("store"), "item": F.col("item")}
+    sales = by_level(item_sales(spark, data_dir), levels, ["retailer", "date", *targets])
+    weeks, spec = finished_target_weeks(sales, ("retailer", "level", "member"), targets)
+    keys, unusual = list(spec.keys), stage(anomalies.find_anomalies(weeks, spec))
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("spike", "drop")]
+    members = stage(
+        trends.trend_statistics(weeks, spec)
+        .join(seasonality.seasonal_strength(weeks, spec).drop("n_periods"), keys)
+        .join(unusual.groupBy(*keys).agg(*counts), keys, "left")
+        .select(
+            *keys,
+            F.col("n_periods").alias("n_weeks"),
+            F.col("mean").alias("mean_value"),
+            "slope",
+            safe_ratio(F.col("std"), F.col("mean")).alias("cv"),
+            "strength",
+            *(or_zero(name).alias(name) for name in ("n_spikes", "n_drops")),
+        )
+    )
+
+    def items_by(measure: str) -> DataFrame:
+        items = members.where(F.col("level") == "item").select(*keys, measure)
+        order = [comparable(measure).desc_nulls_last(), "member"]
+        return with_rank(items, order, by=["target", "retailer"])
+
+    fastest_first = [comparable("slope").desc(), "retailer", "member"]
+    by_growth = with_rank(members, fastest_first, by=["target", "level"], name="growth_rank")
+    by_seasonality, by_volatility = run_together(spark, items_by, ["strength", "cv"])
+    per_week = unusual.groupBy("target", "retailer", "level", spec.date).agg(*counts)
+    report, *_ = workspace.write_all(
+        {
+            "reports/feed_insights": by_growth,
+            "reports/feed_items_by_seasonality": by_seasonality,
+            "reports/feed_items_by_volatility": by_volatility,
+            "reports/feed_anomalies_by_week": per_week,
+        }
+    )
+    return report

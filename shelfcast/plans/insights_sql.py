@@ -1,6 +1,6 @@
 """The results of the insight jobs, in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import DEMAND_PANEL, FILLED_PANEL, TIMELINE
+from shelfcast.plans.inputs_sql import DEMAND_PANEL, FILLED_PANEL, FINISHED_SALES, TIMELINE
 
 _TRENDS = """
 trends AS (
@@ -115,3 +115,41 @@ dates AS (
     FROM scored GROUP BY date
 )
 SELECT *, (row_number() OVER (ORDER BY anomaly_share DESC, date))::INT AS rank FROM dates"""
+
+FEEDS_TO_INSIGHTS = f"""
+WITH {FINISHED_SALES},
+sums AS (
+    SELECT struct_pack(target, retailer, level, member) AS series, date, sum(amount)::DOUBLE AS y
+    FROM (
+        SELECT *, unnest(['retailer', 'store', 'item']) AS level,
+               unnest(['all', store::VARCHAR, item]) AS member
+        FROM finished
+    )
+    WHERE member IS NOT NULL GROUP BY 1, 2
+),
+framed AS (
+    SELECT series, date, y, (date - DATE '1900-01-01') // 7 AS week,
+           list(y) OVER (timeline ROWS BETWEEN 26 PRECEDING AND 26 FOLLOWING) AS span,
+           list(y) OVER (timeline ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS recent
+    FROM (SELECT * FROM (SELECT DISTINCT series FROM sums), mondays)
+    LEFT JOIN sums USING (series, date)
+    WINDOW timeline AS (PARTITION BY series ORDER BY date)
+),
+scored AS (
+    SELECT series, week, y, (y - list_avg(recent)) / (list_stddev_samp(recent) + 1e-6) AS z,
+           if(len(span) = 53 AND list_count(span) >= 27, y - list_avg(span || span[2:52]), NULL) d
+    FROM framed
+),
+members AS (
+    SELECT series, count(y) AS n_weeks, avg(y) AS mean_value, regr_slope(y, week) AS slope,
+           if(abs(avg(y)) < 1e-10, 0, stddev(y) / avg(y)) AS cv,
+           CASE WHEN count(d) >= 104 AND var_samp(d) >= 1e-10
+                THEN greatest(0, 1 - var_samp(d - effect) / var_samp(d)) END AS strength,
+           count(*) FILTER (z > 3) AS n_spikes, count(*) FILTER (z < -3) AS n_drops
+    FROM (SELECT *, avg(d) OVER (PARTITION BY series, week % 52) AS effect FROM scored)
+    GROUP BY 1 HAVING n_weeks >= 2
+)
+SELECT *, row_number() OVER (
+           PARTITION BY target, level ORDER BY round(slope, 6) DESC, retailer, member
+       ) AS growth_rank
+FROM (SELECT unnest(series), * EXCLUDE (series) FROM members)"""

@@ -8,9 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast.cli import jobs
-from shelfcast.plans.forecasts import custom_series_forecaster
+from shelfcast.plans.forecasts import custom_series_forecaster, dated_series_forecaster
 from tests.support import assert_matches_sql, physical_plan
 
+RUN_USER_CODE = (custom_series_forecaster, dated_series_forecaster)
+
 
 def stated_sql(job) -> str | None:
     module = f"{job.__module__}_sql"
@@ -28,7 +30,7 @@ def comparisons(request, spark):
         result = job(spark, data_dir)
         assert_matches_sql(result, stated_sql(job), data_dir)
         costly = re.findall(r"Cartesian|NestedLoop|\w*Python", physical_plan(result))
-        assert costly == (["ArrowEvalPython"] if job is custom_series_forecaster else [])
+        assert costly == (["ArrowEvalPython"] if job in RUN_USER_CODE else [])
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params["job"] for item in items]

@@ -137,3 +137,11 @@ def test_anomalies_look_back_by_calendar_weeks(spark):
     )
     found = anomalies.find_anomalies(rows, SPEC, periods=3).select("series", "date", "kind")
     assert tuples(found) == [("drop", monday(2), "drop"), ("spike", monday(2), "spike")]
+
+
+def test_the_exploration_report_stores_a_profile_of_every_column(spark, dirty_dir, tmp_path):
+    reports.exploration_report(spark, dirty_dir, str(tmp_path))
+    profile = spark.read.parquet(f"{tmp_path}/reports/column_profile")
+    source = database(dirty_dir).sql("FROM weekly_demand").to_arrow_table()
+    expected = {name: source[name].null_count for name in source.column_names}
+    assert dict(profile.select("column_name", "null_count").collect()) == expected
