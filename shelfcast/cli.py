@@ -11,12 +11,14 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfcast.plans import (
     backtests,
     boosting,
+    comparisons,
     evaluation,
     features,
     forecasts,
@@ -44,16 +46,17 @@ JOB_MODULES = (
     evaluation,
     backtests,
     boosting,
+    comparisons,
     scenarios,
     streams,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -90,11 +93,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, object] | None:
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with one option per parameter."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -110,13 +113,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job and show its first rows. One that stores nothing itself is stored as a result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    spark, job = build_session(f"shelfcast {name}"), jobs()[name]
+    spark, job = build_session(f"shelfcast {name}"), jobs(modules)[name]
 
     started = time.monotonic()
     if "output_dir" in inspect.signature(job).parameters:
