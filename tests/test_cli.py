@@ -33,7 +33,8 @@ def test_the_readme_lists_every_job():
 
 
 def test_the_readmes_operator_example_runs(spark, small_dir):
-    example = re.findall(r"```python\n(.*?)```", README, re.DOTALL)[-1]
+    examples = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (example,) = (code for code in examples if "PanelSpec" in code)
     names = {"sales": PRODUCT_FEED.read(spark, small_dir)}
     exec(example, names)
     assert names["pairs"].dropna().select("model_name", "fold").distinct().count() == 5 * 4
