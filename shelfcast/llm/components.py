@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bundles
-from shelfcast.llm.staging import stage_and_release
+from shelfcast.llm.staging import look_up, stage_and_release
 
 _LINKS_PER_UNION = 1 << 19
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        jumped = forest.join(above, "root", "left").select(
+        jumped = look_up(forest, above, "root", how="left").select(
             "node", F.coalesce("above", "root").alias("root"), F.isnotnull("above").alias("moved")
         )
         ordered = jumped.repartition("node").sortWithinPartitions("node")

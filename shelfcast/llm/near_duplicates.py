@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged, map_chunks, mix, struct_array
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.staging import stage_and_release
+from shelfcast.llm.staging import look_up, stage_and_release
 from shelfcast.llm.superminhash import band_keys, band_width, signatures
 from shelfcast.llm.text import distinct, shingle_hashes, word_hashes
 
@@ -73,17 +73,18 @@ def near_duplicate_groups(
     sketches = stage_and_release(sketches)
     sets = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     same_set = ["n_shingles", "digest_1", "digest_2"]
+    repeated = _least_of_several(sets, same_set, "doc_id")
+    copies = look_up(sets.drop("bands"), repeated, *same_set).select("doc_id", "least")
     classes = sets.groupBy(*same_set).agg(
-        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
     )
-    copies = sets.join(classes.drop("bands"), same_set).select("doc_id", "first").toDF("a", "b")
 
-    members = _stars(classes.withColumnRenamed("first", "doc_id"), block_shingles)
+    members = _stars(classes, block_shingles)
     # The least document joins every block of its star, which usually connects the blocks.
     everywhere = F.when(F.col("doc_id") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(everywhere.otherwise(F.array(_block_among("blocks"))))
     tiles = members.select("star", block.alias("tile"), "doc_id", F.col("doc_id").alias("group"))
-    roots = connected_components(copies.unionByName(_verify(tiles, texts, similarity)))
+    roots = connected_components(_verify(tiles, texts, similarity).union(copies))
 
     result = _regroup(sketches.withColumn("group", F.col("doc_id")), roots)
     divided = members.where(F.col("blocks") > 1).withColumn("group", F.col("doc_id"))
@@ -120,6 +121,12 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     )
 
 
+def _least_of_several(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    """The keys under which a column has more than one value, with the ``least`` of them."""
+    extremes = rows.groupBy(*by).agg(F.min(name).alias("least"), F.max(name).alias("greatest"))
+    return extremes.where(F.col("least") < F.col("greatest")).drop("greatest")
+
+
 def _weight() -> Column:
     return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
 
@@ -131,28 +138,23 @@ def _block_among(blocks: Column | str) -> Column:
 def _stars(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Each star's documents, with the number of ``blocks`` that the star needs."""
     entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("star"), F.max("doc_id").alias("last"))
-        .where(F.col("star") < F.col("last"))
-    )
-    members = entries.join(shared, "bucket").select("star", "doc_id", "n_shingles").distinct()
-    members = stage_and_release(members)
+    members = look_up(entries, _least_of_several(entries, ["bucket"], "doc_id"), "bucket")
+    members = stage_and_release(members.drop("bucket").distinct())
+    members = members.withColumnRenamed("least", "star")
     blocks = members.groupBy("star").agg(F.ceil(_weight() / block_shingles).alias("blocks"))
-    return members.join(blocks, "star")
+    return look_up(members, blocks, "star")
 
 
 def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each row's ``group`` with the root of that node."""
-    joined = rows.join(roots.toDF("group", "root"), "group", "left")
+    joined = look_up(rows, roots.toDF("group", "root"), "group", how="left")
     return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
 def _in_mixed_stars(members: DataFrame) -> DataFrame:
     """The members of the stars that hold more than one group."""
     members = stage_and_release(members)
-    mixed = members.groupBy("star").agg((F.min("group") < F.max("group")).alias("mixed"))
-    return stage_and_release(members.join(mixed.where("mixed"), "star", "left_semi"))
+    return look_up(members, _least_of_several(members, ["star"], "group").drop("least"), "star")
 
 
 def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,14 +175,12 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     members = _in_mixed_stars(members)
     if members.isEmpty():
         return members
-    shingles = (
-        members.select("doc_id", "group")
-        .distinct()
-        .join(texts, "doc_id")
-        .select("doc_id", "group", F.explode(shingles_of("text")).alias("shingle"))
+    open_texts = members.select("doc_id", "group").distinct().join(texts, "doc_id")
+    shingles = stage_and_release(open_texts).select(
+        "doc_id", "group", F.explode(shingles_of("text")).alias("shingle")
     )
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crossing"))
-    counts = shingles.join(spread.where("crossing"), "shingle").groupBy("doc_id").count()
+    crossing = _least_of_several(shingles, ["shingle"], "group").drop("least")
+    counts = look_up(shingles, crossing, "shingle").groupBy("doc_id").count()
     enough = 100 * F.col("count") >= similarity.percent * F.col("n_shingles")
     return _in_mixed_stars(members.join(counts, "doc_id").where(enough).drop("count"))
 

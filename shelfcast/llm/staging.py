@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.sources.scratch import stage
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage_and_release(rows: DataFrame) -> DataFrame:
-    """Stage ``rows`` in the shared folder, and let Spark drop the shuffle files behind them.
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends.
 
-    Spark would otherwise hold those files until the next garbage collection, so that the disk
-    needed by consecutive steps would add up.
+    It would otherwise hold them until the next garbage collection, so that the disk needed by
+    consecutive steps would add up.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` in the shared folder, and release the shuffles behind them."""
+    with _releasing_shuffles(rows.sparkSession):
+        return stage(rows)
+
+
+def look_up(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """Join to a table of one row per key: broadcast if it measures small, or else salted."""
+    with _releasing_shuffles(rows.sparkSession):
+        return attach(rows, Lookup(table, on, how))

@@ -71,15 +71,15 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark):
     rows = [(i, edited(base, *draw.sample(range(7, 150, 15), 3 + i % 2))) for i in range(45)]
     rows += [(100 + i, f"{base} {prose(50 + i, 40)}") for i in range(15)]
     expected = brute_force(rows, 5, 93)
-    assert 15 < len({row[2] for row in expected}) < 40
+    assert sum(not kept for *_, kept in expected) == 19
     found = near_duplicate_groups(texts(spark, rows), Similarity(percent=93), block_shingles=1000)
     assert tuples(found) == expected
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
     long, twenty = prose(0, 150_000), [f"w{i}" for i in range(22)]
-    contents = [None, "", " \n", "Hi there", "hi\tTHERE", "É", "é", long, edited(long, 9), "a " * 99]
-    contents += ["a a a", " ".join(twenty), " ".join(twenty[:19]), " ".join(twenty[4:])]
+    contents = [None, "", " \n", "Hi there", "hi\tTHERE", "É", "é", long, edited(long, 9)]
+    contents += ["a " * 99, "a a a", " ".join(twenty), " ".join(twenty[:19]), " ".join(twenty[4:])]
     rows = list(enumerate(contents))
     docs = texts(spark, [*rows, rows[4], (None, "hi there")]).withColumn("group", F.lit("x"))
     expected = brute_force(rows, 3, 85)
