@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 
 # HTML elements: those without content, those whose content isn't page text, and block-level ones.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,7 +40,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" or "tag-cookies" describe an element without naming its kind.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +71,7 @@ class Block:
 def _element(tag: str, attributes: dict[str, str | None], parent: Element, first: int) -> Element:
     names = " ".join(attributes.get(key) or "" for key in ("role", "class", "id")).split()
     kinds = [] if tag in ("html", "body") else [n for n in names if not _DESCRIPTION.search(n)]
-    words = {word.lower() for name in kinds for word in _WORDS.findall(name)}
+    words = {word.lower().rstrip(digits) for name in kinds for word in _WORDS.findall(name)}
     return Element(
         tag,
         parent,

@@ -15,18 +15,24 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress, pairwise
+from operator import mul
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import map_chunks
+from shelfcast.llm.arrays import Ragged, map_chunks
 from shelfcast.llm.html_blocks import Block, Element, read_page
+from shelfcast.llm.logistic import fit_logistic
 from shelfcast.llm.min_cut import min_cut_labels
+from shelfcast.llm.samples import SampleBound, labelled_sample
 from shelfcast.llm.text import decoded
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
+_BOXES = frozenset(["", "html", "body", "center", "div"])
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 _APPENDIX_TITLE = re.compile(
     r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?:?"
@@ -35,28 +41,64 @@ _APPENDIX_TITLE = re.compile(
 )
 # How much more an element's text counts towards being the page's body if it is marked as such.
 _MARKED_BOOST = 4
+_GRANDCHILD_SHARE = 0.7
+# How many blocks may lie between a title and the start of its article.
+_TITLE_REACH = 3
 _FARTHEST_NEIGHBOUR = 8
 _UNITS_PER_LOG_ODDS = 20
 _CHUNK_BYTES = 1 << 20
 
 
+class BlockFeatures(NamedTuple):
+    """What the classifier knows about a block, or the weight that it gives to each of these."""
+
+    constant: float
+    log_length: float
+    link_share: float
+    ends_sentence: float
+    prose_tag: float
+    in_furniture: float
+    in_body: float
+    beside_body: float
+
+
 @dataclass(frozen=True)
 class BlockModel:
-    """Log-odds that each feature adds to a block's being content, and the costs of disagreeing."""
-
-    bias: float = -1.0
-    log_length: float = 1.0
-    link_share: float = -5.0
-    ends_sentence: float = 0.7
-    prose_tag: float = 0.5
-    in_furniture: float = -12.0
-    in_body: float = 3.0
-    outside_body: float = -5.0
-    in_landmark: float = 2.0
+    """Log-odds of a block's being content, and the costs of labelling neighbours differently.
+
+    The default weights are set by hand, for use without labels; ``fit_block_model`` learns others.
+    """
+
+    weights: BlockFeatures = BlockFeatures(
+        constant=-6.0,
+        log_length=1.0,
+        link_share=-5.0,
+        ends_sentence=0.7,
+        prose_tag=0.5,
+        in_furniture=-12.0,
+        in_body=8.0,
+        beside_body=1.0,
+    )
     adjacent: float = 1.0
     siblings: float = 0.5
 
 
+def fit_block_model(pages: DataFrame, sample: SampleBound = SampleBound()) -> BlockModel:
+    """Fit the weights by logistic regression, on a sample of ``html`` with its main ``text``."""
+    known = pages.select(F.col("html").alias("text"), F.col("text").alias("label")).dropna()
+    features, labels = [], []
+    for page in labelled_sample(known, sample).to_pylist():
+        blocks, elements = read_page(page["text"])
+        features += _features(blocks, elements)
+        labels += [f" {block.text} " in f" {page['label']} " for block in blocks]
+    if len(set(labels)) < 2:
+        raise ValueError("the pages must have both content and boilerplate")
+    width = len(BlockFeatures._fields)
+    rows = Ragged.of([np.arange(width)] * len(labels)), np.ravel(features)
+    weights, bias = fit_logistic([rows], np.array(labels, int), width, penalty=1.0)
+    return BlockModel(BlockFeatures(weights[0] + bias, *weights[1:].tolist()))
+
+
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
     """Add ``text``: the content blocks of ``html`` in page order, joined by single spaces.
 
@@ -78,27 +120,32 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     """The main text of one page."""
     blocks, elements = read_page(html)
-    gains = [round(_UNITS_PER_LOG_ODDS * odds) for odds in _log_odds(blocks, elements, model)]
+    log_odds = (sum(map(mul, model.weights, own)) for own in _features(blocks, elements))
+    gains = [round(_UNITS_PER_LOG_ODDS * odds) for odds in log_odds]
     edges = ((a, b, round(_UNITS_PER_LOG_ODDS * cost)) for a, b, cost in _edges(blocks, model))
     return " ".join(block.text for block in compress(blocks, min_cut_labels(gains, edges)))
 
 
-def _log_odds(
-    blocks: Sequence[Block], elements: Sequence[Element], model: BlockModel
-) -> Iterator[float]:
-    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-    furniture, landmarks = _surroundings(blocks, elements, titles)
-    body = _body(blocks, furniture, landmarks, [title for title in titles if not furniture[title]])
+def _features(blocks: Sequence[Block], elements: Sequence[Element]) -> Iterator[BlockFeatures]:
+    headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    furniture, landmarks = _surroundings(blocks, elements, headlines)
+
+    def is_title(number: int) -> bool:
+        """Unlike the name of a site, a title isn't followed by a menu."""
+        menu_follows = any(block.link_share > 0.9 for block in blocks[number + 1 : number + 2])
+        return not furniture[number] and bool(landmarks[blocks[number].element] or not menu_follows)
+
+    body = _body(blocks, elements, furniture, landmarks, list(filter(is_title, headlines)))
     for number, block in enumerate(blocks):
-        outside = model.outside_body + model.in_landmark * bool(landmarks[block.element])
-        yield (
-            model.bias
-            + model.log_length * min(math.log1p(len(block.text) / 20), 3)
-            + model.link_share * block.link_share
-            + model.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-            + model.prose_tag * (block.element.tag in _PROSE)
-            + model.in_furniture * furniture[number]
-            + (model.in_body if number in body else outside)
+        yield BlockFeatures(
+            constant=1,
+            log_length=min(math.log1p(len(block.text) / 20), 3),
+            link_share=block.link_share,
+            ends_sentence=block.text.endswith(_SENTENCE_ENDS),
+            prose_tag=block.element.tag in _PROSE,
+            in_furniture=furniture[number],
+            in_body=number in body,
+            beside_body=number not in body and landmarks[block.element] is not None,
         )
 
 
@@ -141,36 +188,70 @@ def _surroundings(
 
 def _body(
     blocks: Sequence[Block],
+    elements: Sequence[Element],
     furniture: Sequence[bool],
     landmarks: dict[Element, Element | None],
     titles: Sequence[int],
 ) -> range:
-    """The blocks of the element most likely to be the article, from a title just before it.
+    """The blocks of the element most likely to be the article.
 
-    An element earns the plain text of its children, and a part of that of its grandchildren.
+    An element earns the plain text of its children, and a part of that of its grandchildren unless
+    the child between them has a title of its own. Mere wrappers don't count as a generation.
     """
+    root, *others = elements
+    wider = {root: root}
+    for element in others:
+        parent = element.parent
+        only_child = (parent.first, parent.end) == (element.first, element.end)
+        wider[element] = wider[parent] if only_child else parent
     earned: Counter[Element] = Counter()
-    for block, unwanted in zip(blocks, furniture):
-        if not unwanted:
-            parent = block.element.parent or block.element
-            holder = block.element if block.element.end - block.element.first > 1 else parent
-            earned[holder] += _plain_length(block)
-            earned[holder.parent or holder] += 0.7 * _plain_length(block)
+    for block in compress(blocks, (not unwanted for unwanted in furniture)):
+        own = block.element
+        holder = own if own.end - own.first > 1 else wider[own]
+        if (landmark := landmarks[own]) and landmark.depth > holder.depth:
+            holder = landmark
+        earned[holder] += _plain_length(block)
+        if not _holds_any(holder, titles):
+            earned[wider[holder]] += _GRANDCHILD_SHARE * _plain_length(block)
 
     def extent(element: Element) -> Element:
         landmark = landmarks[element]
         return landmark if landmark and landmark.is_article else element
 
     def promise(element: Element) -> float:
-        marks = bool(landmarks[element]) + extent(element).is_article
-        titled = _holds_any(extent(element), titles) and element.tag not in ("", "html", "body")
-        return earned[element] * _MARKED_BOOST ** (marks + titled)
+        whole = extent(element)
+        marks = bool(landmarks[element]) + whole.is_article + (_title_of(whole, titles) is not None)
+        return earned[element] * _MARKED_BOOST**marks
 
     if not any(earned.values()):
         return range(0)
     best = extent(max(earned, key=promise))
-    near = [title for title in titles if best.first - 3 <= title < best.first]
-    return range(near[-1] if near and not _holds_any(best, titles) else best.first, best.end)
+    if (title := _title_of(best, titles)) is not None and title < best.first:
+        # The element's siblings are further sections if the title stands directly above them all.
+        shared = wider[blocks[title].element]
+        if shared is not wider[best] or best.tag != "section":
+            return range(title, best.end)
+        best = shared
+    return range(best.first, best.end) if best.is_article else _trimmed(blocks, best, titles)
+
+
+def _title_of(element: Element, titles: Sequence[int]) -> int | None:
+    """The title that stands near the start of an element, just inside or outside it."""
+    low = bisect_left(titles, element.first - _TITLE_REACH)
+    high = bisect_left(titles, min(element.first + _TITLE_REACH + 1, element.end))
+    return titles[high - 1] if low < high else None
+
+
+def _trimmed(blocks: Sequence[Block], element: Element, titles: Sequence[int]) -> range:
+    """An element's blocks, less the bare boxes around a text that is written in paragraphs."""
+    numbers = range(element.first, element.end)
+    written = [number for number in numbers if blocks[number].element.tag not in _BOXES]
+    lengths = [sum(_plain_length(blocks[n]) for n in some) for some in (written, numbers)]
+    if not written or 2 * lengths[0] < lengths[1]:
+        return numbers
+    longest = max(written, key=lambda number: _plain_length(blocks[number]))
+    first = next((title for title in titles if element.first <= title <= longest), written[0])
+    return range(first, written[-1] + 1)
 
 
 def _edges(blocks: Sequence[Block], model: BlockModel) -> Iterator[tuple[int, int, float]]:
