@@ -9,6 +9,7 @@ from shelfcast.llm.arrays import GOLDEN, Ragged, mix
 _EMPTY = np.iinfo(np.uint64).max
 # A value is a rank above these bits and a uniform fraction in them.
 _FRACTION_BITS = 40
+_FRACTION_MASK = (1 << _FRACTION_BITS) - 1
 
 
 def signatures(sets: Ragged, size: int) -> np.ndarray:
@@ -21,22 +22,33 @@ def signatures(sets: Ragged, size: int) -> np.ndarray:
     of a later rank cannot win.
     """
     least = np.full((len(sets), size), _EMPTY)
-    state, owner = sets.values.copy(), sets.owners
+    state, owner = sets.values + GOLDEN, sets.owners
+
+    def draw(rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each element, the place that this rank is swapped with, and its offer."""
+        bits = mix(state)
+        ahead = ((bits >> _FRACTION_BITS) * (size - rank)) >> (64 - _FRACTION_BITS)
+        return rank + ahead.view(np.int64), bits & _FRACTION_MASK | rank << _FRACTION_BITS
+
+    def place(positions: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        """Make the offers, and give the elements whose sets go on."""
+        np.minimum.at(least.reshape(-1), owner * size + positions, offers)
+        return (least.max(axis=1) == _EMPTY)[owner]
+
+    # A large set is complete after the first rank, so only small ones ever store their shuffles.
+    swapped, offers = draw(0)
+    active = place(swapped, offers)
+    state, owner, row = state[active], owner[active], np.arange(active.sum()) * size
     shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(state))
-    row = np.arange(len(state)) * size
-    for rank in range(size):
+    shuffles[row + swapped[active]] = 0
+    for rank in range(1, size):
         if not len(state):
             break
         state += GOLDEN
-        draw = mix(state)
-        ahead = ((draw >> _FRACTION_BITS) * (size - rank)) >> (64 - _FRACTION_BITS)
-        chosen = row + rank + ahead.view(np.int64)
-        position = shuffles[chosen]
-        shuffles[chosen] = shuffles[row + rank]
-        offer = (draw & ((1 << _FRACTION_BITS) - 1)) | (rank << _FRACTION_BITS)
-        np.minimum.at(least.reshape(-1), owner * size + position, offer)
-        unfinished = (least.max(axis=1) == _EMPTY)[owner]
-        state, owner, row = state[unfinished], owner[unfinished], row[unfinished]
+        swapped, offers = draw(rank)
+        active = place(shuffles[row + swapped], offers)
+        shuffles[row + swapped] = shuffles[row + rank]
+        state, owner, row = state[active], owner[active], row[active]
     return least
 
 
