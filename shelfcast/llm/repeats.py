@@ -66,7 +66,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 6 << 20
     )
     unite = F.arrow_udf(_unite, found.schema["spans"].dataType)
     found = found.select(F.struct("doc_id", "version"), unite("spans")).toDF("_key", "removed")
-    found = stage_and_release(found)
+    # The spans grow with the corpus, so they are never broadcast on an estimate of their size.
+    found = stage_and_release(found).hint("merge")
     cuts = docs.drop(*found.columns).join(found, key == F.col("_key"), "left").drop("_key")
     return cuts.withColumn("removed", F.coalesce("removed", F.array())).withColumns(
         {
