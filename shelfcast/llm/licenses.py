@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.license_templates import TEMPLATES, Template
-from shelfcast.operators.lookups import Lookup, attach, join_on
+from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.sources.scratch import stage
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([._-][^/]*)?$"
@@ -150,7 +150,7 @@ def _inherited(matched: DataFrame) -> DataFrame:
     ancestors = F.transform(depths, lambda n: F.array_join(F.slice(F.split("dir", "/"), 1, n), "/"))
     chains = located.select("repo", "dir").distinct().withColumn("ancestor", F.explode(ancestors))
     return (
-        join_on(chains, stating, ["repo", "ancestor"], "inner", nulls_match=True)
+        attach(chains, Lookup(stating, ["repo", "ancestor"], "inner", nulls_match=True))
         .groupBy("repo", "dir")
         .agg(F.max_by("own", F.length("ancestor")).alias("above"))
     )

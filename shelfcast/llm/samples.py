@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookups import attach, group_statistics
+from shelfcast.sources.scratch import stage
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -24,9 +27,10 @@ def labelled_sample(labelled: DataFrame, bound: SampleBound) -> pa.Table:
     would break the bound on bytes is passed over.
     """
     drawn = labelled.select("text", "label", F.xxhash64("text", "label").alias("draw"))
-    texts = drawn.groupBy("draw", "label").agg(F.max(F.octet_length("text")).alias("bytes"))
+    texts = stage(drawn.groupBy("draw", "label").agg(F.max(F.octet_length("text")).alias("bytes")))
+    texts = attach(texts, group_statistics(texts, ["label"], {"count": F.count("*")}))
     place_in_label = (F.col("draw").cast("double") / 2.0**64 + 0.5) * F.col("count")
-    queue = texts.join(texts.groupBy("label").count(), "label").orderBy(place_in_label, "draw")
+    queue = texts.orderBy(place_in_label, "draw")
     chosen, room = [], bound.text_bytes
     for row in queue.limit(bound.rows).collect():
         if row["bytes"] <= room:
