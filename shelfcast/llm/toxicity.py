@@ -29,6 +29,8 @@ _SLICES = 512
 _CHUNK_BYTES = 1 << 18
 # Counts are per thousand characters. This many are added, so that a short text isn't inflated.
 _LENGTH_PRIOR = 200
+# With few labels nothing is significant, so the bar is at most this share of the best n-gram's.
+_EVIDENCE_SHARE_OF_BEST = 0.3
 
 
 @dataclass(frozen=True)
@@ -98,14 +100,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def log_count_ratios(counts: np.ndarray, evidence: float) -> np.ndarray:
     """Each bucket's smoothed and shrunk log ratio, from its count in clean and in toxic texts."""
     totals = counts.sum(axis=1, keepdims=True) + 1
-    shares, ratios = totals / totals.sum(), []
+    shares, ratios, statistics = totals / totals.sum(), [], []
     for part in np.array_split(counts, _SLICES, axis=1):
         clean, toxic = np.log(part / shares + 2)
         expected = np.maximum(part.sum(axis=0), 1) * shares
-        statistic = 2 * (part * np.log(np.maximum(part, 1) / expected)).sum(axis=0)
-        trust = np.maximum(1 - evidence / np.maximum(statistic, 1e-9), 0)
-        ratios.append(((toxic - clean) * trust).astype(np.float32))
-    return np.concatenate(ratios)
+        statistics.append(2 * (part * np.log(np.maximum(part, 1) / expected)).sum(axis=0))
+        ratios.append(toxic - clean)
+    ratios, statistics = (np.concatenate(parts, dtype=np.float32) for parts in (ratios, statistics))
+    needed = np.clip(statistics.max() * _EVIDENCE_SHARE_OF_BEST, 0, evidence)
+    return ratios * np.maximum(1 - needed / np.maximum(statistics, 1e-9), 0)
 
 
 def _ngrams(words: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
