@@ -68,8 +68,6 @@ def near_duplicate_groups(
         return map_chunks(batch, _CHUNK_BYTES, partial(_sketch, similarity=similarity))
 
     sketches = texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
-    # Candidates grow with the corpus, so they are never broadcast to the texts on an estimate.
-    texts = texts.hint("merge")
     sketches = stage_and_release(sketches)
     sets = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     same_set = ["n_shingles", "digest_1", "digest_2"]
@@ -80,6 +78,7 @@ def near_duplicate_groups(
     )
 
     members = _stars(classes, block_shingles)
+    texts = _texts_of(members, texts)
     # The least document joins every block of its star, which usually connects the blocks.
     everywhere = F.when(F.col("doc_id") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(everywhere.otherwise(F.array(_block_among("blocks"))))
@@ -89,6 +88,7 @@ def near_duplicate_groups(
     result = _regroup(sketches.withColumn("group", F.col("doc_id")), roots)
     divided = members.where(F.col("blocks") > 1).withColumn("group", F.col("doc_id"))
     if not divided.isEmpty():
+        texts = _texts_of(divided, texts)
         hopeful = _hopeful(_regroup(divided.drop("blocks"), roots), texts, similarity)
         if not hopeful.isEmpty():
             links = _verify(_crossing_tiles(hopeful, block_shingles), texts, similarity)
@@ -145,6 +145,15 @@ def _stars(sets: DataFrame, block_shingles: int) -> DataFrame:
     return look_up(members, blocks, "star")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of ``members``, set aside so that later joins shuffle no others.
+
+    They grow with the corpus, so neither side of those joins is broadcast on an estimate.
+    """
+    wanted = members.select("doc_id").distinct()
+    return stage_and_release(look_up(texts, wanted, "doc_id")).hint("merge")
+
+
 def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each row's ``group`` with the root of that node."""
     joined = look_up(rows, roots.toDF("group", "root"), "group", how="left")
