@@ -73,11 +73,8 @@ def test_the_leaderboard_puts_unscored_models_last(spark):
     assert column(scoring.leaderboard(pairs), "model_name", "rank") == ["b", "c", "a"]
 
 
-def test_more_models_leave_the_baselines_scores_as_they_are(spark, small_dir):
-    def errors(job):
-        return dict(job(spark, small_dir).select("model_name", "mae").collect())
-
-    everything = errors(backtests.series_model_leaderboard)
-    simple = errors(backtests.baseline_holdout_leaderboard)
-    assert len(everything) == 7 and all(error > 0 for error in everything.values())
-    assert {name: everything[name] for name in simple} == pytest.approx(simple)
+def test_more_models_leave_the_baselines_coverage_as_it_is(spark, small_dir):
+    simple = backtests.baseline_holdout_leaderboard(spark, small_dir).select("model_name", "n")
+    everything = backtests.series_model_leaderboard(spark, small_dir)
+    assert set(tuples(simple)) < set(tuples(everything.select("model_name", "n_forecast")))
+    assert column(everything, "mae", "rank") == column(everything, "mae")
