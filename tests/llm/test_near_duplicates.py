@@ -10,6 +10,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from shelfcast.llm.queries import duplicate_groups
 from shelfcast.llm.superminhash import signatures
+from shelfcast.operators.lookups import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import edited, prose, sample_rows, texts, words
 from tests.support import frame, settings, tuples
 
@@ -66,14 +67,15 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert tuples(duplicate_groups(spark, corpus_dir)) == brute_force(rows, 3, 85)
 
 
-def test_no_link_is_lost_between_the_blocks_of_a_crowd(spark):
+def test_no_link_is_lost_between_the_blocks_of_a_crowd_too_large_to_broadcast(spark):
     draw, base = random.Random(3), prose(1, 150)
     rows = [(i, edited(base, *draw.sample(range(7, 150, 15), 3 + i % 2))) for i in range(45)]
     rows += [(100 + i, f"{base} {prose(50 + i, 40)}") for i in range(15)]
     expected = brute_force(rows, 5, 93)
     assert sum(not kept for *_, kept in expected) == 19
-    found = near_duplicate_groups(texts(spark, rows), Similarity(percent=93), block_shingles=1000)
-    assert tuples(found) == expected
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        found = near_duplicate_groups(texts(spark, rows), Similarity(5, 93), block_shingles=1000)
+        assert tuples(found) == expected
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
