@@ -39,6 +39,9 @@ _APPENDIX_TITLE = re.compile(
     r"|leave a (reply|comment)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+_NOTICE = re.compile(
+    r"(advertisement|sponsored)(:|$)|(we|this (web)?site) uses? cookies", re.IGNORECASE
+)
 # How much more an element's text counts towards being the page's body if it is marked as such.
 _MARKED_BOOST = 4
 _GRANDCHILD_SHARE = 0.7
@@ -182,7 +185,8 @@ def _surroundings(
     for number, block in enumerate(blocks):
         if block.element.tag in _HEADINGS - {"h1"} and _APPENDIX_TITLE.fullmatch(block.text):
             appendix_end = max(appendix_end, block.element.parent.end)
-        furniture.append(marked[block.element] or number < appendix_end)
+        is_notice = bool(_NOTICE.match(block.text))
+        furniture.append(marked[block.element] or number < appendix_end or is_notice)
     return furniture, landmarks
 
 
