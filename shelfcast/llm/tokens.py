@@ -77,22 +77,23 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of all texts in order, a bounded number of texts at a time."""
         for shared in chunks(texts, _SHARED_BYTES, len(texts)):
-            words, spellings = self._split(Ragged.from_binary(texts[shared]))
-            ids = self._encode_words(spellings)
-            for part in chunks(texts[shared], _CHUNK_BYTES):
-                own = words.take(np.arange(part.start, part.stop))
-                tokens = ids.take(own.values)
-                yield Ragged(tokens.values, tokens.bounds[own.bounds])
-
-    def _split(self, text: Ragged) -> tuple[Ragged, Ragged]:
-        """Each text as numbers of words, and the bytes of the distinct words."""
+            group = texts[shared]
+            words, bounds = zip(*(self._split(group[part]) for part in chunks(group, _CHUNK_BYTES)))
+            numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+            numbers = Ragged(numbered.indices.to_numpy(), bounds_of([len(own) for own in words]))
+            ids = self._encode_words(Ragged.from_binary(numbered.dictionary))
+            for part, own in enumerate(bounds):
+                tokens = ids.take(numbers.row(part))
+                yield Ragged(tokens.values, tokens.bounds[own])
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, each with the space before it, and where each text's words begin."""
+        text = Ragged.from_binary(texts)
         spaces = np.flatnonzero(text.values[:-1] == SPACE)
         spaces = spaces[self._vocabulary.begins_word[text.values[1:][spaces]]]
         edges = np.insert(spaces, np.searchsorted(spaces, text.bounds), text.bounds)
         edges = edges[run_starts(edges)]
-        words = Ragged(text.values, edges).to_binary().dictionary_encode()
-        numbers = Ragged(words.indices.to_numpy(), np.searchsorted(edges, text.bounds))
-        return numbers, Ragged.from_binary(words.dictionary)
+        return Ragged(text.values, edges).to_binary(), np.searchsorted(edges, text.bounds)
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode runs of words in one call each, and part the ids again by their byte lengths."""
