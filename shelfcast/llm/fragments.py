@@ -123,6 +123,15 @@ def _seed_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(changes), np.concatenate(seeds)
 
 
+def _leads(at: np.ndarray, changes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    return (seeds[np.searchsorted(changes, at, "right") - 1] - at).astype(np.int16)
+
+
+def at_seeds(runs: Fragments, length: int) -> Fragments:
+    """Runs anchored on their seeds again, wherever their anchors have been moved."""
+    return runs._replace(lead=_leads(runs.at, *_seed_changes(runs.text, length)))
+
+
 def cut(texts: Ragged, doc_ids: np.ndarray, versions: np.ndarray, length: int) -> Fragments:
     """Fragments that hold every window of every text exactly once."""
     changes, seeds = _seed_changes(texts.values, length)
@@ -139,5 +148,5 @@ def cut(texts: Ragged, doc_ids: np.ndarray, versions: np.ndarray, length: int) -
         version=versions[row].astype(np.uint32),
         start=(at - texts.bounds[row]).astype(np.int32),
         windows=windows.astype(np.int16),
-        lead=(seeds[np.searchsorted(changes, at, "right") - 1] - at).astype(np.int16),
+        lead=_leads(at, changes, seeds),
     )

@@ -4,43 +4,29 @@ Texts are cut into fragments and dealt to shards by their seeds, so that equal s
 one shuffle. Shards have a bounded size, and their number grows with the corpus. Each feeds its
 fragments, batch by batch, to a logarithmic family of suffix arrays.
 
-Two steps keep frequent passages from filling one shard. Repeats among the texts that are read
-together are settled before the shuffle. And the windows around a frequent seed, which differ
-from document to document, are dealt one by one by their whole content.
+This handles a corpus in one go. ``repeat_index`` stores the family, for batches that come later.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import or_zero
-from shelfcast.llm.arrays import Ragged, bundles, chunks, has_equal_neighbour, run_starts
-from shelfcast.llm.fragments import SEED_BYTES, Fragments, concatenate, cut, decode, encode
+from shelfcast.llm.shards import Layout, read_texts
 from shelfcast.llm.staging import stage_and_release
-from shelfcast.llm.suffix_arrays import DEPTH, SPAN, IndexFamily, extend_matches
-from shelfcast.llm.text import span_hashes
+from shelfcast.llm.suffix_arrays import DEPTH, SPAN
+
+SHARD_BYTES = 6 << 20
+SPANS = "doc_id long, version long, start int, end int"
 
-_READ_BYTES = 4 << 20
-_BATCHES_PER_SHARD = 8
 _LONGEST_WINDOW = 10_000
-# Frequent seeds are found in a sample. They decide only where work is done, never its result.
-_HOT_SHARE_OF_SHARD = 0.25
-_HOT_AT_LEAST = 256
-_HOT_HITS_IN_SAMPLE = 32
-_MOST_HOT_SEEDS = 1 << 20
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each byte within a string of ``length`` bytes that a smaller ``doc_id`` also holds.
 
     Texts are compared as UTF-8 bytes, exactly, and as they came in. Every row gets ``removed``
@@ -51,14 +37,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 6 << 20
     by its own text. A row without an id is not compared and stays whole. A task's memory depends
     on ``shard_bytes`` and the longest text, not on the corpus.
     """
+    texts = comparable_texts(docs, length)
+    layout = Layout.for_texts(texts, length, shard_bytes)
+    found = layout.index(texts, read_texts, lambda shard, family, spans: span_rows(spans), SPANS)
+    return without_spans(docs, found)
+
+
+def comparable_texts(docs: DataFrame, length: int) -> DataFrame:
+    """The ``doc_id``, ``version`` and bytes of the texts that have an id and a whole window."""
     if not DEPTH <= length <= _LONGEST_WINDOW:
         raise ValueError(f"length must be from {DEPTH} to {_LONGEST_WINDOW} bytes")
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(content).alias("version"))
     compared = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= length))
-    texts = compared.select(key.alias("key"), content.alias("text")).select("key.*", "text")
+    return compared.select(_key().alias("key"), _content().alias("text")).select("key.*", "text")
+
+
+def span_rows(spans: np.ndarray) -> pa.RecordBatch:
+    """An array of spans as rows with the columns ``SPANS``."""
+    return pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+
+
+def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut byte ranges, which may overlap, out of their texts. ``spans`` are computed right away."""
+    key, content = _key(), _content()
     found = (
-        stage_and_release(_repeated_spans(texts, length, shard_bytes))
+        stage_and_release(spans)
         # Lists don't shrink by partial aggregation, so the plain rows are shuffled instead.
         .repartition("doc_id", "version")
         .groupBy("doc_id", "version")
@@ -77,98 +79,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = 6 << 20
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Byte ranges, possibly overlapping, that together cover what is to be removed."""
-    spark = texts.sparkSession
-    total = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = partitions * max(math.ceil(total / shard_bytes / partitions), 1)
-    windows_per_fragment = (length - SEED_BYTES + 2) / 2
-    per_shard = total / windows_per_fragment / shards
-    hot = spark.sparkContext.broadcast(_hot_seeds(texts, length, per_shard))
-    batch_size = max(int(shard_bytes / windows_per_fragment / _BATCHES_PER_SHARD), 1)
-    return (
-        texts.mapInArrow(
-            partial(_deal, length=length, shards=shards, hot=hot),
-            "shard long, first_doc long, fragments binary, spans binary",
-        )
-        .repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
-        .sortWithinPartitions("shard", "first_doc")
-        .mapInArrow(
-            partial(_index_shards, length=length, batch_size=batch_size),
-            "doc_id long, version long, start int, end int",
-        )
-    )
+def _content() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _read(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Fragments, np.ndarray]]:
-    """Per group of texts: the fragments still undecided, and the spans repeated in the group."""
-    for batch in batches:
-        for part in chunks(batch["text"], _READ_BYTES, len(batch)):
-            doc_ids, versions, texts = batch[part].columns
-            runs = cut(Ragged.from_binary(texts), doc_ids.to_numpy(), versions.to_numpy(), length)
-            seeds = runs.seed_hashes()
-            order = np.argsort(seeds)
-            shared = order[has_equal_neighbour(seeds[order])]
-            spans, redundant = extend_matches(runs.take(shared), seeds[shared], length)
-            yield runs.take(np.delete(np.arange(runs.size), shared[redundant])), spans
-
-
-def _hot_seeds(texts: DataFrame, length: int, fragments_per_shard: float) -> np.ndarray:
-    """The hashes of the seeds that would take a large part of one shard; at most 8 MB of them."""
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _ in _read(batches, length):
-            yield pa.record_batch({"seed": runs.seed_hashes().view(np.int64)})
-
-    limit = max(_HOT_SHARE_OF_SHARD * fragments_per_shard, _HOT_AT_LEAST)
-    sample = texts.sample(_HOT_HITS_IN_SAMPLE / limit, seed=0)
-    counts = sample.mapInArrow(seeds, "seed long").groupBy("seed").count()
-    hot = counts.where(F.col("count") >= _HOT_HITS_IN_SAMPLE).orderBy(F.desc("count"), "seed")
-    found = hot.limit(_MOST_HOT_SEEDS).collect()
-    return np.array([row["seed"] for row in found], np.int64).view(np.uint64)
-
-
-def _deal(
-    batches: Iterator[pa.RecordBatch], length: int, shards: int, hot: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    for runs, spans in _read(batches, length):
-        seeds = runs.seed_hashes()
-        is_hot = np.isin(seeds, hot.value)
-        windows = runs.take(is_hot).singles()
-        contents = span_hashes(windows.text, windows.at, np.full(windows.size, length))
-        shard = (np.concatenate([seeds[~is_hot], contents]) % shards).view(np.int64)
-        order = np.argsort(shard, kind="stable")
-        runs, shard = concatenate([runs.take(~is_hot), windows]).take(order), shard[order]
-        starts = run_starts(shard)
-        parts = [runs.take(slice(*ends)) for ends in pairwise([*starts, runs.size])]
-        # The spans that are settled already travel with one of the parts, whichever it is.
-        settled = [b""] * len(parts)
-        settled[int(seeds.sum()) % len(parts)] = spans.tobytes()
-        yield pa.record_batch(
-            {
-                "shard": shard[starts],
-                "first_doc": np.minimum.reduceat(runs.doc_id, starts),
-                "fragments": [encode(part, length) for part in parts],
-                "spans": settled,
-            }
-        )
-
-
-def _index_shards(
-    batches: Iterator[pa.RecordBatch], length: int, batch_size: int
-) -> Iterator[pa.RecordBatch]:
-    parts = (
-        (shard.as_py(), decode(runs.as_py(), length), np.frombuffer(spans.as_py(), SPAN))
-        for batch in batches
-        for shard, runs, spans in zip(batch["shard"], batch["fragments"], batch["spans"])
-    )
-    for _, shard in groupby(parts, itemgetter(0)):
-        family = IndexFamily(length)
-        for bundle in bundles(shard, lambda part: part[1].size, batch_size):
-            _, fragments, settled = zip(*bundle)
-            spans = np.concatenate([family.add(concatenate(fragments)), *settled])
-            yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in SPAN.names})
+def _key() -> Column:
+    """A row's id, and a checksum that tells apart the texts that share it."""
+    version = F.crc32(_content()).alias("version")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version)
 
 
 def _unite(lists: pa.Array) -> pa.Array:

@@ -61,6 +61,11 @@ class SuffixArray:
     prefixes: np.ndarray
     batches: int = 1
 
+    @staticmethod
+    def of(runs: Fragments) -> SuffixArray:
+        """The suffixes at the anchors of ``runs``, in the order given."""
+        return SuffixArray(runs, sliding(runs.text, f"S{DEPTH}")[runs.at + runs.lead])
+
     @staticmethod
     def build(fragments: Fragments, length: int) -> SuffixArray:
         """Sample the suffix at each seed, and earlier ones for windows that end too soon after."""
@@ -71,7 +76,7 @@ class SuffixArray:
         runs = runs._replace(lead=(runs.lead - stride * ranges(nearest, samples)).astype(np.int16))
         skipped = np.maximum(runs.lead - stride + 1, 0)
         runs = runs.narrow(skipped, np.minimum(runs.windows, runs.lead + 1) - skipped)
-        return SuffixArray(runs, sliding(runs.text, f"S{DEPTH}")[runs.at + runs.lead])._sorted()
+        return SuffixArray.of(runs)._sorted()
 
     @staticmethod
     def merge(parts: Sequence[SuffixArray]) -> SuffixArray:
@@ -98,6 +103,26 @@ class SuffixArray:
         high = np.searchsorted(level.prefixes, self.prefixes[leaders], "right")
         return own, ranges(low[leaders], high - low[leaders])
 
+    def repeats(self, levels: Sequence[SuffixArray], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The spans repeated in this array or between it and ``levels``; the suffixes to keep."""
+        matched, partners = has_equal_neighbour(self.prefixes), []
+        for level in levels:
+            own, theirs = self.scan(level)
+            matched[own] = True
+            partners.append(level.take(theirs))
+
+        own = np.flatnonzero(matched)
+        parts = [self.take(own), *partners]
+        prefixes = np.concatenate([part.prefixes for part in parts])
+        runs = concatenate([part.suffixes.compact(length) for part in parts])
+        order = np.argsort(prefixes, kind="stable")
+        spans, redundant = extend_matches(runs.take(order), prefixes[order], length)
+
+        # A run whose windows all have a smaller owner can reveal nothing that this owner doesn't.
+        needed = np.ones(len(matched), bool)
+        needed[own[order[redundant & (order < len(own))]]] = False
+        return spans, needed
+
 
 class IndexFamily:
     """Suffix arrays of 1, 2, 4, ... batches, at most one of each size.
@@ -113,22 +138,7 @@ class IndexFamily:
     def add(self, fragments: Fragments) -> np.ndarray:
         """Index a batch, and return the repeated spans that it reveals in itself or earlier."""
         batch = SuffixArray.build(fragments, self.length)
-        matched, partners = has_equal_neighbour(batch.prefixes), []
-        for level in self.levels:
-            own, theirs = batch.scan(level)
-            matched[own] = True
-            partners.append(level.take(theirs))
-
-        own = np.flatnonzero(matched)
-        parts = [batch.take(own), *partners]
-        prefixes = np.concatenate([part.prefixes for part in parts])
-        runs = concatenate([part.suffixes.compact(self.length) for part in parts])
-        order = np.argsort(prefixes, kind="stable")
-        spans, redundant = extend_matches(runs.take(order), prefixes[order], self.length)
-
-        # A run whose windows all have a smaller owner can reveal nothing that this owner doesn't.
-        needed = np.ones(len(matched), bool)
-        needed[own[order[redundant & (order < len(own))]]] = False
+        spans, needed = batch.repeats(self.levels, self.length)
         self.levels.append(batch.take(needed))
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             self.levels[-2:] = [SuffixArray.merge(self.levels[-2:])]

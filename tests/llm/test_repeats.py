@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import repeats
+from shelfcast.llm import shards
 from shelfcast.llm.arrays import Ragged
 from shelfcast.llm.fragments import cut, decode, encode
 from shelfcast.llm.queries import repeated_passages
@@ -77,8 +77,8 @@ def test_spreading_a_frequent_passage_over_many_shards_changes_nothing(spark, mo
     line = "this line is in nearly every text, and short"
     rows = [(i, f"{prose(i % 900, 3)} {line} {prose(i % 1100, 3)}") for i in range(1000, 4000)]
     rows += patchwork(0, 200)
-    find, hot = repeats._hot_seeds, []
-    monkeypatch.setattr(repeats, "_hot_seeds", lambda *given: hot.append(find(*given)) or hot[0])
+    find, hot = shards._hot_seeds, []
+    monkeypatch.setattr(shards, "_hot_seeds", lambda *given: hot.append(find(*given)) or hot[0])
     found = remove_repeats(texts(spark, rows).repartition(5), shard_bytes=10_000)
     expected = [(i, bytes(text[~gone])) for (i, _), (text, gone) in zip(rows, brute_force(rows))]
     assert tuples(found.select("doc_id", "kept_bytes")) == sorted(expected)
