@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged, chunks, ranges
 from shelfcast.llm.curve import curve_keys
 from shelfcast.llm.tokens import Encoder, Vocabulary
-from shelfcast.operators.ranking import with_running_total
+from shelfcast.operators.ranking import with_rank, with_running_total
 from shelfcast.sources.scratch import stage
 
 PIECE = """doc_id long, copy int, curve_key long, doc_tokens long, start long, length long,
@@ -52,11 +52,11 @@ def pack_documents(
     # Row numbers differ between attempts of a task, but are fixed once the table is written.
     marks = {"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
     tokenized = stage(tokenized.withColumns(marks))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "checksum").orderBy("row")) - 1
+    # One row may be repeated any number of times, so its copies are numbered range by range.
+    keys = with_rank(tokenized.drop("ids"), ["row"], by=["doc_id", "checksum"], name="copy")
+    keys = keys.withColumn("copy", (F.col("copy") - 1).cast("int"))
     order = ["copy", "curve_key", "doc_id", "checksum"]
-    places = with_running_total(
-        tokenized.drop("ids").withColumn("copy", copy), "end", F.col("doc_tokens"), order
-    )
+    places = with_running_total(keys, "end", F.col("doc_tokens"), order)
     placed = tokenized.join(places.select("row", "copy", "end"), "row")
     return placed.mapInArrow(partial(_cut, length=length, id_type=vocabulary.id_type), PIECE)
 

@@ -92,5 +92,11 @@ def test_odd_rows_survive_a_round_trip(spark, ids_of):
     assert np.frombuffer(last.ids, "<u4")[last.n_tokens :].tolist() == [9] * (64 - last.n_tokens)
 
 
+def test_the_copies_of_a_row_that_fills_many_ranges_are_numbered_without_gaps(spark):
+    docs = texts(spark, [(None, "again")] * 600 + [(i, "again") for i in range(20)])
+    pieces = pack_documents(docs).where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece["copy"] for piece in pieces] == [0] * 21 + list(range(1, 600))
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(texts(spark, [])).collect() == []
