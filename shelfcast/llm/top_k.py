@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.llm.arrays import run_starts, struct_array
+from shelfcast.llm.arrays import struct_array
 
 _SCORES_AT_ONCE = 1 << 21
 _LARGEST = np.iinfo(np.int64).max
@@ -51,6 +51,7 @@ def exact_top_k(
     kind = "long" if all(isinstance(element, IntegralType) for element in types) else "double"
     queries, candidates = _usable(queries, kind), _usable(candidates, kind)
     blocks, shards = _parts(queries, tiling), _parts(candidates, tiling)
+    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
@@ -97,21 +98,23 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Tasks aggregate before the shuffle, so an id that is repeated very often fills no tile."""
+    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
 def _parts(rows: DataFrame, tiling: Tiling) -> int:
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     return max(math.ceil(count * (width or 1) / tiling.components), 1)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in ascending order, and their vectors as the rows of a matrix."""
+    """The ids in ascending order, and their vectors as the rows of a matrix."""
     ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
     sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(ids), sizes.max(initial=0)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     order = np.argsort(ids)
-    if len(run_starts(ids[order])) < len(ids):
-        order = np.lexsort((*-matrix.T[::-1], ids))
-        order = order[run_starts(ids[order])]
     return ids[order], matrix[order]
 
 
