@@ -17,25 +17,32 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import SOURCE_WEIGHTS
 from shelfcast.llm.repeats import remove_repeats
-from shelfcast.llm.staging import stage_and_release
+from shelfcast.llm.staging import BATCH_BYTES, BATCH_BYTES_SETTING, stage_and_release
 from shelfcast.llm.tables import DOCUMENTS, as_declared, read
 from shelfcast.llm.text import word_count
 from shelfcast.sources.scratch import stage
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's input. Its result is computed later, so the session gets a batch limit if unset."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return as_declared(docs, DOCUMENTS)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules. Null and empty texts don't."""
-    return drop_low_quality(as_declared(docs, DOCUMENTS))
+    return drop_low_quality(_documents(spark, docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(as_declared(docs, DOCUMENTS))
+    return drop_near_duplicates(_documents(spark, docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that a smaller id holds. A text that is all cut goes."""
-    trimmed = remove_repeats(as_declared(docs, DOCUMENTS))
+    trimmed = remove_repeats(_documents(spark, docs))
     first = F.get("removed", 0)
     all_cut = (first["start"] == 0) & (first["end"] == F.octet_length("text"))
     rest = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
@@ -44,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until the sources have their weights. Copies keep their id."""
-    sized = as_declared(docs, DOCUMENTS).withColumn("size", word_count("text"))
+    sized = _documents(spark, docs).withColumn("size", word_count("text"))
     sizes = stage(sized.select("doc_id", "source", "size"))
     plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
     return as_declared(mixing.repeat_copies(mixing.with_copies(sized, plan)), DOCUMENTS)
@@ -52,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 1,024: one row per piece, with its ``ids``."""
-    return pack_documents(as_declared(docs, DOCUMENTS)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(_documents(spark, docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from typing import TypeVar
 
 import numpy as np
@@ -147,6 +148,25 @@ def bundles(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> I
         yield bundle
 
 
+def releasing_memory(task: Callable[..., Iterator[Item]]) -> Callable[..., Iterator[Item]]:
+    """Hand freed memory back to the system before and after a task that needs much of it.
+
+    Workers outlive their tasks, and the allocators of Arrow and NumPy would each keep their peak.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    @wraps(task)
+    def run(*arguments, **named) -> Iterator[Item]:
+        release()
+        yield from task(*arguments, **named)
+        release()
+
+    return run
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct column of the named, equally long arrays."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -16,16 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Ragged, chunks, ranges
+from shelfcast.llm.arrays import Ragged, chunks, ranges, releasing_memory
 from shelfcast.llm.curve import curve_keys
+from shelfcast.llm.staging import stage_and_release
 from shelfcast.llm.tokens import Encoder, Vocabulary
 from shelfcast.operators.ranking import with_rank, with_running_total
-from shelfcast.sources.scratch import stage
 
 PIECE = """doc_id long, copy int, curve_key long, doc_tokens long, start long, length long,
     sequence_id long, offset long, ids binary"""
 
 _CHUNK_BYTES = 2 << 20
+# A word is encoded once per batch, so larger batches save time.
+_TOKENIZER_BATCH_BYTES = 16_000_000
 
 
 def pack_documents(
@@ -51,7 +53,7 @@ def pack_documents(
     )
     # Row numbers differ between attempts of a task, but are fixed once the table is written.
     marks = {"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-    tokenized = stage(tokenized.withColumns(marks))
+    tokenized = stage_and_release(tokenized.withColumns(marks), _TOKENIZER_BATCH_BYTES)
     # One row may be repeated any number of times, so its copies are numbered range by range.
     keys = with_rank(tokenized.drop("ids"), ["row"], by=["doc_id", "checksum"], name="copy")
     keys = keys.withColumn("copy", (F.col("copy") - 1).cast("int"))
@@ -81,6 +83,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -
     )
 
 
+@releasing_memory
 def _tokenize(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -103,6 +106,7 @@ def _tokenize(
             done += len(tokens)
 
 
+@releasing_memory
 def _cut(
     batches: Iterator[pa.RecordBatch], length: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.llm.arrays import Ragged, bundles, chunks, has_equal_neighbour, run_starts
+from shelfcast.llm.arrays import (
+    Ragged,
+    bundles,
+    chunks,
+    has_equal_neighbour,
+    releasing_memory,
+    run_starts,
+)
 from shelfcast.llm.fragments import SEED_BYTES, Fragments, concatenate, cut, decode, encode
 from shelfcast.llm.suffix_arrays import SPAN, IndexFamily, extend_matches
 from shelfcast.llm.text import span_hashes
@@ -131,6 +138,7 @@ def _hot_seeds(sample: Callable[[float], DataFrame], fragments_per_shard: float)
     return [row["seed"] for row in hot.limit(_MOST_HOT_SEEDS).collect()]
 
 
+@releasing_memory
 def _deal(
     batches: Iterator[pa.RecordBatch], read: Reader, length: int, shards: int, hot: Broadcast
 ) -> Iterator[pa.RecordBatch]:
@@ -158,6 +166,7 @@ def _deal(
         )
 
 
+@releasing_memory
 def _index_shards(
     batches: Iterator[pa.RecordBatch], length: int, batch_size: int, finish: Finisher
 ) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Keeping the small result of a large shuffle without keeping the shuffle."""
+"""Staging the steps of corpus operators with little disk and memory."""
 
 from __future__ import annotations
 
@@ -10,31 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.sources.scratch import stage
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A task holds several copies of each Arrow batch outside the heap, and texts make batches large.
+BATCH_BYTES = 4_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a query's shuffle files when it ends.
+def _frugal(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Let Spark send small batches to Python, and drop a query's shuffle files when it ends.
 
     It would otherwise hold them until the next garbage collection, so that the disk needed by
     consecutive steps would add up.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = {_RELEASE_SHUFFLES: "true", BATCH_BYTES_SETTING: str(batch_bytes)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def stage_and_release(rows: DataFrame) -> DataFrame:
+def stage_and_release(rows: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stage ``rows`` in the shared folder, and release the shuffles behind them."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession, batch_bytes):
         return stage(rows)
 
 
 def look_up(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
     """Join to a table of one row per key: broadcast if it measures small, or else salted."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession):
         return attach(rows, Lookup(table, on, how))
