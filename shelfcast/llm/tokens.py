@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import Ragged, bounds_of, chunks, run_starts
@@ -23,6 +26,11 @@ _CHUNK_BYTES = 1 << 19
 _WORDS_PER_CALL = 256
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# How byte-level BPE splits a text, and the bytes that its vocabulary files write as themselves.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Beyond Latin, Greek, Cyrillic and common punctuation, libraries may differ by Unicode version.
+_OTHER_SCRIPTS = r"[^\x00-\u04ff\u2010-\u2027\u20ac]"
 
 
 @dataclass(frozen=True)
@@ -36,6 +44,8 @@ class Vocabulary:
     definition: str
     token_bytes: np.ndarray
     begins_word: np.ndarray
+    added: list[str]
+    ranks: dict[bytes, int] | None
 
     @staticmethod
     def load(path: str | None = None) -> Vocabulary:
@@ -57,7 +67,8 @@ class Vocabulary:
         token_bytes[list(sizes)] = list(sizes.values())
         begins_word = np.arange(256) > SPACE
         begins_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-        return Vocabulary(json.dumps(parts), token_bytes, begins_word)
+        contents, ranks = [token["content"] for token in added], _merge_ranks(parts["model"])
+        return Vocabulary(json.dumps(parts), token_bytes, begins_word, contents, ranks)
 
     @property
     def id_type(self) -> np.dtype:
@@ -65,14 +76,42 @@ class Vocabulary:
         return np.min_scalar_type(len(self.token_bytes) - 1)
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if all bytes have one and ids follow the order of merging."""
+    shifted = [byte for byte in range(256) if byte not in _PRINTABLE]
+    byte_of = {byte: byte for byte in _PRINTABLE} | dict(enumerate(shifted, 256))
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, byte_of), *merged]
+    if not ids.keys() >= set(tokens) or (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+
+
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens around."""
+    """Gives the ids that the tokenizer gives for whole texts, without special tokens around.
+
+    Where the vocabulary and the script allow, the same merges are run by the faster ``tiktoken``.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._unusual = re.compile("|".join([_OTHER_SCRIPTS, *map(re.escape, vocabulary.added)]))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary.definition)
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        ranks = self._vocabulary.ranks
+        return tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> list[int]:
+        if self._vocabulary.ranks and not self._unusual.search(text):
+            return self._by_rank.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of all texts in order, a bounded number of texts at a time."""
@@ -101,13 +140,8 @@ class Encoder:
         spaced = (padded[starts] == SPACE) & self._vocabulary.begins_word[padded[starts + 1]]
         begins_call = ~spaced | (words.sizes < 2) | (np.arange(len(words)) % _WORDS_PER_CALL == 0)
         calls = Ragged(words.values, np.append(starts[begins_call], words.bounds[-1])).to_binary()
-        encodings = (
-            encoding.ids
-            for part in chunks(calls, _CHUNK_BYTES // 8)
-            for encoding in self._tokenizer.encode_batch_fast(
-                decoded(calls[part]), add_special_tokens=False
-            )
-        )
+        parts = chunks(calls, _CHUNK_BYTES)
+        encodings = (self._ids(call) for part in parts for call in decoded(calls[part]))
         ids = np.fromiter(chain.from_iterable(encodings), self._vocabulary.id_type)
         reached = bounds_of(self._vocabulary.token_bytes[ids])
         return Ragged(ids, np.searchsorted(reached, words.bounds))

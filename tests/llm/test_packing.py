@@ -17,7 +17,7 @@ from shelfcast.llm.tokens import DEFAULT_FILE, Encoder, Vocabulary
 from tests.llm.corpus import prose, sample_rows, texts
 
 AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "\0", "'s", "'", "a"]
-AWKWARD += ["the", "é", "12", "!", "<", "<|endoftext|>", "語", "🙂"]
+AWKWARD += ["the", "é", "12", "!", "<", "<|endoftext|>", "語", "🙂", "ж", "€", "\xad", "²"]
 AWKWARD_TEXT = strategies.lists(strategies.sampled_from(AWKWARD)).map("".join)
 
 
