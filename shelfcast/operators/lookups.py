@@ -89,12 +89,15 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table of plain columns may be broadcast, by its measured size in memory."""
+    """Whether a table of plain values and lists may be broadcast, by its measured size."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for name, data_type in table.dtypes:
         if data_type == "string":
             size += or_zero(F.octet_length(name))
+        elif data_type.startswith("array"):
+            spelled = F.octet_length(F.col(name).cast("string"))
+            size += or_zero(spelled + _BYTES_PER_FIELD * F.array_size(name).cast("long"))
     return table.agg(or_zero(F.sum(size))).first()[0] <= int(limit)
 
 
