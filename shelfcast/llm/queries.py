@@ -8,12 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing, quality
+from shelfcast.llm.alignment import EditCosts
+from shelfcast.llm.conversations import repair_conversations, summarize_repairs
+from shelfcast.llm.decontamination import Search, find_contamination
 from shelfcast.llm.language import fit_language_model, identify_language
 from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.periodic_runs import RunRule, detect_runs, summarize_runs
 from shelfcast.llm.repeats import remove_repeats
-from shelfcast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, read
+from shelfcast.llm.tables import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LABELS,
+    PAGES,
+    read,
+)
 from shelfcast.llm.text import word_count
 from shelfcast.llm.top_k import exact_top_k, is_finite_vector
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -28,6 +40,12 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(fold))
 
 
+def _covered(spans: str) -> Column:
+    """The total length of spans that don't overlap."""
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, scale: int = 1024
 ) -> DataFrame:
@@ -101,9 +119,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, length: int = 50) -> D
     return remove_repeats(read(spark, data_dir, DOCUMENTS), length).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate("removed", F.lit(0), lambda total, span: total + (span["end"] - span["start"]))
-        .cast("long")
-        .alias("n_removed"),
+        _covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
@@ -136,3 +152,30 @@ def quality_verdicts(
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, rule: RunRule = RunRule()) -> DataFrame:
+    """Find the stretches in which a document repeats itself, and summarize them per document."""
+    return summarize_runs(detect_runs(read(spark, data_dir, DOCUMENTS), rule))
+
+
+def conversation_repairs(
+    spark: SparkSession, data_dir: str, costs: EditCosts = EditCosts()
+) -> DataFrame:
+    """Repair the order of roles in every conversation, and report its faults and edits."""
+    return summarize_repairs(repair_conversations(read(spark, data_dir, CONVERSATIONS), costs))
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, search: Search = Search()
+) -> DataFrame:
+    """Count each document's words that lie in a passage of a benchmark item, and those items."""
+    docs, benchmark = (read(spark, data_dir, table) for table in (DOCUMENTS, BENCHMARK))
+    return find_contamination(docs, benchmark, search).select(
+        "doc_id",
+        "n_words",
+        _covered("spans").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

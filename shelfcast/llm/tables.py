@@ -15,6 +15,8 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id bigint, toxic int")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+BENCHMARK = Table("benchmark", "item_id string, text string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
