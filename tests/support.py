@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.plans.inputs_sql import FILLED_PANEL
 from shelfcast.sources.files import Folder
 from shelfcast.spec import PanelSpec
 
@@ -83,6 +85,18 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs a piece of work starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Session settings for the length of a block."""
@@ -122,6 +136,16 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def weekly_values(data_dir: str) -> dict[tuple[int, int], np.ndarray]:
+    """Each series' units from its first value to the panel's last week, with NaN in the gaps."""
+    lists = database(data_dir).sql(
+        f"WITH {FILLED_PANEL} SELECT retailer_id, object_id, list(units_sold ORDER BY date) "
+        "FROM filled GROUP BY ALL"
+    )
+    series = {tuple(key): np.array(values, float) for *key, values in sorted(lists.fetchall())}
+    return {key: own[np.isfinite(own).cumsum() > 0] for key, own in series.items()}
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
