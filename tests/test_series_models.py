@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.additive import TrendSeasonHoliday
 from shelfcast.models.arima import Arima, forecast_auto_arima, kpss_statistic
-from shelfcast.models.arma_fit import fit_and_forecast
 from shelfcast.models.autoregression import DifferencedAutoregression
 from shelfcast.models.baselines import (
     ExponentialSmoothing,
@@ -15,7 +14,9 @@ from shelfcast.models.baselines import (
     SeasonalNaive,
     baselines,
 )
+from shelfcast.models.batches import side_by_side
 from shelfcast.models.custom import DatedPythonModel, PythonModel, SameMonth
+from shelfcast.models.kalman import coefficients, kalman_filter, maximize_likelihood
 from shelfcast.models.series import forecast_series
 from shelfcast.models.smoothing import HoltWinters
 from shelfcast.operators.splits import hold_out_periods
@@ -147,22 +148,58 @@ def test_the_additive_model_solves_its_ridge_problem(spark, dirty_dir):
         np.testing.assert_allclose(forecast.prediction, expected, atol=1e-7)
 
 
+@pytest.mark.parametrize("d", [0, 1, 2])
+def test_the_kalman_filter_equals_a_dense_gaussian_across_gaps(d):
+    phi, theta, length = [0.5, 0.3], [0.4, -0.2], 60
+    values = np.random.default_rng(d).normal(size=length).cumsum()
+    values[[2, 7, *range(20, 31), 57, 58, 59]] = np.nan
+    expected, errors = kalman_filter(values[:, None], np.c_[phi], np.c_[theta], d)
+
+    responses = [0, 1]
+    for lag in range(1, 600):
+        responses.append(phi @ np.array(responses[:-3:-1]) + [*theta, 0][min(lag - 1, 2)])
+    covariances = np.correlate(responses, responses, "full")[len(responses) - 1 :]
+    summing = np.linalg.matrix_power(np.tri(length), d)
+    dense = summing @ covariances[abs(np.subtract.outer(*[np.arange(length)] * 2))] @ summing.T
+    # Taking out the polynomial through the first d values leaves what the start doesn't affect.
+    powers = np.vander(np.arange(length), d)
+    contrasts = np.eye(length) - powers @ np.linalg.solve(powers[:d], np.eye(length)[:d])
+    dense, free = contrasts @ dense @ contrasts.T, contrasts @ np.nan_to_num(values)
+    known = np.flatnonzero(np.isfinite(values))[d:]
+    n, solved = len(known), np.linalg.solve(dense[np.ix_(known, known)], free[known])
+    variance = free[known] @ solved / n
+    log_likelihood = -(np.linalg.slogdet(2 * np.pi * variance * dense[np.ix_(known, known)])[1] + n) / 2
+
+    filtered = -n / 2 * np.log(2 * np.pi * np.e * np.square(errors).sum() / n)
+    assert filtered == pytest.approx(log_likelihood, rel=1e-6)
+    assert expected[57:, 0] == pytest.approx(dense[57:, known] @ solved - free[57:], abs=1e-5)
+
+
 def test_arma_fit_is_as_good_as_a_grid_search_whatever_shares_its_batch():
-    values = simulate_arma(0.6, 0.4, 150, seed=4)
-    phi, theta = np.meshgrid(*[np.linspace(-0.95, 0.95, 191)] * 2)
-    errors, squares = np.zeros_like(phi), np.zeros_like(phi)
-    for previous, value in zip([0, *values], values):
-        errors = value - phi * previous - theta * errors
-        squares += errors**2
-    best = np.unravel_index(squares.argmin(), squares.shape)
-    first_step = phi[best] * values[-1] + theta[best] * errors[best]
-
-    batch = [np.zeros(3), values, simulate_arma(-0.5, 0, 400, seed=5), np.array([])]
-    fitted, forecast, converged = fit_and_forecast(batch, 1, 1, 2, Arima.patience)
+    values = np.append(simulate_arma(0.6, 0.4, 150, seed=4), [np.nan] * 2)
+    phi, theta = np.reshape(np.meshgrid(*[np.linspace(-0.95, 0.95, 191)] * 2), (2, 1, -1))
+    ahead, errors = kalman_filter(np.tile(values[:, None], phi.size), phi, theta, 0)
+    squares = np.square(errors).sum(axis=0)
+
+    batch = side_by_side([np.zeros(3), values, simulate_arma(-0.5, 0, 400, seed=5), np.array([])])
+    points, converged = maximize_likelihood(batch, np.ones((2, 4), bool), 1, 0, Arima.patience)
+    forecast, errors = kalman_filter(batch, *coefficients(points, 1), 0)
     assert converged.all()
-    assert squares.min() * 0.999 < fitted[1] <= squares.min()
-    assert forecast[1] == pytest.approx([first_step, phi[best] * first_step], abs=0.03)
-    assert not forecast[[0, 3]].any()
+    assert squares.min() * 0.999 < np.square(errors[:, 1]).sum() <= squares.min()
+    assert forecast[150:152, 1] == pytest.approx(ahead[150:, squares.argmin()], abs=0.03)
+    assert not forecast[:, [0, 3]].any()
+
+
+def test_arima_keeps_the_phase_of_a_yearly_series_with_gaps(spark):
+    weeks = np.arange(221)
+    truth = 200 + 0.2 * weeks + 50 * np.sin(2 * np.pi * weeks / 52) + 15 * np.cos(6 * np.pi * weeks / 52)
+    values = list(truth[:208] + simulate_arma(0.4, 0, 208, seed=8))
+    values[30:47], values[120:129], values[203:] = [...] * 17, [None] * 9, [None] * 5
+    series = {"gapped": values, "line": [10, 20, ..., 40, 50, 60, None, None, 90, 100, 110, 120, 130]}
+    found = forecast_auto_arima(weekly(spark, series), SPEC, 13).toPandas().sort_values("step")
+    gapped, line = (found[found.series == name] for name in series)
+    assert gapped.prediction.tolist() == pytest.approx(truth[208:], abs=3) and gapped.harmonics.min() >= 3
+    assert line.prediction.tolist() == pytest.approx(10 * (weeks[208:] + 1))
 
 
 def test_kpss_statistic_matches_its_definition():
