@@ -48,6 +48,16 @@ def mean(values: Column) -> Column:
     return F.try_divide(total(values), F.size(values))
 
 
+def median_of_sorted(values: Column) -> Column:
+    """The middle element of a sorted array, or the mean of the two; null if there are none."""
+
+    def middle(own: Column) -> Column:
+        lower, upper = (F.get(own, F.shiftright(F.size(own) - k, 1)) for k in (1, 0))
+        return (lower + upper) / 2
+
+    return using(values, middle)
+
+
 def deviations(values: Column) -> Column:
     """Each element minus the mean."""
     means = F.array_repeat(mean(values), F.size(values))
