@@ -17,6 +17,7 @@ from shelfcast.functions.numeric import padded_ratio, present
 from shelfcast.operators.lookups import Lookup, attach, group_statistics
 from shelfcast.operators.panel import fill_gaps, first_date, last_date
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.series_table import bucket_count, stage_by_series
 from shelfcast.spec import WEEKLY, PanelSpec
 
 # Each rolling statistic as a window aggregate, and as the same function of an array.
@@ -271,22 +272,24 @@ def build_features(
     """Fill the gaps of a panel and add all features.
 
     ``compare`` names the retailer and item columns for ``comparisons``, and ``hierarchy`` the
-    levels for ``hierarchy_means``; levels that the panel lacks are skipped. Those features are
-    null in a gap, so they come from a narrow copy of the unfilled panel. The full rows then take
-    one shuffle by series, which the fill and all windows share.
+    levels for ``hierarchy_means``; levels that the panel lacks are skipped.
+
+    The panel is computed once, and stored by series. The group statistics read only the columns
+    they need from that copy. Their features are null in a gap, so they are attached before the
+    fill. Unless a lookup is too large to broadcast, neither that nor any window shuffles a row.
     """
     levels = [level for level in hierarchy if level in panel.columns]
     across = comparisons(spec, *compare) if compare else []
-    across += hierarchy_means(spec, levels)
-    rows = narrow = panel
-    if across:
-        needed = dict.fromkeys([*spec.row_key, spec.target, *(compare or ()), *levels])
-        follows = F.lag(spec.period).over(spec.timeline) == spec.period - 1
-        previous = F.when(follows, F.lag(spec.value).over(spec.timeline))
-        narrow = stage(panel.select(*needed, previous.alias("lag_1")))
-        rows = panel.join(_group_features(narrow, spec.row_key, across), spec.row_key, "left")
-    span = first_date(narrow, spec.date), last_date(narrow, spec.date)
-    features = add_series_features(fill_gaps(rows, spec, span=span), spec, history, origin=span[0])
+    across += hierarchy_means(spec, levels, previous="_previous")
+    buckets = bucket_count(panel)
+    follows = F.lag(spec.period).over(spec.timeline) == spec.period - 1
+    previous = {"_previous": F.when(follows, F.lag(spec.value).over(spec.timeline))}
+    together = panel.repartition(buckets, *spec.keys).withColumns(previous if levels else {})
+    stored = stage_by_series(together, spec, buckets)
+    dates = stored.agg(F.min(spec.date), F.max(spec.date)).first()
+    first, last = (F.lit(date).cast("date") for date in dates)
+    rows = fill_gaps(_group_features(stored, panel.columns, across), spec, span=(first, last))
+    features = add_series_features(rows, spec, history, origin=first)
     return features.select(
         *panel.columns, *CALENDAR_PARTS, *history.names, *(feature.name for feature in across)
     )

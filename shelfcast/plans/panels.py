@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators import panel, splits
+from shelfcast.operators.features import add_lag_features
 from shelfcast.plans.inputs import (
     CATEGORY_DAYS,
     DEMAND,
@@ -25,10 +27,12 @@ from shelfcast.plans.inputs import (
 )
 from shelfcast.sources.feeds import read_unified
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.series_table import bucket_count, read_by_series, store_by_series
 from shelfcast.sources.tables import PRODUCT_FEED
 from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import DAILY, SUNDAY, PanelSpec, Weekly
 
+SERIES_TABLE = "weekly_panel_by_series"
 # What a description of the weekly panel counts the distinct values of.
 COVERAGE = {
     "n_dates": [DEMAND.date],
@@ -52,6 +56,49 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_weekly_panel(
+    spark: SparkSession, data_dir: str, output_dir: str, table: str = SERIES_TABLE, buckets: int = 0
+) -> DataFrame:
+    """Keep the gap-free weekly panel as a named table, arranged by series and sorted by date.
+
+    It replaces any earlier table of that name. The number of ``buckets`` is also that of the tasks
+    of every job that builds on the table; with 0 it follows from the size of the input.
+    """
+    weeks = weekly_panel(spark, data_dir)
+    buckets, path = buckets or bucket_count(weeks), _table_path(spark, output_dir, table)
+    filled = panel.fill_gaps(weeks.repartition(buckets, *DEMAND.keys), DEMAND)
+    store_by_series(filled.fillna({"n_rows": 0}), DEMAND, table, path, buckets)
+    return read_by_series(spark, table)
+
+
+def stored_panel_lags(
+    spark: SparkSession,
+    output_dir: str,
+    table: str = SERIES_TABLE,
+    lags: Sequence[int] = DEMAND.grain.lags,
+) -> DataFrame:
+    """Add lags to the table that ``store_weekly_panel`` keeps, without shuffling a row."""
+    stored = read_by_series(spark, table, _table_path(spark, output_dir, table))
+    return add_lag_features(stored, DEMAND, lags)
+
+
+def panel_stored_by_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = SERIES_TABLE,
+    buckets: int = 0,
+) -> DataFrame:
+    """Run ``store_weekly_panel`` and then ``stored_panel_lags``, which share only the table."""
+    root = Workspace(spark, output_dir).root
+    store_weekly_panel(spark, data_dir, root, table, buckets)
+    return stored_panel_lags(spark, root, table)
+
+
+def _table_path(spark: SparkSession, output_dir: str, table: str) -> str:
+    return Workspace(spark, output_dir).path(f"processed/by_series/{table}")
+
+
 def feeds_to_weekly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,22 @@
 """The results of the panel jobs, in DuckDB SQL."""
 
-from shelfcast.plans.inputs_sql import CATEGORY_DAYS, DEMAND_PANEL, UNIFIED_SALES
+from shelfcast.plans.inputs_sql import (
+    CATEGORY_DAYS,
+    DEMAND_PANEL,
+    FILLED_PANEL,
+    TIMELINE,
+    UNIFIED_SALES,
+    WEEKLY_LAGS,
+)
 
 WEEKLY_PANEL = f"WITH {DEMAND_PANEL} SELECT * FROM panel"
 
+PANEL_STORED_BY_SERIES = f"""
+WITH {FILLED_PANEL},
+counts AS (SELECT retailer_id, object_id, date, n_rows FROM panel)
+SELECT filled.*, coalesce(n_rows, 0) AS n_rows, {WEEKLY_LAGS}
+FROM filled LEFT JOIN counts USING (retailer_id, object_id, date) {TIMELINE}"""
+
 FEEDS_TO_WEEKLY_PANEL = f"""
 WITH {UNIFIED_SALES}
 SELECT retailer, coalesce(product, category) AS item, date_trunc('week', date)::DATE AS date,

@@ -21,6 +21,11 @@ class Folder:
         self._system = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    @property
+    def qualified(self) -> str:
+        """The folder's full URI, which means the same in any working directory."""
+        return self._system.makeQualified(self._path(self.uri)).toString()
+
     def child(self, name: str) -> str:
         """The URI of an entry of this folder."""
         return posixpath.join(self.uri, name)
