@@ -52,19 +52,27 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of every lookup to ``rows``. The lookup tables are computed right away."""
 
     def prepare(lookup: Lookup) -> tuple[Lookup, DataFrame | None]:
-        table = stage(lookup.table)
-        return replace(lookup, table=table), None if is_small(table) else hot_keys(rows, lookup.on)
+        staged = replace(lookup, table=stage(lookup.table))
+        return staged, measure(rows, staged)
 
     joined = rows
     for lookup, hot in run_together(rows.sparkSession, prepare, lookups):
-        if hot is None:
-            small = F.broadcast(lookup.table)
-            joined = join_on(joined, small, lookup.on, lookup.how, lookup.nulls_match)
-        else:
-            joined = _salted_join(joined, lookup, hot)
+        joined = join_measured(joined, lookup, hot)
     return joined
 
 
+def measure(rows: DataFrame, lookup: Lookup) -> DataFrame | None:
+    """None if the lookup is small enough to broadcast, or else the keys that ``rows`` must salt."""
+    return None if is_small(lookup.table) else hot_keys(rows, lookup.on)
+
+
+def join_measured(rows: DataFrame, lookup: Lookup, hot: DataFrame | None) -> DataFrame:
+    """Join as ``measure`` decided, for this lookup or for one with the same keys and size."""
+    if hot is None:
+        return join_on(rows, F.broadcast(lookup.table), lookup.on, lookup.how, lookup.nulls_match)
+    return _salted_join(rows, lookup, hot)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

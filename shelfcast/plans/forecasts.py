@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero, present
@@ -18,10 +21,14 @@ from shelfcast.models.custom import (
     PythonModel,
     SameMonth,
 )
+from shelfcast.models.fitted_smoothing import FittedSmoothing, forecast_with_weights
 from shelfcast.models.series import SeriesModel, forecast_series
 from shelfcast.models.smoothing import HoltWinters, tune_alpha
+from shelfcast.operators.archive import RUN, ForecastArchive
 from shelfcast.operators.panel import finished_periods, resample
+from shelfcast.operators.reconciliation import PATIENCE, SERIES, TOLERANCE, reconcile
 from shelfcast.operators.reshape import by_level
+from shelfcast.operators.scoring import MODEL, accuracy_by
 from shelfcast.operators.splits import quantile_cutoff, split_at
 from shelfcast.plans.inputs import (
     CATEGORY_DAYS,
@@ -39,6 +46,18 @@ from shelfcast.sources.tables import HOLIDAY_CALENDAR
 from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import DAILY, MONTHLY, PanelSpec
 
+ARCHIVE = "forecasts/archive"
+RUN_DATES = ("2024-10-01", "2024-10-29", "2024-11-26", "2024-12-24")
+# The levels by which series can be grouped besides the total, with the columns that name a group.
+LEVEL_COLUMNS = {
+    "retailer": "retailer_id",
+    "object": "object_id",
+    "category": "category",
+    "region": "sales_region",
+    "brand": "brand",
+    "channel": "channel",
+}
+
 
 def forecast_series_baselines(
     spark: SparkSession,
@@ -103,6 +122,91 @@ def multi_level_forecast(
     return Workspace(spark, output_dir).write(forecasts, "forecasts/multi_level")
 
 
+def reconciled_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    levels: Sequence[str] = ("total", "retailer", "object", "category", "region"),
+    horizon: int = HORIZON,
+    tolerance: float = TOLERANCE,
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """Store baseline forecasts of all series and of their groups that add up at every level.
+
+    Each group is first forecast from its own weekly sums. All forecasts are then moved as little as
+    possible, to within ``tolerance``; the job fails if ``patience`` steps don't get that close. A
+    series belongs to its greatest category, region, brand and channel, or else to ``(none)``.
+    """
+    if not levels or not set(levels) <= {"total", *LEVEL_COLUMNS}:
+        raise ValueError(f"levels must be among total, {', '.join(LEVEL_COLUMNS)}, got {levels}")
+
+    def group(level: str) -> Column:
+        if level == "total":
+            return F.lit("all")
+        greatest = F.max(LEVEL_COLUMNS[level]).over(DEMAND.series)
+        return F.coalesce(greatest.cast("string"), F.lit("(none)"))
+
+    members = {SERIES: F.concat_ws("/", *DEMAND.keys)} | {level: group(level) for level in levels}
+    labels = {LEVEL_COLUMNS.get(level) for level in levels} - {None, *DEMAND.keys}
+    spec = PanelSpec(("level", "member"), DEMAND.target)
+    weeks = stage(
+        demand_panel(spark, data_dir, *sorted(labels)).select(
+            *(member.alias(level) for level, member in members.items()), spec.date, spec.target
+        )
+    )
+    sums = by_level(weeks, {level: F.col(level) for level in members}, [spec.date, spec.target])
+    base = forecast_series(resample(sums, spec), spec, baselines(), horizon)
+    coherent = reconcile(
+        base.withColumnRenamed("prediction", "base_prediction"),
+        weeks.select(*members).distinct(),
+        [MODEL, "step"],
+        tolerance,
+        patience,
+    )
+    return Workspace(spark, output_dir).write(coherent, "forecasts/reconciled")
+
+
+def issue_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_date: datetime.date | str,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Archive baseline forecasts from the reports that had been loaded by ``run_date``.
+
+    A run that is in the archive stays as it was issued, so this is safe to repeat after a stop.
+    """
+    day = datetime.date.fromisoformat(str(run_date))
+    known = resample(demand_reports(spark, data_dir).where(F.col("load_date") <= day), DEMAND)
+    archive = ForecastArchive(spark, Workspace(spark, output_dir).path(ARCHIVE))
+    return archive.issue(day, forecast_series(known, DEMAND, baselines(), horizon))
+
+
+def score_issued_forecasts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Set every archived forecast beside its revision and its actual, and report on each run."""
+    workspace = Workspace(spark, output_dir)
+    archive = ForecastArchive(spark, workspace.path(ARCHIVE))
+    outcomes = archive.with_outcomes(demand_panel(spark, data_dir), DEMAND)
+    pairs = workspace.write(outcomes, "diagnostics/archive_outcomes")
+    workspace.write(accuracy_by(pairs, [RUN, MODEL]), "reports/archive_accuracy")
+    return pairs
+
+
+def forecast_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dates: Sequence[datetime.date | str] = RUN_DATES,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Run ``issue_forecasts`` for one date after the other, and then ``score_issued_forecasts``."""
+    root = Workspace(spark, output_dir).root
+    for run_date in run_dates:
+        issue_forecasts(spark, data_dir, root, run_date, horizon)
+    return score_issued_forecasts(spark, data_dir, root)
+
+
 def total_demand_baselines(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> DataFrame:
     """Set the benchmark: forecast total weekly demand from the earliest ``fraction`` of the rows.
 
@@ -161,6 +265,20 @@ def forecast_holt_winters(
     return _forecast_with(model, demand_panel(spark, data_dir), horizon)
 
 
+def forecast_fitted_ets(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON,
+    season_length: int = FittedSmoothing.season_length,
+) -> DataFrame:
+    """Forecast every series by exponential smoothing with weights fitted to that series.
+
+    AICc decides whether it gets a damped trend and a yearly season.
+    """
+    weeks = demand_panel(spark, data_dir)
+    return forecast_with_weights(weeks, DEMAND, horizon, FittedSmoothing(season_length))
+
+
 def _forecast_with(model: SeriesModel, weeks: DataFrame, horizon: int) -> DataFrame:
     return forecast_series(weeks, DEMAND, [model], horizon).drop("model_name")
 
@@ -173,11 +291,19 @@ def forecast_differenced_ar(
 
 
 def forecast_arima(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON, max_p: int = 2, max_q: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON,
+    max_p: int = Arima.max_p,
+    max_q: int = Arima.max_q,
+    max_harmonics: int = Arima.max_harmonics,
 ) -> DataFrame:
-    """Forecast every series with an ARIMA model whose orders are chosen for that series."""
-    weeks = demand_panel(spark, data_dir)
-    return forecast_auto_arima(weeks, DEMAND, horizon, Arima(max_p=max_p, max_q=max_q))
+    """Forecast every series with an ARIMA model whose orders and season are chosen for it.
+
+    Weeks without sales figures stay gaps, so they shift neither the season nor the forecast.
+    """
+    model = Arima(max_p=max_p, max_q=max_q, max_harmonics=max_harmonics)
+    return forecast_auto_arima(demand_panel(spark, data_dir), DEMAND, horizon, model)
 
 
 def holiday_model(spark: SparkSession, data_dir: str) -> TrendSeasonHoliday:

@@ -21,6 +21,31 @@ histories AS (
 ), {BASELINE_FORECASTS}
 SELECT retailer_id, object_id, model_name, step, {_FORECAST_WEEK}, prediction FROM forecasts"""
 
+FORECAST_ARCHIVE = f"""
+WITH {DEMAND_PANEL},
+runs AS (SELECT DATE '2024-10-01' + 28 * unnest([0, 1, 2, 3]) AS run_date),
+known AS (
+    SELECT run_date, retailer_id, object_id, date_trunc('week', week_date)::DATE AS date,
+           sum(units_sold) AS units_sold
+    FROM weekly_demand JOIN runs ON load_date <= run_date
+    WHERE retailer_id IS NOT NULL AND object_id IS NOT NULL AND week_date IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+),
+histories AS (
+    SELECT run_date, retailer_id, object_id, {UNITS_IN_ORDER} AS ys, 52 AS season, 13 AS horizon,
+           max(max(date)) OVER (PARTITION BY run_date) AS origin
+    FROM known GROUP BY 1, 2, 3
+), {BASELINE_FORECASTS},
+issued AS (
+    SELECT run_date, retailer_id, object_id, model_name, step, origin + 7 * step AS date, prediction
+    FROM forecasts
+),
+earlier AS (SELECT * REPLACE (run_date + 28 AS run_date) FROM issued)
+SELECT issued.*, issued.prediction - earlier.prediction AS revision, units_sold AS actual
+FROM issued
+LEFT JOIN earlier USING (run_date, retailer_id, object_id, model_name, date)
+LEFT JOIN panel USING (retailer_id, object_id, date)"""
+
 FEEDS_TO_FORECAST = f"""
 WITH {UNIFIED_SALES},
 panel AS (

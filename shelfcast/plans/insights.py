@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import comparable, or_zero, present, safe_ratio
+from shelfcast.models import changepoints
+from shelfcast.models.stl import Stl, decompose_robustly
 from shelfcast.operators import anomalies, seasonality, trends
+from shelfcast.operators.outliers import EsdTest, find_outliers
+from shelfcast.operators.panel import resample
 from shelfcast.operators.ranking import with_rank
 from shelfcast.operators.reshape import by_level
+from shelfcast.plans.forecasts import LEVEL_COLUMNS
 from shelfcast.plans.inputs import (
     DEMAND,
     FEED_TARGETS,
     demand_panel,
+    demand_reports,
     demand_totals,
     finished_target_weeks,
     item_sales,
@@ -22,6 +28,7 @@ from shelfcast.plans.inputs import (
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.workspace import Workspace
+from shelfcast.spec import PanelSpec
 
 _WEEKLY_NAMES = {
     "n_periods": "n_weeks", "mean": "mean_units", "std": "std_units", "lag": "lag_weeks"
@@ -40,6 +47,31 @@ def top_trending_objects(spark: SparkSession, data_dir: str, count: int = 20) ->
     return trends.strongest_trends(totals, spec, count).withColumnsRenamed(_WEEKLY_NAMES)
 
 
+def trend_changepoints(
+    spark: SparkSession,
+    data_dir: str,
+    levels: Sequence[str] = ("retailer", "object"),
+    least_weeks: int = changepoints.LEAST_VALUES,
+    penalty: float = changepoints.PENALTY,
+) -> DataFrame:
+    """Find when each retailer's and each object's sales trend changed, and the slopes in between.
+
+    The yearly season is taken out of the weekly totals first, so that it isn't read as turns. A
+    greater ``penalty`` finds fewer changes.
+    """
+    if not levels or any(LEVEL_COLUMNS.get(level) not in DEMAND.keys for level in levels):
+        raise ValueError(f"levels must be among retailer and object, got {levels}")
+    spec = PanelSpec(("level", "member_id"), DEMAND.target)
+    ids = {level: F.col(LEVEL_COLUMNS[level]) for level in levels}
+    reports = demand_reports(spark, data_dir).where(present(*DEMAND.keys))
+    members = by_level(reports, ids, [spec.date, spec.target])
+    totals = resample(members.withColumn("member_id", F.col("member").cast("long")), spec)
+    parts = seasonality.decompose(stage(totals), spec)
+    adjusted = parts.withColumn(spec.target, spec.value - or_zero("seasonal"))
+    segments = changepoints.trend_segments(adjusted, spec, least_weeks, penalty)
+    return segments.withColumnsRenamed(_WEEKLY_NAMES)
+
+
 def object_volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank selling objects from most volatile to most stable."""
     totals, spec = demand_totals(spark, data_dir, "object_id")
@@ -51,6 +83,13 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.decompose(demand_panel(spark, data_dir), DEMAND)
 
 
+def robust_decomposition(
+    spark: SparkSession, data_dir: str, season_length: int = Stl.season_length
+) -> DataFrame:
+    """Split every series into a trend that reaches its ends, a season, and a remainder of spikes."""
+    return decompose_robustly(demand_panel(spark, data_dir), DEMAND, Stl(season_length))
+
+
 def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how seasonal each series is, from 0 to 1."""
     strengths = seasonality.seasonal_strength(demand_panel(spark, data_dir), DEMAND)
@@ -81,6 +120,21 @@ def series_anomalies(
     return anomalies.find_anomalies(demand_panel(spark, data_dir), DEMAND, weeks, threshold)
 
 
+def robust_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    window: int = EsdTest.window,
+    significance: float = EsdTest.significance,
+    most_share: float = EsdTest.most_share,
+) -> DataFrame:
+    """Test each series' whole history for spikes and drops, also those that mask each other.
+
+    A week is compared with the median of the ``window`` weeks on each side of it and its own.
+    """
+    test = EsdTest(window, significance, most_share)
+    return find_outliers(demand_panel(spark, data_dir), DEMAND, test)
+
+
 def anomaly_periods(
     spark: SparkSession,
     data_dir: str,
