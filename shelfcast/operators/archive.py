@@ -27,7 +27,7 @@ class ForecastArchive(StoredTable):
     @property
     def runs(self) -> list[datetime.date]:
         """The dates of the runs that issued any forecast, in order."""
-        return sorted(map(datetime.date.fromisoformat, self._holding(None)))
+        return [datetime.date.fromisoformat(part) for part in self.parts]
 
     def issue(self, run_date: datetime.date, forecasts: DataFrame) -> DataFrame:
         """Add a run's forecasts unless it has some already, and return those that are archived."""

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.lookups import Lookup, attach, join_on
+from shelfcast.operators.lookups import Lookup, join_measured, measure
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.stored_table import StoredTable
 
+# A load's digests are stored in this many parts, by their delivery.
+_BUCKETS = 16
+
 
 class Load(NamedTuple):
     """Distinct rows with how many ``times`` each is new, and the name to record them under."""
@@ -29,15 +32,16 @@ class Load(NamedTuple):
 
 
 class DeliveryLog(StoredTable):
-    """Per delivery, the digest and count of every row that was handed to a table.
+    """What has been handed to a table: a summary of each delivery, and the digests of its rows.
 
-    Entries are ``pending`` until that table has recorded their load. Those of a run that stopped
-    in between are new again, so no row is lost or counted twice.
+    Loads are numbered, and each has parts of its own. The table records the number of the last one
+    that it took. Parts with a higher number stem from a run that stopped in between, and are
+    replaced, so no row is lost or counted twice.
     """
 
     @property
     def part(self) -> Column:
-        return F.col("state")
+        return F.col("part")
 
     def next_load(
         self, rows: DataFrame, delivery: Sequence[str], table: StoredTable
@@ -45,42 +49,57 @@ class DeliveryLog(StoredTable):
         """The rows that ``table`` still lacks, or None if it is up to date.
 
         A delivery is the rows with equal ``delivery`` columns, nulls included, and may grow after
-        it was loaded. Only deliveries whose count or checksum has changed are compared row by row.
-        Rows are never taken back: a loaded one may leave the source, and stays in the table.
+        it was loaded. One that is new or unchanged is told by the summary alone; digests are read
+        only for one that has grown. Rows are never taken back, so ``rows`` may leave out any
+        delivery that is known to be loaded, and then costs only what it brings.
         """
-        fields = (part for name in rows.columns for part in (F.col(name), F.isnull(name)))
-        offered = rows.withColumns({"digest": F.xxhash64(*fields), "times": F.lit(1)})
-        entry = [*delivery, "digest"]
-        confirmed = ["pending"] if table.has_load(self._load_name) else []
-        if self.exists:
-            loaded = self.read(["loaded", *confirmed])
-            differing = _changed_deliveries(offered, loaded, delivery)
-            changed = Lookup(differing, delivery, "inner", nulls_match=True)
-            before = attach(loaded, changed).groupBy(*entry).agg(F.sum("times").alias("_before"))
-            new = join_on(_counted(attach(offered, changed)), before, entry, "left", True)
-            new = new.withColumn("times", F.col("times") - or_zero("_before")).drop("_before")
-        else:
-            new = _counted(offered)
+        last = table.last_load or "0"
+        if table.exists and not (self.exists and last.isdigit()):
+            raise ValueError("the table wasn't filled through this log; build it anew")
+        digests = {"delivery": _digest(delivery), "digest": _digest(rows.columns)}
+        offered, name = rows.withColumns(digests | {"times": F.lit(1)}), str(int(last) + 1)
+        summary = self.read([f"{last}-summary"]) if table.exists else None
+        new = _counted(offered) if summary is None else self._beyond(offered, summary)
         new = stage(new.where(F.col("times") > 0))
         if table.exists and new.isEmpty():
             return None
-        entries = new.select(*entry, "times", F.lit("pending").alias("state"))
-        if confirmed:
-            entries = entries.unionByName(self.read(confirmed).withColumn("state", F.lit("loaded")))
-        self.replace(["pending"], entries)
-        return Load(self._load_name, new.drop("digest"))
 
-    @property
-    def _load_name(self) -> str:
-        """Names the pending entries by the folder that holds them, which no other load shares."""
-        return "".join(self._holding(["pending"]).get("pending", ["no rows"]))
+        holder = F.format_string(f"{name}-%s", F.pmod("delivery", F.lit(_BUCKETS)))
+        summed = _summed(new).withColumn("holder", holder)
+        summed = summed if summary is None else summed.unionByName(summary.select(*summed.columns))
+        entries = new.select("delivery", "digest", "times", holder.alias("part")).unionByName(
+            summed.withColumn("part", F.lit(f"{name}-summary")), allowMissingColumns=True
+        )
+        abandoned = [part for part in self.parts if part.startswith(f"{name}-")]
+        self.replace([f"{int(last) - 1}-summary", *abandoned], entries)
+        return Load(name, new.drop(*digests))
+
+    def _beyond(self, offered: DataFrame, summary: DataFrame) -> DataFrame:
+        """The rows of new and changed deliveries, with how many more ``times`` they now occur."""
+        sums = [F.sum(name).alias(f"loaded_{name}") for name in ("times", "checksum")]
+        loaded = summary.groupBy("delivery").agg(*sums, F.collect_set("holder").alias("holders"))
+        unchanged = F.expr("times <=> loaded_times AND checksum <=> loaded_checksum")
+        changed = stage(_summed(offered).join(loaded, "delivery", "left").where(~unchanged))
+        wanted = Lookup(changed.select("delivery"), ["delivery"], "inner")
+        hot = measure(offered, wanted)
+        new = _counted(join_measured(offered, wanted, hot))
+        holders = [part for (part,) in changed.select(F.explode("holders")).distinct().collect()]
+        if not holders:
+            return new
+        known = join_measured(self.read(holders).select("delivery", "digest", "times"), wanted, hot)
+        before = known.groupBy("digest").agg(F.sum("times").alias("before")).hint("merge")
+        more = F.col("times") - or_zero("before")
+        return new.join(before, "digest", "left").withColumn("times", more).select(*new.columns)
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
 
 
 def _counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("times").columns).agg(F.count("*").alias("times"))
 
 
-def _changed_deliveries(offered: DataFrame, loaded: DataFrame, by: Sequence[str]) -> DataFrame:
+def _summed(rows: DataFrame) -> DataFrame:
     checksum = F.sum(F.col("digest").cast("decimal(19,0)") * F.col("times")).alias("checksum")
-    now, then = (s.groupBy(*by).agg(F.sum("times").alias("n"), checksum) for s in (offered, loaded))
-    return stage(join_on(now, then, now.columns, "left_anti", nulls_match=True).select(*by))
+    return rows.groupBy("delivery").agg(F.sum("times").alias("times"), checksum)

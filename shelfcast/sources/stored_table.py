@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import all_of
 from shelfcast.sources.files import Folder
 from shelfcast.sources.key_rule import KeyRule
 
@@ -25,6 +26,7 @@ FOLDERS_PER_MERGE = 8
 # How many of its latest versions a table keeps readable while a run goes on updating it.
 VERSIONS_KEPT = 10
 _SHORTEST_MONTH = 28
+_KEYS_TO_FILTER_BY = 2000
 
 
 def month_label(date: Column | str) -> Column:
@@ -100,9 +102,19 @@ class StoredTable:
         """Whether anything, even no rows, has been stored yet."""
         return self.version > 0
 
+    @property
+    def parts(self) -> list[str]:
+        """The sorted labels of the parts that hold rows."""
+        return sorted(part for part, names in self._version.folders_by_part.items() if names)
+
+    @property
+    def last_load(self) -> str | None:
+        """The name of the latest update that had one."""
+        return self._version.last_load
+
     def has_load(self, load: str | None) -> bool:
         """Whether this is the latest named update. No earlier one can come again after a stop."""
-        return load is not None and load == self._version.last_load
+        return load is not None and load == self.last_load
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows of ``parts``, or of all parts."""
@@ -118,10 +130,20 @@ class StoredTable:
         return self._combined(self._scan(self._holding(parts)))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` in the bucket columns, from their buckets."""
-        buckets = [label for (label,) in wanted.select(self.part).distinct().collect()]
-        stored, by = self._scan(self._holding(buckets)), self.rule.bucket_columns
-        return self._combined(stored.join(wanted.select(*by).distinct(), by, "left_semi"))
+        """The current rows that match ``wanted`` in the bucket columns, from their buckets.
+
+        Files are sorted by those columns, so a scan for a few keys skips most of a bucket too.
+        """
+        by = self.rule.bucket_columns
+        keys = wanted.select(*by).distinct()
+        few = keys.select(*by, self.part).take(_KEYS_TO_FILTER_BY + 1)
+        if len(few) > _KEYS_TO_FILTER_BY:
+            buckets = [label for (label,) in keys.select(self.part).distinct().collect()]
+            stored = self._scan(self._holding(buckets))
+        else:
+            listed = all_of(F.col(name).isin({row[name] for row in few}) for name in by)
+            stored = self._scan(self._holding({row[-1] for row in few})).where(listed)
+        return self._combined(stored.join(keys, by, "left_semi"))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows``, unless they are the ``load`` that was added last."""
@@ -182,6 +204,8 @@ class StoredTable:
         labelled = rows.withColumn("_part", self.part).hint("rebalance", "_part")
         if kept is not None:
             labelled = labelled.unionByName(kept.withColumn("_part", self.part))
+        if self.rule:
+            labelled = labelled.sortWithinPartitions("_part", *self.rule.bucket_columns)
         labelled.write.partitionBy("_part").parquet(self._folder.child(folder))
 
         folders = {

@@ -82,11 +82,19 @@ def _weekly_units(reports: DataFrame) -> DataFrame:
 
 
 def stream_smoothed_levels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    buckets: int = KeyRule.buckets,
 ) -> DataFrame:
-    """Keep every series' flat forecasts current as weekly reports and late corrections arrive."""
+    """Keep every series' flat forecasts current as weekly reports and late corrections arrive.
+
+    A batch reads the history of its own series only. The first run fixes the number of ``buckets``
+    in which the series are stored; more of them suit small batches over a long history.
+    """
     workspace = Workspace(spark, output_dir)
-    by_series = KeyRule(DEMAND.row_key, bucket_by=DEMAND.keys)
+    by_series = KeyRule(DEMAND.row_key, bucket_by=DEMAND.keys, buckets=buckets)
     weeks = workspace.table("streams/levels_panel", rule=by_series)
     levels = workspace.table("forecasts/current_levels", rule=KeyRule(DEMAND.keys, ["revision"]))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import merge
+from shelfcast.operators.deliveries import DeliveryLog
 from shelfcast.operators.features import add_lag_features
 from shelfcast.operators.panel import fill_gaps, resample
 from shelfcast.plans import incremental, incremental_sql
@@ -19,6 +20,7 @@ from tests.support import (
     column,
     frame,
     monday,
+    physical_plan,
     stop_before_publishing,
     tuples,
     weekly,
@@ -136,6 +138,40 @@ def test_rows_that_join_a_loaded_delivery_are_taken_in_once(spark, tmp_path):
     assert update([*first, *later, first[0]]).version == update(later).version == table.version
 
 
+def test_digests_are_read_only_for_a_delivery_that_has_grown(spark, table, tmp_path, monkeypatch):
+    log, read, digests = DeliveryLog(spark, str(tmp_path / "log")), DeliveryLog.read, []
+
+    def counting(self, parts):
+        digests.append(read(self, parts).where("digest IS NOT NULL").count())
+        return read(self, parts)
+
+    def take_in(rows):
+        digests.clear()
+        load = log.next_load(frame(spark, ROWS, rows), ["day"], table)
+        table.append(load.rows, load.name)
+        return [row[1:] for row in tuples(load.rows)], sum(digests)
+
+    monkeypatch.setattr(DeliveryLog, "read", counting)
+    old, new = [(JANUARY, n) for n in range(50)], [(FEBRUARY, 1), (FEBRUARY, 2)]
+    take_in(old)
+    assert take_in([*old, *new]) == ([(1, 1), (2, 1)], 0)
+    assert take_in([*old, *new, (FEBRUARY, 2), (FEBRUARY, 3)]) == ([(2, 1), (3, 1)], len(new))
+    with pytest.raises(ValueError, match="wasn't filled through this log"):
+        DeliveryLog(spark, str(tmp_path / "other")).next_load(table.read(), ["day"], table)
+
+
+def test_a_few_keys_are_read_by_a_filter_on_sorted_files(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), rule=KeyRule(["key"], buckets=1))
+    table.append(spark.range(300).selectExpr("id * 7 % 100 AS key", "1L AS n"))
+    stored = [row.key for row in spark.read.parquet(*table.folders()).collect()]
+    wanted = frame(spark, "key long", [(3,), (40,), (40,)])
+    assert stored == sorted(stored)
+    assert "In(key, [3,40])" in physical_plan(table.read_keys(wanted))
+    assert tuples(table.read_keys(wanted)) == [(3, 3), (40, 3)]
+    monkeypatch.setattr("shelfcast.sources.stored_table._KEYS_TO_FILTER_BY", 1)
+    assert tuples(table.read_keys(wanted)) == [(3, 3), (40, 3)]
+
+
 def test_files_that_arrive_in_pieces_add_up_to_a_rebuild(spark, recent_dir, tmp_path):
     feed = TRANSACTION_FEED.read(spark, recent_dir)
     for pieces in (1, 2, 3):
