@@ -1,4 +1,4 @@
-"""Cutting each series into straight segments, by pruned dynamic programming (Killick et al., 2012)."""
+"""Cutting series into straight segments by pruned dynamic programming (Killick et al., 2012)."""
 
 from __future__ import annotations
 

@@ -86,7 +86,7 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_decomposition(
     spark: SparkSession, data_dir: str, season_length: int = Stl.season_length
 ) -> DataFrame:
-    """Split every series into a trend that reaches its ends, a season, and a remainder of spikes."""
+    """Split every series into a trend that reaches its ends, a season, and the spiky remainder."""
     return decompose_robustly(demand_panel(spark, data_dir), DEMAND, Stl(season_length))
 
 

@@ -23,7 +23,8 @@ def bucket_count(rows: DataFrame) -> int:
     """A bucket per core, or more for a large table, but no more than Spark's shuffle partitions."""
     spark = rows.sparkSession
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = max(math.ceil(estimate / _SOURCE_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    by_size = math.ceil(estimate / _SOURCE_BYTES_PER_BUCKET)
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

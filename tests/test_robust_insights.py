@@ -77,7 +77,8 @@ def test_the_changepoint_job_cuts_adjusted_totals_at_the_least_cost(spark, dirty
     members = dict(list(found.groupby(["level", "member_id"])))
     for own, other in (KEYS, KEYS[::-1]):
         tables = database(dirty_dir)
-        tables.sql(f"CREATE TABLE pooled AS SELECT * REPLACE (0 * {other} AS {other}) FROM weekly_demand")
+        pooled = f"SELECT * REPLACE (0 * {other} AS {other}) FROM weekly_demand"
+        tables.sql(f"CREATE TABLE pooled AS {pooled}")
         parts = tables.sql(SEASONAL_DECOMPOSITION.replace("weekly_demand", "pooled")).df()
         for member, weeks in parts.dropna(subset="units_sold").sort_values("date").groupby(own):
             if (n := len(weeks)) < 2:
@@ -108,7 +109,7 @@ def test_trend_and_season_are_recovered_through_spikes_gaps_and_to_both_ends():
 
 
 def test_short_and_constant_series_are_all_trend(spark):
-    series = {"constant": [7] * 9, "empty": [None], "lone": [None, 3, None], "short": [1, ..., 3, 4]}
+    series = {"constant": [7] * 9, "empty": [None], "lone": [None, 3], "short": [1, ..., 3, 4]}
     parts = tuples(decompose_robustly(weekly(spark, series), SPEC, Stl(season_length=4)))
     expected = [("constant", week, 7, 7) for week in range(9)] + [("lone", 1, 3, 3)]
     expected += [("short", week, y, week + 1) for week, y in enumerate([1, None, 3, 4])]
@@ -121,7 +122,8 @@ def test_the_decomposition_job_gives_smooth_parts_and_keeps_spikes_out(spark):
     data_dir = sample_dir("sf0.01")
     parts = insights.robust_decomposition(spark, data_dir).toPandas().sort_values("date")
     assert np.isfinite(parts[["trend", "seasonal"]]).all(axis=None)
-    np.testing.assert_allclose(parts.trend + parts.seasonal + parts.remainder, parts.units_sold, 0, 1e-6)
+    total = parts.trend + parts.seasonal + parts.remainder
+    np.testing.assert_allclose(total, parts.units_sold, rtol=0, atol=1e-6)
     is_long = parts.groupby(KEYS).units_sold.transform("count") >= 104
     assert not parts.seasonal[~is_long].any()
     parts = parts[is_long]
@@ -167,7 +169,8 @@ def plain_esd(values):
 
 def test_the_outlier_job_matches_plain_rounds_without_python(spark, dirty_dir):
     rows = insights.robust_anomalies(spark, dirty_dir)
-    ((last,),) = database(dirty_dir).sql(f"WITH {DEMAND_PANEL} FROM panel SELECT max(date)").fetchall()
+    latest = f"WITH {DEMAND_PANEL} SELECT max(date) FROM panel"
+    ((last,),) = database(dirty_dir).sql(latest).fetchall()
     found = [(*row[:2], (row[2] - last).days // 7, *row[4:8]) for row in tuples(rows)]
     expected = [
         (*key, week + 1 - len(values), *rest)

@@ -168,7 +168,8 @@ def test_the_kalman_filter_equals_a_dense_gaussian_across_gaps(d):
     known = np.flatnonzero(np.isfinite(values))[d:]
     n, solved = len(known), np.linalg.solve(dense[np.ix_(known, known)], free[known])
     variance = free[known] @ solved / n
-    log_likelihood = -(np.linalg.slogdet(2 * np.pi * variance * dense[np.ix_(known, known)])[1] + n) / 2
+    _, log_volume = np.linalg.slogdet(2 * np.pi * variance * dense[np.ix_(known, known)])
+    log_likelihood = -(log_volume + n) / 2
 
     filtered = -n / 2 * np.log(2 * np.pi * np.e * np.square(errors).sum() / n)
     assert filtered == pytest.approx(log_likelihood, rel=1e-6)
@@ -192,13 +193,16 @@ def test_arma_fit_is_as_good_as_a_grid_search_whatever_shares_its_batch():
 
 def test_arima_keeps_the_phase_of_a_yearly_series_with_gaps(spark):
     weeks = np.arange(221)
-    truth = 200 + 0.2 * weeks + 50 * np.sin(2 * np.pi * weeks / 52) + 15 * np.cos(6 * np.pi * weeks / 52)
+    angles = 2 * np.pi * weeks / 52
+    truth = 200 + 0.2 * weeks + 50 * np.sin(angles) + 15 * np.cos(3 * angles)
     values = list(truth[:208] + simulate_arma(0.4, 0, 208, seed=8))
     values[30:47], values[120:129], values[203:] = [...] * 17, [None] * 9, [None] * 5
-    series = {"gapped": values, "line": [10, 20, ..., 40, 50, 60, None, None, 90, 100, 110, 120, 130]}
+    stopped = [10, 20, ..., 40, 50, 60, None, None, 90, 100, 110, 120, 130]
+    series = {"gapped": values, "line": stopped}
     found = forecast_auto_arima(weekly(spark, series), SPEC, 13).toPandas().sort_values("step")
     gapped, line = (found[found.series == name] for name in series)
-    assert gapped.prediction.tolist() == pytest.approx(truth[208:], abs=3) and gapped.harmonics.min() >= 3
+    assert gapped.prediction.tolist() == pytest.approx(truth[208:], abs=3)
+    assert gapped.harmonics.min() >= 3
     assert line.prediction.tolist() == pytest.approx(10 * (weeks[208:] + 1))
 
 
