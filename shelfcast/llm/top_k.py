@@ -1,8 +1,9 @@
 """Exact top-k search by inner product: tiled matrix products and a merge tree.
 
-Both sides may be of any size, so neither is broadcast. Queries are hashed into blocks and
-candidates into shards, each of bounded size. Every block meets every shard in one tile, which
-returns only its ``k`` best per query. Those lists are merged ``fan_in`` at a time.
+Both sides may be of any size, so neither is broadcast. Vectors are packed into as few bytes as hold
+them, queries are hashed into blocks and candidates into shards, each of bounded size. Every block
+meets every shard in one task, which multiplies them tile by tile and returns only its ``k`` best
+per query. Those lists are merged ``fan_in`` at a time.
 """
 
 from __future__ import annotations
@@ -16,17 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.llm.arrays import struct_array
+from shelfcast.llm.arrays import Ragged, struct_array
 
-_SCORES_AT_ONCE = 1 << 21
+_TILE_QUERIES, _TILE_CANDIDATES = 256, 8192
 _LARGEST = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """A block or shard holds about ``components`` vector components."""
+    """A block or shard holds at most about ``part_bytes`` of packed vectors."""
 
-    components: int = 1 << 20
+    part_bytes: int = 32 << 20
     fan_in: int = 32
 
 
@@ -40,48 +41,63 @@ def exact_top_k(
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``. Ties go to the smaller id. If both hold whole
-    numbers, scores are exact longs that stop at the type's range; otherwise they are doubles.
+    numbers, scores are exact longs, and one beyond that range is an error; otherwise they are
+    doubles.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
-    vectors are padded with zeros. Rows that share an id count once, with their greatest vector.
+    vectors are padded with zeros. Every other row counts, also one that repeats an id or a whole
+    row: each query row gets a list, and each candidate row a place in it.
     """
     if k < 1 or tiling.fan_in < 2:
         raise ValueError("k must be at least 1, and fan_in at least 2")
     types = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     kind = "long" if all(isinstance(element, IntegralType) for element in types) else "double"
-    queries, candidates = _usable(queries, kind), _usable(candidates, kind)
-    blocks, shards = _parts(queries, tiling), _parts(candidates, tiling)
-    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
+    sides = _usable(queries, kind), _usable(candidates, kind)
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    measured = (side.agg(F.count("*"), F.max(F.size("vector")), *extremes) for side in sides)
+    counts, widths, lows, highs = zip(*([value or 0 for value in own.first()] for own in measured))
+    reach, width = max(-min(lows), *highs, 1), max(*widths, 1)
+    stored = np.dtype(float) if kind == "double" else np.min_scalar_type(-min(reach + 1, 2**63))
+    # Doubles multiply small whole numbers without loss. Others need unbounded integers.
+    exact = float if kind == "double" or reach * reach * width < 2**53 else object
+
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, shards = (n * width * stored.itemsize // tiling.part_bytes + 1 for n in counts)
+    shards = max(shards, min(tasks // blocks, math.ceil(counts[1] / _TILE_CANDIDATES)))
 
     def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
 
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def search(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _search_tile(block, shard, k, exclude_own_id)
+        found = _search(block, shard, k, exclude_own_id, (stored, width), exact)
         return found.append_column("part", pa.repeat(key[1], len(found)))
 
-    left = queries.select("*", own(blocks).alias("block"), every(shards).alias("shard"))
-    right = candidates.select("*", every(blocks).alias("block"), own(shards).alias("shard"))
-    lists = (
-        left.groupBy("block", "shard")
-        .cogroup(right.groupBy("block", "shard"))
-        .applyInArrow(
-            search, f"query_id long, best array<struct<cost: {kind}, vec_id: long>>, part int"
-        )
-    )
+    left, right = (_packed(side, stored, width) for side in sides)
+    left = left.select("*", own(blocks).alias("block"), every(shards).alias("shard"))
+    right = right.select("*", every(blocks).alias("block"), own(shards).alias("shard"))
+    pair = ["block", "shard"]
+    left, right = (side.repartition(tasks, *pair).groupBy(*pair) for side in (left, right))
+    query = "query_id long, copies long, block int, place long"
+    best = f"best array<struct<cost: {kind}, vec_id: long, copies: long>>"
+    lists = left.cogroup(right).applyInArrow(search, f"{query}, {best}, part int")
     while shards > 1:
         parent = F.floor(F.col("part") / tiling.fan_in).alias("part")
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
-        lists = lists.groupBy("query_id", parent).agg(merged.alias("best"))
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+        lists = lists.groupBy("query_id", "copies", "block", "place", parent).agg(merged)
         shards = math.ceil(shards / tiling.fan_in)
-    return lists.select("query_id", F.posexplode("best")).select(
-        "query_id",
-        (F.col("pos") + 1).alias("rank"),
-        F.col("col.vec_id").alias("vec_id"),
-        (0 - F.col("col.cost")).alias("score"),
+
+    def each_copy(found: Column) -> Column:
+        return F.array_repeat(found, F.least(found["copies"], F.lit(k)).cast("int"))
+
+    ranked = F.slice(F.flatten(F.transform("best", each_copy)), 1, k)
+    per_row = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return (
+        lists.select("query_id", ranked.alias("best"), per_row)
+        .select("query_id", F.posexplode("best"))
+        .selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.cost AS score")
     )
 
 
@@ -98,56 +114,64 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    """Tasks aggregate before the shuffle, so an id that is repeated very often fills no tile."""
-    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-
-
-def _parts(rows: DataFrame, tiling: Tiling) -> int:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(math.ceil(count * (width or 1) / tiling.components), 1)
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors as the rows of a matrix."""
-    ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(ids), sizes.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
-    order = np.argsort(ids)
-    return ids[order], matrix[order]
-
-
-def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
-    """Doubles where they multiply these matrices without loss, or else unbounded integers."""
-    if left.dtype.kind == "f":
-        return np.float64
-    reach = [max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in (left, right)]
-    return np.float64 if reach[0] * reach[1] * left.shape[1] < 2**53 else object
-
-
-def _search_tile(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """Per query, its best candidates of one shard with their negated scores, best first."""
-    (query_ids, left), (ids, right) = _matrix(block), _matrix(shard)
-    width, kind = min(left.shape[1], right.shape[1]), left.dtype
-    exact = _exact_type(left, right)
-    left, right = left[:, :width].astype(exact), right[:, :width].astype(exact)
-    # One more than needed, in case the query finds itself.
-    keep = min(k + exclude_own_id, len(ids))
-    columns, costs = np.zeros((len(left), keep), np.int64), np.zeros((len(left), keep), kind)
-    step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
-    for first in range(0, len(left) if keep else 0, step):
-        rows = slice(first, first + step)
-        cost = -left[rows] @ right.T
-        if exact is object:
-            cost = np.clip(cost, -_LARGEST, _LARGEST).astype(np.int64)
-        columns[rows] = _least_columns(cost, keep)
-        costs[rows] = np.take_along_axis(cost, columns[rows], axis=1)
+def _packed(rows: DataFrame, stored: np.dtype, width: int) -> DataFrame:
+    """The distinct rows with their ``copies``, so that a much repeated one fills no part."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(vectors), width), stored)
+        matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+        return Ragged(matrix.ravel(), width * np.arange(len(vectors) + 1)).to_binary()
+
+    packed = rows.select("vec_id", pack("vector").alias("vector"))
+    return packed.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
+
+
+def _search(
+    block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool, layout: tuple, exact: type
+) -> pa.Table:
+    """Per query, its best candidates of one shard with their negated scores, best first.
+
+    A query's ``place`` in its sorted block tells it from others with its id in every shard.
+    """
+    stored, width = layout
+    order = [("vec_id", "ascending"), ("vector", "ascending")]
+    block, shard = block.sort_by(order), shard.sort_by(order)
+    left, right = (
+        Ragged.from_binary(side["vector"].combine_chunks(), stored).values.reshape(-1, width)
+        for side in (block, shard)
+    )
+    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+    columns = np.zeros((len(left), min(k, len(ids))), np.int64)
+    costs = np.zeros(columns.shape, exact)
+    for first in range(0, len(right), _TILE_CANDIDATES):
+        tile = np.arange(first, min(first + _TILE_CANDIDATES, len(right)))
+        vectors, known, keep = -right[tile].astype(exact).T, min(k, first), min(k, tile[-1] + 1)
+        for rows in (slice(n, n + _TILE_QUERIES) for n in range(0, len(left), _TILE_QUERIES)):
+            cost = left[rows].astype(exact) @ vectors
+            if exclude_own_id:
+                cost[query_ids[rows, None] == ids[tile]] = math.inf
+            chosen = _least_columns(cost, min(k, len(tile)))
+            # Earlier tiles have the smaller ids, so they stand on the left.
+            cost = np.hstack([costs[rows, :known], np.take_along_axis(cost, chosen, axis=1)])
+            places = np.hstack([columns[rows, :known], tile[chosen]])
+            chosen = _least_columns(cost, keep)
+            costs[rows, :keep] = np.take_along_axis(cost, chosen, axis=1)
+            columns[rows, :keep] = np.take_along_axis(places, chosen, axis=1)
+
     wanted = (ids[columns] != query_ids[:, None]) | (not exclude_own_id)
-    wanted &= wanted.cumsum(axis=1) <= k
+    costs, columns = costs[wanted], columns[wanted]
+    if exact is object and any(abs(cost) > _LARGEST for cost in costs):
+        raise OverflowError("a score is beyond the range of a long; pass the vectors as doubles")
+    best = struct_array(
+        cost=costs.astype(float if stored.kind == "f" else np.int64),
+        vec_id=ids[columns],
+        copies=shard["copies"].to_numpy()[columns],
+    )
     offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-    best = struct_array(cost=costs[wanted], vec_id=ids[columns][wanted])
-    return pa.table({"query_id": query_ids, "best": pa.ListArray.from_arrays(offsets, best)})
+    found = {"place": np.arange(len(block)), "best": pa.ListArray.from_arrays(offsets, best)}
+    query = {"query_id": query_ids, "copies": block["copies"], "block": block["block"]}
+    return pa.table(query | found)
 
 
 def _least_columns(cost: np.ndarray, count: int) -> np.ndarray:
