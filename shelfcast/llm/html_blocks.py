@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from string import digits
 
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+
 # HTML elements: those without content, those whose content isn't page text, and block-level ones.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -38,6 +40,13 @@ _FURNITURE_WORDS = frozenset(
     related replies reply respond search share sharing side sidebar signup social sponsor sponsored
     subscribe tags toolbar topbar widget""".split()
 )
+# Words that say where or how something is laid out, and nothing about its subject.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons col column container
+    content form global group icons inner item items left link links list main outer page panel post
+    posts primary reader right row secondary section site slot stories text thread top unit user
+    wrap wrapper""".split()
+)
 # Class names such as "has-sidebar" or "tag-cookies" describe an element without naming its kind.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:tag|category)-")
 _WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -46,7 +55,12 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. It holds the page's blocks from ``first`` up to ``end``."""
+    """A block-level element. It holds the page's blocks from ``first`` up to ``end``.
+
+    ``is_furniture`` goes by its tag. It ``is_named`` as such by a name like "comment-list", which
+    says nothing else, and only ``is_hinted`` at by one like "side-effects". ``anchor`` has the
+    words of its id.
+    """
 
     tag: str
     parent: Element | None = None
@@ -54,6 +68,9 @@ class Element:
     first: int = 0
     end: int = 0
     is_furniture: bool = False
+    is_named: bool = False
+    is_hinted: bool = False
+    anchor: frozenset[str] = frozenset()
     is_header: bool = False
     is_article: bool = False
     is_main: bool = False
@@ -68,16 +85,24 @@ class Block:
     element: Element
 
 
+def _words(name: str) -> frozenset[str]:
+    return frozenset(word.lower().rstrip(digits) for word in _WORDS.findall(name)) - {""}
+
+
 def _element(tag: str, attributes: dict[str, str | None], parent: Element, first: int) -> Element:
     names = " ".join(attributes.get(key) or "" for key in ("role", "class", "id")).split()
     kinds = [] if tag in ("html", "body") else [n for n in names if not _DESCRIPTION.search(n)]
-    words = {word.lower().rstrip(digits) for name in kinds for word in _WORDS.findall(name)}
+    words = _words(" ".join(kinds))
+    hints = [own - _FURNITURE_WORDS for own in map(_words, kinds) if own & _FURNITURE_WORDS]
     return Element(
         tag,
         parent,
         parent.depth + 1,
         first,
-        is_furniture=tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
+        is_furniture=tag in _FURNITURE_TAGS,
+        is_named=any(rest <= _LAYOUT_WORDS for rest in hints),
+        is_hinted=bool(hints),
+        anchor=_words(attributes.get("id") or ""),
         is_header=tag == "header" or "header" in words and not words & {"article", "entry", "post"},
         is_article="article" in (tag, attributes.get("role")),
         is_main="main" in (tag, attributes.get("role")),
@@ -160,6 +185,11 @@ class _Reader(HTMLParser):
         if words := "".join(self._pieces).split():
             link_share = self._linked / sum(map(len, words))
             self.blocks.append(Block(" ".join(words), link_share, self.current))
+            if self.current.tag in HEADINGS:
+                # An id that spells a heading is a place to link to, rather than the name of a kind.
+                for element in (self.current, self.current.parent):
+                    if element.anchor and element.anchor == _words(self.blocks[-1].text):
+                        element.is_named = False
         self._pieces, self._linked = [], 0
 
 

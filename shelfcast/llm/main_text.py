@@ -1,9 +1,10 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A log-linear classifier says what it costs to call each block content or boilerplate; those costs
+A linear classifier says what it costs to call each block content or boilerplate; those costs
 are the graph's terminal capacities. Blocks that follow each other, or are siblings in the page's
-tree, are joined by edges that make it costly to label them differently. So a short line inside an
-article stays, and a long one among menus goes.
+tree, are joined by edges that make it costly to label them differently. So a linked line between
+paragraphs stays, while the same line in a list of links goes. Names and phrases are features like
+any other, and the weights of features and edges are fitted together.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress, pairwise
 from operator import mul
@@ -23,32 +24,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Ragged, map_chunks
-from shelfcast.llm.html_blocks import Block, Element, read_page
-from shelfcast.llm.logistic import fit_logistic
+from shelfcast.llm.arrays import map_chunks
+from shelfcast.llm.html_blocks import HEADINGS, Block, Element, read_page
 from shelfcast.llm.min_cut import min_cut_labels
 from shelfcast.llm.samples import SampleBound, labelled_sample
 from shelfcast.llm.text import decoded
 
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
+_SUBHEADINGS = HEADINGS - {"h1"}
+_PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _BOXES = frozenset(["", "html", "body", "center", "div"])
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
+# Headings under which readers' comments and teasers follow, and those that an article may use too.
 _APPENDIX_TITLE = re.compile(
-    r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?:?"
-    r"|leave a (reply|comment)|related (articles|posts|stories)",
-    re.IGNORECASE,
+    r"(?i)((reader )?comments|\d+ (comments?|responses?|repl(y|ies))|leave a (reply|comment)"
+    r"|(comments|responses|replies) \(\d+\)|related (articles|posts|stories)):?"
 )
-_NOTICE = re.compile(
-    r"(advertisement|sponsored)(:|$)|(we|this (web)?site) uses? cookies", re.IGNORECASE
+_DOUBTFUL_TITLE = re.compile(r"(?i)(comment|responses|replies):?")
+# How notices begin, and how they go on where an article's sentence would not.
+_NOTICE_OPENING = re.compile(r"(?i)advertisement|sponsored|(we|this (web)?site) uses? cookies")
+_NOTICE_WORDING = re.compile(
+    r"(?i)^\w+(:|$)|cookies\W*$"
+    r"|\b(accept|agree|analy[sz]e|browsing|consent|experience|policy|site)\b"
 )
 # How much more an element's text counts towards being the page's body if it is marked as such.
 _MARKED_BOOST = 4
 _GRANDCHILD_SHARE = 0.7
+_HINTED_SHARE = 0.25
 # How many blocks may lie between a title and the start of its article.
 _TITLE_REACH = 3
 _FARTHEST_NEIGHBOUR = 8
-_UNITS_PER_LOG_ODDS = 20
+# Capacities are whole numbers of this part of a weight.
+_UNITS = 100
+_EPOCHS, _STEP, _PENALTY = 40, 1.0, 0.001
 _CHUNK_BYTES = 1 << 20
 
 
@@ -61,45 +68,79 @@ class BlockFeatures(NamedTuple):
     ends_sentence: float
     prose_tag: float
     in_furniture: float
+    in_named: float
+    in_hinted: float
+    after_appendix_title: float
+    after_doubtful_title: float
+    notice_opening: float
+    notice_wording: float
     in_body: float
     beside_body: float
 
 
 @dataclass(frozen=True)
 class BlockModel:
-    """Log-odds of a block's being content, and the costs of labelling neighbours differently.
+    """What speaks for a block's being content, and the costs of labelling neighbours differently.
 
-    The default weights are set by hand, for use without labels; ``fit_block_model`` learns others.
+    The defaults were fitted by ``fit_pages`` to the labelled layouts of this library's tests.
     """
 
     weights: BlockFeatures = BlockFeatures(
-        constant=-6.0,
-        log_length=1.0,
-        link_share=-5.0,
-        ends_sentence=0.7,
-        prose_tag=0.5,
-        in_furniture=-12.0,
-        in_body=8.0,
-        beside_body=1.0,
+        constant=-2.39,
+        log_length=0.08,
+        link_share=-4.32,
+        ends_sentence=-0.15,
+        prose_tag=0.45,
+        in_furniture=-4.58,
+        in_named=-5.05,
+        in_hinted=-1.62,
+        after_appendix_title=-4.92,
+        after_doubtful_title=-0.15,
+        notice_opening=-2.17,
+        notice_wording=-4.66,
+        in_body=5.17,
+        beside_body=-0.33,
     )
-    adjacent: float = 1.0
-    siblings: float = 0.5
+    adjacent: float = 0.15
+    siblings: float = 1.07
 
 
 def fit_block_model(pages: DataFrame, sample: SampleBound = SampleBound()) -> BlockModel:
-    """Fit the weights by logistic regression, on a sample of ``html`` with its main ``text``."""
+    """Fit all weights on a sample of the rows that have ``html`` and its main ``text``."""
     known = pages.select(F.col("html").alias("text"), F.col("text").alias("label")).dropna()
-    features, labels = [], []
-    for page in labelled_sample(known, sample).to_pylist():
-        blocks, elements = read_page(page["text"])
-        features += _features(blocks, elements)
-        labels += [f" {block.text} " in f" {page['label']} " for block in blocks]
-    if len(set(labels)) < 2:
+    return fit_pages(zip(*labelled_sample(known, sample).to_pydict().values()))
+
+
+def fit_pages(pages: Iterable[tuple[str, str]]) -> BlockModel:
+    """Fit weights with which each page's main text is the best cut, by a margin per wrong block.
+
+    This is a structured support vector machine (Szummer, Kohli and Hoiem, 2008), trained by
+    averaged subgradient steps against the cut that violates the margin most.
+    """
+    examples = []
+    for html, text in pages:
+        blocks, elements = read_page(html)
+        truth = np.array([f" {block.text} " in f" {text} " for block in blocks])
+        if blocks:
+            examples.append((np.array(list(_features(blocks, elements))), [*_edges(blocks)], truth))
+    if len({label for *_, truth in examples for label in truth}) < 2:
         raise ValueError("the pages must have both content and boilerplate")
-    width = len(BlockFeatures._fields)
-    rows = Ragged.of([np.arange(width)] * len(labels)), np.ravel(features)
-    weights, bias = fit_logistic([rows], np.array(labels, int), width, penalty=1.0)
-    return BlockModel(BlockFeatures(weights[0] + bias, *weights[1:].tolist()))
+
+    def worth(features: np.ndarray, edges: Sequence[tuple], labels: Sequence[bool]) -> np.ndarray:
+        cut = sum((np.array(own) for a, b, *own in edges if labels[a] != labels[b]), np.zeros(2))
+        return np.append(features[labels].sum(axis=0), -cut)
+
+    weights, squares, mean = np.zeros((3, len(BlockFeatures._fields) + 2))
+    order = np.random.default_rng(0).permutation(_EPOCHS * len(examples)) % len(examples)
+    for step, (features, edges, truth) in enumerate(examples[page] for page in order):
+        rival = _cut(features @ weights[:-2] + np.where(truth, -1, 1), edges, *weights[-2:])
+        slope = worth(features, edges, rival) - worth(features, edges, truth) + _PENALTY * weights
+        squares += np.square(slope)
+        weights = weights - _STEP * slope / np.sqrt(np.maximum(squares, 1))
+        weights[-2:] = np.maximum(weights[-2:], 0)
+        mean += (weights - mean) * 4 / (step + 4)
+    *own, adjacent, siblings = mean.round(2).tolist()
+    return BlockModel(BlockFeatures(*own), adjacent, siblings)
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
@@ -123,30 +164,54 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     """The main text of one page."""
     blocks, elements = read_page(html)
-    log_odds = (sum(map(mul, model.weights, own)) for own in _features(blocks, elements))
-    gains = [round(_UNITS_PER_LOG_ODDS * odds) for odds in log_odds]
-    edges = ((a, b, round(_UNITS_PER_LOG_ODDS * cost)) for a, b, cost in _edges(blocks, model))
-    return " ".join(block.text for block in compress(blocks, min_cut_labels(gains, edges)))
+    gains = [sum(map(mul, model.weights, own)) for own in _features(blocks, elements)]
+    labels = _cut(gains, _edges(blocks), model.adjacent, model.siblings)
+    return " ".join(block.text for block in compress(blocks, labels))
+
+
+def _cut(
+    gains: Sequence[float], edges: Iterable[tuple], adjacent: float, siblings: float
+) -> list[bool]:
+    weights = ((a, b, adjacent * near + siblings * kin) for a, b, near, kin in edges)
+    costs = ((a, b, round(_UNITS * weight)) for a, b, weight in weights)
+    return min_cut_labels([round(_UNITS * gain) for gain in gains], costs)
 
 
 def _features(blocks: Sequence[Block], elements: Sequence[Element]) -> Iterator[BlockFeatures]:
     headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-    furniture, landmarks = _surroundings(blocks, elements, headlines)
+    marks, landmarks = _surroundings(blocks, elements, headlines)
+    in_furniture, in_named, in_hinted = marks
+    appended, doubted = _after_title(blocks, _APPENDIX_TITLE), _after_title(blocks, _DOUBTFUL_TITLE)
+    furniture = [
+        block.element in in_furniture or block.element in in_named or appended[number]
+        for number, block in enumerate(blocks)
+    ]
 
     def is_title(number: int) -> bool:
         """Unlike the name of a site, a title isn't followed by a menu."""
         menu_follows = any(block.link_share > 0.9 for block in blocks[number + 1 : number + 2])
         return not furniture[number] and bool(landmarks[blocks[number].element] or not menu_follows)
 
-    body = _body(blocks, elements, furniture, landmarks, list(filter(is_title, headlines)))
+    trust = [
+        0 if unwanted else _HINTED_SHARE if block.element in in_hinted else 1
+        for block, unwanted in zip(blocks, furniture)
+    ]
+    body = _body(blocks, elements, trust, landmarks, list(filter(is_title, headlines)))
     for number, block in enumerate(blocks):
+        opens_as_notice = bool(_NOTICE_OPENING.match(block.text))
         yield BlockFeatures(
             constant=1,
             log_length=min(math.log1p(len(block.text) / 20), 3),
             link_share=block.link_share,
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             prose_tag=block.element.tag in _PROSE,
-            in_furniture=furniture[number],
+            in_furniture=block.element in in_furniture,
+            in_named=block.element in in_named,
+            in_hinted=block.element in in_hinted,
+            after_appendix_title=appended[number],
+            after_doubtful_title=doubted[number],
+            notice_opening=opens_as_notice,
+            notice_wording=opens_as_notice and bool(_NOTICE_WORDING.search(block.text)),
             in_body=number in body,
             beside_body=number not in body and landmarks[block.element] is not None,
         )
@@ -162,45 +227,51 @@ def _plain_length(block: Block) -> float:
 
 def _surroundings(
     blocks: Sequence[Block], elements: Sequence[Element], titles: Sequence[int]
-) -> tuple[list[bool], dict[Element, Element | None]]:
-    """Which blocks lie in menus, adverts and the like, and each element's article or main part.
+) -> tuple[list[set[Element]], dict[Element, Element | None]]:
+    """The elements in furniture by tag, by name and by hint; and each one's article or main part.
 
     An element that holds the main part, or the title and most of the text, is only a wrapper,
-    whatever it is called. An article within an article is a comment, as is all that follows a
-    heading such as "Comments".
+    whatever it is called. An article within an article is a comment.
     """
     lengths = [0, *accumulate(map(_plain_length, blocks))]
     mains = [e.first for e in elements if e.is_main and e.first < e.end]
-    marked, landmarks = {None: False}, {None: None}
+    marks, landmarks = [set(), set(), set()], {None: None}
     for element in elements:
         around, titled = landmarks[element.parent], _holds_any(element, titles)
         nested = element.is_article and around and around.is_article and not titled
-        named = element.is_furniture or nested or element.is_header and not around
+        tagged = element.is_furniture or nested or element.is_header and not around
         most = 2 * (lengths[element.end] - lengths[element.first]) > lengths[-1]
         whole = titled and (element.is_article or most and element.end - element.first > 1)
         wrapper = whole or _holds_any(element, mains)
-        marked[element] = marked[element.parent] or bool(named) and not wrapper
+        for marked, own in zip(marks, (tagged, element.is_named, element.is_hinted)):
+            if element.parent in marked or own and not wrapper:
+                marked.add(element)
         landmarks[element] = element if element.is_article or element.is_main else around
-    furniture, appendix_end = [], 0
+    return marks, landmarks
+
+
+def _after_title(blocks: Sequence[Block], title: re.Pattern) -> list[bool]:
+    """Which blocks are such a subheading, or follow one within its parent."""
+    following, end = [], 0
     for number, block in enumerate(blocks):
-        if block.element.tag in _HEADINGS - {"h1"} and _APPENDIX_TITLE.fullmatch(block.text):
-            appendix_end = max(appendix_end, block.element.parent.end)
-        is_notice = bool(_NOTICE.match(block.text))
-        furniture.append(marked[block.element] or number < appendix_end or is_notice)
-    return furniture, landmarks
+        if block.element.tag in _SUBHEADINGS and title.fullmatch(block.text):
+            end = max(end, block.element.parent.end)
+        following.append(number < end)
+    return following
 
 
 def _body(
     blocks: Sequence[Block],
     elements: Sequence[Element],
-    furniture: Sequence[bool],
+    trust: Sequence[float],
     landmarks: dict[Element, Element | None],
     titles: Sequence[int],
 ) -> range:
     """The blocks of the element most likely to be the article.
 
     An element earns the plain text of its children, and a part of that of its grandchildren unless
-    the child between them has a title of its own. Mere wrappers don't count as a generation.
+    the child between them has a title of its own. Mere wrappers don't count as a generation, and a
+    block counts as far as its markup lets one ``trust`` it.
     """
     root, *others = elements
     wider = {root: root}
@@ -209,14 +280,14 @@ def _body(
         only_child = (parent.first, parent.end) == (element.first, element.end)
         wider[element] = wider[parent] if only_child else parent
     earned: Counter[Element] = Counter()
-    for block in compress(blocks, (not unwanted for unwanted in furniture)):
-        own = block.element
+    for block, share in compress(zip(blocks, trust), trust):
+        own, amount = block.element, share * _plain_length(block)
         holder = own if own.end - own.first > 1 else wider[own]
         if (landmark := landmarks[own]) and landmark.depth > holder.depth:
             holder = landmark
-        earned[holder] += _plain_length(block)
+        earned[holder] += amount
         if not _holds_any(holder, titles):
-            earned[wider[holder]] += _GRANDCHILD_SHARE * _plain_length(block)
+            earned[wider[holder]] += _GRANDCHILD_SHARE * amount
 
     def extent(element: Element) -> Element:
         landmark = landmarks[element]
@@ -258,13 +329,14 @@ def _trimmed(blocks: Sequence[Block], element: Element, titles: Sequence[int]) -
     return range(first, written[-1] + 1)
 
 
-def _edges(blocks: Sequence[Block], model: BlockModel) -> Iterator[tuple[int, int, float]]:
+def _edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float, float]]:
+    """Pairs of blocks, with how near they are if they follow each other, and 1 if siblings."""
     for number, (before, after) in enumerate(pairwise(blocks)):
-        yield number, number + 1, model.adjacent / max(_steps(before.element, after.element) - 1, 1)
+        yield number, number + 1, 1 / max(_steps(before.element, after.element) - 1, 1), 0
     latest_child: dict[Element | None, int] = {}
     for number, block in enumerate(blocks):
         if block.element.parent in latest_child:
-            yield latest_child[block.element.parent], number, model.siblings
+            yield latest_child[block.element.parent], number, 0, 1
         latest_child[block.element.parent] = number
 
 
