@@ -1,7 +1,8 @@
 """The licence of every file, from its own notices or the nearest licence file above it.
 
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF
-vectors of words and word pairs. Everything is Spark SQL.
+vectors of words and word pairs. Licences that differ in one word or number have nearly the same
+vector, so a match must also agree in the marks that tell licences apart. Everything is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,8 +17,24 @@ from shelfcast.llm.license_templates import TEMPLATES, Template
 from shelfcast.operators.lookups import Lookup, attach
 from shelfcast.sources.scratch import stage
 
+UNKNOWN = "unknown"
+
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([._-][^/]*)?$"
 _CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribut|cc[ -]?(by|0)|commons"
+# The first line that speaks of licensing, and the next if that gives the version.
+_TITLE = rf"(?im)^.*?(?:{_CUE}).*(?:\s+version\b.*)?"
+_CLAIM = r"(?i)\blicen[cs]ed\s+under\b|license-identifier"
+# Families, variants, restrictions, versions without a trailing ".0", and denials.
+_MARK = r"""(?ix)
+    \b(?: (?-i:MIT|ISC|BSD) | [al]?gpl | mpl | cc0 | apache | mozilla | unlicense
+        | general(?=\s+public) | affero | lesser | library(?=\s+general) | documentation(?=\s+licen)
+        | (?<=by[-\s]|nc[-\s])(?:nc|nd|sa) | non-?commercial | noderiv\w* | sharealike
+        | \d(?=-clause) | advertising(?=\s+materials)
+        | (?:not|never|no\s+longer)(?=\s+(?:\w+\s+)?(?:licensed|released|covered|under|subject)\b)
+    )\b
+    | (?<=version\s|\bv|\bv\.\s|(?:licen[cs]e|pl|apache|cc0|\bby|\bnc|\bnd|\bsa)[-\s]
+        |(?:attribution|commercial|alike|derivatives)\s) \d\b(?:\.[1-9]\d*)?
+"""
 _LEADING_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:(?:#|//|--|;)[^\n]*+\s*+)++)"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"\n|(?<=[.!?])\s"
@@ -34,6 +51,11 @@ def scan_licenses(
     the text it stands. Otherwise the licence file of the nearest directory above decides, and of
     several there the best match. Ties go to the greater licence name and then path.
 
+    A licence is named only if the passage has all marks of its template, and neither the passage
+    nor the file's first line on licensing has a mark foreign to that licence. A notice or a
+    licence file that fails this, or matches nothing, is ``unknown``. Such a licence file is
+    inherited like any other, so it shields its folder from the licence above.
+
     A null repo is a repo like any other. A file without a path neither inherits nor passes on.
     Every row stays, and repeated rows get equal results.
     """
@@ -42,6 +64,8 @@ def scan_licenses(
     results = ("license", "cosine", "license_path", "inherited")
     parts = F.array_remove(F.split(path, "/"), "")
     folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    title = F.regexp_extract(text, _TITLE, 0).alias("title")
+    passages = _passages(text, is_license_file).alias("passages")
     scanned = stage(
         files.select(
             F.struct(*files.drop("text", *results).columns).alias("file"),
@@ -49,13 +73,17 @@ def scan_licenses(
             "path",
             F.array_join(folders, "/").alias("dir"),
             is_license_file.alias("is_license_file"),
-            F.when(text.rlike(_CUE), _passages(text, is_license_file)).alias("passages"),
-        ).withColumn("content", F.md5(F.array_join("passages", "\0")))
+            F.when(text.rlike(_CUE), F.struct(title, passages)).alias("said"),
+        ).withColumn("content", F.md5(F.to_json("said")))
     )
-    passages = scanned.select("content", F.explode("passages").alias("passage")).distinct()
+    titled = scanned.select("content", _marks("said.title").alias("title"), "said.passages")
+    passages = titled.select("content", "title", F.explode("passages").alias("passage")).distinct()
     own = Lookup(_best_matches(passages, templates, least_cosine), ["content"])
+    unmatched = F.expr(f"struct(-1 AS rank, double(NULL) AS cosine, '{UNKNOWN}' AS license, path)")
     stated = F.when(F.isnotnull("match"), F.struct("match.*", "path"))
-    matched = attach(scanned.drop("passages"), own).withColumn("own", stated)
+    stated = stated.when(F.col("is_license_file") | F.col("claims"), unmatched)
+    claiming = scanned.withColumn("claims", F.col("said.title").rlike(_CLAIM))
+    matched = attach(claiming.drop("said"), own).withColumn("own", stated)
     resolved = attach(matched, Lookup(_inherited(matched), ["repo", "dir"], nulls_match=True))
     found = F.coalesce("own", "above")
     inherited = F.when(found.isNotNull(), F.isnull("own"))
@@ -70,6 +98,11 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_CUE)))
 
 
+def _marks(text: Column | str) -> Column:
+    found = F.regexp_extract_all(text, F.lit(_MARK), 0)
+    return F.array_distinct(F.transform(found, lambda mark: F.lower(mark)))
+
+
 def _term_weights(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """Per row and distinct word or pair of words: the ``term`` and its damped frequency ``tf``.
 
@@ -91,16 +124,19 @@ def _term_weights(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def _template_rows(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    listed = [template._asdict() | {"number": n} for n, template in enumerate(templates)]
+    schema = "array<struct<number: int, license: string, grants: boolean, text: string>>"
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(F.lit(json.dumps(listed)), schema)))
+
+
 def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Per term of the templates: its ``idf``, and its weight in each unit template vector.
 
     Rarity is measured among the licences, so a file's result doesn't depend on the other files.
     """
-    listed = [template._asdict() | {"number": n} for n, template in enumerate(templates)]
-    schema = "array<struct<number: int, license: string, grants: boolean, text: string>>"
-    one_row = spark.range(1, numPartitions=1)
-    rows = one_row.select(F.inline(F.from_json(F.lit(json.dumps(listed)), schema)))
-    terms = _term_weights(rows, "text", ["number", "license", "grants"])
+    terms = _term_weights(_template_rows(spark, templates), "text", ["number", "license"])
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     licenses = len({template.license for template in templates})
     weight = F.col("tf") * F.col("idf")
@@ -109,32 +145,47 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
         terms.withColumn("idf", F.log((licenses + 1) / holders))
         .withColumn("weight", unit)
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("number", "license", "grants", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("number", "weight")).alias("postings"))
     )
 
 
 def _best_matches(
     passages: DataFrame, templates: Sequence[Template], least_cosine: float
 ) -> DataFrame:
-    """Per ``content``, the best ``match`` of any of its passages with any template."""
+    """Per ``content``, the best ``match`` of any of its passages with any template.
+
+    A named grant ranks above an unknown one, and that above a mere reservation of rights.
+    """
+    spark, passage = passages.sparkSession, ["content", "place"]
     numbered = passages.withColumn("place", F.xxhash64("passage"))
-    # The index is bounded by the templates, which are an argument and not data.
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
-    terms = _term_weights(numbered, "passage", ["content", "place"]).join(index, "term", "left")
+    # Both broadcasts are bounded by the templates, which are an argument and not data.
+    index = F.broadcast(_template_index(spark, templates))
+    of_license = F.flatten(F.collect_set("needed").over(Window.partitionBy("license")))
+    described = _template_rows(spark, templates).withColumn("needed", _marks("text"))
+    described = F.broadcast(described.withColumn("allowed", of_license))
+
+    terms = _term_weights(numbered, "passage", passage).join(index, "term", "left")
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     # A term adds to its passage's length only once: at its first posting, or without any.
     square = F.when(F.coalesce("pos", F.lit(0)) == 0, weight * weight)
     products = (
         terms.select("*", F.posexplode_outer("postings"))
-        .groupBy("content", "place", "col.number", "col.license", "col.grants")
+        .groupBy(*passage, "col.number")
         .agg(F.sum(weight * F.col("col.weight")).alias("product"), F.sum(square).alias("square"))
     )
-    length = F.sqrt(F.sum("square").over(Window.partitionBy("content", "place")))
+    length = F.sqrt(F.sum("square").over(Window.partitionBy(*passage)))
+    marked = numbered.select(*passage, "title", _marks("passage").alias("marks")).hint("merge")
+    foreign = F.array_except(F.concat("marks", "title"), "allowed")
+    amiss = F.concat(F.array_except("needed", "marks"), foreign)
+    rank = F.when(~F.col("grants"), 0).when(F.size(amiss) > 0, 1).otherwise(2)
+    named = F.when(rank == 1, UNKNOWN).otherwise(F.col("license"))
     return (
         products.withColumn("cosine", F.round(F.col("product") / length, 6))
         .where(F.col("cosine") >= least_cosine)
+        .join(described, "number")
+        .join(marked, passage)
         .groupBy("content")
-        .agg(F.max(F.struct("grants", "cosine", "license")).alias("match"))
+        .agg(F.max(F.struct(rank.alias("rank"), "cosine", named.alias("license"))).alias("match"))
     )
 
 

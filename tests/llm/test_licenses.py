@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.license_templates import TEMPLATES, Template
-from shelfcast.llm.licenses import scan_licenses
+from shelfcast.llm.licenses import UNKNOWN, scan_licenses
 from shelfcast.operators.lookups import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import prose
-from tests.support import frame, settings, tuples
+from tests.support import column, frame, settings, tuples
 
 FILES = "repo string, path string, text string"
 
@@ -36,7 +37,8 @@ def test_notices_come_first_and_then_the_nearest_licence_file(spark):
         ("a", "lib/two.py", header("BSD-2-Clause"), "BSD-2-Clause", "lib/two.py"),
         ("a", "library/new.py", header("GPL-3.0"), "GPL-3.0", "library/new.py"),
         ("a", "library/z.c", "", "MIT", "LICENSE"),
-        ("a", "odd/LICENSE", "Ask us.", "MIT", "LICENSE"),
+        ("a", "odd/LICENSE", "Ask us.", UNKNOWN, "odd/LICENSE"),
+        ("a", "odd/below/x.c", "", UNKNOWN, "odd/LICENSE"),
         ("a", None, "no path", None, None),
         ("b", "lib/inner/y.c", "Renew your driving license before the summer.", None, None),
         ("b", "end", f"{prose(0, 100_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "end"),
@@ -54,27 +56,88 @@ def test_notices_come_first_and_then_the_nearest_licence_file(spark):
     ]
 
 
-def test_the_cosine_matches_brute_force_without_broadcasts(spark):
-    templates = [Template("A", "license to copy and to share"), Template("B", "license to sell")]
-    notice = "a license to copy to copy and to share alike"
+def test_a_licence_that_is_only_like_a_known_one_is_not_given_its_name(spark):
+    # The licence texts are made up for the test, after the pattern of real ones.
+    cases = [
+        "Licensed under CC BY-ND 4.0",
+        "Licensed under CC BY-NC-SA 4.0",
+        "Licensed under CC BY 3.0",
+        "This file is not licensed under the MIT License.",
+        "Licensed under the Apache License, Version 1.1",
+        "SPDX-License-Identifier: BSD-4-Clause",
+        wording("GPL-3.0").replace("version 3", "version 1"),
+        wording("Apache-2.0").replace("Apache License, Version 2.0", "Mozilla Public License 1.1"),
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nTerms.\n\nCopies may be\n"
+        "licensed under the GNU General Public License, version 2.",
+        "Source License 1.1\n\nNo use in production. In four years it is\n"
+        "licensed under the Apache License, Version 2.0.",
+    ]
+    rows = [("r", f"{number}/notes", text) for number, text in enumerate(cases)]
+    found = scan_licenses(frame(spark, FILES, [*rows, ("r", "LICENSE", wording("MIT"))]))
+    assert column(found, "license", "path") == [UNKNOWN] * len(cases) + ["MIT"]
 
+
+def plain_cosines(text, templates):
     def terms(text: str) -> Counter:
-        found = re.findall(r"\w+", text)
+        found = re.findall(r"[a-z]+|\d+", text.lower())
         return Counter([*found, *pairwise(found)])
 
+    licenses = {template.license for template in templates}
+    held = {(term, template.license) for template in templates for term in terms(template.text)}
+    holders = Counter(term for term, _ in held)
+
     def unit(text: str) -> dict:
-        holders = Counter(term for template in templates for term in terms(template.text))
-        weights = {
-            term: (1 + math.log(n)) * (math.log(3 / holders[term]) if holders[term] else 1)
-            for term, n in terms(text).items()
-        }
+        rarity = {term: math.log((len(licenses) + 1) / count) for term, count in holders.items()}
+        weights = {term: (1 + math.log(n)) * rarity.get(term, 1) for term, n in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    expected = sum(w * unit(templates[0].text).get(term, 0) for term, w in unit(notice).items())
+    own = unit(text)
+    return [sum(w * own.get(term, 0) for term, w in unit(t.text).items()) for t in templates]
+
+
+def test_the_cosine_matches_brute_force_without_broadcasts(spark):
+    templates = [Template("A", "license to copy and to share"), Template("B", "license to sell")]
+    notice = "a license to copy to copy and to share alike"
+    expected, _ = plain_cosines(notice, templates)
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         (row,) = scan_licenses(frame(spark, FILES, [("r", "f", notice)]), templates).collect()
     assert (row.license, row.cosine) == ("A", pytest.approx(expected, abs=1e-6))
 
 
+def test_a_scan_of_random_trees_matches_walking_up_from_every_file(spark):
+    notices = [
+        "This code is released under the MIT License.",
+        "Now licensed under the Apache License, Version 2.0.",
+        "All of it is licensed under CC BY-SA 4.0.",
+    ]
+    names = [template.license for template in TEMPLATES]
+    matches = {notice: max(zip(plain_cosines(notice, TEMPLATES), names)) for notice in notices}
+    draw, files, stated = random.Random(0), [], {}
+    for number in range(200):
+        repo, depth = draw.choice("rs"), draw.randrange(5)
+        folder = "".join(draw.choices(["a/", "ab/", "b/"], k=depth))
+        path = f"{folder}{draw.choice(['LICENSE', *'fghijk'])}-{number}"
+        notice = draw.choice([*notices, *[""] * 7])
+        files.append((repo, path, f"{prose(number, 9)}.\n{notice}"))
+        if notice or "LICENSE" in path:
+            stated[repo, path] = (*matches.get(notice, (0, UNKNOWN)), path)
+    rows = scan_licenses(frame(spark, FILES, files)).collect()
+    assert len(rows) == len(files)
+    for row in rows:
+        above = [
+            (path.count("/"), match)
+            for (repo, path), match in stated.items()
+            if repo == row.repo and "LICENSE" in path and row.path.startswith(path.split("L")[0])
+        ]
+        nearest = max(above)[1] if above else (0, None, None)
+        cosine, *rest = stated.get((row.repo, row.path), nearest)
+        assert [row.license, row.license_path] == rest
+        assert (row.cosine or 0) == pytest.approx(cosine, abs=1e-6)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(frame(spark, FILES, [])).collect() == []
+
+
+def test_rows_of_nulls_get_no_licence(spark):
+    assert tuples(scan_licenses(frame(spark, FILES, [(None,) * 3] * 2))) == [(None,) * 6] * 2
