@@ -24,23 +24,21 @@ UNDETERMINED = "und"
 _ORDERS = (1, 2, 3, 4)
 _BITS = 17
 _CHUNK_BYTES = 1 << 18
-_SHORTEST_SPAN, _LONGEST_SPAN = 6, 600
-_FEWEST_STEPS = 3000
+_SHORTEST_SPAN, _LONGEST_SPAN = 6, 2000
 _ONE_IN_HOW_MANY_CALIBRATES = 5
-_CALIBRATION_SPANS = 2000
-_TEMPERATURES = np.geomspace(0.5, 16, 31)
+_TEMPERATURES = np.geomspace(1 / 64, 16, 61)
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """The model's size and training, and the ``precision`` that accepted predictions must reach.
 
-    Training takes one step per ten characters of the sample, and at most ``steps``.
+    Each of the ``epochs`` goes once through every character of the training texts, however many.
     """
 
     sample: SampleBound = SampleBound()
     dimensions: int = 16
-    steps: int = 30_000
+    epochs: int = 2
     learning_rate: float = 0.5
     precision: float = 0.995
     seed: int = 0
@@ -141,13 +139,20 @@ def _mean_rows(texts: Ragged, columns: np.ndarray) -> np.ndarray:
     return (totals / np.maximum(counts, 1)).T
 
 
-def _spans(texts: Ragged, count: int, random: np.random.Generator) -> Iterator[tuple]:
-    """Random stretches of random texts, short ones as often as long ones, with their rows."""
-    rows = random.integers(len(texts), size=count)
-    wanted = np.exp(random.uniform(np.log(_SHORTEST_SPAN), np.log(_LONGEST_SPAN), count))
-    sizes = np.minimum(wanted.astype(np.int64), texts.sizes[rows])
-    starts = texts.bounds[rows] + random.integers(texts.sizes[rows] - sizes + 1)
-    return zip(rows, (texts.values[start : start + size] for start, size in zip(starts, sizes)))
+def _spans(texts: Ragged, random: np.random.Generator) -> tuple[np.ndarray, Ragged]:
+    """All texts cut into stretches, short ones as often as long ones, with the row of each."""
+    total, limits = len(texts.values), np.log([_SHORTEST_SPAN, _LONGEST_SPAN])
+    cuts = np.exp(random.uniform(*limits, total // _SHORTEST_SPAN)).astype(np.int64).cumsum()
+    bounds = np.union1d(cuts[cuts < total], texts.bounds)
+    return np.searchsorted(texts.bounds, bounds[:-1], "right") - 1, Ragged(texts.values, bounds)
+
+
+def _steps(texts: Ragged, epochs: int, random: np.random.Generator) -> Iterator[tuple]:
+    """Per step of training: the share of it that is done, a stretch of a text, and that's row."""
+    for epoch in range(epochs):
+        rows, spans = _spans(texts, random)
+        for step, span in enumerate(random.permutation(len(spans))):
+            yield (epoch + step / len(spans)) / epochs, spans.row(span), rows[span]
 
 
 def _descend(
@@ -158,9 +163,9 @@ def _descend(
     random: np.random.Generator,
 ) -> None:
     """Train in place on the log loss, one span per step, at a rate that falls linearly to 0."""
-    steps = min(max(len(texts.values) // 10, _FEWEST_STEPS), settings.steps)
     embeddings, output = model.embeddings, model.output
-    for step, (row, span) in enumerate(_spans(texts, steps, random)):
+    (lone_space,) = ngram_buckets(np.array([SPACE], np.uint32), [1], _BITS)
+    for done, span, row in _steps(texts, settings.epochs, random):
         buckets = zip(_ORDERS, ngram_buckets(span, _ORDERS, _BITS))
         grams = np.concatenate([found[: max(len(span) - n + 1, 0)] for n, found in buckets])
         grams, counts = np.unique(grams, return_counts=True)
@@ -168,8 +173,10 @@ def _descend(
         hidden = shares @ vectors
         error = _softmax(hidden @ output)
         error[labels[row]] -= 1
-        error *= settings.learning_rate * (1 - step / steps)
+        error *= settings.learning_rate * (1 - done)
         embeddings[grams] = vectors - shares[:, None] * (output @ error)
+        # Texts in unknown scripts have spaces too, so those must speak for no language.
+        embeddings[lone_space] = 0
         output -= hidden[:, None] * error
 
 
@@ -180,10 +187,13 @@ def _calibrate(
     settings: LanguageSettings,
     random: np.random.Generator,
 ) -> LanguageModel:
-    """Choose the temperature with the least log loss, and then the threshold for the precision."""
-    rows, spans = zip(*_spans(texts, _CALIBRATION_SPANS, random))
-    truth, each = labels[list(rows)], np.arange(len(rows))
-    logits = model.logits(Ragged.of(spans))
+    """Choose the temperature with the least log loss, and then the threshold for the precision.
+
+    Both are judged on the whole texts, and on their stretches, which stand in for short texts.
+    """
+    rows, spans = _spans(texts, random)
+    truth, each = np.append(labels, labels[rows]), np.arange(len(texts) + len(spans))
+    logits = np.vstack([model.logits(texts), model.logits(spans)])
     losses = [-np.log(_softmax(logits / t)[each, truth] + 1e-12).sum() for t in _TEMPERATURES]
     temperature = float(_TEMPERATURES[np.argmin(losses)])
     scores = _softmax(logits / temperature).max(axis=1)

@@ -6,7 +6,7 @@ model, which is fitted on a bounded sample, which n-grams deserve a large weight
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -29,20 +29,19 @@ _SLICES = 512
 _CHUNK_BYTES = 1 << 18
 # Counts are per thousand characters. This many are added, so that a short text isn't inflated.
 _LENGTH_PRIOR = 200
-# With few labels nothing is significant, so the bar is at most this share of the best n-gram's.
-_EVIDENCE_SHARE_OF_BEST = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """``penalty`` is the ridge term of the linear model.
 
-    A ratio is shrunk towards 0, and all the way if the G statistic of its counts is under
-    ``evidence``, since most n-grams lean to one class only by chance.
+    A ratio is shrunk towards 0, and all the way if the G statistic of its counts is under a bar,
+    since most n-grams lean to one class only by chance. The bar is the one of ``evidence`` that
+    does best in leave-one-out cross-validation on the sample.
     """
 
     sample: SampleBound = SampleBound()
-    evidence: float = 6.0
+    evidence: Sequence[float] = (2.0, 3.0, 4.0, 6.0, 9.0, 13.0)
     penalty: float = 1.0
 
 
@@ -75,7 +74,13 @@ def fit_toxicity_model(
     labels, texts = sample["label"].to_numpy(), sample["text"].combine_chunks()
     if len(np.unique(labels)) < 2:
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), np.log(3 if labels.any() else 1 / 3))
-    ratios = log_count_ratios(_document_counts(rows), settings.evidence)
+    return _fit(_document_counts(rows), texts, labels, settings)
+
+
+def _fit(
+    counts: np.ndarray, texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings
+) -> ToxicityModel:
+    ratios = log_count_ratios(counts, _best_evidence(counts, texts, labels, settings.evidence))
     blocks = [_features(texts[part], ratios) for part in chunks(texts, _CHUNK_BYTES)]
     used = np.flatnonzero(ratios)
     column = np.zeros(_BUCKETS, np.int32)
@@ -99,16 +104,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def log_count_ratios(counts: np.ndarray, evidence: float) -> np.ndarray:
     """Each bucket's smoothed and shrunk log ratio, from its count in clean and in toxic texts."""
+    shares = _shares(counts)
+    parts = (_leanings(part, shares) for part in np.array_split(counts, _SLICES, axis=1))
+    return np.concatenate([_shrunk(*part, evidence) for part in parts], dtype=np.float32)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=1, keepdims=True) + 1
-    shares, ratios, statistics = totals / totals.sum(), [], []
-    for part in np.array_split(counts, _SLICES, axis=1):
-        clean, toxic = np.log(part / shares + 2)
-        expected = np.maximum(part.sum(axis=0), 1) * shares
-        statistics.append(2 * (part * np.log(np.maximum(part, 1) / expected)).sum(axis=0))
-        ratios.append(toxic - clean)
-    ratios, statistics = (np.concatenate(parts, dtype=np.float32) for parts in (ratios, statistics))
-    needed = np.clip(statistics.max() * _EVIDENCE_SHARE_OF_BEST, 0, evidence)
-    return ratios * np.maximum(1 - needed / np.maximum(statistics, 1e-9), 0)
+    return totals / totals.sum()
+
+
+def _leanings(counts: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothed log ratios and the G statistics, given each class's share of all counts."""
+    clean, toxic = np.log(counts / shares + 2)
+    expected = np.maximum(counts.sum(axis=0), 1) * shares
+    return toxic - clean, 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+
+
+def _shrunk(ratios: np.ndarray, statistics: np.ndarray, evidence: float) -> np.ndarray:
+    return ratios * np.maximum(1 - evidence / np.maximum(statistics, 1e-9), 0)
+
+
+def _best_evidence(
+    counts: np.ndarray, texts: pa.Array, labels: np.ndarray, candidates: Sequence[float]
+) -> float:
+    """The bar with which the ratios most often rank a toxic text above a clean one.
+
+    Each text is scored by the counts of all others. Ties go to the higher bar.
+    """
+    shares, scores = _shares(counts), []
+    for part in chunks(texts, _CHUNK_BYTES):
+        buckets, values = _features(texts[part])
+        own = np.repeat(labels[part], buckets.sizes) == np.arange(2)[:, None]
+        ratios, statistics = _leanings(counts.take(buckets.values, axis=1) - own, shares)
+        counted = statistics > min(candidates)
+        rows, leanings = buckets.where(counted), (values * ratios)[counted]
+        scores.append([rows.sums(_shrunk(leanings, statistics[counted], e)) for e in candidates])
+
+    def pairs_in_order(own: np.ndarray) -> int:
+        clean, toxic = np.sort(own[labels == 0]), own[labels == 1]
+        return sum(np.searchsorted(clean, toxic, side).sum() for side in ("left", "right"))
+
+    return max(zip(map(pairs_in_order, np.hstack(scores)), candidates))[1]
 
 
 def _ngrams(words: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
@@ -130,12 +167,13 @@ def _words(texts: pa.Array) -> Ragged:
     return folded_words(decoded(texts), np.strings.isalnum)
 
 
-def _features(texts: pa.Array, scales: np.ndarray) -> tuple[Ragged, np.ndarray]:
+def _features(texts: pa.Array, scales: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
     """The buckets whose scale isn't 0, with that scale times the root of their frequency."""
     words = _words(texts)
     buckets, counts = _ngrams(words, scales)
     frequency = 1000 * counts / np.repeat(words.sizes + _LENGTH_PRIOR, buckets.sizes)
-    return buckets, np.sqrt(frequency, dtype=np.float32) * scales[buckets.values]
+    roots = np.sqrt(frequency, dtype=np.float32)
+    return buckets, roots if scales is None else roots * scales[buckets.values]
 
 
 def _document_counts(rows: DataFrame) -> np.ndarray:
