@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is normal differs between prose and code, or between English and German. So each measure's
-threshold is set at a distance from its group's median, as read from quantile sketches of the
-whole corpus. No fixed share is cut: a group without outliers loses nothing.
+threshold follows from its group's median and tails, as read from quantile sketches of the whole
+corpus. There is no fixed cutoff and no fixed share: a group without outliers loses nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import has_equal_neighbour, map_chunks, mix, struct_array
-from shelfcast.llm.sketches import merge_upwards, quantiles, sketch
+from shelfcast.llm.sketches import RELATIVE_ERROR, merge_upwards, quantiles, sketch
 from shelfcast.llm.text import classify, code_points, decoded, is_space, shingle_hashes, word_hashes
 from shelfcast.operators.lookups import Lookup, attach, join_on
 from shelfcast.sources.scratch import stage
@@ -34,6 +34,9 @@ COUNTS = (
 
 _SYMBOLS = [ord(symbol) for symbol in "#*$%&|<>"]
 _REPEAT_WINDOW = 3
+_SHARES = {"low": 0.1, "lower": 0.25, "median": 0.5, "upper": 0.75, "high": 0.9}
+# A decile lies about two quartile distances out. One beyond this many lies among outliers itself.
+_LONGEST_TAIL = 4
 _CHUNK_BYTES = 1 << 19
 
 
@@ -41,13 +44,13 @@ _CHUNK_BYTES = 1 << 19
 class Rule:
     """A ratio of two ``COUNTS`` that must not lie far ``above`` or ``below`` its group's median.
 
-    Deviations up to ``least_margin`` always pass, since a uniform group has no spread at all.
+    One occurrence of what is counted adds ``unit`` to the ``part``.
     """
 
     name: str
     part: str
     whole: str
-    least_margin: float
+    unit: int = 1
     above: bool = True
     below: bool = False
 
@@ -56,14 +59,19 @@ class Rule:
         """The ratio; null for a text without words."""
         return F.try_divide(self.part, self.whole)
 
+    @property
+    def step(self) -> Column:
+        """What one occurrence adds to the ratio."""
+        return F.try_divide(F.lit(self.unit), self.whole)
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 2.0, below=True),
-    Rule("symbols_per_word", "n_symbols", "n_words", 0.1),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.4),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.4),
-    Rule("capitals", "n_capitals", "word_chars", 0.25),
-    Rule("letters", "n_letters", "word_chars", 0.2, above=False, below=True),
+    Rule("word_length", "word_chars", "n_words", below=True),
+    Rule("symbols_per_word", "n_symbols", "n_words"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words", unit=2 * _REPEAT_WINDOW),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("letters", "n_letters", "word_chars", above=False, below=True),
 )
 
 
@@ -71,10 +79,13 @@ RULES = (
 class QualityPolicy:
     """How thresholds are set.
 
-    A threshold lies ``reach`` times as far from the median as the nearer quartile, which outliers
-    cannot move until they are half of a group. A group of fewer than ``least_documents`` uses the
-    merged sketch of the next wider one: its language's, and then the corpus's. The base rule
-    rejects texts too short or too repetitive for their ratios to mean anything.
+    A threshold lies ``reach`` spreads from the median. The spread is the distance to the decile on
+    that side, limited by the nearer quartile, which outliers cannot move until they are half of a
+    group. A group without any spread borrows that of the next wider one: its language's, and then
+    the corpus's. It is at least what one occurrence adds in the group's shortest tenth of texts.
+
+    A group of fewer than ``least_documents`` uses the wider one's merged sketch for everything. The
+    base rule rejects texts too short or too repetitive for their ratios to mean anything.
     """
 
     by: Sequence[str] = ("lang", "source")
@@ -110,30 +121,37 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def thresholds(measured: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """Per group, ``<rule>_low`` and ``<rule>_high``, from all documents that pass the base rule."""
-    by, ratios = list(policy.by), {rule.name: rule.value for rule in policy.rules}
-    sketches = sketch(measured.where(~policy.base_failed), by, ratios)
-    shares = {"lower": 0.25, "median": 0.5, "upper": 0.75}
-    quartiles = quantiles(merge_upwards(sketches, by), [*by, "level"], shares)
-    median, limits = F.col("median"), {}
-    spread = F.least(median - F.col("lower"), F.col("upper") - median)
-    for rule in policy.rules:
-        margin = F.greatest(policy.reach * spread, F.lit(rule.least_margin))
-        own = F.col("metric") == rule.name
-        limits[f"{rule.name}_low"] = F.when(own & F.lit(rule.below), median - margin)
-        limits[f"{rule.name}_high"] = F.when(own & F.lit(rule.above), median + margin)
+    by = list(policy.by)
+    metrics = {rule.name: rule.value for rule in policy.rules}
+    metrics |= {f"{rule.name}_step": rule.step for rule in policy.rules}
+    sketches = sketch(measured.where(~policy.base_failed), by, metrics)
+    found = quantiles(merge_upwards(sketches, by), [*by, "level"], _SHARES)
+    # The distance between two of a sketch's quantiles may be too short by this share of them.
+    blur = 2 * RELATIVE_ERROR
+    longest = f"{_LONGEST_TAIL} * (least(median - lower, upper - median) + {blur} * median)"
+    low, high = (f"nullif(least(abs({end} - median), {longest}), 0)" for end in ("low", "high"))
+    shape = F.expr(f"(metric, struct(median, high AS decile, {low} AS low, {high} AS high))")
     trusted = (F.max("count") >= policy.least_documents) | (F.col("level") == 0)
-    packed = F.struct(*(F.max(limit).alias(name) for name, limit in limits.items()))
-    levels = stage(quartiles.groupBy(*by, "level").agg(F.when(trusted, packed).alias("limits")))
+    shapes = F.when(trusted, F.map_from_entries(F.collect_list(shape))).alias("shapes")
+    levels = stage(found.groupBy(*by, "level").agg(shapes))
 
     def at(level: int) -> DataFrame:
         own = levels.where(F.col("level") == level)
-        return own.select(*by[:level], F.col("limits").alias(f"limits_{level}"))
+        return own.select(*by[:level], F.col("shapes").alias(f"shapes_{level}"))
+
+    def nearest(metric: str, field: str) -> Column:
+        return F.coalesce(*(F.col(f"shapes_{n}")[metric][field] for n in range(len(by), -1, -1)))
 
-    groups = at(len(by))
+    groups, limits = at(len(by)).withColumn("shapes_0", at(0).scalar()), []
     for level in range(1, len(by)):
         groups = join_on(groups, at(level), by[:level], "left", nulls_match=True)
-    nearest = F.coalesce(*(f"limits_{level}" for level in range(len(by), 0, -1)), at(0).scalar())
-    return groups.select(*by, nearest.alias("limits")).select(*by, "limits.*")
+    for rule in policy.rules:
+        median, step = nearest(rule.name, "median"), nearest(f"{rule.name}_step", "decile")
+        for end, sign, applies in (("low", -1, rule.below), ("high", 1, rule.above)):
+            spread = F.greatest(nearest(rule.name, end), step) + blur * median
+            limit = F.when(F.lit(applies), median + sign * policy.reach * spread)
+            limits.append(limit.alias(f"{rule.name}_{end}"))
+    return groups.select(*by, *limits)
 
 
 def judge(

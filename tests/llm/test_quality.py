@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import sketches
-from shelfcast.llm.quality import drop_low_quality, judge, measure, thresholds
+from shelfcast.llm.quality import COUNTS, drop_low_quality, judge, measure, thresholds
 from shelfcast.llm.queries import quality_verdicts
 from tests.llm.corpus import documents, prose, sample_rows, words
 from tests.support import frame, tuples
@@ -62,6 +62,23 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     assert tuples(drop_low_quality(docs)) == tuples(docs.where("doc_id NOT IN (900, 902, 904)"))
 
 
+def test_groups_with_equal_medians_get_thresholds_by_their_own_spreads(spark):
+    symbols = {
+        "narrow": [100 + n % 11 - 5 for n in range(110)],
+        "wide": [100 + 10 * (n % 11 - 5) for n in range(110)],
+        "uniform": [100] * 40,
+    }
+    rows = [("en", source, count) for source, own in symbols.items() for count in own]
+    rows += [("de", "plain", 0)] * 600
+    measured = frame(spark, "lang string, source string, n_symbols long", rows).withColumns(
+        {name: F.lit(0 if "repeat" in name else 1000) for name in COUNTS if name != "n_symbols"}
+    )
+    limits = dict(thresholds(measured).select("source", "symbols_per_word_high").collect())
+    # Each spread is widened by the sketch's error, which is one symbol at a median of 100.
+    in_symbols = {"narrow": 100 + 8 * 5, "wide": 100 + 8 * 41, "uniform": 100 + 8 * 21, "plain": 8}
+    assert limits == pytest.approx({name: n / 1000 for name, n in in_symbols.items()}, rel=0.05)
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1800), np.zeros(200))
     rows = frame(spark, "part int, x double", [(i % 7, x) for i, x in enumerate(values.tolist())])
