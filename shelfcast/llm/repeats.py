@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import struct_array
 from shelfcast.llm.shards import Layout, read_texts
 from shelfcast.llm.staging import stage_and_release
 from shelfcast.llm.suffix_arrays import DEPTH, SPAN
+from shelfcast.operators.lookups import Lookup, hot_keys, join_measured
 
 SHARD_BYTES = 6 << 20
 SPANS = "doc_id long, version long, start int, end int"
@@ -59,18 +61,20 @@ def span_rows(spans: np.ndarray) -> pa.RecordBatch:
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut byte ranges, which may overlap, out of their texts. ``spans`` are computed right away."""
     key, content = _key(), _content()
+    span = F.expr("shiftleft(bigint(start), 32) + end - start")
     found = (
         stage_and_release(spans)
         # Lists don't shrink by partial aggregation, so the plain rows are shuffled instead.
         .repartition("doc_id", "version")
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
-    unite = F.arrow_udf(_unite, found.schema["spans"].dataType)
+    unite = F.arrow_udf(_unite, "array<struct<start: int, end: int>>")
     found = found.select(F.struct("doc_id", "version"), unite("spans")).toDF("_key", "removed")
-    # The spans grow with the corpus, so they are never broadcast on an estimate of their size.
-    found = stage_and_release(found).hint("merge")
-    cuts = docs.drop(*found.columns).join(found, key == F.col("_key"), "left").drop("_key")
+    keyed = docs.drop(*found.columns).withColumn("_key", key)
+    # The spans grow with the corpus, so they are never broadcast. A much repeated row is salted.
+    lookup = Lookup(stage_and_release(found).hint("merge"), ["_key"])
+    cuts = join_measured(keyed, lookup, hot_keys(keyed, lookup.on)).drop("_key")
     return cuts.withColumn("removed", F.coalesce("removed", F.array())).withColumns(
         {
             "kept_bytes": F.arrow_udf(_kept_bytes, "binary")(content, "removed"),
@@ -90,15 +94,18 @@ def _key() -> Column:
 
 
 def _unite(lists: pa.Array) -> pa.Array:
-    """Join the overlapping and touching ranges of each list, which is sorted and not empty."""
-    spans = lists.flatten()
+    """Join the overlapping and touching ranges of each list, which is sorted and not empty.
+
+    A range comes as one number, with its start in the upper half and its length in the lower.
+    """
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    starts, ends = (column.to_numpy() for column in spans.flatten())
+    starts, lengths = np.array(np.divmod(lists.flatten().to_numpy(), 1 << 32), np.int32)
+    ends = starts + lengths
     reached = np.maximum.accumulate((row << 32) + ends)
     begins = np.flatnonzero((row << 32) + starts > np.concatenate([[-1], reached[:-1]]))
-    united = [pa.array(starts[begins]), pa.array(np.maximum.reduceat(ends, begins))]
+    united = struct_array(start=starts[begins], end=np.maximum.reduceat(ends, begins))
     offsets = np.searchsorted(row[begins], np.arange(len(lists) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(united, type=spans.type))
+    return pa.ListArray.from_arrays(offsets, united)
 
 
 def _kept_pieces(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:

@@ -1,8 +1,9 @@
-"""Dealing fragments to shards of bounded size, such that equal windows meet after one shuffle.
+"""Dealing fragments to shards of bounded size, such that equal windows meet in one of them.
 
-Two steps keep frequent passages from filling one shard. Repeats among the texts that are read
-together are settled before the shuffle. And the windows around a frequent seed, which differ
-from document to document, are dealt one by one by their whole content.
+Two steps keep frequent passages from filling one shard. One that many of the texts read together
+hold is thinned out before the shuffle; all other repeats are left to the shards' suffix arrays. And
+the windows around a frequent seed, which differ from document to document, are dealt one by one by
+their whole content.
 """
 
 from __future__ import annotations
@@ -21,14 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
-from shelfcast.llm.arrays import (
-    Ragged,
-    bundles,
-    chunks,
-    has_equal_neighbour,
-    releasing_memory,
-    run_starts,
-)
+from shelfcast.llm.arrays import Ragged, bundles, chunks, releasing_memory, run_starts
 from shelfcast.llm.fragments import SEED_BYTES, Fragments, concatenate, cut, decode, encode
 from shelfcast.llm.suffix_arrays import SPAN, IndexFamily, extend_matches
 from shelfcast.llm.text import span_hashes
@@ -39,7 +33,12 @@ Reader = Callable[[Iterator[pa.RecordBatch], int], Iterator[tuple[Fragments, np.
 Finisher = Callable[[int, IndexFamily, np.ndarray], pa.RecordBatch]
 
 _READ_BYTES = 4 << 20
+_READ_FRAGMENTS = 1 << 18
 _BATCHES_PER_SHARD = 8
+_THINNED_FROM = 8
+# What is read at once is cut into at most this many parts. Smaller parts would cost more time, and
+# compress worse, than one more shuffle.
+_MOST_PARTS = 4096
 # Frequent seeds are found in a sample. They decide only where work is done, never its result.
 _HOT_SHARE_OF_SHARD = 0.25
 _HOT_AT_LEAST = 256
@@ -89,17 +88,31 @@ class Layout:
         fragments = total / windows_per_fragment
         return Layout.fit(texts.sparkSession, length, capacity, fragments, sample)
 
-    def deal(self, rows: DataFrame, read: Reader) -> DataFrame:
-        """The fragments in ``rows`` as encoded parts, each for one ``shard``, not yet shuffled."""
+    def deal(self, rows: DataFrame, read: Reader, stride: int = 1) -> DataFrame:
+        """The fragments in ``rows`` as encoded parts, not yet shuffled.
+
+        Each part is for the ``stride`` shards from its ``shard`` on.
+        """
         hot = rows.sparkSession.sparkContext.broadcast(np.array(self.hot, np.int64).view(np.uint64))
+        sizes = {"length": self.length, "shards": self.shards, "stride": stride}
         return rows.mapInArrow(
-            partial(_deal, read=read, length=self.length, shards=self.shards, hot=hot),
+            partial(_deal, read=read, hot=hot, **sizes),
             "shard long, first_doc long, runs long, fragments binary, spans binary",
         )
 
     def index(self, rows: DataFrame, read: Reader, finish: Finisher, schema: str) -> DataFrame:
-        """Feed each shard's fragments, batch by batch, to a family of suffix arrays of its own."""
+        """Feed each shard's fragments, batch by batch, to a family of suffix arrays of its own.
+
+        Very many shards are reached through ever narrower ranges of them, so parts keep their size.
+        """
         partitions = _partitions(rows.sparkSession)
+        stages = max(math.ceil(math.log(self.shards, _MOST_PARTS)), 1)
+        fan_out = math.ceil(self.shards ** (1 / stages))
+        for stride in (fan_out**power for power in range(stages - 1, 0, -1)):
+            tasks_per_range = F.lit(math.ceil(partitions * stride / self.shards))
+            spread = F.pmod(F.xxhash64("fragments"), tasks_per_range)
+            rows = self.deal(rows, read, stride).repartition(partitions, "shard", spread)
+            rows, read = rows.sortWithinPartitions("shard", "first_doc"), _read_parts
         batch_size = math.ceil(self.capacity / _BATCHES_PER_SHARD)
         work = partial(_index_shards, length=self.length, batch_size=batch_size, finish=finish)
         return (
@@ -114,16 +127,36 @@ class Layout:
 def read_texts(
     batches: Iterator[pa.RecordBatch], length: int
 ) -> Iterator[tuple[Fragments, np.ndarray]]:
-    """Per group of texts: the fragments still undecided, and the spans repeated in the group."""
+    """Per group of distinct rows: the fragments still undecided, and the spans thinned out."""
     for batch in batches:
-        for part in chunks(batch["text"], _READ_BYTES, len(batch)):
-            doc_ids, versions, texts = batch[part].columns
-            runs = cut(Ragged.from_binary(texts), doc_ids.to_numpy(), versions.to_numpy(), length)
+        for rows in (batch[part] for part in chunks(batch["text"], _READ_BYTES, len(batch))):
+            keys, firsts = np.unique(rows.columns[:2], axis=1, return_index=True)
+            runs = cut(Ragged.from_binary(rows["text"].take(firsts)), *keys, length)
             seeds = runs.seed_hashes()
             order = np.argsort(seeds)
-            shared = order[has_equal_neighbour(seeds[order])]
-            spans, redundant = extend_matches(runs.take(shared), seeds[shared], length)
-            yield runs.take(np.delete(np.arange(runs.size), shared[redundant])), spans
+            counts = np.diff(run_starts(seeds[order]), append=len(order))
+            frequent = order[np.repeat(counts >= _THINNED_FROM, counts)]
+            spans, redundant = extend_matches(runs.take(frequent), seeds[frequent], length)
+            yield runs.take(np.delete(np.arange(runs.size), frequent[redundant])), spans
+
+
+def _decoded_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    for batch in batches:
+        for shard, runs, spans in zip(batch["shard"], batch["fragments"], batch["spans"]):
+            yield shard.as_py(), decode(runs.as_py(), length), np.frombuffer(spans.as_py(), SPAN)
+
+
+def _bundled(parts: Iterator[tuple], size: int) -> Iterator[tuple[Fragments, np.ndarray]]:
+    for bundle in bundles(parts, lambda part: part[1].size, size):
+        _, fragments, settled = zip(*bundle)
+        yield concatenate(fragments), np.concatenate(settled)
+
+
+def _read_parts(
+    batches: Iterator[pa.RecordBatch], length: int
+) -> Iterator[tuple[Fragments, np.ndarray]]:
+    for _, parts in groupby(_decoded_parts(batches, length), itemgetter(0)):
+        yield from _bundled(parts, _READ_FRAGMENTS)
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -140,7 +173,12 @@ def _hot_seeds(sample: Callable[[float], DataFrame], fragments_per_shard: float)
 
 @releasing_memory
 def _deal(
-    batches: Iterator[pa.RecordBatch], read: Reader, length: int, shards: int, hot: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    read: Reader,
+    length: int,
+    shards: int,
+    stride: int,
+    hot: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     for runs, spans in read(batches, length):
         seeds = runs.seed_hashes()
@@ -148,6 +186,7 @@ def _deal(
         windows = runs.take(is_hot).singles()
         contents = span_hashes(windows.text, windows.at, np.full(windows.size, length))
         shard = (np.concatenate([seeds[~is_hot], contents]) % shards).view(np.int64)
+        shard -= shard % stride
         order = np.argsort(shard, kind="stable")
         runs, shard = concatenate([runs.take(~is_hot), windows]).take(order), shard[order]
         starts = run_starts(shard)
@@ -170,14 +209,8 @@ def _deal(
 def _index_shards(
     batches: Iterator[pa.RecordBatch], length: int, batch_size: int, finish: Finisher
 ) -> Iterator[pa.RecordBatch]:
-    parts = (
-        (shard.as_py(), decode(runs.as_py(), length), np.frombuffer(spans.as_py(), SPAN))
-        for batch in batches
-        for shard, runs, spans in zip(batch["shard"], batch["fragments"], batch["spans"])
-    )
-    for number, shard in groupby(parts, itemgetter(0)):
+    for number, parts in groupby(_decoded_parts(batches, length), itemgetter(0)):
         family, spans = IndexFamily(length), []
-        for bundle in bundles(shard, lambda part: part[1].size, batch_size):
-            _, fragments, settled = zip(*bundle)
-            spans += [family.add(concatenate(fragments)), *settled]
+        for fragments, settled in _bundled(parts, batch_size):
+            spans += [family.add(fragments), settled]
         yield finish(number, family, np.concatenate(spans))
