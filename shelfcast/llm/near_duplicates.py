@@ -9,6 +9,7 @@ only among documents that could still join two groups. Nothing is capped.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -102,9 +103,13 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that with the least id. Repeated rows stay once."""
+    """One row of each group, that with the least id.
+
+    Repeated rows stay once. Maps and variants can't be compared, so they don't tell rows apart.
+    """
     dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
-    return docs.join(dropped, "doc_id", "left_anti").distinct().select(*docs.columns)
+    compared = [name for name, kind in docs.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(compared).select(*docs.columns)
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.lookups import Lookup, attach
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import scratch_path, scratch_scope, stage
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A task holds several copies of each Arrow batch outside the heap, and texts make batches large.
@@ -44,6 +44,15 @@ def stage_and_release(rows: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFr
         return stage(rows)
 
 
+def keep_only_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``work`` returns, and release all that it staged on the way."""
+    path = scratch_path(spark)
+    with _frugal(spark), scratch_scope():
+        rows = work()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def look_up(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
     """Join to a table of one row per key: broadcast if it measures small, or else salted."""
     with _frugal(rows.sparkSession):

@@ -56,7 +56,7 @@ def best_by_last_role(roles, faults, costs=EditCosts()):
                 edits.append((extra + costs.rerole, "R", due[last]))
                 edits += [(extra, "K", role)] * (role == due[last] or (last, role) == ("", "s"))
             best[last] = min((c + rest[to][0], edit + rest[to][1]) for c, edit, to in edits)
-        inserted = {last: (costs.insert + best[to][0], f"I{best[to][1]}") for last, to in due.items()}
+        inserted = {own: (costs.insert + best[to][0], f"I{best[to][1]}") for own, to in due.items()}
         best = {last: min(best[last], inserted[last]) for last in due}
     return best[""]
 
@@ -172,7 +172,8 @@ def test_odd_and_long_conversations_in_pieces_of_any_size(spark, piece_turns, br
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert tuples(summarize_repairs(repair_conversations(frame(spark, CONVERSATIONS.ddl, [])))) == []
+    pieces = repair_conversations(frame(spark, CONVERSATIONS.ddl, []))
+    assert summarize_repairs(pieces).collect() == []
 
 
 def test_free_edits_are_refused():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.mixing import Mix, cyclic_weights, plan_mix, repeat_copies, with_copies
 from shelfcast.llm.queries import source_mix
-from tests.llm.corpus import sample_rows, words
+from tests.llm.corpus import documents, sample_rows, words
 from tests.support import frame, physical_plan, tuples
 
 SIZED = "doc_id long, source string, size long"
@@ -81,6 +81,13 @@ def test_a_source_without_a_weight_gets_nothing_and_the_cap_holds(spark):
     assert sorted(row.doc_id for row in copies.collect()) == [1, 1, 1, 2, 2, 2]
 
 
+def test_a_very_long_text_is_counted_and_taken_whole(spark, tmp_path):
+    rows = [(1, "word " * 1_000_000, "en", "a"), (2, "word " * 1_000_000, "en", "b")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    taken = tuples(source_mix(spark, str(tmp_path)).select("doc_id", "size", "taken"))
+    assert taken == [(1, 1_000_000, 2_000_000), (2, 1_000_000, 1_000_000)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     table = frame(spark, SIZED, [])
     assert with_copies(table, plan_mix(table, cyclic_weights(table, [1]))).collect() == []

@@ -96,5 +96,10 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(drop_near_duplicates(texts(spark, rows))) == [rows[4], rows[1], rows[3]]
 
 
+def test_a_column_that_cannot_be_compared_is_carried_along(spark):
+    docs = texts(spark, [(1, "a b"), (1, "a b"), (2, "a b")]).selectExpr("*", "map(1, 2) AS tags")
+    assert drop_near_duplicates(docs).collect() == [(1, "a b", {1: 2})]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(texts(spark, [])).collect() == []
