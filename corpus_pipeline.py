@@ -2,12 +2,16 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the input
 folder. Its result is written as Parquet and read back, so a lost executor never repeats an earlier
-stage. All stages but the last return the columns of ``documents``; other columns are ignored. They
-accept nulls anywhere, repeated rows and empty tables, as the operators that they call describe.
+stage. All stages but the last return the columns of ``documents``; other columns are ignored. Every
+stage works on whole texts of any length, gives no rows for an empty table, and leaves the session's
+settings as they were.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,49 +21,78 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import SOURCE_WEIGHTS
 from shelfcast.llm.repeats import remove_repeats
-from shelfcast.llm.staging import BATCH_BYTES, BATCH_BYTES_SETTING, stage_and_release
+from shelfcast.llm.staging import keep_only_result
 from shelfcast.llm.tables import DOCUMENTS, as_declared, read
 from shelfcast.llm.text import word_count
 from shelfcast.sources.scratch import stage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stored(work: Stage) -> Stage:
+    """Give a stage the columns of ``documents``, and store its result."""
 
-def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """A stage's input. Its result is computed later, so the session gets a batch limit if unset."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return as_declared(docs, DOCUMENTS)
+    @wraps(work)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return keep_only_result(spark, lambda: work(spark, as_declared(docs, DOCUMENTS), sf_dir))
 
+    return apply
 
+
+@_stored
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules. Null and empty texts don't."""
-    return drop_low_quality(_documents(spark, docs))
+    """Keep the documents that pass the quality rules.
+
+    Null and empty texts don't. A value exactly at a threshold passes, repeated rows share their
+    verdict, and a null language or source is a group like any other.
+    """
+    return drop_low_quality(docs)
 
 
+@_stored
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(_documents(spark, docs))
+    """Keep the least id of each group of documents that share 80% of their five-word shingles.
 
+    A repeated row stays once. Different rows that tie for the least id all stay, and so do rows
+    without an id or without words.
+    """
+    return drop_near_duplicates(docs)
 
+
+@_stored
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that a smaller id holds. A text that is all cut goes."""
-    trimmed = remove_repeats(_documents(spark, docs))
-    first = F.get("removed", 0)
+    """Cut passages of 50 bytes or more that a smaller id holds. A text that is all cut goes.
+
+    Rows that share an id never cut each other, one without an id stays whole, and a null text
+    becomes empty.
+    """
+    trimmed, first = remove_repeats(docs), F.get("removed", 0)
     all_cut = (first["start"] == 0) & (first["end"] == F.octet_length("text"))
     rest = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
     return as_declared(trimmed.where(first.isNull() | ~all_cut).withColumns(rest), DOCUMENTS)
 
 
+@_stored
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. Copies keep their id."""
-    sized = _documents(spark, docs).withColumn("size", word_count("text"))
+    """Leave out or repeat documents until the sources have their weights. Copies keep their id.
+
+    Null and empty texts add no words, and are left out. Repeated rows all count towards their
+    source's size, and a null source is weighted last.
+    """
+    sized = docs.withColumn("size", word_count("text"))
     sizes = stage(sized.select("doc_id", "source", "size"))
     plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
     return as_declared(mixing.repeat_copies(mixing.with_copies(sized, plan)), DOCUMENTS)
 
 
+@_stored
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1,024: one row per piece, with its ``ids``."""
-    return pack_documents(_documents(spark, docs)).withColumn("ids_crc32", F.crc32("ids"))
+    """Place every row's tokens in sequences of 1,024: one row per piece, with its ``ids``.
+
+    A null or empty text is just the end token. Repeated rows are all packed, told apart by
+    ``copy``, and rows that tie on the curve follow each other.
+    """
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -75,5 +108,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the packed pieces."""
     docs = read(spark, sf_dir, DOCUMENTS)
     for _, apply in STAGES:
-        docs = stage_and_release(apply(spark, docs, sf_dir))
+        docs = apply(spark, docs, sf_dir)
     return docs
