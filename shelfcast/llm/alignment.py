@@ -12,8 +12,9 @@ before it, and turns inserted at a border belong to the later piece.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 # Besides the initials s, u and a, the borders before any role and after the whole conversation.
 START, END = "^", "$"
@@ -43,26 +44,34 @@ def cheapest_repair(roles: str, faults: str, after: str, until: str, costs: Edit
 
     ``roles`` and ``faults`` have one initial per turn.
     """
+    return _search(roles, faults, after, until, costs, _align)
+
+
+def _search(
+    roles: str, faults: str, after: str, until: str, costs: EditCosts, align: Callable[..., Repair]
+) -> Repair:
+    """Try the targets from the likeliest length outwards, the first in the narrowest band."""
     usable = len(faults) - faults.count(BLANK) - faults.count(DUPLICATE)
     # A cheapest repair inserts at most one turn before each that stays, and two at the end.
-    targets = sorted(_targets(after, until, 2 * usable + 2), key=lambda t: abs(len(t) - usable))
+    feasible = _targets(after, until, 2 * usable + 2, has_system="s" in roles)
+    targets = sorted(feasible, key=lambda target: (abs(len(target) - usable), target))
     if not targets:
         return _IMPOSSIBLE
-    best = _align(roles, faults, targets[0], 0, until == END, costs)
+    best = align(roles, faults, targets[0], 0, until == END, costs)
     for target in targets:
         growth = len(target) - len(roles)
         slack = best[0] - max(growth * costs.insert, -growth * costs.delete)
         if slack >= 0:
             # Each diagonal further out takes one more insertion and one more deletion.
             spare = int(min(slack / (costs.insert + costs.delete), len(roles)))
-            best = min(best, _align(roles, faults, target, spare, until == END, costs))
+            best = min(best, align(roles, faults, target, spare, until == END, costs))
     return best
 
 
-def _targets(after: str, until: str, longest: int) -> set[str]:
+def _targets(after: str, until: str, longest: int, has_system: bool) -> set[str]:
     """The stretches of the grammar that lead from one border to the other."""
     alternating = ("au" if after == "u" else "ua") * longest
-    strings = [alternating, f"s{alternating}"] if after == START else [alternating]
+    strings = [alternating, f"s{alternating}"] if after == START and has_system else [alternating]
     endings = (START, "a") if until == END else (until,)
     stretches = (string[:length] for string in strings for length in range(longest + 1))
     return {stretch for stretch in stretches if (after + stretch)[-1] in endings}
@@ -107,8 +116,10 @@ def _align(
 
 def crossings(roles: str, faults: str, is_last: bool, costs: EditCosts) -> list[dict]:
     """A piece's ``cost`` from each border ``after`` to each ``until``, in the order of audits."""
+    # Three of the four borders are followed by a user's turn, and so share most targets.
+    align = cache(_align)
     repairs = [
-        (*cheapest_repair(roles, faults, after, until, costs), after, until)
+        (*_search(roles, faults, after, until, costs, align), after, until)
         for after in f"{START}sua"
         for until in (END if is_last else f"{START}sua")
     ]

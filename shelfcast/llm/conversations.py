@@ -45,13 +45,14 @@ _REPAIR = pa.struct({"cost": pa.int64(), "audit": pa.string(), "places": pa.list
 
 
 def repair_conversations(
-    turns: DataFrame, costs: EditCosts = EditCosts(), piece_turns: int = 64
+    turns: DataFrame, costs: EditCosts = EditCosts(), piece_turns: int = 32
 ) -> DataFrame:
     """Repair the conversations in rows of ``conv_id, turn, role, text`` at the least cost.
 
-    Returns one row for each ``piece`` (from 0) of a conversation's ``n_pieces``, which covers at
-    most ``piece_turns`` rows: its ``COUNTS``, its ``audit`` and its ``repaired`` turns. Counts add
-    up over the pieces and the rest is concatenated, to the same result for any ``piece_turns``.
+    Returns one row for each ``piece`` (from 0) of a conversation's ``n_pieces``: its ``COUNTS``,
+    its ``audit`` and its ``repaired`` turns. A conversation of more than twice ``piece_turns`` rows
+    is cut into pieces of that many. Counts add up over the pieces and the rest is concatenated, to
+    the same result for any ``piece_turns``.
 
     A row's fault is the first of: ``blank``, ``duplicate`` (its role and text came earlier), and
     ``truncated`` (it doesn't end a sentence). The first two must be deleted. ``gaps`` counts the
@@ -67,7 +68,7 @@ def repair_conversations(
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *filled)
     sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / piece_turns).alias("n_pieces"))
-    long = stage_and_release(sizes.where(F.col("n_pieces") > 1))
+    long = stage_and_release(sizes.where(F.col("n_pieces") > 2))
     if long.isEmpty():
         return _repair(_whole(rows), costs)
     rows = attach(rows, Lookup(long, ["conv_id"], nulls_match=True))

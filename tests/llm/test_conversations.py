@@ -155,7 +155,7 @@ def test_the_job_matches_the_definition_with_one_shuffle(spark, corpus_dir):
     assert plan.count("Exchange") == plan.count("align(") == 1
 
 
-@pytest.mark.parametrize(("piece_turns", "broadcast_limit"), [(64, "1000000"), (5, "0")])
+@pytest.mark.parametrize(("piece_turns", "broadcast_limit"), [(32, "1000000"), (5, "0")])
 def test_odd_and_long_conversations_in_pieces_of_any_size(spark, piece_turns, broadcast_limit):
     draw = random.Random(1)
     sizes = {None: 90, -1: 700} | {number: draw.randint(1, 12) for number in range(60)}
@@ -168,7 +168,8 @@ def test_odd_and_long_conversations_in_pieces_of_any_size(spark, piece_turns, br
         pieces = repair_conversations(turns, piece_turns=piece_turns)
         assert by_id(summarize_repairs(pieces)) == reports_by_definition(rows)
     consumed = F.length(F.replace("audit", F.lit("I")))
-    assert tuples(pieces.agg(F.max(consumed), F.sum(consumed))) == [(piece_turns, len(rows))]
+    largest = F.max(F.when(F.col("n_pieces") > 1, consumed)), F.max(consumed) <= 2 * piece_turns
+    assert tuples(pieces.agg(*largest, F.sum(consumed))) == [(piece_turns, True, len(rows))]
 
 
 def test_an_empty_table_gives_no_rows(spark):
