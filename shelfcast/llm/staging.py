@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -44,6 +45,21 @@ def stage_and_release(rows: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFr
         return stage(rows)
 
 
+def in_small_batches(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that ``work`` returns, sent to Python in small batches whenever they are computed.
+
+    They belong to a copy of the session, so the caller's settings stay as they are.
+    """
+    own, view = spark.newSession(), f"shelfcast_{uuid.uuid4().hex}"
+    with _frugal(spark):
+        work().createGlobalTempView(view)
+        for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(key, value)
+    rows = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return rows
+
+
 def keep_only_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     """Stage the rows that ``work`` returns, and release all that it staged on the way."""
     path = scratch_path(spark)
