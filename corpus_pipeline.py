@@ -10,7 +10,7 @@ settings as they were.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import SOURCE_WEIGHTS
 from shelfcast.llm.repeats import remove_repeats
-from shelfcast.llm.staging import keep_only_result
+from shelfcast.llm.staging import in_small_batches, keep_only_result
 from shelfcast.llm.tables import DOCUMENTS, as_declared, read
 from shelfcast.llm.text import word_count
 from shelfcast.sources.scratch import stage
@@ -29,17 +29,17 @@ from shelfcast.sources.scratch import stage
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _stored(work: Stage) -> Stage:
-    """Give a stage the columns of ``documents``, and store its result."""
+def _stage(work: Stage) -> Stage:
+    """Give a stage the columns of ``documents``, and batches that suit long texts."""
 
     @wraps(work)
     def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        return keep_only_result(spark, lambda: work(spark, as_declared(docs, DOCUMENTS), sf_dir))
+        return in_small_batches(spark, lambda: work(spark, as_declared(docs, DOCUMENTS), sf_dir))
 
     return apply
 
 
-@_stored
+@_stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules.
 
@@ -49,7 +49,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_low_quality(docs)
 
 
-@_stored
+@_stage
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents that share 80% of their five-word shingles.
 
@@ -59,7 +59,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-@_stored
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that a smaller id holds. A text that is all cut goes.
 
@@ -72,7 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return as_declared(trimmed.where(first.isNull() | ~all_cut).withColumns(rest), DOCUMENTS)
 
 
-@_stored
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until the sources have their weights. Copies keep their id.
 
@@ -85,7 +85,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return as_declared(mixing.repeat_copies(mixing.with_copies(sized, plan)), DOCUMENTS)
 
 
-@_stored
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 1,024: one row per piece, with its ``ids``.
 
@@ -108,5 +108,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``, and return the packed pieces."""
     docs = read(spark, sf_dir, DOCUMENTS)
     for _, apply in STAGES:
-        docs = apply(spark, docs, sf_dir)
+        docs = keep_only_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
