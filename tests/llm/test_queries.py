@@ -4,12 +4,12 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.llm import queries
-from shelfcast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from shelfcast.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tests.support import frame
 
 
 def write_null_rows(spark, folder, count):
-    for table in (DOCUMENTS, EMBEDDINGS, LABELS, PAGES):
+    for table in (BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES):
         rows = frame(spark, table.ddl, [(None,) * len(table.columns)] * count)
         rows.write.parquet(str(folder / f"{table.name}.parquet"))
     return str(folder)
@@ -23,7 +23,9 @@ def bare_tables(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("job", cli.jobs([queries]).values())
 def test_a_job_returns_a_row_for_every_row(spark, bare_tables, job):
     data_dir, count = bare_tables
-    assert len(job(spark, data_dir).collect()) == count * (job is not queries.nearest_embeddings)
+    # Null vectors take no part in a search, and turns without an id form one conversation.
+    expected = {queries.nearest_embeddings: 0, queries.conversation_repairs: min(count, 1)}
+    assert len(job(spark, data_dir).collect()) == expected.get(job, count)
 
 
 def test_the_command_line_stores_a_job_s_result(spark, small_dir, tmp_path):
