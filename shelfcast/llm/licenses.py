@@ -32,7 +32,7 @@ _MARK = r"""(?ix)
         | \d(?=-clause) | advertising(?=\s+materials)
         | (?:not|never|no\s+longer)(?=\s+(?:\w+\s+)?(?:licensed|released|covered|under|subject)\b)
     )\b
-    | (?<=version\s|\bv|\bv\.\s|(?:licen[cs]e|pl|apache|cc0|\bby|\bnc|\bnd|\bsa)[-\s]
+    | (?=\d) (?<=version\s|\bv|\bv\.\s|(?:licen[cs]e|pl|apache|cc0|\bby|\bnc|\bnd|\bsa)[-\s]
         |(?:attribution|commercial|alike|derivatives)\s) \d\b(?:\.[1-9]\d*)?
 """
 _LEADING_COMMENT = r"(?s)\A\s*+(/\*.*?\*/|<!--.*?-->|(?:(?:#|//|--|;)[^\n]*+\s*+)++)"
