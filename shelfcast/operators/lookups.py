@@ -7,6 +7,7 @@ A large one is joined by a shuffle in which every hot key is spread over several
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -109,6 +110,11 @@ def is_small(table: DataFrame) -> bool:
     return table.agg(or_zero(F.sum(size))).first()[0] <= int(limit)
 
 
+def comparable_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can hash and compare, which are those without maps or variants."""
+    return [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)]
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(table, F.broadcast(hot), lookup.on, "left", nulls_match=True)
@@ -117,7 +123,8 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
     splits = F.coalesce("_splits", F.lit(1))
     # The hash spreads differing rows and the partition number spreads exact copies. Neither
     # depends on row order, so a task that is run again sends every row where it went before.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), splits)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in comparable_columns(rows))
+    spread = F.pmod(F.hash(*quoted, F.spark_partition_id()), splits)
     copies = F.explode(F.sequence(F.lit(0), splits - 1))
     sides = salted(rows, spread), salted(lookup.table, copies)
     return join_on(*sides, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match).drop("_salt")

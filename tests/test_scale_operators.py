@@ -43,6 +43,12 @@ def test_a_large_lookup_spreads_hot_keys_and_loses_no_row(spark, skewed):
     assert column(hot_keys(rows, ["key"]), "key") == [None, 7]
 
 
+def test_a_large_lookup_carries_maps_and_odd_names_along(spark, skewed):
+    rows = spark.range(3, 4).selectExpr("id AS key", "map(1, 2) AS tags", "5 AS `a.``b`")
+    with settings(spark, AS_IF_LARGE):
+        assert attach(rows, skewed[1]).collect() == [(3, {1: 2}, 5, 6)]
+
+
 def test_long_text_counts_towards_a_lookups_size(spark):
     lookup = Lookup(spark.range(10).withColumn("text", F.repeat(F.lit("x"), 5000)), ["id"])
     with settings(spark, AS_IF_LARGE | {BROADCAST_LIMIT_SETTING: "10000"}):
