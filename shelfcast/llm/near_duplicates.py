@@ -9,7 +9,7 @@ only among documents that could still join two groups. Nothing is capped.
 
 from __future__ import annotations
 
-import re
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,8 +23,11 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.staging import look_up, stage_and_release
 from shelfcast.llm.superminhash import band_keys, band_width, signatures
 from shelfcast.llm.text import distinct, shingle_hashes, word_hashes
+from shelfcast.operators.lookups import comparable_columns
 
 _SKETCH = "n_shingles long, digest_1 long, digest_2 long, bands array<long>"
+# The version tells apart the texts that share an id, so that they need not meet in one task.
+_TEXT = ["doc_id", "version"]
 _CHUNK_BYTES = 1 << 18
 # What a document weighs in a block besides its shingles. This bounds a block's documents too.
 _DOCUMENT_WEIGHT = 256
@@ -60,37 +63,43 @@ def near_duplicate_groups(
     ``component_id`` is the least id that links reach, and that document is ``kept``. A text with
     fewer words than a shingle is one shingle, and one without words is linked with nothing. Rows
     that share an id are one document, linked through any of its texts. A row without an id is not
-    compared: it has no component and is kept.
+    compared: it has no component and is kept. Blocks stay bounded however often an id repeats.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ids_repeat = not texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    texts = texts.withColumn("version", F.xxhash64("text") if ids_repeat else F.lit(0))
 
     @F.arrow_udf(_SKETCH)
     def sketch(batch: pa.Array) -> pa.Array:
         return map_chunks(batch, _CHUNK_BYTES, partial(_sketch, similarity=similarity))
 
-    sketches = texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
+    sketches = texts.select(*_TEXT, sketch("text").alias("sketch")).select(*_TEXT, "sketch.*")
     sketches = stage_and_release(sketches)
     sets = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     same_set = ["n_shingles", "digest_1", "digest_2"]
     repeated = _least_of_several(sets, same_set, "doc_id")
     copies = look_up(sets.drop("bands"), repeated, *same_set).select("doc_id", "least")
     classes = sets.groupBy(*same_set).agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("version", "doc_id").alias("version"),
+        F.any_value("bands").alias("bands"),
     )
 
     members = _stars(classes, block_shingles)
     texts = _texts_of(members, texts)
+    if ids_repeat:
+        texts = stage_and_release(texts.distinct()).hint("merge")
     # The least document joins every block of its star, which usually connects the blocks.
-    everywhere = F.when(F.col("doc_id") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    everywhere = F.when(F.col("central"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(everywhere.otherwise(F.array(_block_among("blocks"))))
-    tiles = members.select("star", block.alias("tile"), "doc_id", F.col("doc_id").alias("group"))
+    tiles = members.select("star", block.alias("tile"), *_TEXT, F.col("doc_id").alias("group"))
     roots = connected_components(_verify(tiles, texts, similarity).union(copies))
 
     result = _regroup(sketches.withColumn("group", F.col("doc_id")), roots)
     divided = members.where(F.col("blocks") > 1).withColumn("group", F.col("doc_id"))
     if not divided.isEmpty():
         texts = _texts_of(divided, texts)
-        hopeful = _hopeful(_regroup(divided.drop("blocks"), roots), texts, similarity)
+        hopeful = _hopeful(_regroup(divided.drop("blocks", "central"), roots), texts, similarity)
         if not hopeful.isEmpty():
             links = _verify(_crossing_tiles(hopeful, block_shingles), texts, similarity)
             result = _regroup(result, connected_components(links))
@@ -106,10 +115,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group, that with the least id.
 
     Repeated rows stay once. Maps and variants can't be compared, so they don't tell rows apart.
+    Only rows that share an id are shuffled to find such repeats.
     """
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
-    compared = [name for name, kind in docs.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(compared).select(*docs.columns)
+    stays = f"stays_{uuid.uuid4().hex}"
+    per_id = near_duplicate_groups(docs, similarity).groupBy("doc_id", "kept").count()
+    special = per_id.where(~F.col("kept") | (F.col("count") > 1))
+    special = stage_and_release(special.select("doc_id", F.col("kept").alias(stays)))
+    marked = look_up(docs, special, "doc_id", how="left", nulls_match=True)
+    kept = marked.where(F.isnull(stays))
+    if not special.where(stays).isEmpty():
+        kept = kept.union(marked.where(stays).dropDuplicates(comparable_columns(docs)))
+    return kept.drop(stays)
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
@@ -137,17 +153,21 @@ def _weight() -> Column:
 
 
 def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("star", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("star", *_TEXT), blocks)
 
 
 def _stars(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Each star's documents, with the number of ``blocks`` that the star needs."""
-    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    """Each star's texts, with the ``blocks`` that the star needs. One of them is ``central``."""
+    entries = sets.select(*_TEXT, "n_shingles", F.explode("bands").alias("bucket"))
     members = look_up(entries, _least_of_several(entries, ["bucket"], "doc_id"), "bucket")
     members = stage_and_release(members.drop("bucket").distinct())
     members = members.withColumnRenamed("least", "star")
-    blocks = members.groupBy("star").agg(F.ceil(_weight() / block_shingles).alias("blocks"))
-    return look_up(members, blocks, "star")
+    own_version = F.when(F.col("doc_id") == F.col("star"), F.col("version"))
+    stars = members.groupBy("star").agg(
+        F.ceil(_weight() / block_shingles).alias("blocks"), F.min(own_version).alias("centre")
+    )
+    central = F.equal_null(own_version, "centre")
+    return look_up(members, stars, "star").withColumn("central", central).drop("centre")
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -155,8 +175,8 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     They grow with the corpus, so neither side of those joins is broadcast on an estimate.
     """
-    wanted = members.select("doc_id").distinct()
-    return stage_and_release(look_up(texts, wanted, "doc_id")).hint("merge")
+    wanted = members.select(*_TEXT).distinct()
+    return stage_and_release(look_up(texts, wanted, *_TEXT)).hint("merge")
 
 
 def _regroup(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -189,14 +209,14 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     members = _in_mixed_stars(members)
     if members.isEmpty():
         return members
-    open_texts = members.select("doc_id", "group").distinct().join(texts, "doc_id")
+    open_texts = members.select(*_TEXT, "group").distinct().join(texts, _TEXT)
     shingles = stage_and_release(open_texts).select(
-        "doc_id", "group", F.explode(shingles_of("text")).alias("shingle")
+        *_TEXT, "group", F.explode(shingles_of("text")).alias("shingle")
     )
     crossing = _least_of_several(shingles, ["shingle"], "group").drop("least")
-    counts = look_up(shingles, crossing, "shingle").groupBy("doc_id").count()
+    counts = look_up(shingles, crossing, "shingle").groupBy(*_TEXT).count()
     enough = 100 * F.col("count") >= similarity.percent * F.col("n_shingles")
-    return _in_mixed_stars(members.join(counts, "doc_id").where(enough).drop("count"))
+    return _in_mixed_stars(members.join(counts, _TEXT).where(enough).drop("count"))
 
 
 def _crossing_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -221,7 +241,7 @@ def _crossing_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
         members.join(layout, "star")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.greatest(own, "other") * minor + F.least(own, "other"))
-        .select("star", "tile", "doc_id", "group")
+        .select("star", "tile", *_TEXT, "group")
     )
 
 
@@ -234,7 +254,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         found = _spanning_links(sets, tile["group"].to_numpy(), similarity)
         return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    rows = tiles.join(texts, "doc_id").distinct().drop("doc_id")
+    rows = tiles.join(texts, _TEXT).drop(*_TEXT)
     return rows.groupBy("star", "tile").applyInArrow(links, "a long, b long")
 
 

@@ -69,7 +69,9 @@ def keep_only_result(spark: SparkSession, work: Callable[[], DataFrame]) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def look_up(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, *on: str, how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
     """Join to a table of one row per key: broadcast if it measures small, or else salted."""
     with _frugal(rows.sparkSession):
-        return attach(rows, Lookup(table, on, how))
+        return attach(rows, Lookup(table, on, how, nulls_match))

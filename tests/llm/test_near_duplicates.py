@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfcast.llm import near_duplicates
 from shelfcast.llm.arrays import GOLDEN, Ragged, mix
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -90,6 +91,24 @@ def test_odd_texts_and_the_exact_threshold(spark):
     assert found == [(None, 1, None, True), *sorted([*expected, expected[4]])]
 
 
+def test_a_much_repeated_id_is_verified_in_small_tiles(spark, monkeypatch):
+    verify, largest = near_duplicates._verify, []
+
+    def measured(tiles, contents, similarity):
+        sizes = tiles.join(contents, ["doc_id", "version"]).groupBy("star", "tile").count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return verify(tiles, contents, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", measured)
+    base, other = prose(0, 200), prose(1, 200)
+    own = [*[base] * 500, *(edited(base, place) for place in range(200)), other]
+    rows = [*((1, text) for text in own), (2, edited(base, 3, 90)), (3, edited(other, 5))]
+    found = near_duplicate_groups(texts(spark, [*rows, (4, prose(2, 200))]), block_shingles=5000)
+    components = tuples(found.groupBy("doc_id", "component_id").count())
+    assert components == [(1, 1, len(own)), (2, 1, 1), (3, 1, 1), (4, 4, 1)]
+    assert max(largest) < 30
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (2, edited(text, 7)), (2, edited(text, 7)), (9, None), (None, "x")]
