@@ -16,6 +16,7 @@ from shelfcast.llm.main_text import extract_main_text
 from shelfcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.periodic_runs import RunRule, detect_runs, summarize_runs
+from shelfcast.llm.repeat_index import RepeatIndex, add_in_batches
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.tables import (
     BENCHMARK,
@@ -30,7 +31,7 @@ from shelfcast.llm.text import word_count
 from shelfcast.llm.top_k import exact_top_k, is_finite_vector
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfcast.operators.lookups import Lookup, attach
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import scratch_path, stage
 
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 
@@ -116,7 +117,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Remove passages that an earlier document holds, and summarize what is left of each text."""
-    return remove_repeats(read(spark, data_dir, DOCUMENTS), length).select(
+    return _summarize_cuts(remove_repeats(read(spark, data_dir, DOCUMENTS), length))
+
+
+def repeated_passages_in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    batches: int = 3,
+    length: int = 50,
+) -> DataFrame:
+    """Remove repeated passages batch by batch, against a stored index of the earlier batches.
+
+    A new index gives the result of ``repeated_passages``. One kept in ``index_dir`` also cuts what
+    the documents of earlier runs hold, without reading those again.
+    """
+    index = RepeatIndex(spark, index_dir or scratch_path(spark), length)
+    return _summarize_cuts(add_in_batches(index, read(spark, data_dir, DOCUMENTS), batches))
+
+
+def _summarize_cuts(trimmed: DataFrame) -> DataFrame:
+    return trimmed.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         _covered("removed").alias("n_removed"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from shelfcast.llm.arrays import bundles
 from shelfcast.llm.fragments import Fragments, at_seeds, concatenate, decode, encode
 from shelfcast.llm.repeats import SHARD_BYTES, SPANS, comparable_texts, span_rows, without_spans
 from shelfcast.llm.shards import Layout, Reader, read_texts
-from shelfcast.llm.staging import look_up, stage_and_release
+from shelfcast.llm.staging import keep_only_result, look_up, stage_and_release
 from shelfcast.llm.suffix_arrays import SPAN, IndexFamily, SuffixArray
 from shelfcast.sources.files import Folder
 
@@ -137,6 +138,24 @@ class RepeatIndex:
         self._folder.discard_own(but=[name, *(level.name for level in levels)])
 
 
+def add_in_batches(index: RepeatIndex, docs: DataFrame, batches: int) -> DataFrame:
+    """Feed ``docs`` to ``index`` in up to so many ``batches`` of rising ids and similar size.
+
+    For an empty index, the rows equal those of ``remove_repeats`` wherever the batches are cut.
+    Rows that share an id come in one batch, and those without an id in the first.
+    """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
+    doc_id = F.col("doc_id").cast("long")
+    shares = [(number + 1) / batches for number in range(batches)]
+    cuts = sorted(set(docs.agg(F.percentile_approx(doc_id, shares)).first()[0] or []))[:-1]
+    # Cuts are estimates, so the first and the last range are open.
+    beyond = [F.lit(True), *(doc_id.isNotNull() & (doc_id > cut) for cut in cuts), F.lit(False)]
+    ranges = [begun & ~ended for begun, ended in pairwise(beyond)]
+    trimmed = [keep_only_result(index.spark, partial(index.add, docs.where(r))) for r in ranges]
+    return reduce(DataFrame.union, trimmed)
+
+
 def _to_pages(shard: int, family: IndexFamily, spans: np.ndarray) -> pa.RecordBatch:
     """A shard's family as one suffix array, cut into rows of a size that suits Parquet."""
     suffixes = SuffixArray.merge(family.levels).suffixes

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.repeat_index import RepeatIndex
+from shelfcast.llm.queries import repeated_passages, repeated_passages_in_batches
+from shelfcast.llm.repeat_index import RepeatIndex, add_in_batches
 from shelfcast.sources.files import Folder
 from tests.llm.corpus import prose, texts
 from tests.llm.test_repeats import brute_force, patchwork
@@ -28,6 +29,22 @@ def test_batches_in_separate_runs_equal_the_whole_corpus_at_once(spark, tmp_path
         RepeatIndex(spark, str(tmp_path), length=60)
 
 
+def test_the_job_in_batches_equals_the_job_in_one_go(spark, corpus_dir, tmp_path):
+    found = repeated_passages_in_batches(spark, corpus_dir, str(tmp_path))
+    assert tuples(found) == tuples(repeated_passages(spark, corpus_dir))
+    assert RepeatIndex(spark, str(tmp_path)).batches == 3
+
+
+def test_every_row_falls_in_one_batch(spark, tmp_path):
+    text, index = prose(1, 40), RepeatIndex(spark, str(tmp_path))
+    cases = [(None, text, text), *[(-5, text, text)] * 4, (2**62 + 1, f"<{text}>", "<>")]
+    docs = texts(spark, [case[:2] for case in cases])
+    assert tuples(add_in_batches(index, docs, 4).select("doc_id", "text", "kept_text")) == cases
+    assert index.batches == 2
+    with pytest.raises(ValueError, match="at least one batch"):
+        add_in_batches(index, docs, 0)
+
+
 def test_odd_rows_a_failed_run_and_a_second_writer(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stopped for the test")
