@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from shelfcast.sources.stored_table import StoredTable
 
 # A load's digests are stored in this many parts, by their delivery.
 _BUCKETS = 16
+# A file counts as unchanged while these fields of Spark's file metadata stay the same.
+_FILE = ["file_path", "file_size", "file_modification_time"]
 
 
 class Load(NamedTuple):
@@ -92,6 +94,55 @@ class DeliveryLog(StoredTable):
         return new.join(before, "digest", "left").withColumn("times", more).select(*new.columns)
 
 
+class FileLog(StoredTable):
+    """The source files that a table has taken in whole, and the deliveries that each one holds."""
+
+    def take_in(
+        self,
+        rows: DataFrame,
+        source: str,
+        delivery: Sequence[str],
+        update: Callable[[DataFrame], object],
+    ) -> None:
+        """Call ``update`` with those ``rows`` of the files at ``source`` that may be new, if any.
+
+        These are the rows of new and changed files, and of the files that share a delivery with
+        them: only a whole delivery tells a further copy of a row from one that is sent again. No
+        other file is opened. Files are recorded after the update, so a run that stops in between
+        offers them again, and ``update`` must leave out known rows, as a ``DeliveryLog`` does.
+        """
+        if self.exists:
+            known = self.read()
+            listed = self.spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+            changed = _paths(listed.select(*_file()).join(known, _FILE, "left_anti"))
+            if not changed:
+                return
+            brought = stage(_contents(_in_files(rows, changed), delivery))
+            rows = _in_files(rows, changed | _paths(known.join(brought, "delivery", "left_semi")))
+        else:
+            brought = _contents(rows, delivery)
+        update(rows)
+        self.append(brought)
+
+
+def _file() -> list[Column]:
+    return [F.col(f"_metadata.{name}") for name in _FILE]
+
+
+def _contents(rows: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    return rows.select(*_file(), _digest(delivery).alias("delivery")).distinct()
+
+
+def _paths(files: DataFrame) -> set[str]:
+    """The distinct paths. They are no more than Spark's driver lists to plan a scan."""
+    return {path for (path,) in files.select("file_path").distinct().collect()}
+
+
+def _in_files(rows: DataFrame, paths: set[str]) -> DataFrame:
+    """Spark applies a filter on file metadata to its listing, before it opens any file."""
+    return rows.where(F.col("_metadata.file_path").isin(paths))
+
+
 def _digest(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
 

@@ -2,19 +2,21 @@
 
 The ``update_*`` functions are the recurring runs. Each job replays its input through one of them
 as an earlier and a later run; pointed at the same ``output_dir`` again, it takes in what is new.
+The refreshes then open only the files that are new or changed, or share a delivery with those.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import present
 from shelfcast.operators import merge
-from shelfcast.operators.deliveries import DeliveryLog
+from shelfcast.operators.deliveries import DeliveryLog, FileLog, Load
 from shelfcast.operators.features import add_lag_features
 from shelfcast.operators.panel import fill_gaps, resample
 from shelfcast.plans.inputs import DEMAND, PRODUCT_DAYS, demand_reports, product_lines
@@ -22,13 +24,54 @@ from shelfcast.sources.feeds import SF, harmonize
 from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.tables import PRODUCT_FEED, TRANSACTION_FEED
+from shelfcast.sources.tables import PRODUCT_FEED, TRANSACTION_FEED, WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import PanelSpec
 
 STORE_PRODUCT_WEEKS = PanelSpec(("store", "product"), "qty_sold")
 
 
+@dataclass(frozen=True)
+class _Refreshed:
+    """The stored table ``name``, fed by a source whose ``delivery`` columns name a delivery."""
+
+    name: str
+    date: str
+    delivery: Sequence[str]
+
+    def table(self, workspace: Workspace) -> StoredTable:
+        return workspace.table(self.name, self.date)
+
+    def next_load(self, rows: DataFrame, workspace: Workspace, table: StoredTable) -> Load | None:
+        log = DeliveryLog(workspace.spark, workspace.path(f"{self.name}_deliveries"))
+        return log.next_load(rows, self.delivery, table)
+
+    def start(self, rows: DataFrame, workspace: Workspace, update: Callable) -> StoredTable:
+        """The table as it is, or as ``update`` first makes it from ``rows``."""
+        table = self.table(workspace)
+        if not table.exists and self._files(workspace).exists:
+            raise ValueError(f"{self.name} is gone but its logs remain; use a new output folder")
+        return table if table.exists else update(rows, workspace)
+
+    def catch_up(
+        self, rows: DataFrame, source: str, workspace: Workspace, update: Callable
+    ) -> StoredTable:
+        """The table once ``update`` has had the ``rows`` of all the files at ``source``."""
+        self._files(workspace).take_in(
+            rows, source, self.delivery, lambda offered: update(offered, workspace)
+        )
+        return self.table(workspace)
+
+    def _files(self, workspace: Workspace) -> FileLog:
+        return FileLog(workspace.spark, workspace.path(f"{self.name}_files"))
+
+
+_TOTALS = _Refreshed(
+    "processed/weekly_store_totals", STORE_PRODUCT_WEEKS.date, ("filename", "filedate")
+)
+_LAGS = _Refreshed("processed/lag_table", DEMAND.date, ("load_date",))
+
+
 def merge_product_restatements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,9 +123,8 @@ def upsert_transactions(
 
 def update_weekly_totals(transactions: DataFrame, workspace: Workspace) -> StoredTable:
     """Add the rows that aren't loaded yet to the stored weekly store and product totals."""
-    table = workspace.table("processed/weekly_store_totals", STORE_PRODUCT_WEEKS.date)
-    log = DeliveryLog(workspace.spark, workspace.path("processed/weekly_store_totals_deliveries"))
-    if load := log.next_load(transactions, ["filename", "filedate"], table):
+    table = _TOTALS.table(workspace)
+    if load := _TOTALS.next_load(transactions, workspace, table):
         sales = harmonize(load.weighted("itemquantity", "totalnetpriceamount"), SF)
         totals = resample(sales, STORE_PRODUCT_WEEKS, ["net_sales"], n_rows=F.sum("times"))
         merge.add_to_totals(table, totals, STORE_PRODUCT_WEEKS.row_key, load.name)
@@ -99,17 +141,17 @@ def refresh_weekly_totals(
     workspace = Workspace(spark, output_dir)
     transactions = TRANSACTION_FEED.read(spark, data_dir)
     is_earlier = F.isnull("filedate") | (F.col("filedate") < later_from)
-    update_weekly_totals(transactions.where(is_earlier), workspace)
-    return update_weekly_totals(transactions, workspace).read()
+    _TOTALS.start(transactions.where(is_earlier), workspace, update_weekly_totals)
+    source = TRANSACTION_FEED.path(data_dir)
+    return _TOTALS.catch_up(transactions, source, workspace, update_weekly_totals).read()
 
 
 def update_lag_table(
     reports: DataFrame, workspace: Workspace, lags: Sequence[int] = DEMAND.grain.lags
 ) -> StoredTable:
     """Work the reports that aren't loaded yet into the stored lag table."""
-    table = workspace.table("processed/lag_table", DEMAND.date)
-    log = DeliveryLog(workspace.spark, workspace.path("processed/lag_table_deliveries"))
-    if load := log.next_load(reports, ["load_date"], table):
+    table = _LAGS.table(workspace)
+    if load := _LAGS.next_load(reports, workspace, table):
         arrivals = resample(load.weighted(DEMAND.target), DEMAND)
         if table.exists:
             changes = merge.changed_lag_rows(table.read(), arrivals, DEMAND, lags)
@@ -132,5 +174,7 @@ def refresh_lag_table(
     """
     workspace = Workspace(spark, output_dir)
     reports = demand_reports(spark, data_dir)
-    before = update_lag_table(reports.where(F.col("load_date") < later_from), workspace).version
-    return merge.changes_since(update_lag_table(reports, workspace), before)
+    earlier = reports.where(F.col("load_date") < later_from)
+    before = _LAGS.start(earlier, workspace, update_lag_table).version
+    table = _LAGS.catch_up(reports, WEEKLY_DEMAND.path(data_dir), workspace, update_lag_table)
+    return merge.changes_since(table, before)

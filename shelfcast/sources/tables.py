@@ -54,9 +54,13 @@ class Table:
             raise SchemaMismatch(f"in {self.name}, {'; '.join(wrong)}")
         return rows
 
+    def path(self, data_dir: str) -> str:
+        """The table's file or folder in ``data_dir``."""
+        return posixpath.join(data_dir, f"{self.name}.parquet")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in ``data_dir``, checked against its declared schema."""
-        return self.conform(spark.read.parquet(posixpath.join(data_dir, f"{self.name}.parquet")))
+        return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None

@@ -1,18 +1,21 @@
 """Stored tables stay whole and count nothing twice, wherever a run stops."""
 
+import os
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import merge
-from shelfcast.operators.deliveries import DeliveryLog
+from shelfcast.operators.deliveries import DeliveryLog, FileLog
 from shelfcast.operators.features import add_lag_features
 from shelfcast.operators.panel import fill_gaps, resample
 from shelfcast.plans import incremental, incremental_sql
 from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.stored_table import StoredTable, months_within
-from shelfcast.sources.tables import TRANSACTION_FEED
+from shelfcast.sources.tables import CATEGORY_FEED, PRODUCT_FEED, TRANSACTION_FEED
 from shelfcast.sources.workspace import Workspace
 from tests.support import (
     SPEC,
@@ -160,6 +163,50 @@ def test_digests_are_read_only_for_a_delivery_that_has_grown(spark, table, tmp_p
         DeliveryLog(spark, str(tmp_path / "other")).next_load(table.read(), ["day"], table)
 
 
+def test_only_changed_files_and_those_that_share_their_deliveries_are_opened(spark, tmp_path):
+    source = tmp_path / "daily files"
+    source.mkdir()
+
+    def deliver(name, *rows):
+        pq.write_table(pa.table(list(zip(*rows)), ["day", "n"]), source / name)
+
+    def offered():
+        found, rows = [], spark.read.schema(ROWS).parquet(str(source))
+        log = FileLog(spark, str(tmp_path / "log"))
+        log.take_in(rows, str(source), ["day"], lambda new: found.extend(column(new, "n")))
+        return sorted(found)
+
+    deliver("first", (JANUARY, 1))
+    deliver("second", (FEBRUARY, 2), (None, 3))
+    assert offered() == [1, 2, 3]
+    # The file is corrupted for the test, keeping its size and time, so that opening it would fail.
+    status = (source / "first").stat()
+    (source / "first").write_bytes(bytes(status.st_size))
+    os.utime(source / "first", ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert offered() == []
+    deliver("third", (date(2024, 3, 5), 4))
+    with stop_before_publishing("log"):
+        offered()
+    assert offered() == [4]
+    deliver("third", (date(2024, 3, 5), 4), (None, 3))
+    assert offered() == [2, 3, 3, 4]
+    assert offered() == []
+
+
+def test_a_new_file_may_repeat_rows_of_a_loaded_one(spark, recent_dir, tmp_path):
+    feed = pq.read_table(TRANSACTION_FEED.path(recent_dir))
+    source, output = tmp_path / "transaction_feed.parquet", str(tmp_path / "output")
+    source.mkdir()
+    for other in (PRODUCT_FEED, CATEGORY_FEED):
+        os.symlink(other.path(recent_dir), other.path(str(tmp_path)))
+    half = len(feed) // 2
+    for name, rows in {"first": feed[: half + 50], "second": feed[half:]}.items():
+        pq.write_table(rows, source / f"{name}.parquet")
+        incremental.refresh_weekly_totals(spark, str(tmp_path), output)
+    again = incremental.refresh_weekly_totals(spark, str(tmp_path), output)
+    assert_matches_sql(again, incremental_sql.REFRESH_WEEKLY_TOTALS, str(tmp_path))
+
+
 def test_a_few_keys_are_read_by_a_filter_on_sorted_files(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), rule=KeyRule(["key"], buckets=1))
     table.append(spark.range(300).selectExpr("id * 7 % 100 AS key", "1L AS n"))
