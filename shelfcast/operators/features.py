@@ -5,8 +5,10 @@ Lags and rolling windows count rows, so unless told otherwise they expect a pane
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from shelfcast.functions.dates import CALENDAR_PARTS, calendar_parts
 from shelfcast.functions.numeric import padded_ratio, present
 from shelfcast.operators.lookups import Lookup, attach, group_statistics
 from shelfcast.operators.panel import fill_gaps, first_date, last_date
+from shelfcast.session import run_together
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.series_table import bucket_count, stage_by_series
 from shelfcast.spec import WEEKLY, PanelSpec
@@ -286,9 +289,11 @@ def build_features(
     previous = {"_previous": F.when(follows, F.lag(spec.value).over(spec.timeline))}
     together = panel.repartition(buckets, *spec.keys).withColumns(previous if levels else {})
     stored = stage_by_series(together, spec, buckets)
-    dates = stored.agg(F.min(spec.date), F.max(spec.date)).first()
+    find_span = stored.agg(F.min(spec.date), F.max(spec.date)).first
+    add_groups = partial(_group_features, stored, panel.columns, across)
+    dates, compared = run_together(panel.sparkSession, operator.call, [find_span, add_groups])
     first, last = (F.lit(date).cast("date") for date in dates)
-    rows = fill_gaps(_group_features(stored, panel.columns, across), spec, span=(first, last))
+    rows = fill_gaps(compared, spec, span=(first, last))
     features = add_series_features(rows, spec, history, origin=first)
     return features.select(
         *panel.columns, *CALENDAR_PARTS, *history.names, *(feature.name for feature in across)

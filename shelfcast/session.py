@@ -24,6 +24,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows as wide as the feature table's are several times slower in one fused generated method.
+    "spark.sql.codegen.maxFields": "40",
 }
 
 

@@ -6,7 +6,9 @@ from pathlib import Path
 
 from shelfcast import cli
 from shelfcast.models.boosting import BoostingSettings
+from shelfcast.session import build_session
 from shelfcast.sources.tables import PRODUCT_FEED
+from tests.support import settings
 
 README = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
 FOLDERS = ["--data-dir", "in", "--output-dir", "out"]
@@ -28,6 +30,13 @@ def test_a_jobs_result_is_stored(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "results" / "target_histogram")).count() == 5
 
 
+def test_the_sessions_defaults_yield_to_the_users_settings(spark):
+    name = "spark.sql.codegen.maxFields"
+    assert spark.conf.get(name) == "40"
+    with settings(spark, {name: "100"}):
+        assert build_session("tests").conf.get(name) == "100"
+
+
 def test_the_readme_lists_every_job():
     assert set(cli.jobs()) <= set(re.findall(r"`(\w+)`", README))
 
