@@ -23,6 +23,7 @@ from shelfcast.plans.inputs import (
     demand_panel,
     demand_reports,
     item_sales,
+    reports_by_series,
     sales_totals,
 )
 from shelfcast.sources.feeds import read_unified
@@ -45,7 +46,7 @@ COVERAGE = {
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw weekly reports into one row per series and week, with all their attributes."""
     weeks = panel.resample(
-        demand_reports(spark, data_dir),
+        reports_by_series(spark, data_dir),
         DEMAND,
         sums=DEMAND_MONEY,
         greatest=DEMAND_LABELS + DEMAND_CONDITIONS,

@@ -42,5 +42,9 @@ def test_buckets_follow_the_source_beyond_the_shuffle_partitions(spark, tmp_path
         assert in_bounded_tasks(rows, ["id"]).rdd.getNumPartitions() == tasks
 
 
+def test_weekly_panel(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(panels.weekly_panel, spark, dirty_dir, monkeypatch)
+
+
 def test_panel_stored_by_series(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(panels.panel_stored_by_series, spark, dirty_dir, monkeypatch)
