@@ -50,6 +50,10 @@ def test_panel_stored_by_series(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(panels.panel_stored_by_series, spark, dirty_dir, monkeypatch)
 
 
+def test_design_matrix(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
+
+
 def test_supervised_frame(spark, dirty_dir, monkeypatch):
     job, limit = features.supervised_frame, {BROADCAST_LIMIT_SETTING: "0"}
     assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, when_large=limit)
