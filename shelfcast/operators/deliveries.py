@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.lookups import Lookup, join_measured, measure
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.series_table import in_bounded_tasks
 from shelfcast.sources.stored_table import StoredTable
 
 # A load's digests are stored in this many parts, by their delivery.
@@ -46,7 +47,7 @@ class DeliveryLog(StoredTable):
         return F.col("part")
 
     def next_load(
-        self, rows: DataFrame, delivery: Sequence[str], table: StoredTable
+        self, rows: DataFrame, delivery: Sequence[str], table: StoredTable, near: Sequence[str] = ()
     ) -> Load | None:
         """The rows that ``table`` still lacks, or None if it is up to date.
 
@@ -54,6 +55,9 @@ class DeliveryLog(StoredTable):
         it was loaded. One that is new or unchanged is told by the summary alone; digests are read
         only for one that has grown. Rows are never taken back, so ``rows`` may leave out any
         delivery that is known to be loaded, and then costs only what it brings.
+
+        The rows of a large load that agree in ``near``, such as a series' keys, share a task, in
+        which they compress well.
         """
         last = table.last_load or "0"
         if table.exists and not (self.exists and last.isdigit()):
@@ -61,8 +65,9 @@ class DeliveryLog(StoredTable):
         digests = {"delivery": _digest(delivery), "digest": _digest(rows.columns)}
         offered, name = rows.withColumns(digests | {"times": F.lit(1)}), str(int(last) + 1)
         summary = self.read([f"{last}-summary"]) if table.exists else None
-        new = _counted(offered) if summary is None else self._beyond(offered, summary)
-        new = stage(new.where(F.col("times") > 0))
+        # Digests don't compress, so they are worked out again instead of being shuffled or stored.
+        new = _counted(rows, near) if summary is None else self._beyond(offered, summary, near)
+        new = stage(new.where(F.col("times") > 0).drop(*digests)).withColumns(digests)
         if table.exists and new.isEmpty():
             return None
 
@@ -76,7 +81,7 @@ class DeliveryLog(StoredTable):
         self.replace([f"{int(last) - 1}-summary", *abandoned], entries)
         return Load(name, new.drop(*digests))
 
-    def _beyond(self, offered: DataFrame, summary: DataFrame) -> DataFrame:
+    def _beyond(self, offered: DataFrame, summary: DataFrame, near: Sequence[str]) -> DataFrame:
         """The rows of new and changed deliveries, with how many more ``times`` they now occur."""
         sums = [F.sum(name).alias(f"loaded_{name}") for name in ("times", "checksum")]
         loaded = summary.groupBy("delivery").agg(*sums, F.collect_set("holder").alias("holders"))
@@ -84,7 +89,7 @@ class DeliveryLog(StoredTable):
         changed = stage(_summed(offered).join(loaded, "delivery", "left").where(~unchanged))
         wanted = Lookup(changed.select("delivery"), ["delivery"], "inner")
         hot = measure(offered, wanted)
-        new = _counted(join_measured(offered, wanted, hot))
+        new = _counted(join_measured(offered, wanted, hot), near)
         holders = [part for (part,) in changed.select(F.explode("holders")).distinct().collect()]
         if not holders:
             return new
@@ -147,7 +152,8 @@ def _digest(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
 
 
-def _counted(rows: DataFrame) -> DataFrame:
+def _counted(rows: DataFrame, near: Sequence[str]) -> DataFrame:
+    rows = in_bounded_tasks(rows, near)
     return rows.groupBy(*rows.drop("times").columns).agg(F.count("*").alias("times"))
 
 

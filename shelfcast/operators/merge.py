@@ -6,7 +6,7 @@ Keys hold no nulls, and include the date by which the table is split.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,16 +35,29 @@ def _merge(
         table.append(changes, load)
         return
     changes, keys = stage(changes), list(keys)
-    changed = changes.select(*keys)
     months = months_of(changes, table.date)
-    stored, kept = table.read(months), None
-    if is_small(changed):
-        kept = stored.join(F.broadcast(changed), keys, "left_anti")
-        stored = stored.join(F.broadcast(changed), keys, "left_semi")
+    stored, kept = _affected(table, months, changes.select(*keys))
     combined = combine(changes.unionByName(stored)).select(*changes.columns)
     table.replace(months, combined, load, kept)
 
 
+def _affected(
+    table: StoredTable, months: Collection[str], changed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of ``months`` that may have a ``changed`` key, and those that surely don't.
+
+    Where many keys changed, most are usually new. Shuffling the keys alone sets those aside.
+    """
+    stored, keys = table.read(months), changed.columns
+    if not is_small(changed):
+        changed = stage(changed.join(stored.select(*keys), keys, "left_semi"))
+        if not is_small(changed):
+            revised = set(months_of(changed, table.date))
+            return table.read(revised), table.read(set(months) - revised)
+    listed = F.broadcast(changed)
+    return stored.join(listed, keys, "left_semi"), stored.join(listed, keys, "left_anti")
+
+
 def add_to_totals(table: StoredTable, totals: DataFrame, keys: Sequence[str], load: str) -> None:
     """Add ``totals`` to the stored ones; all columns but the ``keys`` are summed."""
     _merge(table, totals, keys, KeyRule(keys).combine, load)

@@ -18,11 +18,12 @@ from shelfcast.functions.numeric import present
 from shelfcast.operators import merge
 from shelfcast.operators.deliveries import DeliveryLog, FileLog, Load
 from shelfcast.operators.features import add_lag_features
-from shelfcast.operators.panel import fill_gaps, resample
+from shelfcast.operators.panel import fill_gaps, first_date, last_date, resample
 from shelfcast.plans.inputs import DEMAND, PRODUCT_DAYS, demand_reports, product_lines
 from shelfcast.sources.feeds import SF, harmonize
 from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.series_table import in_bounded_tasks
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import PRODUCT_FEED, TRANSACTION_FEED, WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
@@ -33,18 +34,22 @@ STORE_PRODUCT_WEEKS = PanelSpec(("store", "product"), "qty_sold")
 
 @dataclass(frozen=True)
 class _Refreshed:
-    """The stored table ``name``, fed by a source whose ``delivery`` columns name a delivery."""
+    """The stored table ``name``, fed by a source whose ``delivery`` columns name a delivery.
+
+    Source rows that agree in ``series`` are alike, and are kept together.
+    """
 
     name: str
     date: str
     delivery: Sequence[str]
+    series: Sequence[str] = ()
 
     def table(self, workspace: Workspace) -> StoredTable:
         return workspace.table(self.name, self.date)
 
     def next_load(self, rows: DataFrame, workspace: Workspace, table: StoredTable) -> Load | None:
         log = DeliveryLog(workspace.spark, workspace.path(f"{self.name}_deliveries"))
-        return log.next_load(rows, self.delivery, table)
+        return log.next_load(rows, self.delivery, table, self.series)
 
     def start(self, rows: DataFrame, workspace: Workspace, update: Callable) -> StoredTable:
         """The table as it is, or as ``update`` first makes it from ``rows``."""
@@ -69,7 +74,7 @@ class _Refreshed:
 _TOTALS = _Refreshed(
     "processed/weekly_store_totals", STORE_PRODUCT_WEEKS.date, ("filename", "filedate")
 )
-_LAGS = _Refreshed("processed/lag_table", DEMAND.date, ("load_date",))
+_LAGS = _Refreshed("processed/lag_table", DEMAND.date, ("load_date",), DEMAND.keys)
 
 
 def merge_product_restatements(
@@ -152,11 +157,13 @@ def update_lag_table(
     """Work the reports that aren't loaded yet into the stored lag table."""
     table = _LAGS.table(workspace)
     if load := _LAGS.next_load(reports, workspace, table):
-        arrivals = resample(load.weighted(DEMAND.target), DEMAND)
+        new = load.weighted(DEMAND.target).where(present(*DEMAND.row_key))
+        arrivals = resample(in_bounded_tasks(new, DEMAND.keys), DEMAND)
         if table.exists:
             changes = merge.changed_lag_rows(table.read(), arrivals, DEMAND, lags)
         else:
-            changes = add_lag_features(fill_gaps(arrivals, DEMAND), DEMAND, lags)
+            filled = fill_gaps(arrivals, DEMAND, span=(first_date(new), last_date(new)))
+            changes = add_lag_features(filled, DEMAND, lags)
         merge.upsert(table, changes, DEMAND.row_key, load.name)
     return table
 

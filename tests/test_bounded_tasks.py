@@ -57,3 +57,8 @@ def test_design_matrix(spark, dirty_dir, monkeypatch):
 def test_supervised_frame(spark, dirty_dir, monkeypatch):
     job, limit = features.supervised_frame, {BROADCAST_LIMIT_SETTING: "0"}
     assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, when_large=limit)
+
+
+def test_refresh_lag_table(spark, dirty_dir, monkeypatch):
+    job, limit = incremental.refresh_lag_table, {BROADCAST_LIMIT_SETTING: "0"}
+    assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, when_large=limit)
