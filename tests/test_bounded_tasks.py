@@ -50,6 +50,10 @@ def test_panel_stored_by_series(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(panels.panel_stored_by_series, spark, dirty_dir, monkeypatch)
 
 
+def test_scenario_panel(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(scenarios.scenario_panel, spark, dirty_dir, monkeypatch)
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
