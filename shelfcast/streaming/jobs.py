@@ -24,6 +24,7 @@ from shelfcast.plans.inputs import CATEGORY_DAYS, DEMAND, dated, delivered_forec
 from shelfcast.sources.feeds import FEEDS, SF, WG, to_unified
 from shelfcast.sources.key_rule import KeyRule
 from shelfcast.sources.stored_table import month_label, months_of, months_within
+from shelfcast.sources.series_table import in_bounded_tasks
 from shelfcast.sources.tables import WEEKLY_DEMAND
 from shelfcast.sources.workspace import Workspace
 from shelfcast.spec import MONTHLY, PanelSpec
@@ -78,7 +79,7 @@ def stream_distinct_transactions(
 
 
 def _weekly_units(reports: DataFrame) -> DataFrame:
-    return resample(dated(reports), DEMAND)
+    return resample(in_bounded_tasks(dated(reports), DEMAND.keys), DEMAND)
 
 
 def stream_smoothed_levels(

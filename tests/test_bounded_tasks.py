@@ -54,6 +54,10 @@ def test_scenario_panel(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(scenarios.scenario_panel, spark, dirty_dir, monkeypatch)
 
 
+def test_stream_smoothed_levels(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(streams.stream_smoothed_levels, spark, dirty_dir, monkeypatch)
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
