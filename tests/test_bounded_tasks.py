@@ -62,6 +62,10 @@ def test_seasonal_decomposition(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(insights.seasonal_decomposition, spark, dirty_dir, monkeypatch)
 
 
+def test_describe_features(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(features.describe_features, spark, dirty_dir, monkeypatch)
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
