@@ -66,6 +66,10 @@ def test_describe_features(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.describe_features, spark, dirty_dir, monkeypatch)
 
 
+def test_seasonality_strength(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(insights.seasonality_strength, spark, dirty_dir, monkeypatch)
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
