@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,38 +50,40 @@ class Stl:
         known = np.flatnonzero(~np.isnan(series))
         values, has_season = series[known], len(known) >= 2 * self.season_length
         span = math.ceil(self.trend_seasons * self.season_length) | 1
-        near, offsets, closeness = _neighbourhoods(known, len(series), span)
+        first, offsets, closeness = _neighbourhoods(known, len(series), span)
+        # The known periods' values and weights, and a view of them by neighbourhood.
+        points = np.stack([values, values])
+        near = sliding_window_view(points, offsets.shape[1], axis=1)
 
         # Medians make the start, so that no spike has leaked when the weights are first set.
-        trend, seasonal = np.median(values[near], axis=1), np.zeros(len(series))
+        trend, seasonal = _median(near[0])[first], np.zeros(len(series))
         if has_season:
-            by_season = np.ma.masked_invalid(self._by_season(series - trend, np.nan))
-            seasonal = np.resize(np.ma.median(by_season, axis=0).filled(0), len(series))
+            by_season = self._by_season(series - trend, np.nan)
+            seasonal = np.resize(_known_medians(by_season), len(series))
+        detrended, weights = np.zeros((2, len(series)))
         for _ in range(self.rounds):
-            detrended, weights = np.nan_to_num(series - trend), np.zeros(len(series))
-            remainder = (detrended - seasonal)[known]
-            scale = max(_OUTLYING * np.median(np.abs(remainder)), _ROUNDING)
-            weights[known] = np.square(np.maximum(1 - np.square(remainder / scale), 0))
-            weights[known] += _LEAST_WEIGHT / (1 + np.square(detrended[known] / scale))
+            detrended[known] = own = values - trend[known]
+            remainder = own - seasonal[known]
+            scale = max(_OUTLYING * _median(np.abs(remainder)), _ROUNDING)
+            points[1] = np.square(np.maximum(1 - np.square(remainder / scale), 0))
+            points[1] += _LEAST_WEIGHT / (1 + np.square(own / scale))
             if has_season:
+                weights[known] = points[1]
                 seasonal = self._seasonal(detrended, weights)
-            adjusted = (series - seasonal)[known]
-            trend = _local_lines(offsets, adjusted[near], closeness * weights[known][near])
+            points[0] = values - seasonal[known]
+            trend = _local_lines(offsets, near[0][first], closeness * near[1][first])
         return {"trend": trend, "seasonal": seasonal}
 
     def _by_season(self, series: np.ndarray, filler: float) -> np.ndarray:
-        padded = np.append(series, np.full(-len(series) % self.season_length, filler))
+        padded = np.concatenate([series, np.full(-len(series) % self.season_length, filler)])
         return padded.reshape(-1, self.season_length)
 
     def _seasonal(self, detrended: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Smooth each period of the season over the seasons, and give the level to the trend."""
         sums, mass = (self._by_season(part, 0) for part in (weights * detrended, weights))
-        apart = np.subtract.outer(np.arange(-1, len(sums) + 1), np.arange(len(sums)))
-        closeness = _tricube(apart / (self.reach + 1))
+        closeness, low_pass = _season_filters(len(sums), self.season_length, self.reach)
         sums, mass = closeness @ sums, closeness @ mass
         effects = (sums / np.where(mass > 0, mass, 1)).ravel()
-        average = np.full(self.season_length, 1 / self.season_length)
-        low_pass = np.convolve(np.convolve(average, average), np.full(3, 1 / 3))
         level = np.convolve(effects, low_pass, "valid")
         return (effects[self.season_length : -self.season_length] - level)[: len(detrended)]
 
@@ -115,26 +119,51 @@ def decompose_robustly(panel: DataFrame, spec: PanelSpec, stl: Stl = Stl()) -> D
     )
 
 
+@lru_cache
+def _season_filters(seasons: int, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much the seasons weigh for each other, and the moving average that removes a season."""
+    apart = np.subtract.outer(np.arange(-1, seasons + 1), np.arange(seasons))
+    average = np.full(length, 1 / length)
+    low_pass = np.convolve(np.convolve(average, average), np.full(3, 1 / 3))
+    return _tricube(apart / (reach + 1)), low_pass
+
+
+def _median(values: np.ndarray) -> np.ndarray:
+    """Along the last axis. On so few values, a sort is several times faster than ``np.median``."""
+    ordered, count = np.sort(values), values.shape[-1]
+    return (ordered[..., (count - 1) // 2] + ordered[..., count // 2]) / 2
+
+
+def _known_medians(values: np.ndarray) -> np.ndarray:
+    """Per column, the median of the values that aren't NaN, or 0 if there are none."""
+    ordered, counts = np.sort(values, axis=0), (~np.isnan(values)).sum(axis=0)
+    middle = np.take_along_axis(ordered, np.stack([(counts - 1) // 2, counts // 2]), axis=0)
+    return np.where(counts > 0, middle.sum(axis=0) / 2, 0)
+
+
 def _tricube(distances: np.ndarray) -> np.ndarray:
     inside = np.maximum(1 - np.abs(distances) * np.square(distances), 0)
     return inside * np.square(inside)
 
 
 def _neighbourhoods(known: np.ndarray, periods: int, span: int) -> tuple[np.ndarray, ...]:
-    """Per period: which ``span`` of the known periods are nearest, how far, and their weights."""
+    """Per period: the first of the ``span`` nearest known periods, their offsets and weights."""
     count, each = min(span, len(known)), np.arange(periods)
     first = np.searchsorted(known[: len(known) - count] + known[count:], 2 * each)
-    near = first[:, None] + np.arange(count)
-    offsets = known[near] - each[:, None].astype(float)
-    reach = np.abs(offsets).max(axis=1, keepdims=True) + 1 + (span - count) / 2
-    return near, offsets, _tricube(offsets / reach)
+    offsets = sliding_window_view(known.astype(float), count)[first] - each[:, None].astype(float)
+    reach = np.maximum(-offsets[:, :1], offsets[:, -1:]) + 1 + (span - count) / 2
+    return first, offsets, _tricube(offsets / reach)
 
 
 def _local_lines(offsets: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per row, the height at offset 0 of the weighted least-squares line."""
-    weights = weights / weights.sum(axis=1, keepdims=True)
+    """Per row, the height at offset 0 of the weighted least-squares line.
+
+    ``values`` and ``weights`` are overwritten.
+    """
+    weights /= weights.sum(axis=1, keepdims=True)
     centre, mean = np.vecdot(weights, offsets), np.vecdot(weights, values)
     apart = offsets - centre[:, None]
-    leverage = weights * apart
-    slope = np.vecdot(leverage, values - mean[:, None]) / (np.vecdot(leverage, apart) + _ROUNDING)
+    weights *= apart
+    values -= mean[:, None]
+    slope = np.vecdot(weights, values) / (np.vecdot(weights, apart) + _ROUNDING)
     return mean - slope * centre

@@ -70,6 +70,10 @@ def test_seasonality_strength(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(insights.seasonality_strength, spark, dirty_dir, monkeypatch)
 
 
+def test_robust_decomposition(spark, dirty_dir, monkeypatch):
+    assert_same_in_more_tasks(insights.robust_decomposition, spark, dirty_dir, monkeypatch)
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
