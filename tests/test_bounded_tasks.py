@@ -74,6 +74,11 @@ def test_robust_decomposition(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(insights.robust_decomposition, spark, dirty_dir, monkeypatch)
 
 
+def test_feeds_to_insights(spark, dirty_dir, monkeypatch):
+    job = insights.feeds_to_insights
+    assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, "category_feed")
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
