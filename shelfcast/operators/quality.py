@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero, present
 from shelfcast.sources.feeds import Feed
+from shelfcast.sources.series_table import in_bounded_tasks
 
 
 def unusable_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -28,7 +29,8 @@ def quality_counts(rows: DataFrame, feed: Feed) -> DataFrame:
     }
     copies = F.col("count")
     per_key = (
-        rows.groupBy(*rows.columns)
+        in_bounded_tasks(rows, rows.columns)
+        .groupBy(*rows.columns)
         .count()
         .groupBy(*feed.key)
         .agg(

@@ -83,6 +83,11 @@ def test_hierarchy_features(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.hierarchy_features, spark, dirty_dir, monkeypatch)
 
 
+def test_validate_feeds(spark, dirty_dir, monkeypatch):
+    job = ingestion.validate_feeds
+    assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, "category_feed")
+
+
 def test_design_matrix(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.design_matrix, spark, dirty_dir, monkeypatch)
 
