@@ -133,7 +133,7 @@ def repeated_passages_in_batches(
     the documents of earlier runs hold, without reading those again.
     """
     index = RepeatIndex(spark, index_dir or scratch_path(spark), length)
-    return _summarize_cuts(add_in_batches(index, read(spark, data_dir, DOCUMENTS), batches))
+    return add_in_batches(index, read(spark, data_dir, DOCUMENTS), batches, _summarize_cuts)
 
 
 def _summarize_cuts(trimmed: DataFrame) -> DataFrame:

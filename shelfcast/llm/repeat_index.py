@@ -1,46 +1,52 @@
 """A logarithmic family of suffix arrays that is stored between runs, for a corpus that grows.
 
-A level is a Parquet table with one sorted suffix array per shard. A new batch of documents becomes
-a level of its own, is merge-scanned against each stored level, and is then merged with the levels
-that are no larger than itself. Earlier texts are never read again, there are logarithmically many
-levels, and a suffix is rewritten logarithmically often.
+A level is a Parquet table with one suffix array per shard: its fragments, and the order of their
+suffixes. A new batch of documents becomes one level together with the stored ones that are no
+larger than itself, and is merge-scanned against each of the others. Earlier texts are never read
+again, there are logarithmically many levels, and a suffix is rewritten logarithmically often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
 from shelfcast.llm.arrays import bundles
 from shelfcast.llm.fragments import Fragments, at_seeds, concatenate, decode, encode
 from shelfcast.llm.repeats import SHARD_BYTES, SPANS, comparable_texts, span_rows, without_spans
-from shelfcast.llm.shards import Layout, Reader, read_texts
-from shelfcast.llm.staging import keep_only_result, look_up, stage_and_release
-from shelfcast.llm.suffix_arrays import SPAN, IndexFamily, SuffixArray
+from shelfcast.llm.shards import Layout, read_texts
+from shelfcast.llm.staging import keep_only_result, look_up
+from shelfcast.llm.suffix_arrays import ORDER, SPAN, IndexFamily, SuffixArray
 from shelfcast.sources.files import Folder
 
-# ``spans`` are the repeats that came to light within the level while it was built.
-_PAGES = "shard long, page long, runs long, suffixes binary, spans binary"
-_SUFFIXES_PER_PAGE = 512
-_SUFFIXES_PER_READ = 1 << 17
+# ``spans`` are the repeats that came to light within the level while it was built. A level of an
+# older version has no ``order``: it spells out each suffix, and holds them sorted.
+_PAGES = "shard long, page long, runs long, suffixes binary, `order` binary, spans binary"
+_RUNS_PER_PAGE = 512
+_RUNS_PER_READ = 1 << 17
 _MANIFESTS = "family-*.json"
 
 
 @dataclass(frozen=True)
 class Level:
-    """The table ``name``, which holds so many ``runs`` of windows in the shards of ``layout``."""
+    """The table ``name``, which holds so many ``runs`` of windows in the shards of ``layout``.
+
+    ``size`` counts the bytes of the texts that went into it.
+    """
 
     name: str
     runs: int
     layout: Layout
+    size: int
 
 
 class RepeatIndex:
@@ -58,7 +64,10 @@ class RepeatIndex:
         manifests = self._folder.names(_MANIFESTS)
         state = self._folder.read_json(manifests[-1]) if manifests else {"batches": 0, "levels": []}
         self.batches: int = state["batches"]
-        self.levels = [Level(s["name"], s["runs"], Layout(**s["layout"])) for s in state["levels"]]
+        self.levels = [
+            Level(own["name"], own["runs"], Layout(**own["layout"]), own.get("size", own["runs"]))
+            for own in state["levels"]
+        ]
         if any(level.layout.length != length for level in self.levels):
             raise ValueError(f"{folder} indexes strings of {self.levels[0].layout.length} bytes")
 
@@ -71,11 +80,13 @@ class RepeatIndex:
         does, gives the same rows again. An empty batch adds no level.
         """
         texts = comparable_texts(docs, self.length)
-        new = self._build(texts, read_texts, Layout.for_texts(texts, self.length, self.shard_bytes))
+        size = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+        kept, merged = self._carry(size)
+        new = self._build(texts, size, merged)
         inner = self._pages(new).select("spans").mapInArrow(_unpack_spans, SPANS)
-        spans = reduce(DataFrame.union, (self._scan(new, level) for level in self.levels), inner)
+        spans = reduce(DataFrame.union, (self._scan(texts, level) for level in kept), inner)
         trimmed = without_spans(docs, spans)
-        self._publish(self._with_level(new) if new.runs else self.levels)
+        self._publish([*kept, new] if new.runs else self.levels)
         return trimmed
 
     def superseded(self) -> list[str]:
@@ -87,47 +98,55 @@ class RepeatIndex:
         paths = (self._folder.child(level.name) for level in levels)
         return self.spark.read.schema(_PAGES).parquet(*paths)
 
-    def _build(self, rows: DataFrame, read: Reader, layout: Layout) -> Level:
+    def _carry(self, size: int) -> tuple[list[Level], list[Level]]:
+        """The levels that stay, and those that a batch of ``size`` bytes takes in.
+
+        Sizes that have as many binary digits merge, as a carry runs through a sum.
+        """
+        kept, merged = list(self.levels), []
+        while kept and kept[-1].size.bit_length() <= size.bit_length():
+            merged.append(kept.pop())
+            size += merged[-1].size
+        return kept, merged
+
+    def _build(self, texts: DataFrame, size: int, merged: Sequence[Level]) -> Level:
+        """One level of the texts and the ``merged`` levels, with the repeats between them all."""
+        rows, read, length = texts, read_texts, self.length
+        layout = Layout.for_texts(texts, length, self.shard_bytes)
+
+        def sample(share: float) -> DataFrame:
+            return rows.mapInArrow(partial(_some_seeds, length=length, share=share), "seed long")
+
+        if merged:
+            stored = self._pages(*merged).select("suffixes")
+            rows, read = texts.unionByName(stored, allowMissingColumns=True), _read_texts_and_pages
+            runs = layout.capacity * size / self.shard_bytes + sum(level.runs for level in merged)
+            layout = Layout.fit(self.spark, length, layout.capacity, runs, sample)
         name = self._folder.new_name("level")
         layout.index(rows, read, _to_pages, _PAGES).write.parquet(self._folder.child(name))
         pages = self.spark.read.schema(_PAGES).parquet(self._folder.child(name))
-        return Level(name, pages.agg(or_zero(F.sum("runs"))).first()[0], layout)
+        runs = pages.agg(or_zero(F.sum("runs"))).first()[0]
+        return Level(name, runs, layout, size + sum(level.size for level in merged))
 
-    def _scan(self, new: Level, level: Level) -> DataFrame:
-        """The spans that repeat between two levels.
+    def _scan(self, texts: DataFrame, level: Level) -> DataFrame:
+        """The spans that repeat between new texts and a stored level.
 
-        The new suffixes are dealt to the stored level's shards. A shard that would get too many of
-        them is copied, and each copy scans a part.
+        The texts' fragments are dealt to the level's shards. A shard that would get too many of
+        them is copied, and each copy scans a part. They take several times the room of the texts,
+        so they are cut once to be counted and once to be scanned, instead of being stored.
         """
-        parts = level.layout.deal(self._pages(new).select("suffixes"), _read_pages)
-        parts = stage_and_release(parts.select("shard", "runs", "fragments"))
+        parts = level.layout.deal(texts, read_texts).select("shard", "runs", "fragments")
         needed = F.ceil(F.sum("runs") / level.layout.capacity)
         copies = parts.groupBy("shard").agg(needed.alias("copies"))
         one = F.pmod(F.xxhash64("fragments"), "copies")
         every = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
         probes = look_up(parts, copies, "shard").withColumn("copy", one)
-        pages = self._pages(level).select("shard", "page", "suffixes")
+        pages = self._pages(level).select("shard", "page", "suffixes", "order")
         stored = look_up(pages, copies, "shard").withColumn("copy", every)
         pairs = stored.groupBy("shard", "copy").cogroup(probes.groupBy("shard", "copy"))
         length = self.length
         return pairs.applyInArrow(lambda pages, dealt: _scan_shard(pages, dealt, length), SPANS)
 
-    def _with_level(self, new: Level) -> list[Level]:
-        """Levels whose sizes have as many binary digits merge, as a carry runs through a sum."""
-        kept, merging, runs = list(self.levels), [new], new.runs
-        while kept and kept[-1].runs.bit_length() <= runs.bit_length():
-            merging.append(kept.pop())
-            runs += merging[-1].runs
-        if len(merging) == 1:
-            return [*kept, new]
-        pages, length = self._pages(*merging).select("suffixes"), self.length
-
-        def sample(share: float) -> DataFrame:
-            return pages.mapInArrow(partial(_some_seeds, length=length, share=share), "seed long")
-
-        layout = Layout.fit(self.spark, length, new.layout.capacity, runs, sample)
-        return [*kept, self._build(pages, _read_pages, layout)]
-
     def _publish(self, levels: Sequence[Level]) -> None:
         batches = self.batches + 1
         name = _MANIFESTS.replace("*", f"{batches:012}")
@@ -138,12 +157,22 @@ class RepeatIndex:
         self._folder.discard_own(but=[name, *(level.name for level in levels)])
 
 
-def add_in_batches(index: RepeatIndex, docs: DataFrame, batches: int) -> DataFrame:
+def add_in_batches(
+    index: RepeatIndex,
+    docs: DataFrame,
+    batches: int,
+    finish: Callable[[DataFrame], DataFrame] = lambda trimmed: trimmed,
+) -> DataFrame:
     """Feed ``docs`` to ``index`` in up to so many ``batches`` of rising ids and similar size.
 
     For an empty index, the rows equal those of ``remove_repeats`` wherever the batches are cut.
-    Rows that share an id come in one batch, and those without an id in the first.
+    Rows that share an id come in one batch, and those without an id in the first. Each batch's
+    rows pass through ``finish`` before they are staged, so columns that it drops are never written.
     """
+
+    def add(ids: Column) -> DataFrame:
+        return finish(index.add(docs.where(ids)))
+
     if batches < 1:
         raise ValueError("there must be at least one batch")
     doc_id = F.col("doc_id").cast("long")
@@ -152,43 +181,56 @@ def add_in_batches(index: RepeatIndex, docs: DataFrame, batches: int) -> DataFra
     # Cuts are estimates, so the first and the last range are open.
     beyond = [F.lit(True), *(doc_id.isNotNull() & (doc_id > cut) for cut in cuts), F.lit(False)]
     ranges = [begun & ~ended for begun, ended in pairwise(beyond)]
-    trimmed = [keep_only_result(index.spark, partial(index.add, docs.where(r))) for r in ranges]
+    trimmed = [keep_only_result(index.spark, partial(add, ids)) for ids in ranges]
     return reduce(DataFrame.union, trimmed)
 
 
 def _to_pages(shard: int, family: IndexFamily, spans: np.ndarray) -> pa.RecordBatch:
     """A shard's family as one suffix array, cut into rows of a size that suits Parquet."""
-    suffixes = SuffixArray.merge(family.levels).suffixes
-    firsts = range(0, suffixes.size, _SUFFIXES_PER_PAGE)
-    pages = [suffixes.take(slice(first, first + _SUFFIXES_PER_PAGE)) for first in firsts]
+    runs, order = SuffixArray.merge(family.levels).folded()
+    firsts = range(0, runs.size, _RUNS_PER_PAGE)
+    pages = [runs.take(slice(first, first + _RUNS_PER_PAGE)) for first in firsts]
     return pa.record_batch(
         {
             "shard": np.full(len(pages), shard),
             "page": np.arange(len(pages)),
             "runs": [page.size for page in pages],
             "suffixes": [encode(page, family.length) for page in pages],
+            "order": [_encode_order(part) for part in np.array_split(order, len(pages))],
             "spans": [part.tobytes() for part in np.array_split(spans, len(pages))],
         }
     )
 
 
+def _encode_order(order: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, since the high ones compress."""
+    return zstandard.compress(order.view(np.uint8).reshape(-1, ORDER.itemsize).T.tobytes())
+
+
+def _decode_order(encoded: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(encoded), np.uint8).reshape(ORDER.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), ORDER)
+
+
 def _decoded(column: Iterable[pa.Scalar], length: int) -> Iterator[Fragments]:
     return (decode(encoded.as_py(), length) for encoded in column)
 
 
-def _read_pages(
+def _read_texts_and_pages(
     batches: Iterator[pa.RecordBatch], length: int
 ) -> Iterator[tuple[Fragments, np.ndarray]]:
-    pages = (page for batch in batches for page in _decoded(batch["suffixes"], length))
-    for bundle in bundles(pages, lambda page: page.size, _SUFFIXES_PER_READ):
-        yield at_seeds(concatenate(bundle), length), np.empty(0, SPAN)
+    for batch in batches:
+        yield from read_texts([batch.filter(batch["suffixes"].is_null())], length)
+        pages = _decoded(batch["suffixes"].drop_null(), length)
+        for bundle in bundles(pages, lambda page: page.size, _RUNS_PER_READ):
+            yield at_seeds(concatenate(bundle), length), np.empty(0, SPAN)
 
 
 def _some_seeds(
     batches: Iterator[pa.RecordBatch], length: int, share: float
 ) -> Iterator[pa.RecordBatch]:
     draw = np.random.default_rng(0)
-    for runs, _ in _read_pages(batches, length):
+    for runs, _ in _read_texts_and_pages(batches, length):
         seeds = runs.seed_hashes()[draw.random(runs.size) < share]
         yield pa.record_batch({"seed": seeds.view(np.int64)})
 
@@ -198,10 +240,18 @@ def _unpack_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield span_rows(np.frombuffer(b"".join(batch["spans"].to_pylist()), SPAN))
 
 
+def _stored_array(pages: pa.Table, length: int) -> SuffixArray:
+    pages = pages.sort_by("page")
+    runs = concatenate(list(_decoded(pages["suffixes"], length)))
+    if pages["order"].null_count:
+        return SuffixArray.of(runs)
+    order = np.concatenate(list(map(_decode_order, pages["order"].to_pylist())))
+    return SuffixArray.unfolded(runs, order, length)
+
+
 def _scan_shard(pages: pa.Table, dealt: pa.Table, length: int) -> pa.Table:
     if not (len(pages) and len(dealt)):
         return pa.table(span_rows(np.empty(0, SPAN)))
-    stored = concatenate(list(_decoded(pages.sort_by("page")["suffixes"], length)))
     batch = SuffixArray.build(concatenate(list(_decoded(dealt["fragments"], length))), length)
-    spans, _ = batch.repeats([SuffixArray.of(stored)], length)
+    spans, _ = batch.repeats([_stored_array(pages, length)], length)
     return pa.table(span_rows(spans))

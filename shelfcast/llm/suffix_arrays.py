@@ -14,11 +14,12 @@ from itertools import pairwise
 import numpy as np
 
 from shelfcast.llm.arrays import Ragged, bounds_of, has_equal_neighbour, ranges, run_starts
-from shelfcast.llm.fragments import Fragments, concatenate
+from shelfcast.llm.fragments import Fragments, at_seeds, concatenate
 from shelfcast.llm.text import sliding
 
 DEPTH = 32
 SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")])
+ORDER = np.dtype("<u4")
 
 _RUNS_PER_EXTENSION = 256
 
@@ -53,6 +54,17 @@ def extend_matches(runs: Fragments, keys: np.ndarray, length: int) -> tuple[np.n
     return spans, marks.sums(marks.values) == runs.windows
 
 
+def _sampled(fragments: Fragments, length: int) -> Fragments:
+    """The suffix at each seed, and earlier ones for windows that end too soon after."""
+    stride = length - DEPTH + 1
+    nearest = (fragments.lead - fragments.windows + 1) // stride
+    samples = fragments.lead // stride - nearest + 1
+    runs = fragments.take(np.repeat(np.arange(fragments.size), samples))
+    runs = runs._replace(lead=(runs.lead - stride * ranges(nearest, samples)).astype(np.int16))
+    skipped = np.maximum(runs.lead - stride + 1, 0)
+    return runs.narrow(skipped, np.minimum(runs.windows, runs.lead + 1) - skipped)
+
+
 @dataclass(frozen=True)
 class SuffixArray:
     """Sampled suffixes in byte order. Each stands for the run of windows anchored on it."""
@@ -68,15 +80,27 @@ class SuffixArray:
 
     @staticmethod
     def build(fragments: Fragments, length: int) -> SuffixArray:
-        """Sample the suffix at each seed, and earlier ones for windows that end too soon after."""
-        stride = length - DEPTH + 1
-        nearest = (fragments.lead - fragments.windows + 1) // stride
-        samples = fragments.lead // stride - nearest + 1
-        runs = fragments.take(np.repeat(np.arange(fragments.size), samples))
-        runs = runs._replace(lead=(runs.lead - stride * ranges(nearest, samples)).astype(np.int16))
-        skipped = np.maximum(runs.lead - stride + 1, 0)
-        runs = runs.narrow(skipped, np.minimum(runs.windows, runs.lead + 1) - skipped)
-        return SuffixArray.of(runs)._sorted()
+        """Sample the suffixes of ``fragments``, and sort them."""
+        return SuffixArray.of(_sampled(fragments, length))._sorted()
+
+    @staticmethod
+    def unfolded(fragments: Fragments, order: np.ndarray, length: int) -> SuffixArray:
+        """The array that was ``folded`` into these fragments and this order."""
+        runs = _sampled(at_seeds(fragments, length), length)
+        return SuffixArray.of(runs.take(np.argsort(runs.at, kind="stable")[order]))
+
+    def folded(self) -> tuple[Fragments, np.ndarray]:
+        """Unanchored fragments in which neighbouring suffixes share their bytes, and an order.
+
+        The order gives, rank by rank, which of the fragments' suffixes stands there. The array must
+        come from fragments that each had bytes of their own, as decoded ones do.
+        """
+        by_place = np.argsort(self.suffixes.at)
+        runs, order = self.suffixes.take(by_place), np.empty(len(by_place), ORDER)
+        order[by_place] = np.arange(runs.size)
+        firsts = run_starts(runs.at - bounds_of(runs.windows)[:-1])
+        windows = np.add.reduceat(runs.windows, firsts).astype(np.int16)
+        return runs.take(firsts)._replace(windows=windows, lead=np.zeros_like(windows)), order
 
     @staticmethod
     def merge(parts: Sequence[SuffixArray]) -> SuffixArray:

@@ -1,8 +1,16 @@
+import json
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import repeat_index
+from shelfcast.llm.arrays import Ragged
+from shelfcast.llm.fragments import cut, decode, encode
 from shelfcast.llm.queries import repeated_passages, repeated_passages_in_batches
 from shelfcast.llm.repeat_index import RepeatIndex, add_in_batches
+from shelfcast.llm.suffix_arrays import IndexFamily, SuffixArray
 from shelfcast.sources.files import Folder
 from tests.llm.corpus import prose, texts
 from tests.llm.test_repeats import brute_force, patchwork
@@ -65,3 +73,55 @@ def test_odd_rows_a_failed_run_and_a_second_writer(spark, tmp_path, monkeypatch)
     assert index.batches == 3 and index.superseded() == []
     with pytest.raises(FileExistsError):
         stale.add(texts(spark, []))
+
+
+@pytest.mark.parametrize("length, share", [(32, 0.4), (50, 0.85), (77, 1.0)])
+def test_pages_hold_a_whole_suffix_array_in_less_room_than_its_suffixes(length, share):
+    ids, own = zip(*patchwork(length, 200), (900, prose(900, 9000)))
+    runs = cut(Ragged.from_binary(pa.array(own)), np.array(ids), np.zeros(len(ids)), length)
+    family = IndexFamily(length)
+    spans = family.add(decode(encode(runs, length), length))
+    pages = pa.table(repeat_index._to_pages(0, family, spans))
+    suffixes = family.levels[0].suffixes
+    restored = repeat_index._stored_array(pages[::-1], length).suffixes
+    assert encode(restored, length) == encode(suffixes, length)
+    spelled = (suffixes.take(slice(first, first + 512)) for first in range(0, suffixes.size, 512))
+    room = sum(len(encode(page, length)) for page in spelled)
+    assert pages.select(["suffixes", "order"]).nbytes < share * room
+
+
+def test_a_batch_writes_one_level_and_only_the_columns_asked_for(spark, tmp_path, monkeypatch):
+    docs = texts(spark, [(i, prose(i % 20, 40)) for i in range(40)])
+    writer, written = type(docs.write), []
+    parquet = writer.parquet
+
+    def recorded(self, path):
+        parquet(self, path)
+        written.extend(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(writer, "parquet", recorded)
+    index = RepeatIndex(spark, str(tmp_path))
+    found = add_in_batches(index, docs, 2, lambda rows: rows.select("doc_id", "kept_text"))
+    assert tuples(found) == [(i, prose(i, 40) if i < 20 else "") for i in range(40)]
+    assert len(index.levels) == 1 and written.count("suffixes") == 2
+    assert not {"text", "kept_bytes", "fragments"} & set(written)
+
+
+def test_a_level_that_spells_out_its_suffixes_is_scanned_and_merged(spark, tmp_path, monkeypatch):
+    def spelled_out(shard, family, spans):
+        suffixes = SuffixArray.merge(family.levels).suffixes
+        page = {"shard": [shard], "page": [0], "runs": [suffixes.size]}
+        page |= {"suffixes": [encode(suffixes, 50)], "order": pa.nulls(1, pa.binary())}
+        return pa.record_batch(page | {"spans": [spans.tobytes()]})
+
+    text = prose(1, 900)
+    with monkeypatch.context() as patch:
+        patch.setattr(repeat_index, "_to_pages", spelled_out)
+        RepeatIndex(spark, str(tmp_path)).add(texts(spark, [(1, text)]))
+    state = json.loads(next(tmp_path.glob("family-*.json")).read_text())
+    del state["levels"][0]["size"]
+    Folder(spark, str(tmp_path)).publish_json("family-000000000002.json", state | {"batches": 2})
+    index = RepeatIndex(spark, str(tmp_path))
+    for doc_id, passage, levels in ((2, text[100:160], 2), (3, text, 1)):
+        found = index.add(texts(spark, [(doc_id, f"<{passage}>")]))
+        assert tuples(found.select("kept_text")) == [("<>",)] and len(index.levels) == levels
