@@ -160,11 +160,13 @@ def feeds_to_insights(
     levels = {"retailer": F.lit("all"), "store": F.col("store"), "item": F.col("item")}
     sales = by_level(item_sales(spark, data_dir), levels, ["retailer", "date", *targets])
     weeks, spec = finished_target_weeks(sales, ("retailer", "level", "member"), targets)
-    keys, unusual = list(spec.keys), stage(anomalies.find_anomalies(weeks, spec))
+    # Staged apart, so that no task holds the joins' tables on top of the sorts of its weeks.
+    analyses = seasonality.seasonal_strength, anomalies.find_anomalies, trends.trend_statistics
+    seasons, unusual, growth = run_together(spark, lambda own: stage(own(weeks, spec)), analyses)
+    keys = list(spec.keys)
     counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("spike", "drop")]
     members = stage(
-        trends.trend_statistics(weeks, spec)
-        .join(seasonality.seasonal_strength(weeks, spec).drop("n_periods"), keys)
+        growth.join(seasons.drop("n_periods"), keys)
         .join(unusual.groupBy(*keys).agg(*counts), keys, "left")
         .select(
             *keys,

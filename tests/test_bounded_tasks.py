@@ -79,6 +79,14 @@ def test_feeds_to_insights(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(job, spark, dirty_dir, monkeypatch, "category_feed")
 
 
+def test_feed_insights_are_joined_apart_from_their_windows(spark, dirty_dir):
+    with mock.patch.object(insights, "stage", side_effect=insights.stage) as spy:
+        insights.feeds_to_insights(spark, dirty_dir)
+    plans = [str(call.args[0]._jdf.queryExecution().optimizedPlan()) for call in spy.call_args_list]
+    joining = [plan for plan in plans if "Join" in plan]
+    assert joining and not any("Window" in plan for plan in joining)
+
+
 def test_hierarchy_features(spark, dirty_dir, monkeypatch):
     assert_same_in_more_tasks(features.hierarchy_features, spark, dirty_dir, monkeypatch)
 
